@@ -1,0 +1,50 @@
+"""A backward as-of join that stays balanced when one key holds much of the data."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from runrate.functions.calendar import interval
+
+
+def latest_before(
+    rows: DataFrame, candidates: DataFrame, *, key: str, time: str, within: timedelta, slot_minutes: int = 5
+) -> DataFrame:
+    """Give each row the struct `match`: its key's latest candidate at or before it, at most `within` earlier.
+
+    The struct holds the candidate's time and its other columns, whose largest values win a tie. It is null
+    without such a candidate, and for a null key.
+
+    Rows and candidates are never paired. They are sorted together within short slots of time, and each slot
+    is handed the last candidate of the slots before it. A hot key is thus spread over as many groups as it
+    has slots, and only one summary row per slot is gathered by key.
+    """
+    details = [name for name in candidates.columns if name not in (key, time)]
+    minute = f"unix_date(date(`{time}`)) * 1440L + hour(`{time}`) * 60 + minute(`{time}`)"
+    timeline = (
+        rows.withColumn("_wanted", F.lit(True))
+        .unionByName(
+            candidates.dropna(subset=[key, time]).select(key, time, F.struct(time, *details).alias("match")),
+            allowMissingColumns=True,
+        )
+        .withColumn("_slot", F.expr(f"({minute}) DIV {slot_minutes}"))
+    )
+    earlier_slots = Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    handed_over = (
+        timeline.groupBy(key, "_slot")
+        .agg(F.expr("max(match) AS match"), F.expr("any(_wanted) AS _wanted"))
+        .withColumn("match", F.max("match").over(earlier_slots))
+        .where("_wanted AND match IS NOT NULL")
+        .drop("_wanted")
+    )
+    # A handed-over candidate has no time of its own here, so it sorts ahead of everything in its slot.
+    so_far = Window.partitionBy(key, "_slot").orderBy(F.asc_nulls_first(time))
+    match = F.col("match")
+    return (
+        timeline.unionByName(handed_over, allowMissingColumns=True)
+        .withColumn("match", F.max(match).over(so_far))
+        .where("_wanted")
+        .withColumn("match", F.when(match[time] >= F.col(time) - interval(within), match))
+        .drop("_wanted", "_slot")
+    )
