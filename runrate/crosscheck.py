@@ -37,6 +37,11 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def has_statement(name: str) -> bool:
+    """Whether a job's result can be stated exactly; sampled, sketched and fitted ones cannot."""
+    return name in _files()
+
+
 def statement(name: str, /, **replacements: str) -> str:
     """The complete SQL of a job at the default configuration."""
     replacements = SETTINGS | replacements

@@ -1,16 +1,15 @@
 """Logistic models of who will leave and whose trial will convert.
 
-Every feature is a category, hashed to a column, so a label that is null or was never seen simply adds nothing.
+Every feature is a category with a weight per value, so a value that is null or was never seen adds nothing.
 """
 
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runrate.functions.calendar import midnight, months_apart
@@ -44,7 +43,8 @@ TRIAL_FEATURES = {
     "signup_year": "year(start_date)",
 }
 
-_HASHED_COLUMNS = 1 << 13
+# The most weights that a model has. Values rarer than these are treated like unseen ones.
+_MAX_WEIGHTS = 2048
 
 
 def churn_candidates(
@@ -74,34 +74,31 @@ def churn_candidates(
     )
 
 
-def train(examples: DataFrame, features: Mapping[str, str], label: str, penalty: float = 10.0) -> PipelineModel:
-    """A ridge logistic regression of a 0-or-1 label; `penalty` is the precision of each weight's prior.
+def train(examples: DataFrame, features: Mapping[str, str], label: str, prior_examples: float = 50.0) -> PipelineModel:
+    """A ridge logistic regression of a 0-or-1 label; a value seen `prior_examples` times gets half its effect.
 
     Equal examples are fitted as one weighted row, so the iterations do not read the examples again. One
     featureless example of each outcome is added, which keeps the fit finite when only one outcome occurs.
     """
-    outcomes = examples.sparkSession.range(0, 2, 1, 1).selectExpr(f"int(id) AS {label}", "1L AS weight")
-    cells = materialise(
-        _with_features(examples, features)
-        .groupBy(label, *features)
-        .agg(F.expr("count(*) AS weight"))
-        .unionByName(outcomes, allowMissingColumns=True)
-    )
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_COLUMNS)
-    regression = LogisticRegression(
+    outcomes = examples.sparkSession.range(0, 2, 1, 1).selectExpr("int(id)", "array()", "1L")
+    counts = examples.groupBy(label, _traits(features)).agg(F.expr("count(*) AS weight"))
+    cells = materialise(counts.union(outcomes))
+    encoding = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_WEIGHTS)
+    regression = GeneralizedLinearRegression(
+        family="binomial",
         labelCol=label,
         weightCol="weight",
-        regParam=penalty / cells.agg(F.sum("weight")).first()[0],
-        standardization=False,
+        regParam=prior_examples / cells.agg(F.sum("weight")).first()[0],
     )
-    return PipelineModel([hasher, regression.fit(hasher.transform(cells))])
+    return Pipeline(stages=[encoding, regression]).fit(cells)
 
 
 def score(rows: DataFrame, features: Mapping[str, str], model_path: str, name: str) -> DataFrame:
     """Add the probability of outcome 1 under a saved model."""
-    scored = PipelineModel.load(model_path).transform(_with_features(rows, features))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    scored = PipelineModel.load(model_path).transform(rows.select("*", _traits(features)))
+    return scored.drop("traits", "features").withColumnRenamed("prediction", name)
 
 
-def _with_features(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
-    return rows.withColumns({name: F.expr(f"string({value})") for name, value in features.items()})
+def _traits(features: Mapping[str, str]) -> Column:
+    traits = ", ".join(f"'{name}=' || string({value})" for name, value in features.items())
+    return F.expr(f"array_compact(array({traits})) AS traits")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from runrate.functions.calendar import midnight, month_of, months_apart, shift_month
 from runrate.functions.numbers import AMOUNT, money_total, total
 from runrate.keys import BILLING
+from runrate.operators.grouping import group_wide
 from runrate.operators.ledger import IS_SETTLED
 from runrate.operators.series import MONTHS, densify, explode_range
 from runrate.operators.terms import with_cadence_months
@@ -41,7 +42,7 @@ def fully_labelled(transactions: DataFrame, keys: Sequence[str] = BILLING) -> Da
 def net_by_user(transactions: DataFrame, keys: Sequence[str] = BILLING) -> DataFrame:
     """What each user was billed per segment and month. Refunds are a segment of their own."""
     amount = F.expr(f"CAST(coalesce(sum(local_price), 0) AS {AMOUNT}) AS summed_local_price")
-    return fully_labelled(transactions, keys).groupBy("user_id", *keys, "year_month").agg(amount)
+    return group_wide(fully_labelled(transactions, keys), ("user_id", *keys, "year_month"), amount)
 
 
 def with_relevant_cadence(rows: DataFrame, cadences: Mapping[str, int]) -> DataFrame:
@@ -52,7 +53,7 @@ def with_relevant_cadence(rows: DataFrame, cadences: Mapping[str, int]) -> DataF
 
 def count_billed(billing: DataFrame, cadences: Mapping[str, int], keys: Sequence[str] = BILLING) -> DataFrame:
     """The users billed per segment, amount and month, with what one such bill earns in a month."""
-    counts = billing.groupBy(*keys, "summed_local_price", "year_month").agg(F.expr("count(*) AS user_count"))
+    counts = group_wide(billing, (*keys, "summed_local_price", "year_month"), F.expr("count(*) AS user_count"))
     return with_relevant_cadence(counts, cadences).withColumn("amortised_summed_local_price", earnings("1", "1"))
 
 

@@ -3,7 +3,7 @@
 Every measure adds up over cohorts, so a report can sum priced cohorts directly or their KPI roll-up.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -97,14 +97,20 @@ def monthly_totals(kpis: DataFrame, start: date, by: Sequence[str] = ()) -> Data
     )
 
 
-def period_totals(kpis: DataFrame, start: date, by: str) -> DataFrame:
-    """Totals per month, per year and overall, for each value of `by` and, where that is null, for all."""
-    periods = "array(left(string(calendar_month), 7), string(year(calendar_month)), 'all')"
+def period_totals(rows: DataFrame, month: str, by: str, measures: Mapping[str, str]) -> DataFrame:
+    """Totals per month, per year and overall, for each value of `by` and, where that is null, for all.
+
+    `measures` maps the name of each total to the column that it sums. Rows whose own `by` is null count only
+    towards the totals for all.
+    """
+    periods = f"array(left(string({month}), 7), string(year({month})), 'all')"
     return (
-        monthly_totals(kpis, start, [by])
+        rows.groupBy(by, month)
+        .agg(*(total(column, name) for name, column in measures.items()))
         .selectExpr("*", f"explode({periods}) AS period_label")
-        .groupingSets([["period_label", by], ["period_label"]], "period_label", by)
-        .agg(total("predicted_active_users", "user_months"), total("gbp_revenue"), *map(total, _FLOWS))
+        .withColumn(by, F.expr(f"explode(array_distinct(array({by}, NULL)))"))
+        .groupBy("period_label", by)
+        .agg(*map(total, measures))
     )
 
 

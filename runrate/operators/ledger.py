@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from runrate.functions.calendar import midnight, month_of
 from runrate.functions.numbers import AMOUNT
+from runrate.operators.grouping import group_wide
+from runrate.operators.series import explode_range
 
 IS_COMPLETED = "transaction_status = 'completed'"
 IS_SETTLED = f"{IS_COMPLETED} AND paid_at IS NOT NULL"
@@ -65,15 +67,15 @@ def dated_transactions(ledger: DataFrame, run_date: date) -> DataFrame:
 
 def dedupe_transactions(ledger: DataFrame, run_date: date) -> DataFrame:
     """Each transaction once, however often and at whatever time of its day it was posted."""
-    return dated_transactions(ledger, run_date).distinct()
+    dated = dated_transactions(ledger, run_date)
+    return group_wide(dated, dated.columns)
 
 
 def net_payments(transactions: DataFrame) -> DataFrame:
     """Payments less refunds per subscription and day, as `monthly_amount_paid`."""
-    month = month_of("transaction_date").alias("transaction_month")
-    return transactions.groupBy("transaction_date", *_SUBSCRIPTION, *_PAYMENT_LABELS, month).agg(
-        F.sum("local_price").cast(AMOUNT).alias("monthly_amount_paid")
-    )
+    dated = transactions.withColumn("transaction_month", month_of("transaction_date"))
+    keys = ("transaction_date", *_SUBSCRIPTION, *_PAYMENT_LABELS, "transaction_month")
+    return group_wide(dated, keys, F.sum("local_price").cast(AMOUNT).alias("monthly_amount_paid"))
 
 
 def exclude_app_terms(subscriptions: DataFrame, pattern: str = APP_TERM_PATTERN) -> DataFrame:
@@ -81,13 +83,19 @@ def exclude_app_terms(subscriptions: DataFrame, pattern: str = APP_TERM_PATTERN)
     return subscriptions.where(~F.lower("term_name").rlike(pattern))
 
 
-def enrich_payments(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Attach the subscription's dates and the `tenure` in which each payment was made.
+def subscription_dates(subscriptions: DataFrame) -> DataFrame:
+    """The dates of each subscription, once, with the number of `copies` of its snapshot row."""
+    return subscriptions.groupBy(*_SUBSCRIPTION).agg(
+        *(F.max(name).alias(name) for name in _SUBSCRIPTION_DATES), F.expr("count(*) AS copies")
+    )
+
 
-    A payment counts once per snapshot row of its subscription, and once without any. Repeated snapshot rows
-    are counted before the join, so the result has one row per payment and says in `copies` how often it counts.
+def enrich_payments(payments: DataFrame, dates: DataFrame) -> DataFrame:
+    """Attach `subscription_dates` and the `tenure` in which each payment was made.
+
+    A payment counts once per snapshot row of its subscription, and once without any. The result still has one
+    row per payment, and says in `copies` how often it counts.
     """
-    dates = subscriptions.groupBy(*_SUBSCRIPTION, *_SUBSCRIPTION_DATES).agg(F.expr("count(*) AS copies"))
     return payments.join(dates, list(_SUBSCRIPTION), "left").selectExpr(
         *payments.columns,
         *_SUBSCRIPTION_DATES,
@@ -96,10 +104,10 @@ def enrich_payments(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def repeat_rows(rows: DataFrame, count: str, block: int = 10_000) -> DataFrame:
-    """Each row as often as its `count` column says, in blocks so that no array grows with the count."""
-    return (
-        rows.selectExpr("*", f"explode(sequence(0, `{count}` - 1, {block})) AS _done")
-        .selectExpr("*", f"explode(array_repeat(0, int(least(`{count}` - _done, {block})))) AS _copy")
-        .drop(count, "_done", "_copy")
-    )
+def repeat_copies(rows: DataFrame, most_copies: int, block: int = 1000) -> DataFrame:
+    """Each row `copies` times. If any has more than a `block` of them, the blocks are dealt out to all tasks."""
+    blocks = rows.selectExpr("*", f"explode(sequence(0, copies - 1, {block})) AS _done")
+    if most_copies > block:
+        blocks = blocks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    repeated = blocks.withColumn("_copy", explode_range("1", f"least(copies - _done, {block})"))
+    return repeated.drop("copies", "_done", "_copy")

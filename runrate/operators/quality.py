@@ -1,15 +1,18 @@
 """Checks on the sources and on the forecasts. Each returns its findings as a table."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runrate.functions.calendar import month_of
 from runrate.functions.numbers import agrees, money_total, total
-from runrate.keys import BILLING
+from runrate.keys import BILLING, CURVE
 from runrate.operators.billing import BILLED_CASH, HAS_CADENCE, classify_tenure, with_relevant_cadence
+from runrate.operators.grouping import group_wide
 from runrate.operators.ledger import IS_COMPLETED, IS_SETTLED
+from runrate.operators.revenue import GBP_REVENUE
 from runrate.operators.subscriptions import APP_PACKAGE
 
 
@@ -69,6 +72,21 @@ def find_unmapped_cadences(billing: DataFrame, cadences: Mapping[str, int]) -> D
     )
 
 
+def find_unaged_cohorts(revenue: DataFrame, forecast_start: date) -> DataFrame:
+    """Per curve key, the forecast that has no retention curve behind it, and so never loses a subscriber."""
+    has_no_point = F.expr("retention_curve_rate IS NULL AND month_index > 0 AND predicted_active_users > 0")
+    return (
+        revenue.where((F.col("calendar_month") >= forecast_start) & has_no_point)
+        .groupBy(*CURVE)
+        .agg(
+            F.expr("min(month_index) AS first_month_index"),
+            F.expr("min(calendar_month) AS first_month"),
+            total("predicted_active_users", "user_months"),
+            total(GBP_REVENUE, "gbp_revenue"),
+        )
+    )
+
+
 def count_nulls(table: DataFrame) -> DataFrame:
     """Per column, the values that are null or NaN, from a single pass."""
     missing = (
@@ -103,8 +121,7 @@ def measure_duplicates(ledger: DataFrame) -> DataFrame:
     """Per month and currency, the completed rows that repeat another but for their load or time of day."""
     postings = ledger.where(IS_SETTLED).drop("loaded_at").withColumn("paid_at", F.expr("date(paid_at)"))
     return (
-        postings.groupBy(*postings.columns)
-        .agg(F.expr("count(*) AS copies"))
+        group_wide(postings, postings.columns, F.expr("count(*) AS copies"))
         .groupBy(month_of("paid_at").alias("paid_month"), "currency")
         .agg(
             total("copies", "ledger_rows"),

@@ -12,6 +12,10 @@ from runrate.operators.series import recursive_mean
 # Refunds that are equal in these columns within one month count as one.
 _REFUND = ("subscription_id", "term_cadence", "geo", "package_type", "customer_type", "local_price")
 
+# Most payments belong to subscriptions without a refund. They are dropped before any shuffle by broadcasting
+# the hash buckets that hold a refund, of which there are never more than this.
+_FILTER_BUCKETS = 1 << 20
+
 
 def total_refunds(ledger: DataFrame, start: date, end: date) -> DataFrame:
     """The refunds of real customers from `start` until before `end`, in local currency and with their sign."""
@@ -43,10 +47,10 @@ def match_refunds(refunds: DataFrame, payments: DataFrame, window: timedelta) ->
     """Each distinct refund with its subscription's latest payment within `window`; the largest wins a tie."""
     entry = ("subscription_id", "paid_at", "local_price")
     refunds = refunds.select(*entry).distinct()
-    refunded = payments.select(*entry).join(
-        refunds.select("subscription_id").distinct(), "subscription_id", "left_semi"
-    )
-    return latest_before(refunds, refunded.distinct(), key="subscription_id", time="paid_at", within=window).selectExpr(
+    bucket = F.pmod(F.xxhash64("subscription_id"), F.lit(_FILTER_BUCKETS)).alias("bucket")
+    refunded = F.broadcast(refunds.select(bucket).distinct())
+    candidates = payments.select(*entry, bucket).join(refunded, "bucket", "left_semi").drop("bucket").distinct()
+    return latest_before(refunds, candidates, key="subscription_id", time="paid_at", within=window).selectExpr(
         "subscription_id",
         "paid_at AS refund_at",
         "local_price AS refund_amount",

@@ -60,7 +60,7 @@ def daily_base(lifetimes: DataFrame, start: date, end: date) -> DataFrame:
         .select("subscription_id", *keys, "start_date", "adjusted_expiry")
         .distinct()
         .selectExpr(*keys, "stack(2, start_date, 1, 0, adjusted_expiry, 0, 1) AS (base_date, started, ended)")
-        .where(F.col("base_date") <= end)
+        .where("base_date IS NOT NULL")
         .groupBy(*keys, "base_date")
         .agg(total("started"), total("ended"))
     )

@@ -7,7 +7,6 @@ from runrate.config import DEFAULT_CONFIG, ForecastConfig
 from runrate.functions.numbers import money_total, total
 from runrate.keys import MONTH_END
 from runrate.operators import billing
-from runrate.operators.quality import require_reconciled
 from runrate.operators.revenue import price_upcoming
 from runrate.operators.selection import sorted_report
 from runrate.operators.survival import fit_curves
@@ -87,9 +86,7 @@ def month_end_lines(spark: SparkSession, data_dir: str, config: ForecastConfig =
 
 def flash_month_end(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """How the month should close per geo. Raises `ReconciliationError` if revenue and cash disagree."""
-    flash = FlashModel(Sources(spark, data_dir), config)
-    require_reconciled(flash.amortised)
-    return flash.month_end
+    return FlashModel(Sources(spark, data_dir), config).month_end
 
 
 def deferred_revenue(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:

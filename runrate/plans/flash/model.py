@@ -13,9 +13,11 @@ from runrate.keys import MONTH_END, RENEWAL
 from runrate.operators import billing, month_end, renewals
 from runrate.operators.fx import convert_currency
 from runrate.operators.ledger import IS_SETTLED
+from runrate.operators.quality import require_reconciled
 from runrate.plans.budget.model import BudgetModel
 from runrate.plans.inputs import daily_rates
 from runrate.sources import Sources
+from runrate.storage import materialise
 
 
 class LedgerExtent(NamedTuple):
@@ -80,12 +82,17 @@ class FlashModel:
         signups = budget.acquisition.daily_signups.where(month_of("acquisition_date") == self.config.current_month)
         return renewals.upcoming_transactions(self.expected_renewals(budget.curves), signups)
 
+    @cached_property
+    def running_bills(self) -> DataFrame:
+        """The billed users behind this month's lines, checkpointed because they are also reconciled."""
+        bills = billing.net_by_user(self._running_transactions(), MONTH_END)
+        return materialise(billing.count_billed(bills, self.config.flash_cadences, MONTH_END))
+
     @cached_property
     def month_end_lines(self) -> DataFrame:
         """This month's revenue lines, each with the users and revenue that are still to come."""
         config, month = self.config, self.config.current_month
-        bills = billing.net_by_user(self._running_transactions(), MONTH_END).withColumn("user_count", F.lit(1))
-        base = billing.paying_base_in(billing.with_relevant_cadence(bills, config.flash_cadences), month, MONTH_END)
+        base = billing.paying_base_in(self.running_bills, month, MONTH_END)
         lines = month_end.attach_renewals(self.in_gbp(billing.amortise_billing(base)), self.ratio_renewals)
         days_elapsed = (self.extent.last_paid or config.as_of).day
         lines = month_end.run_rate_remainder(lines, month, days_elapsed, config.one_off_term_types)
@@ -93,8 +100,9 @@ class FlashModel:
 
     @cached_property
     def month_end(self) -> DataFrame:
-        """The headline figures of the month."""
+        """The headline figures of the month, given only if the bills behind them amortise to their cash."""
         config = self.config
+        require_reconciled(billing.amortise_billing(billing.paying_user_base(self.running_bills, MONTH_END)))
         return month_end.flash_summary(self.month_end_lines, config.donation_term_types, config.subscriber_term_types)
 
     def amortise(self, user_billing: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from runrate.config import DEFAULT_CONFIG, ForecastConfig
 from runrate.functions.calendar import month_of
 from runrate.functions.numbers import parse_decimal, total
+from runrate.operators.grouping import group_wide
 from runrate.operators.history import compact_versions
 from runrate.operators.ledger import with_verdict
 from runrate.parallel import run_together
@@ -30,7 +31,7 @@ def load_ledger(
     judged = with_verdict(ledger, config.run_date, config.geo_currencies.values())
     dated = judged.withColumn("paid_month", month_of("paid_at"))
     return (
-        _store_apart(dated, output_folder(spark, output_dir, "load_ledger"), "ledger", ("paid_month",))
+        _store_apart(dated, output_folder(spark, output_dir, "load_ledger"), "ledger", "paid_month")
         .groupBy("verdict", "paid_month", "currency")
         .agg(F.expr("count(*) AS row_count"), F.expr("sum(local_price) AS total_local_price"))
     )
@@ -44,12 +45,9 @@ def load_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None =
     snapshots = Sources(spark, data_dir)["subscription_snapshots"]
     prices = {name: parse_decimal(name) for name in _PRICES}
     term_failed, trial_failed = (F.isnotnull(name) & price.isNull() for name, price in prices.items())
-    typed = (
-        snapshots.groupBy(*snapshots.columns)
-        .agg(F.expr("count(*) AS source_rows"))
-        .withColumns(prices | {"has_unreadable_price": term_failed | trial_failed})
-    )
-    table = ResultTable(spark, output_folder(spark, output_dir, "load_snapshots"), ["run_date"])
+    distinct = group_wide(snapshots, snapshots.columns, F.expr("count(*) AS source_rows"))
+    typed = distinct.withColumns(prices | {"has_unreadable_price": term_failed | trial_failed})
+    table = ResultTable(spark, output_folder(spark, output_dir, "load_snapshots"), "run_date")
     table.replace_partitions(typed)
     return (
         table.read()
@@ -86,7 +84,7 @@ def subscription_history(spark: SparkSession, data_dir: str, output_dir: str | N
     return write_table(versions, output_folder(spark, output_dir, "subscription_history"))
 
 
-def _store_apart(judged: DataFrame, folder: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def _store_apart(judged: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Write accepted rows to the table `name` and the others, raw text included, to `quarantine`."""
     accepted = judged.where(IS_ACCEPTED).drop("verdict", "line_text")
     writes = (

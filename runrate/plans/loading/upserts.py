@@ -33,7 +33,7 @@ def upsert_user_billing(
 
 def billing_table(spark: SparkSession, folder: str) -> ResultTable:
     """The table of `upsert_user_billing`, stored by month."""
-    return ResultTable(spark, folder, ["year_month"])
+    return ResultTable(spark, folder, "year_month")
 
 
 def apply_loads(table: ResultTable, ledger: DataFrame, through: datetime) -> None:

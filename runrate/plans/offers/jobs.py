@@ -1,9 +1,11 @@
 """Jobs that count and forecast discounted offers and refunds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runrate.config import DEFAULT_CONFIG, ForecastConfig
-from runrate.operators.ledger import repeat_rows
+from runrate.operators.kpis import period_totals
+from runrate.operators.ledger import repeat_copies
 from runrate.operators.offers import renewal_rates
 from runrate.plans.offers.model import OfferModel
 from runrate.sources import Sources
@@ -16,7 +18,8 @@ def clean_transactions(spark: SparkSession, data_dir: str, config: ForecastConfi
 
 def net_daily_payments(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Payments less refunds per subscription and day, once per snapshot row that they match."""
-    return repeat_rows(OfferModel(Sources(spark, data_dir), config).payments, "copies")
+    ledger = OfferModel(Sources(spark, data_dir), config)
+    return repeat_copies(ledger.payments, ledger.subscriptions.selectExpr("coalesce(max(copies), 1)").first()[0])
 
 
 def offer_counts(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -43,3 +46,18 @@ def refund_totals(spark: SparkSession, data_dir: str, config: ForecastConfig = D
 def refund_forecast(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Actual and forecast refunds per geo and month, in local currency and in GBP."""
     return OfferModel(Sources(spark, data_dir), config).refund_forecast
+
+
+def offer_refund_period_totals(
+    spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Offers, their GBP revenue and GBP refunds from `config.report_start` on, by month, year and geo, and overall."""
+    ledger = OfferModel(Sources(spark, data_dir), config)
+    offers = ledger.offer_forecast.selectExpr(
+        "geo", "transaction_month AS month", "number_of_offers", "gbp_amortised_revenue AS earned"
+    )
+    refunds = ledger.refund_forecast.selectExpr("geo", "yearmonth AS month", "gbp_amortised_revenue AS refunded")
+    months = offers.unionByName(refunds, allowMissingColumns=True).where(F.col("month") >= config.report_start)
+    return period_totals(
+        months, "month", "geo", {"offers": "number_of_offers", "offer_gbp": "earned", "refund_gbp": "refunded"}
+    )

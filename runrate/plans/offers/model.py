@@ -31,11 +31,15 @@ class OfferModel:
         """The ledger without tests, later rows and repeats."""
         return ledger.dedupe_transactions(self.sources["transaction_log"], self.config.run_date)
 
+    @cached_property
+    def subscriptions(self) -> DataFrame:
+        """The dates of the subscriptions to which payments are matched."""
+        return ledger.subscription_dates(ledger.exclude_app_terms(self.sources.snapshot(self.config.run_date)))
+
     @cached_property
     def payments(self) -> DataFrame:
         """Net payments per subscription and day, with the subscription's dates."""
-        subscriptions = ledger.exclude_app_terms(self.sources.snapshot(self.config.run_date))
-        return ledger.enrich_payments(ledger.net_payments(self.transactions), subscriptions)
+        return ledger.enrich_payments(ledger.net_payments(self.transactions), self.subscriptions)
 
     @cached_property
     def offer_counts(self) -> DataFrame:

@@ -18,7 +18,6 @@ from runrate.plans.flash.model import FlashModel
 from runrate.plans.offers.model import OfferModel
 from runrate.sources import Sources
 from runrate.storage import ResultTable, output_folder
-from runrate.storage.files import Folder
 from runrate.storage.tables import Draft
 
 # The tables of each run, with the column whose sum is the table's control total.
@@ -51,8 +50,7 @@ class Run:
         self, sources: Sources, inputs: Sequence[str], config: ForecastConfig, folder: str, controls: Mapping[str, str]
     ) -> None:
         sources.check(*inputs)
-        stored = Folder(sources.spark, sources.folder)
-        identity = "\n".join([config.to_json(), *(stored.stamp(f"{name}.parquet") for name in inputs)])
+        identity = f"{config.to_json()} {sources.version(*inputs)}"
         self._spark = sources.spark
         self._fingerprint = hashlib.sha256(identity.encode()).hexdigest()
         self._controls = controls

@@ -9,6 +9,7 @@ from runrate.config import DEFAULT_CONFIG, ForecastConfig
 from runrate.keys import TERM
 from runrate.operators import billing, quality, terms
 from runrate.operators.selection import draw_segments, sample_segments
+from runrate.plans.budget.model import BudgetModel
 from runrate.plans.flash.model import FlashModel
 from runrate.sources import Sources
 from runrate.storage import materialise
@@ -71,6 +72,11 @@ def unmapped_cadences(spark: SparkSession, data_dir: str, config: ForecastConfig
     return quality.find_unmapped_cadences(flash.user_billing, config.flash_cadences)
 
 
+def curve_coverage_gaps(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Forecast subscribers and revenue that are held constant because their curve is missing or has run out."""
+    return quality.find_unaged_cohorts(BudgetModel(Sources(spark, data_dir), config).revenue, config.forecast_start)
+
+
 def term_catalog(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every term in use, with the prices, months, currency and customer type that its labels are read as."""
     return (

@@ -1,6 +1,8 @@
 """Jobs that measure retention from subscription snapshots."""
 
+from collections.abc import Mapping
 from datetime import timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +12,16 @@ from runrate.keys import CURVE
 from runrate.models.decay import fit_tails
 from runrate.models.hazards import hazard_ratios
 from runrate.operators.cohorts import actual_panel, take_census
-from runrate.operators.selection import sample_segments
+from runrate.operators.selection import sample_segments, slice_segment
 from runrate.operators.subscriptions import daily_base, grace_outcomes
 from runrate.operators.survival import confidence_bands, fit_curves, kaplan_meier, life_table
 from runrate.plans.inputs import lifetimes
 from runrate.sources import Sources
 from runrate.storage import materialise
 
+# The curve that a drill-down shows by default.
+HEADLINE_CURVE = {"package_type": "DIGITAL Subscriber", "trial_duration_months": 6, "term_cadence": "year"}
+
 
 def survival_observations(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """The lifetime of every eligible snapshot row, with unpaid grace days taken off its expiry."""
@@ -29,6 +34,16 @@ def retention_curves(spark: SparkSession, data_dir: str, config: ForecastConfig
     return fit_curves(lifetimes(Sources(spark, data_dir), config), config.tail_months)
 
 
+def curve_drilldown(
+    spark: SparkSession,
+    data_dir: str,
+    config: ForecastConfig = DEFAULT_CONFIG,
+    curve: Mapping[str, Any] = HEADLINE_CURVE,
+) -> DataFrame:
+    """One retention curve, named by its package, trial length and cadence; no other curve is fitted."""
+    return slice_segment(retention_curves(spark, data_dir, config), CURVE, curve).drop(*CURVE)
+
+
 def curve_confidence_bands(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each curve's life table and 95% band, which show where too few subscribers carry it."""
     return confidence_bands(life_table(lifetimes(Sources(spark, data_dir), config)))

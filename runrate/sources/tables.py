@@ -64,6 +64,12 @@ class Sources:
         for name in names:
             self[name]
 
+    def version(self, *names: str) -> str:
+        """Text that changes when any file of the tables is added, removed or rewritten. No row is read."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([self.path(name) for name in names])
+        return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
     def snapshot(self, run_date: date) -> DataFrame:
         """The subscription snapshot of one run date."""
         return scan_snapshot(self["subscription_snapshots"], run_date)

@@ -47,12 +47,5 @@ class Folder:
         if not self._files.rename(self._path(source), path):
             raise OSError(f"could not move {source} to {target} in {self.root}")
 
-    def stamp(self, name: str) -> str:
-        """Text that changes when a file, or the set of files in a folder, is rewritten."""
-        path = self._path(name)
-        content, status = self._files.getContentSummary(path), self._files.getFileStatus(path)
-        marks = (status.getPath(), status.getModificationTime(), content.getFileCount(), content.getLength())
-        return " ".join(map(str, marks))
-
     def _path(self, name: str):
         return self._path_class(f"{self.root}/{name}")

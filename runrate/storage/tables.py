@@ -1,6 +1,6 @@
 """Parquet result tables whose rows and notes change together, all at once or not at all."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
@@ -23,13 +23,17 @@ class Draft:
 
 
 class ResultTable(Publication):
-    """A table that can be reloaded in full, or read and changed by its first partition column."""
+    """A table that can be reloaded in full, or read and changed by the values of a date column.
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ()) -> None:
+    Rows are not shuffled for the sake of the layout: a load covers few months, so each task writes few files,
+    and a hot month is written by as many tasks as hold it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, partition_by: str | None = None) -> None:
         super().__init__(spark, root)
-        self.partition_by = tuple(partition_by)
+        self.partition_by = partition_by
 
-    def read(self, partitions: Iterable[date | str | None] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[date | None] | None = None) -> DataFrame:
         """The current rows; with `partitions`, no other partition is listed or opened."""
         record = self._current()
         folders = record["folders"]
@@ -59,12 +63,9 @@ class ResultTable(Publication):
     def draft(self, rows: DataFrame) -> Draft:
         """Write rows without publishing them, so that they can be checked first."""
         name = self._new_write()
+        rows.write.parquet(f"{self.root}/{name}", partitionBy=self.partition_by)
         if not self.partition_by:
-            rows.write.parquet(f"{self.root}/{name}")
             return Draft([name], rows.schema)
-        # Rebalancing splits a hot partition over many files and keeps every task from writing to all.
-        balanced = rows.hint("rebalance", *map(F.col, self.partition_by))
-        balanced.write.partitionBy(*self.partition_by).parquet(f"{self.root}/{name}")
         return Draft([f"{name}/{part}" for part in self._folder.names(name) if "=" in part], rows.schema)
 
     def read_draft(self, draft: Draft) -> DataFrame:
@@ -84,7 +85,7 @@ class ResultTable(Publication):
         return self._current()["folders"] if self.exists else []
 
 
-def write_table(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(rows: DataFrame, root: str, partition_by: str | None = None) -> DataFrame:
     """Reload a result table and return it as read back."""
     table = ResultTable(rows.sparkSession, root, partition_by)
     table.replace(rows)

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="runrate-")
-    if in_use is None:
+    if in_use is None or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

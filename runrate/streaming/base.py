@@ -29,7 +29,7 @@ class TableStream(ABC):
 
     source: ClassVar[str] = "transaction_log"
     columns: ClassVar[tuple[str, ...]]
-    partition_by: ClassVar[tuple[str, ...]] = ()
+    partition_by: ClassVar[str | None] = None
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, sources: Sources, output_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> None:
@@ -47,7 +47,7 @@ class TableStream(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the result up to date with one batch of prepared rows."""
 
-    def table(self, name: str, partition_by: tuple[str, ...] = ()) -> ResultTable:
+    def table(self, name: str, partition_by: str | None = None) -> ResultTable:
         """A table in the stream's output folder."""
         return ResultTable(self.spark, f"{self.output_dir}/{name}", partition_by)
 

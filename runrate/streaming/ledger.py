@@ -22,7 +22,7 @@ class CleanLedger(TableStream):
     """Stores each transaction once, however many batches later a copy of it arrives."""
 
     columns = ("paid_at", *TRANSACTION)
-    partition_by = ("yearmonth",)
+    partition_by = "yearmonth"
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return dated_transactions(rows, self.config.run_date)
@@ -108,7 +108,7 @@ class RefundMatching(TableStream):
     """
 
     columns = ("subscription_id", "paid_at", "transaction_status", "tax_type", "local_price")
-    partition_by = ("month",)
+    partition_by = "month"
     window = timedelta(days=28)
 
     @cached_property

@@ -1,5 +1,7 @@
 """Compares a Spark result with a DuckDB statement: the same columns, types and rows, in any order."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -26,6 +28,12 @@ def query(data_dir: str | Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, absolute: float = 1e-7) -> None:
     """Doubles may differ by floating-point error; everything else must be equal."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
@@ -49,6 +57,6 @@ def _columns(rows: pa.Table) -> list[tuple[str, pa.DataType]]:
 def _in_order(rows: pa.Table) -> pa.Table:
     exact = {name: rows[name] for name, kind in _columns(rows) if kind != pa.float64()}
     # The odd offset keeps amounts of money away from the edges at which rounding could go either way.
-    rough = {name: np.round(rows[name].to_numpy() + 1.37e-7, 5) for name in rows.column_names if name not in exact}
+    rough = {name: pc.round(pc.add(rows[name], 1.37e-7), 5) for name in rows.column_names if name not in exact}
     keys = pa.table(exact | rough)
     return rows.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
