@@ -1,8 +1,10 @@
-"""Prediction intervals for the budget, by first-order propagation of four independent errors.
+"""Prediction intervals for the budget, by first-order propagation of five independent errors.
 
 - curves: each monthly retention rate is an estimate, with Greenwood's variance. Its error is shared by every
   cohort that passes through that month of the curve.
 - chance: even at the true rates, the number who stay is binomial.
+- model: the projection misses whole months, for example because new cohorts start at full size. Its recent
+  one-month misses give a bias, which adds up month after month, and a scatter around it.
 - signups: their level drifts from the plan like a random walk, as fast as it did in the trend's backtest.
 - fx: each rate follows a random walk with its past volatility. Currencies are taken to move together.
 
@@ -15,7 +17,7 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runrate.functions.calendar import months_apart
+from runrate.functions.calendar import months_apart, shift_month
 from runrate.functions.numbers import total
 from runrate.keys import CURVE
 from runrate.operators.revenue import GBP_REVENUE
@@ -24,21 +26,27 @@ from runrate.operators.survival import with_step_variance
 
 # The column that holds each forecast figure in the result, and the errors that bear on it.
 _FIGURES = {"users": "predicted_active_users", "revenue": "gbp_revenue"}
-_ERRORS = {"users": ("curves", "chance", "signups"), "revenue": ("curves", "chance", "signups", "fx")}
+_USER_ERRORS = ("curves", "chance", "model", "signups")
+_ERRORS = {"users": _USER_ERRORS, "revenue": (*_USER_ERRORS, "fx")}
 
 
-def exposures(revenue: DataFrame, forecast_start: date) -> DataFrame:
-    """Forecast `users` and `revenue`, summed as far as they are exposed to the same errors."""
+def exposures(revenue: DataFrame, forecast_start: date, past_months: int) -> DataFrame:
+    """`users` and `revenue` from `past_months` before the forecast on, summed as far as they share their errors.
+
+    `expected_users` is what the projection makes of the actual count one month earlier.
+    """
+    expected = "if(month_index = 0, total_cohort_users, previous_active_users * piecewise_retention_rate)"
     has_left = "(1 - predicted_active_users / nullif(seed_users, 0))"
     per_user = f"{GBP_REVENUE} / nullif(predicted_active_users, 0)"
     new_cohort_no = F.greatest(months_apart(forecast_start, "signup_cohort") + 1, F.lit(0))
     return (
-        revenue.where(F.col("calendar_month") >= forecast_start)
+        revenue.where(F.col("calendar_month") >= shift_month(forecast_start, -past_months))
         .withColumn("new_cohort_no", new_cohort_no)
         .groupBy(*CURVE, "payment_currency", "new_cohort_no", "seed_index", "month_index", "calendar_month")
         .agg(
             total("predicted_active_users", "users"),
             total(GBP_REVENUE, "revenue"),
+            total(expected, "expected_users"),
             total(f"predicted_active_users * {has_left}", "users_variance"),
             total(f"{GBP_REVENUE} * {per_user} * {has_left}", "revenue_variance"),
         )
@@ -58,6 +66,19 @@ def curve_variance(exposed: DataFrame, life_table: DataFrame) -> DataFrame:
     return _proportional(shared.join(rates, [*CURVE, "step"], "left"), "curves")
 
 
+def model_variance(exposed: DataFrame, past: DataFrame, last_actual: date) -> DataFrame:
+    """The mean squared error from going on missing each month as the `past` months were missed."""
+    misses = past.groupBy("calendar_month").agg(F.expr("log1p(sum(users)) - log1p(sum(expected_users)) AS miss"))
+    record = misses.selectExpr("struct(avg(miss) AS bias, var_pop(miss) AS scatter)").scalar()
+    return (
+        exposed.groupBy("calendar_month")
+        .agg(total("users"), total("revenue"))
+        .withColumns({"record": record, "ahead": months_apart(last_actual, "calendar_month")})
+        .withColumn("variance", F.expr("pow(ahead * record.bias, 2) + ahead * record.scatter"))
+        .transform(_proportional, "model")
+    )
+
+
 def signup_variance(exposed: DataFrame, backtest: DataFrame) -> DataFrame:
     """The variance from the size of new cohorts: a month's surprise carries into all later cohorts."""
     drift = backtest.selectExpr("sum(pow(log1p(actual_signups) - log1p(forecast_signups), 2)) / sum(months_ahead)")

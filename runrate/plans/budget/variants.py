@@ -108,15 +108,25 @@ def retention_backtest(
 
 
 def budget_uncertainty_bands(
-    spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG, coverage: float = 0.9
+    spark: SparkSession,
+    data_dir: str,
+    config: ForecastConfig = DEFAULT_CONFIG,
+    coverage: float = 0.9,
+    past_months: int = 12,
 ) -> DataFrame:
-    """Prediction intervals around each forecast month's subscribers and GBP revenue, and what makes them wide."""
+    """Prediction intervals around each forecast month's subscribers and GBP revenue, and what makes them wide.
+
+    The errors of the projection and of the signup trend are measured over the last `past_months`.
+    """
     budget = BudgetModel(Sources(spark, data_dir), config)
-    exposed = materialise(uncertainty.exposures(budget.revenue, config.forecast_start))
-    backtest = backtest_trend(budget.acquisition.seeds, config.cohort_weights, config.last_actual, cutoffs=12)
+    months = materialise(uncertainty.exposures(budget.revenue, config.forecast_start, past_months))
+    is_forecast = F.col("calendar_month") >= config.forecast_start
+    exposed = months.where(is_forecast)
+    backtest = backtest_trend(budget.acquisition.seeds, config.cohort_weights, config.last_actual, past_months)
     variances = (
         uncertainty.chance_variance(exposed),
         uncertainty.curve_variance(exposed, life_table(budget.census, weight="subscriptions")),
+        uncertainty.model_variance(exposed, months.where(~is_forecast), config.last_actual),
         uncertainty.signup_variance(exposed, backtest),
         uncertainty.fx_variance(exposed, budget.rates, config.run_date),
     )
