@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runrate.config import TermRule
@@ -16,16 +16,14 @@ from runrate.operators.series import explode_range, recursive_mean
 NEW_COHORT = (*TERM, "signup_cohort")
 
 
-def forecast_cohorts(
-    seeds: DataFrame, weights: Sequence[int], horizon: int, cutoff: date, first_cutoff: date | None = None
-) -> DataFrame:
+def forecast_cohorts(seeds: DataFrame, weights: Sequence[int], horizon: int, cutoff: Column | date) -> DataFrame:
     """Whole `signups` per term for the months after `cutoff`, by a recursive weighted mean.
 
-    A term's series starts with its first cohort, and a month without one counts as 0. With `first_cutoff`,
-    there is a separate forecast for every `cutoff_month` from then on.
+    A term's series starts with its first cohort, and a month without one counts as 0. If `cutoff` explodes
+    into several months, there is a separate forecast for each `cutoff_month`.
     """
     aged = (
-        seeds.withColumn("cutoff_month", F.explode(month_range(first_cutoff or cutoff, cutoff)))
+        seeds.withColumn("cutoff_month", F.lit(cutoff))
         .withColumn("age", months_apart("signup_cohort", "cutoff_month"))
         .where("age >= 0")
     )
@@ -57,7 +55,8 @@ def current_terms(seeds: DataFrame, rules: Sequence[TermRule], today: date, mix_
 def term_shares(recent: DataFrame) -> DataFrame:
     """Each term's `recent_signups` and its `signup_share` of them all."""
     terms = recent.groupBy(*TERM).agg(total("total_cohort_users", "recent_signups"))
-    return terms.withColumn("signup_share", F.try_divide("recent_signups", terms.agg(total("recent_signups")).scalar()))
+    all_signups = recent.agg(total("total_cohort_users")).scalar()
+    return terms.withColumn("signup_share", F.try_divide("recent_signups", all_signups))
 
 
 def allocate_by_mix(totals: DataFrame, mix: DataFrame) -> DataFrame:
@@ -153,7 +152,7 @@ def backtest_trend(seeds: DataFrame, weights: Sequence[int], last_actual: date,
         .where("signup_cohort > cutoff_month")
     )
     return (
-        forecast_cohorts(seeds, weights, cutoffs, last, first)
+        forecast_cohorts(seeds, weights, cutoffs, every_cutoff)
         .where(F.col("signup_cohort") <= last_actual)
         .unionByName(actuals, allowMissingColumns=True)
         .groupBy(*trial, *TERM)

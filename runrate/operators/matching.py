@@ -18,7 +18,7 @@ def latest_before(
 
     Rows and candidates are never paired. They are sorted together within short slots of time, and each slot
     is handed the last candidate of the slots before it. A hot key is thus spread over as many groups as it
-    has slots, and only one summary row per slot is gathered by key.
+    has slots, and only one summary row per slot is gathered by key. Both inputs are read twice.
     """
     details = [name for name in candidates.columns if name not in (key, time)]
     minute = f"unix_date(date(`{time}`)) * 1440L + hour(`{time}`) * 60 + minute(`{time}`)"

@@ -10,6 +10,7 @@ from runrate.functions.calendar import month_of, month_range
 from runrate.functions.labels import lookup
 from runrate.functions.numbers import finite, total
 from runrate.operators.matching import latest_before
+from runrate.storage import materialise
 
 # The column of the traffic plan that holds each channel's page views.
 CHANNEL_VIEWS = {"article_gate": "article_views", "promo": "promo_views"}
@@ -68,7 +69,7 @@ def measure_channels(events: DataFrame, window: timedelta = timedelta(hours=24))
 
     A signup is credited to the user's latest impression within `window`; the article gate wins a tie.
     """
-    moments = (
+    moments = materialise(
         events.where(F.col("ts").isNotNull() & F.col("event_type").isin("signup", *IMPRESSION_CHANNELS))
         .distinct()
         .groupBy("user_id", "ts", "event_type")

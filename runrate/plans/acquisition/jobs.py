@@ -11,6 +11,7 @@ from runrate.operators.quality import duplicate_keys
 from runrate.operators.terms import flag_trial_terms
 from runrate.operators.traffic import measure_channels
 from runrate.plans.acquisition.model import AcquisitionModel
+from runrate.plans.inputs import past_signups
 from runrate.sources import Sources
 
 UPLIFT_CONFIG = replace(DEFAULT_CONFIG, **SCENARIOS["v2"])
@@ -58,7 +59,7 @@ def plan_merge_audit(spark: SparkSession, data_dir: str, config: ForecastConfig
 
 def duplicate_cohort_seeds(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Terms whose signups of one month are split over several cohorts, which the trend has to merge."""
-    seeds = AcquisitionModel(Sources(spark, data_dir), config).seeds
+    seeds = past_signups(Sources(spark, data_dir), config)
     return duplicate_keys(seeds, NEW_COHORT, "seed_rows", "total_cohort_users")
 
 
@@ -66,13 +67,13 @@ def signup_backtest(
     spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG, cutoffs: int = 12
 ) -> DataFrame:
     """How far off the trend would have been, by starting month and by months ahead."""
-    seeds = AcquisitionModel(Sources(spark, data_dir), config).seeds
+    seeds = past_signups(Sources(spark, data_dir), config)
     return backtest_trend(seeds, config.cohort_weights, config.last_actual, cutoffs)
 
 
 def seasonal_signup_forecast(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Signups per geo and package with the growth and yearly season that the trend leaves out."""
-    seeds = AcquisitionModel(Sources(spark, data_dir), config).seeds
+    seeds = past_signups(Sources(spark, data_dir), config)
     return forecast_seasonal(seeds, ("geo", "package_type"), config.last_actual, config.horizon)
 
 

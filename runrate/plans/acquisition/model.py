@@ -1,5 +1,6 @@
 """The stages of the acquisition plan, each built once and only if it is asked for."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -8,8 +9,8 @@ from runrate.config import ForecastConfig
 from runrate.keys import TERM
 from runrate.operators import acquisition, terms, traffic
 from runrate.operators.acquisition import NEW_COHORT
-from runrate.operators.cohorts import cohort_seeds
-from runrate.plans.inputs import lifetimes
+from runrate.parallel import run_together
+from runrate.plans.inputs import past_signups
 from runrate.sources import Sources
 from runrate.storage import materialise
 
@@ -17,19 +18,20 @@ from runrate.storage import materialise
 class AcquisitionModel:
     """Plans new cohorts from past signups and the traffic assumptions.
 
-    `seeds` are the past signups where the caller has counted them already.
+    `count_seeds` supplies the past signups where the caller counts them anyway.
     """
 
-    def __init__(self, sources: Sources, config: ForecastConfig, seeds: DataFrame | None = None) -> None:
+    def __init__(
+        self, sources: Sources, config: ForecastConfig, count_seeds: Callable[[], DataFrame] | None = None
+    ) -> None:
         self.sources = sources
         self.config = config
-        if seeds is not None:
-            self.seeds = seeds
+        self._count_seeds = count_seeds
 
     @cached_property
     def seeds(self) -> DataFrame:
         """Past signups per cohort, checkpointed because the trend and the term mix both read them."""
-        return materialise(cohort_seeds(lifetimes(self.sources, self.config), self.config))
+        return self._count_seeds() if self._count_seeds else materialise(past_signups(self.sources, self.config))
 
     @cached_property
     def trend(self) -> DataFrame:
@@ -59,13 +61,18 @@ class AcquisitionModel:
         return acquisition.term_shares(recent)
 
     @cached_property
-    def planned(self) -> DataFrame:
-        """Signups per term and month by the traffic plan and, if configured, the marketing uplift."""
+    def monthly_signups(self) -> DataFrame:
+        """Signups per month by the traffic plan and, if configured, the marketing uplift."""
         signups = self.channel_signups
         if self.config.use_uplift:
             signups = traffic.add_uplift(signups, self.sources["signup_uplift"])
-        allocated = acquisition.allocate_by_mix(traffic.total_signups(signups), self.term_mix)
-        return terms.zero_terms(allocated, self.config.unplanned_terms, "planned_users")
+        return materialise(traffic.total_signups(signups))
+
+    @cached_property
+    def planned(self) -> DataFrame:
+        """The monthly signups per term. They are worked out while the snapshot is being counted."""
+        totals, mix = run_together(self.sources.spark, (lambda: self.monthly_signups, lambda: self.term_mix))
+        return terms.zero_terms(acquisition.allocate_by_mix(totals, mix), self.config.unplanned_terms, "planned_users")
 
     @cached_property
     def new_cohorts(self) -> DataFrame:
@@ -103,5 +110,5 @@ class AcquisitionModel:
         return terms.with_trial_months(terms.with_price_values(cohorts), self.config.budget_cadences)
 
     def _merge(self, keep_unmatched: bool) -> DataFrame:
-        merged = acquisition.override_forecast(self.trend, self.planned, keep_unmatched=keep_unmatched)
+        merged = acquisition.override_forecast(planned=self.planned, trend=self.trend, keep_unmatched=keep_unmatched)
         return terms.zero_terms(merged, self.config.withdrawn_terms, "total_cohort_users")

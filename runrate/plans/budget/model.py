@@ -9,6 +9,7 @@ from runrate.keys import KPI
 from runrate.operators import cohorts, kpis
 from runrate.operators.revenue import price_cohorts
 from runrate.operators.survival import fit_curves
+from runrate.parallel import run_together
 from runrate.plans.acquisition.model import AcquisitionModel
 from runrate.plans.inputs import daily_rates, lifetimes
 from runrate.sources import Sources
@@ -51,18 +52,19 @@ class BudgetModel:
     @cached_property
     def acquisition(self) -> AcquisitionModel:
         """The plan of new cohorts."""
-        return AcquisitionModel(self.sources, self.config, cohorts.census_seeds(self.census))
+        return AcquisitionModel(self.sources, self.config, lambda: cohorts.census_seeds(self.census))
 
     @cached_property
     def projection(self) -> DataFrame:
         """Predicted subscribers per cohort and month."""
-        members = [cohorts.panel_members(self.census), cohorts.planned_members(self.acquisition.new_cohorts)]
+        members = [cohorts.planned_members(self.acquisition.new_cohorts), cohorts.panel_members(self.census)]
         return cohorts.project_cohorts(members, self.curves, self.config)
 
     @cached_property
     def revenue(self) -> DataFrame:
         """The projection with its revenue."""
-        return price_cohorts(self.projection, self.rates, self.config.budget_cadences)
+        projection, rates = run_together(self.sources.spark, (lambda: self.projection, lambda: self.rates))
+        return price_cohorts(projection, rates, self.config.budget_cadences)
 
     @cached_property
     def cohort_kpis(self) -> DataFrame:

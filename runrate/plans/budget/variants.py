@@ -22,8 +22,9 @@ from runrate.operators.survival import fit_curves, life_table
 from runrate.parallel import run_together
 from runrate.plans.budget.model import BudgetModel
 from runrate.plans.inputs import lifetimes
+from runrate.plans.loading.jobs import load_assumption_sheets
 from runrate.sources import Sources
-from runrate.sources.worksheets import assumption_tables, parse_sheets
+from runrate.sources.worksheets import assumption_tables
 from runrate.storage import materialise, output_folder, write_table
 
 
@@ -34,9 +35,13 @@ def budget_scenarios(
     config: ForecastConfig = DEFAULT_CONFIG,
     scenarios: Mapping[str, Mapping[str, Any]] = SCENARIOS,
 ) -> DataFrame:
-    """Run each budget version from its own worksheets, store its forecast, and compare the monthly totals."""
+    """Run each budget version from its own worksheets, store its forecast, and compare the monthly totals.
+
+    Each forecast is stored under its scenario's name; worksheet lines that could not be used are kept in
+    `worksheets/quarantine`.
+    """
     sources, folder = Sources(spark, data_dir), output_folder(spark, output_dir, "budget_scenarios")
-    figures = materialise(parse_sheets(sources["sheet_lines"]).drop("line_text"))
+    figures = load_assumption_sheets(spark, data_dir, f"{folder}/worksheets")
     base = BudgetModel(sources, config)
 
     def model(scenario: str) -> BudgetModel:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from runrate.config import ForecastConfig
+from runrate.operators.cohorts import cohort_seeds
 from runrate.operators.fx import daily_fx, fill_fx
 from runrate.operators.subscriptions import adjust_expiry, eligible_subscriptions, observe_lifetimes
 from runrate.sources import Sources
@@ -14,6 +15,11 @@ def lifetimes(sources: Sources, config: ForecastConfig) -> DataFrame:
     return observe_lifetimes(adjust_expiry(subscriptions, config.loss_rate, config.grace_days), config.run_date)
 
 
+def past_signups(sources: Sources, config: ForecastConfig) -> DataFrame:
+    """The size of every actual cohort."""
+    return cohort_seeds(lifetimes(sources, config), config)
+
+
 def daily_rates(sources: Sources, config: ForecastConfig) -> DataFrame:
     """A GBP rate per currency and day of the whole calendar, held still after the run date."""
     return fill_fx(daily_fx(sources["fx_rates"], config.run_date), config.history_start, config.forecast_end)

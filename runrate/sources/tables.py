@@ -1,10 +1,12 @@
 """Reads the input tables, refusing any whose columns differ from the declared ones."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runrate.parallel import run_together
 from runrate.sources.schemas import TABLES, Schema
 
 
@@ -61,8 +63,7 @@ class Sources:
 
     def check(self, *names: str) -> None:
         """Open the tables now, so that a faulty one stops a job before it has written anything."""
-        for name in names:
-            self[name]
+        run_together(self.spark, (partial(self.__getitem__, name) for name in names))
 
     def version(self, *names: str) -> str:
         """Text that changes when any file of the tables is added, removed or rewritten. No row is read."""

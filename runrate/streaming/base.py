@@ -4,7 +4,7 @@ import uuid
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -51,14 +51,10 @@ class TableStream(ABC):
         """A table in the stream's output folder."""
         return ResultTable(self.spark, f"{self.output_dir}/{name}", partition_by)
 
-    def session(self) -> SparkSession:
-        """The session in which the stream runs."""
-        return self.spark
-
     def start(self, landing_dir: str, every: str | None = None, max_batch_bytes: int | None = None) -> StreamingQuery:
         """Follow a folder, looking for new files `every` so often, or else only until it has caught up."""
         schema = ddl({name: TABLES[self.source][name] for name in self.columns})
-        reader = self.session().readStream.schema(schema).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
         if max_batch_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         return (
@@ -105,7 +101,12 @@ class TotalsStream(TableStream):
     # The totals are few however long the ledger grows, so their state needs no cluster-wide partitioning.
     state_partitions: ClassVar[int] = 4
 
-    def session(self) -> SparkSession:
-        session = self.spark.newSession()
-        session.conf.set("spark.sql.shuffle.partitions", self.state_partitions)
-        return session
+    def start(self, landing_dir: str, every: str | None = None, max_batch_bytes: int | None = None) -> StreamingQuery:
+        # A stream copies the session's settings as it starts, and keeps this one for life.
+        setting = "spark.sql.shuffle.partitions"
+        usual = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, self.state_partitions)
+        try:
+            return super().start(landing_dir, every, max_batch_bytes)
+        finally:
+            self.spark.conf.set(setting, usual)
