@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
@@ -55,6 +56,8 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print the first rows of its result."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("runrate").setLevel(logging.INFO)
     job = all_jobs()[options.job]
     parameters, settings = inspect.signature(job).parameters, {}
     if "config" in parameters:

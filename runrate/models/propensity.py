@@ -80,7 +80,7 @@ def train(examples: DataFrame, features: Mapping[str, str], label: str, prior_ex
     Equal examples are fitted as one weighted row, so the iterations do not read the examples again. One
     featureless example of each outcome is added, which keeps the fit finite when only one outcome occurs.
     """
-    outcomes = examples.sparkSession.range(0, 2, 1, 1).selectExpr("int(id)", "array()", "1L")
+    outcomes = examples.sparkSession.range(2, numPartitions=1).selectExpr("int(id)", "array()", "1L")
     counts = examples.groupBy(label, _traits(features)).agg(F.expr("count(*) AS weight"))
     cells = materialise(counts.union(outcomes))
     encoding = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_WEIGHTS)

@@ -11,7 +11,7 @@ from runrate.functions.calendar import month_range, months_apart, shift_month
 from runrate.functions.labels import matches_any, segment_label
 from runrate.functions.numbers import total
 from runrate.keys import TERM
-from runrate.operators.series import explode_range, recursive_mean
+from runrate.operators.series import explode_range, recursive_mean, spine
 
 NEW_COHORT = (*TERM, "signup_cohort")
 
@@ -140,10 +140,8 @@ def audit_merge(merged: DataFrame) -> DataFrame:
 def backtest_trend(seeds: DataFrame, weights: Sequence[int], last_actual: date, cutoffs: int) -> DataFrame:
     """The error of the trend when it is restarted from each of the `cutoffs` months before the last actual."""
     first, last = shift_month(last_actual, -cutoffs), shift_month(last_actual, -1)
-    trial, every_cutoff = ("cutoff_month", "signup_cohort"), F.explode(month_range(first, last))
-    months = seeds.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(month_range(first, last_actual)).alias("signup_cohort")
-    )
+    attempt, every_cutoff = ("cutoff_month", "signup_cohort"), F.explode(month_range(first, last))
+    months = spine(seeds.sparkSession, "signup_cohort", month_range(first, last_actual))
     actuals = (
         seeds.selectExpr(*NEW_COHORT, "total_cohort_users AS actual")
         .unionByName(months, allowMissingColumns=True)
@@ -155,9 +153,9 @@ def backtest_trend(seeds: DataFrame, weights: Sequence[int], last_actual: date,
         forecast_cohorts(seeds, weights, cutoffs, every_cutoff)
         .where(F.col("signup_cohort") <= last_actual)
         .unionByName(actuals, allowMissingColumns=True)
-        .groupBy(*trial, *TERM)
+        .groupBy(*attempt, *TERM)
         .agg(total("signups"), total("actual"))
-        .groupBy(*trial, months_apart(*trial).alias("months_ahead"))
+        .groupBy(*attempt, months_apart(*attempt).alias("months_ahead"))
         .agg(
             total("signups", "forecast_signups"),
             total("actual", "actual_signups"),

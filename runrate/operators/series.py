@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runrate.functions.calendar import months_apart
@@ -24,6 +24,11 @@ DAYS = Step(lambda start, end: F.datediff(end, start), F.date_add)
 INTEGERS = Step(lambda start, end: end - start, lambda start, steps: start + steps)
 
 
+def spine(spark: SparkSession, name: str, values: Column) -> DataFrame:
+    """One row per element of a constant array: stacked onto other rows, it makes each of these groups appear."""
+    return spark.range(1, numPartitions=1).select(F.explode(values).alias(name))
+
+
 def explode_range(first: str, last: str) -> Column:
     """A row for each integer between two SQL expressions, inclusive; none if `last` is null or smaller."""
     return F.expr(f"explode(if({first} <= {last}, sequence({first}, {last}), NULL))")

@@ -10,6 +10,7 @@ from runrate.functions.calendar import month_of, month_range
 from runrate.functions.labels import lookup
 from runrate.functions.numbers import finite, total
 from runrate.operators.matching import latest_before
+from runrate.operators.series import spine
 from runrate.storage import materialise
 
 # The column of the traffic plan that holds each channel's page views.
@@ -21,7 +22,7 @@ UNPROMPTED_CHANNEL = "Direct"
 
 def traffic_signups(traffic: DataFrame, cvr: DataFrame, traffic_after: date) -> DataFrame:
     """The signups of each line of the plan and channel: page views times a rate that is in percent."""
-    views = F.create_map(*(item for name, col in CHANNEL_VIEWS.items() for item in (F.lit(name), F.col(col))))
+    views = F.map_from_arrays(F.lit(list(CHANNEL_VIEWS)), F.array(*CHANNEL_VIEWS.values()))
     return (
         traffic.where(F.col("plan_month") > traffic_after)
         .select(month_of("plan_month").alias("plan_month"), F.explode(views).alias("channel", "views"))
@@ -37,7 +38,7 @@ def derive_channels(
 
     They are added for every month from `start` through `end`, and are null where a figure is missing.
     """
-    months = signups.sparkSession.range(0, 1, 1, 1).select(F.explode(month_range(start, end)).alias("plan_month"))
+    months = spine(signups.sparkSession, "plan_month", month_range(start, end))
     shares, channel = F.col("shares"), F.col("channel")
     derived = (
         signups.where((channel == anchor) & F.col("plan_month").between(start, end))
@@ -84,10 +85,8 @@ def measure_channels(events: DataFrame, window: timedelta = timedelta(hours=24))
         time="ts",
         within=window,
     ).select(F.coalesce("match.channel", F.lit(UNPROMPTED_CHANNEL)).alias("channel"), "signups")
-    names = F.lit([*IMPRESSION_CHANNELS.values(), UNPROMPTED_CHANNEL])
     counts = (
-        events.sparkSession.range(0, 1, 1, 1)
-        .select(F.explode(names).alias("channel"))
+        spine(events.sparkSession, "channel", F.lit([*IMPRESSION_CHANNELS.values(), UNPROMPTED_CHANNEL]))
         .unionByName(impressions.selectExpr("channel", "events AS impressions"), allowMissingColumns=True)
         .unionByName(credited, allowMissingColumns=True)
         .groupBy("channel")

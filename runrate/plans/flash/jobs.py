@@ -84,6 +84,17 @@ def month_end_lines(spark: SparkSession, data_dir: str, config: ForecastConfig =
     )
 
 
+def month_end_base_ranking(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Prices and trial phases per geo, numbered by the paying base that they should have at the end of the month."""
+    keys = ("geo", "is_donation", "trial_price", "trial_cadence", "term_price", "term_cadence", "flash_tenure")
+    lines = FlashModel(Sources(spark, data_dir), config).month_end_lines
+    flagged = lines.withColumn("is_donation", F.col("term_type").isin(*config.donation_term_types))
+    # Hundredths of a user, so that the order does not hang on floating-point error.
+    base = F.expr("sum(CAST(forecasted_user_base AS decimal(28,8)))").cast("decimal(28,2)")
+    bases = flagged.groupBy(*keys).agg(base.alias("forecasted_user_base"))
+    return sorted_report(bases, [F.desc("forecasted_user_base"), *keys])
+
+
 def flash_month_end(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """How the month should close per geo. Raises `ReconciliationError` if revenue and cash disagree."""
     return FlashModel(Sources(spark, data_dir), config).month_end

@@ -1,6 +1,7 @@
 """The two scheduled runs: the budget and the daily flash. Both can be stopped and started again."""
 
 import hashlib
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
@@ -20,6 +21,8 @@ from runrate.sources import Sources
 from runrate.storage import ResultTable, output_folder
 from runrate.storage.tables import Draft
 
+logger = logging.getLogger(__name__)
+
 # The tables of each run, with the column whose sum is the table's control total.
 BUDGET_TABLES = {
     "retention_curves": "retention_curve_rate",
@@ -56,6 +59,8 @@ class Run:
         self._controls = controls
         self._tables = {name: ResultTable(sources.spark, f"{folder}/{name}") for name in controls}
         self._drafts: dict[str, Draft] = {}
+        if finished := [name for name in controls if self.is_finished(name)]:
+            logger.info("keeping the finished tables %s in %s", ", ".join(finished), folder)
 
     def is_finished(self, name: str) -> bool:
         """Whether a table already holds this run's result."""

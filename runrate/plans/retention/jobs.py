@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runrate.config import DEFAULT_CONFIG, ForecastConfig
+from runrate.functions.numbers import total
 from runrate.keys import CURVE
 from runrate.models.decay import fit_tails
 from runrate.models.hazards import hazard_ratios
@@ -71,6 +72,16 @@ def cohort_panel(spark: SparkSession, data_dir: str, config: ForecastConfig = DE
     return actual_panel(take_census(lifetimes(Sources(spark, data_dir), config), config), config)
 
 
+def monthly_subscriber_base(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The actual base and signups per package and month, to hold against other counts before trusting a forecast."""
+    return (
+        cohort_panel(spark, data_dir, config)
+        .where(F.col("calendar_month") < config.mask_from)
+        .groupBy("package_type", "calendar_month")
+        .agg(total("active_users"), total("if(month_index = 0, total_cohort_users, 0)", "signups"))
+    )
+
+
 def daily_subscriber_base(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Starts, ends and the active base per package and geo for every day up to the run date."""
     return daily_base(lifetimes(Sources(spark, data_dir), config), config.history_start, config.run_date)

@@ -10,6 +10,7 @@ Nothing is ever deleted; `superseded` lists what a retention policy may remove.
 """
 
 import json
+import logging
 import uuid
 from typing import Any
 
@@ -17,6 +18,8 @@ from pyspark.sql import SparkSession
 
 from runrate.storage.files import Folder
 
+logger = logging.getLogger(__name__)
+
 _RECORDS = "_published"
 _WRITE = "write="
 
@@ -42,6 +45,10 @@ class Publication:
         """What the writer recorded together with the current data, such as the last load it applied."""
         return self._record["notes"] if self._record else {}
 
+    def paths(self) -> list[str]:
+        """The folders that hold the current data, for readers other than this library."""
+        return [f"{self.root}/{folder}" for folder in self._current()["folders"]]
+
     def superseded(self) -> list[str]:
         """The folders of earlier and of failed writes that the current data does not use."""
         in_use = {folder.split("/")[0] for folder in self._current()["folders"]}
@@ -61,3 +68,4 @@ class Publication:
         record = {"folders": folders, "schema": schema, "notes": notes}
         self._folder.create_text(f"{_RECORDS}/{self._number + 1:08d}.json", json.dumps(record))
         self._number, self._record = self._number + 1, record
+        logger.info("published version %d of %s", self._number, self.root)

@@ -2,6 +2,7 @@
 
 import uuid
 from abc import ABC, abstractmethod
+from datetime import datetime
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from runrate.storage.files import Folder
 
 # The column by which the rows of each source arrive.
 _ARRIVAL_ORDER = {"transaction_log": "loaded_at", "subscription_snapshots": "run_date"}
+_LOAD_FORMAT = "%Y-%m-%dT%H%M%S.%f"
 
 
 class TableStream(ABC):
@@ -71,26 +73,28 @@ class TableStream(ABC):
         self.start(landing_dir, max_batch_bytes=max_batch_bytes).awaitTermination()
 
     def backfill(self, batches: int = 3) -> DataFrame:
-        """Feed the stream the stored source table in the order in which it arrived, and return the result.
+        """Feed the stream the loads of the stored source table that it has not had, and return the result.
 
-        The table is cut into deliveries in one pass, and these land one after the other. A backfill that is
-        started again goes on with the deliveries that have not landed yet.
+        They are cut into deliveries in one pass, and these land one after the other, oldest first. A delivery
+        is named after its last load, which is where the next backfill goes on.
         """
-        history, folder = self.sources[self.source], Folder(self.spark, self.output_dir)
-        if "waiting" not in folder.names(""):
-            order, pending = _ARRIVAL_ORDER[self.source], f"waiting-{uuid.uuid4().hex}"
-            is_after = (F.col(order) > moment(cut) for cut in cut_points(history, order, batches)[:-1])
-            delivery = sum((flag.cast("int") for flag in is_after), F.lit(0)).alias("delivery")
-            history.select(*self.columns, delivery).write.partitionBy("delivery").parquet(f"{folder.root}/{pending}")
-            folder.move(pending, "waiting")
-        if folder.names("landing"):
-            self.catch_up(f"{folder.root}/landing")
-        waiting = (name for name in folder.names("waiting") if name.startswith("delivery="))
-        for name in sorted(waiting, key=lambda name: int(name.removeprefix("delivery="))):
-            folder.move(f"waiting/{name}", f"landing/{name}")
-            self.catch_up(f"{folder.root}/landing")
+        rows, order = self.sources[self.source], _ARRIVAL_ORDER[self.source]
+        folder, landing_dir = Folder(self.spark, self.output_dir), f"{self.output_dir}/landing"
+        if landed := _deliveries(folder, "landing"):
+            self.catch_up(landing_dir)
+            rows = rows.where(F.col(order) > moment(datetime.strptime(landed[-1], f"through={_LOAD_FORMAT}")))
+
+        staging = f"staging/{uuid.uuid4().hex}"
+        if cuts := cut_points(rows, order, batches):
+            through = F.coalesce(*(F.when(F.col(order) <= moment(cut), cut.strftime(_LOAD_FORMAT)) for cut in cuts))
+            deliveries = rows.select(*self.columns, through.alias("through"))
+            deliveries.write.parquet(f"{self.output_dir}/{staging}", partitionBy="through")
+        for name in _deliveries(folder, staging):
+            folder.move(f"{staging}/{name}", f"landing/{name}")
+            self.catch_up(landing_dir)
+
         if not self.result.exists:
-            self.apply(self.prepare(history.limit(0)), batch_id=-1)
+            self.apply(self.prepare(rows.limit(0)), batch_id=-1)
         return self.result.read()
 
 
@@ -110,3 +114,7 @@ class TotalsStream(TableStream):
             return super().start(landing_dir, every, max_batch_bytes)
         finally:
             self.spark.conf.set(setting, usual)
+
+
+def _deliveries(folder: Folder, name: str) -> list[str]:
+    return [entry for entry in folder.names(name) if entry.startswith("through=")]

@@ -1,6 +1,6 @@
 """Jobs that backfill each stream from the stored source table and return its result.
 
-To go on from there, call `start` or `catch_up` of the same stream on `<output_dir>/landing`.
+Run again on the same `output_dir`, a job takes in only the loads that the table has gained since.
 """
 
 from pyspark.sql import DataFrame, SparkSession

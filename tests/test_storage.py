@@ -35,6 +35,7 @@ def test_a_reload_leaves_no_earlier_row_and_removes_no_file(spark, tmp_path):
 
     reopened = ResultTable(spark, tmp_path)
     assert (numbers(reopened.read()), reopened.notes) == ([2], {"load": 7})
+    assert numbers(spark.read.parquet(*reopened.paths())) == [2]
     assert numbers(being_read) == numbers(spark.read.parquet(*reopened.superseded())) == [1]
     assert (tmp_path / "notes.txt").exists()
 

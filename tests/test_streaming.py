@@ -10,7 +10,7 @@ from runrate.sources.schemas import TRANSACTION_LOG
 from runrate.streaming import jobs
 from runrate.streaming.ledger import AmortisedRevenue, CleanLedger, DailyCash, RefundMatching
 from runrate.streaming.subscriptions import RenewalTracker, StatusChanges
-from tests.building import arrow_table, payment, values
+from tests.building import arrow_table, payment, values, write_tables
 from tests.comparing import assert_same, query
 from tests.stopping import Stopped, stop_before_publishing
 
@@ -60,6 +60,14 @@ def test_a_backfill_stopped_between_two_tables_of_a_batch_resumes(spark, awkward
     assert sorted(path.name for path in (tmp_path / "checkpoint" / "commits").glob("[0-9]")) == ["0", "1", "2"]
 
 
+def test_a_second_backfill_takes_in_only_the_new_loads(spark, tmp_path):
+    first, late = payment("2025-01-05", 10), payment("2025-01-05", 5, loaded_at="2025-01-05 00:00:00.000001")
+    for ledger, cash in (([], []), ([first], [10]), ([first, late], [15]), ([first, late], [15])):
+        days = jobs.stream_daily_cash(spark, write_tables(tmp_path / "in", transaction_log=ledger), tmp_path / "out")
+        assert values(days, "payment_amount", "paid_date") == cash
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_payment_that_arrives_after_its_refund_corrects_the_pair(spark, empty, tmp_path):
     stream = RefundMatching(Sources(spark, empty), tmp_path)
     arrivals = [
