@@ -15,6 +15,7 @@ from runrate.config import ForecastConfig
 from runrate.functions.calendar import month_of, months_apart
 from runrate.functions.numbers import parse_decimal, total
 from runrate.keys import COHORT, CURVE
+from runrate.operators.grouping import group_wide
 from runrate.operators.series import explode_range
 from runrate.operators.terms import with_currency
 
@@ -46,11 +47,8 @@ def take_census(lifetimes: DataFrame, config: ForecastConfig, by: Sequence[str]
         "start_month": _start_month(config),
         "active_until": F.when(expiry > config.mask_from, config.mask_from).otherwise(expiry),
     }
-    counts = (
-        lifetimes.withColumns(lifetime | {"signup_cohort": month_of("signup_cohort")})
-        .groupBy(*by, *COHORT, *lifetime, "duration", "churned")
-        .agg(F.expr("count(*) AS subscriptions"))
-    )
+    monthly = lifetimes.withColumns(lifetime | {"signup_cohort": month_of("signup_cohort")})
+    counts = group_wide(monthly, (*by, *COHORT, *lifetime, "duration", "churned"), F.expr("count(*) AS subscriptions"))
     first_month = F.expr("min(if(in_panel, start_month, NULL))").over(Window.partitionBy(*by, *COHORT))
     return _with_typed_prices(counts).withColumns(
         {"first_month": first_month, "active_from": F.expr("greatest(start_month, signup_cohort)")}
@@ -70,12 +68,9 @@ def census_seeds(census: DataFrame) -> DataFrame:
 
 def cohort_seeds(subscriptions: DataFrame, config: ForecastConfig) -> DataFrame:
     """The size of each cohort that the panel shows in its signup month, without counting lifetimes."""
-    counts = (
-        subscriptions.where(_in_panel(config))
-        .withColumn("signup_cohort", month_of("signup_cohort"))
-        .groupBy(*COHORT)
-        .agg(F.expr("count(*) AS subscriptions"), F.min(_start_month(config)).alias("start_month"))
-    )
+    members = subscriptions.where(_in_panel(config)).withColumn("signup_cohort", month_of("signup_cohort"))
+    earliest = F.min(_start_month(config)).alias("start_month")
+    counts = group_wide(members, COHORT, F.expr("count(*) AS subscriptions"), earliest)
     return (
         _with_typed_prices(counts)
         .groupBy(*COHORT)

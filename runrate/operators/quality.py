@@ -104,8 +104,7 @@ def profile_labels(table: DataFrame, time: str, labels: Sequence[str]) -> DataFr
     """Every value of the label columns, with its rows and the latest `time` at which it occurs."""
     latest = f"latest_{time}"
     return (
-        table.groupBy(*labels)
-        .agg(F.expr("count(*) AS row_count"), F.max(time).alias(latest))
+        group_wide(table, labels, F.expr("count(*) AS row_count"), F.max(time).alias(latest))
         .unpivot(["row_count", latest], list(labels), "column_name", "label_value")
         .groupBy("column_name", "label_value")
         .agg(total("row_count"), F.max(latest).alias(latest))

@@ -13,6 +13,7 @@ from runrate.operators.fx import attach_rate
 from runrate.operators.ledger import IS_SETTLED, TRANSACTION, dated_transactions
 from runrate.operators.refunds import match_refunds
 from runrate.operators.selection import distinct_days
+from runrate.parallel import run_together
 from runrate.plans.inputs import daily_rates
 from runrate.storage import ResultTable
 from runrate.streaming.base import TableStream, TotalsStream
@@ -124,10 +125,12 @@ class RefundMatching(TableStream):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.payments.append(batch.where("tax_type = 'payment'").drop("tax_type"))
-        months = months_within(distinct_days(batch, F.expr("date(paid_at)")), self.window)
-        refunds = batch.where("tax_type = 'refund'").select("subscription_id", "paid_at", "local_price")
+        refunds, arrived = (batch.where(f"tax_type = '{kind}'").drop("tax_type") for kind in ("refund", "payment"))
+        months, payments = months_within(distinct_days(batch, F.expr("date(paid_at)")), self.window), arrived
         if self.result.exists:
-            refunds = refunds.union(self.result.read(months).select("subscription_id", "refund_at", "refund_amount"))
-        pairs = match_refunds(refunds, self.payments.read(months_within(months, -self.window)), self.window)
-        self.result.replace_partitions(pairs.withColumn("month", month_of("refund_at")))
+            stored = self.result.read(months)
+            refunds = refunds.union(stored.select("subscription_id", "refund_at", "refund_amount", "month"))
+        if self.payments.exists:
+            payments = arrived.union(self.payments.read(months_within(months, -self.window)))
+        pairs = match_refunds(refunds, payments, self.window).withColumn("month", month_of("refund_at"))
+        run_together(self.spark, (lambda: self.payments.append(arrived), lambda: self.result.replace_partitions(pairs)))

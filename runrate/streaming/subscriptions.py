@@ -10,6 +10,7 @@ from runrate.functions.calendar import midnight, same_day
 from runrate.operators.customers import paid_within
 from runrate.operators.history import latest_states, observed_states, state_changes
 from runrate.operators.renewals import expiring_between
+from runrate.parallel import run_together
 from runrate.storage import ResultTable
 from runrate.streaming.base import TableStream
 
@@ -34,10 +35,16 @@ class StatusChanges(TableStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         known = self.known.read() if self.known.exists else batch.limit(0)
-        # The changes go first: once the known states have moved on, they can no longer be worked out.
-        if self.result.notes.get("batch_id") != batch_id:
-            self.result.append(state_changes(known, batch), batch_id=batch_id)
-        self.known.replace(latest_states(known.union(batch)))
+
+        def emit_changes() -> None:
+            if self.result.notes.get("batch_id") != batch_id:
+                self.result.append(state_changes(known, batch), batch_id=batch_id)
+
+        latest, _ = run_together(
+            self.spark, (lambda: self.known.draft(latest_states(known.union(batch))), emit_changes)
+        )
+        # Published last: once the known states have moved on, the batch's changes can no longer be worked out.
+        self.known.publish(latest)
 
 
 class RenewalTracker(TableStream):

@@ -55,8 +55,10 @@ def _columns(rows: pa.Table) -> list[tuple[str, pa.DataType]]:
 
 
 def _in_order(rows: pa.Table) -> pa.Table:
-    exact = {name: rows[name] for name, kind in _columns(rows) if kind != pa.float64()}
+    """Sorted by the exact columns, then roughly by the doubles, and only then by their last digits."""
+    exact = [column for column in rows.columns if column.type != pa.float64()]
+    doubles = [column for column in rows.columns if column.type == pa.float64()]
     # The odd offset keeps amounts of money away from the edges at which rounding could go either way.
-    rough = {name: pc.round(pc.add(rows[name], 1.37e-7), 5) for name in rows.column_names if name not in exact}
-    keys = pa.table(exact | rough)
-    return rows.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+    keys = [*exact, *(pc.round(pc.add(column, 1.37e-7), 5) for column in doubles), *doubles]
+    names = [str(position) for position in range(len(keys))]
+    return rows.take(pc.sort_indices(pa.table(keys, names=names), [(name, "ascending") for name in names]))
