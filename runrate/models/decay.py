@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runrate.keys import CURVE
+from runrate.operators.survival import curve_arrays
 
 SCALE_RANGE = (0.1, 1000.0)
 SHAPE_RANGE = (0.1, 5.0)
@@ -35,10 +36,9 @@ def fit_tails(curves: DataFrame, tail_months: int, min_months: int = 6, keys: Se
     def decay(months_later: int) -> str:
         return f"exp(-pow((observed_months + {months_later} + 1) / decay_scale, decay_shape))"
 
-    points = "sort_array(collect_list(struct(month_index, retention_curve_rate))).retention_curve_rate"
     return (
-        curves.groupBy(*keys)
-        .agg(F.expr(f"{points} AS curve"), F.expr("max(month_index) AS observed_months"))
+        curve_arrays(curves, keys)
+        .withColumn("observed_months", F.size("curve") - 1)
         .where(F.col("observed_months") >= min_months)
         .withColumn("fit", fit("curve"))
         .selectExpr(*keys, "observed_months", "curve[observed_months] AS flat_rate", "fit.*")

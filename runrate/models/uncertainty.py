@@ -91,7 +91,7 @@ def fx_variance(exposed: DataFrame, rates: DataFrame, run_date: date) -> DataFra
     """The variance from exchange rates, which the budget holds at their last quote."""
     level = F.ln("gbp_conversion")
     volatility = (
-        rates.where(F.expr("day(rate_date) = 1") & (F.col("rate_date") <= run_date))
+        rates.where(F.col("rate_date") <= run_date)
         .withColumn("move", level - F.lag(level).over(Window.partitionBy("currency_code").orderBy("rate_date")))
         .groupBy(F.expr("currency_code AS payment_currency"))
         .agg(F.expr("sqrt(avg(move * move)) AS volatility"))

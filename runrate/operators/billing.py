@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from runrate.functions.calendar import midnight, month_of, months_apart, shift_month
 from runrate.functions.numbers import AMOUNT, money_total, total
 from runrate.keys import BILLING
+from runrate.operators.fx import convert_currency
 from runrate.operators.grouping import group_wide
 from runrate.operators.ledger import IS_SETTLED
 from runrate.operators.series import MONTHS, densify, explode_range
@@ -115,6 +116,11 @@ def amortise_billing(base: DataFrame) -> DataFrame:
     return base.withColumn("amortised_revenue", earnings("user_count", "user_base"))
 
 
+def in_gbp(amortised: DataFrame, rates: DataFrame) -> DataFrame:
+    """Amortised revenue converted at the rate of the month in which it is earned."""
+    return convert_currency(amortised, rates, "year_month", "currency", "amortised_revenue")
+
+
 def spread_cash(cash: DataFrame) -> DataFrame:
     """Lay sums of `payments` and `refunds` out over the `revenue_month`s that their cadence covers.
 

@@ -16,7 +16,9 @@ from runrate.functions.calendar import month_of, months_apart
 from runrate.functions.numbers import parse_decimal, total
 from runrate.keys import COHORT, CURVE
 from runrate.operators.grouping import group_wide
+from runrate.operators.joins import as_lookup
 from runrate.operators.series import explode_range
+from runrate.operators.survival import curve_arrays, fit_curves
 from runrate.operators.terms import with_currency
 
 # The settings on which a census and the lifetimes that it counts depend.
@@ -152,11 +154,16 @@ def actual_panel(census: DataFrame, config: ForecastConfig) -> DataFrame:
     return months.selectExpr(*COHORT, "calendar_month", "month_index", "active_users", "total_cohort_users")
 
 
+def curve_lookup(census: DataFrame, tail_months: int, by: Sequence[str] = ()) -> DataFrame:
+    """Each retention curve of a census as the array `curve`, marked for the join that their size allows."""
+    keys = (*by, *CURVE)
+    most_points = census.agg(F.count_distinct(*keys) * (F.max("duration") + tail_months + 1)).first()[0]
+    return as_lookup(curve_arrays(fit_curves(census, tail_months, keys, "subscriptions"), keys), most_points)
+
+
 def attach_retention(steps: DataFrame, curves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Give each cohort its whole retention curve as the array `curve`, null if it has none."""
-    keys = [*by, *CURVE]
-    points = "sort_array(collect_list(struct(month_index, retention_curve_rate)))"
-    return steps.join(curves.groupBy(*keys).agg(F.expr(f"{points}.retention_curve_rate AS curve")), keys, "left")
+    """Give each cohort its whole curve from a `curve_lookup`, null if it has none."""
+    return steps.join(curves, [*by, *CURVE], "left")
 
 
 def project_actives(panel: DataFrame) -> DataFrame:

@@ -8,13 +8,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runrate.functions.calendar import month_of
+from runrate.functions.calendar import count_months, month_of
 from runrate.functions.numbers import finite
+from runrate.operators.joins import MAX_BROADCAST_ROWS, as_lookup
 from runrate.operators.series import DAYS, densify
 
-# About 25 MB of daily rates. A larger table is joined through a shuffle instead.
-MAX_BROADCAST_RATES = 500_000
-
 
 def daily_fx(quotes: DataFrame, run_date: date | None = None) -> DataFrame:
     """The highest finite quote per currency and day, up to `run_date` if given; null if a day has none."""
@@ -33,12 +31,18 @@ def fill_fx(daily: DataFrame, start: date, end: date) -> DataFrame:
     return densify(carried, ["currency_code"], "rate_date", DAYS, start=start, end=end, leading=unquoted)
 
 
+def month_start_rates(quotes: DataFrame, run_date: date, start: date, end: date) -> DataFrame:
+    """The filled rates of the first day of each month, marked for the join that their number allows."""
+    currencies = quotes.agg(F.count_distinct("currency_code")).first()[0]
+    rates = fill_fx(daily_fx(quotes, run_date), start, end).where("day(rate_date) = 1")
+    return as_lookup(rates, currencies * (count_months(start, end) + 1))
+
+
 def attach_rate(rows: DataFrame, rates: DataFrame, month: Column | str, currency: Column | str) -> DataFrame:
-    """Add `gbp_conversion`, the rate of a row's currency on the first day of its month, or null."""
-    month_starts = rates.where("day(rate_date) = 1")
+    """Add `gbp_conversion` from `month_start_rates`; null where the currency has none for the month."""
     month, currency = (F.col(value) if isinstance(value, str) else value for value in (month, currency))
     applies = (currency == F.col("currency_code")) & (month == F.col("rate_date"))
-    return rows.join(month_starts, applies, "left").drop("currency_code", "rate_date")
+    return rows.join(rates, applies, "left").drop("currency_code", "rate_date")
 
 
 def convert_currency(
@@ -49,7 +53,7 @@ def convert_currency(
     return attach_rate(rows, rates, month, currency).withColumn("gbp_amortised_revenue", converted)
 
 
-def convert_payments(payments: DataFrame, daily: DataFrame, max_broadcast: int = MAX_BROADCAST_RATES) -> DataFrame:
+def convert_payments(payments: DataFrame, daily: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Value each payment at the latest quote by its own day, and at the latest by the start of its month.
 
     The filled rates are counted before the join. Up to `max_broadcast` of them are broadcast, so that the
@@ -62,13 +66,12 @@ def convert_payments(payments: DataFrame, daily: DataFrame, max_broadcast: int =
     rates = densify(quotes, ["currency_code"], "rate_date", DAYS, end=last_day).selectExpr(
         "currency_code AS currency", "rate_date", "struct(quote_date, gbp_conversion AS rate) AS quote"
     )
-    rates = rates.hint("broadcast" if (size or 0) <= max_broadcast else "merge")
 
     valued = payments
     for name, day in (("by_day", F.expr("date(paid_at)")), ("by_month", month_of("paid_at"))):
         valued = (
             valued.withColumn("rate_date", F.least(day, last_day))
-            .join(rates, ["currency", "rate_date"], "left")
+            .join(as_lookup(rates, size, max_broadcast), ["currency", "rate_date"], "left")
             .withColumnRenamed("quote", name)
         )
     return valued.selectExpr(

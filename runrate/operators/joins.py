@@ -1,4 +1,4 @@
-"""A backward as-of join that stays balanced when one key holds much of the data."""
+"""Joins that hold up at any size: a checked broadcast, and an as-of join that a hot key cannot unbalance."""
 
 from datetime import timedelta
 
@@ -7,6 +7,17 @@ from pyspark.sql import functions as F
 
 from runrate.functions.calendar import interval
 
+# About 50 MB of rates or curve points.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def as_lookup(table: DataFrame, most_rows: int | None, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a table for broadcast if it has at most `limit` rows, and for a shuffle join if it may have more.
+
+    For tables that are generated by filling gaps: Spark would judge them by the size of their input.
+    """
+    return table.hint("broadcast" if (most_rows or 0) <= limit else "merge")
+
 
 def latest_before(
     rows: DataFrame, candidates: DataFrame, *, key: str, time: str, within: timedelta, slot_minutes: int = 5

@@ -30,7 +30,7 @@ def run_rate_remainder(lines: DataFrame, month: date, days_elapsed: int, one_off
     Signups, refunds and one-off gifts cannot be foreseen one by one and continue at their daily rate so far.
     Every other line gets its renewals.
     """
-    days_left = monthrange(month.year, month.month)[1] - days_elapsed
+    days_left = max(monthrange(month.year, month.month)[1] - days_elapsed, 0)
     at_run_rate = F.expr("month_index = 0 OR summed_local_price <= 0") | F.col("term_type").isin(*one_off_types)
     added = F.when(at_run_rate, F.col("user_count") / days_elapsed * days_left)
     return lines.withColumn("added_users", added.otherwise(F.expr("coalesce(double(forecasted_renewals), 0)")))

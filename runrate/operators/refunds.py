@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runrate.functions.calendar import midnight
-from runrate.operators.matching import latest_before
+from runrate.operators.joins import latest_before
 from runrate.operators.series import recursive_mean
 
 # Refunds that are equal in these columns within one month count as one.

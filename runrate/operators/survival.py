@@ -56,6 +56,12 @@ def fit_curves(
     return step_retention(extend_curve(kaplan_meier(lifetimes, keys, weight), keys, tail_months), keys)
 
 
+def curve_arrays(curves: DataFrame, keys: Sequence[str] = CURVE) -> DataFrame:
+    """One row per curve, whose array `curve` holds the share left at each month index."""
+    points = "sort_array(collect_list(struct(month_index, retention_curve_rate)))"
+    return curves.groupBy(*keys).agg(F.expr(f"{points}.retention_curve_rate AS curve"))
+
+
 def with_step_variance(table: DataFrame) -> DataFrame:
     """Add to a life table Greenwood's variance of the logarithm of each month's retention."""
     return table.withColumn("step_variance", F.expr("try_divide(churned / at_risk, at_risk - churned)"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from runrate.functions.calendar import month_of, month_range
 from runrate.functions.labels import lookup
 from runrate.functions.numbers import finite, total
-from runrate.operators.matching import latest_before
+from runrate.operators.joins import latest_before
 from runrate.operators.series import spine
 from runrate.storage import materialise
 

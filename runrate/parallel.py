@@ -1,8 +1,10 @@
-"""Submits independent Spark actions side by side, so that the tail of one does not idle the cluster."""
+"""Submits independent Spark work side by side, so that a small step does not idle the cluster."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import cached_property
+from threading import Lock
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,8 +12,18 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run the actions in the caller's job group, wait for all, and raise the first failure if any."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+class built_once(cached_property):
+    """A cached property that several threads may ask for: the first builds it and the others wait."""
+
+    def __get__(self, instance: Any, owner: type | None = None) -> Any:
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", Lock()):
+            return super().__get__(instance, owner)

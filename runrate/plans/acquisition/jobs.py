@@ -18,17 +18,28 @@ UPLIFT_CONFIG = replace(DEFAULT_CONFIG, **SCENARIOS["v2"])
 
 
 def channel_signups(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The signups per month and channel that planned page views and conversion rates imply."""
+    """The signups per month and channel that planned page views and conversion rates imply.
+
+    Only the article gate and promotions have page views. The other channels are scaled from the gate by their share
+    of all signups. A missing figure gives null rather than 0, so that it stands out.
+    """
     return AcquisitionModel(Sources(spark, data_dir), config).channel_signups
 
 
 def term_mix(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Each on-sale term's share of recent signups."""
+    """Each on-sale term's share of recent signups.
+
+    It splits the traffic plan, which knows only a total, over the terms that `config.terms_on_sale` names.
+    """
     return AcquisitionModel(Sources(spark, data_dir), config).term_mix
 
 
 def planned_signups(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Each month's traffic-driven signups, allocated to the terms on sale."""
+    """Each month's traffic-driven signups, allocated to the terms on sale.
+
+    One row per month and term, not yet in whole users. The terms in `config.unplanned_terms` get 0, and their share
+    is lost rather than handed on.
+    """
     return AcquisitionModel(Sources(spark, data_dir), config).planned
 
 
@@ -38,12 +49,19 @@ def uplifted_signups(spark: SparkSession, data_dir: str, config: ForecastConfig
 
 
 def signup_trend_forecast(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Monthly signups of every term, retired ones included, by a weighted mean of its latest months."""
+    """Monthly signups of every term, retired ones included, by a weighted mean of its latest months.
+
+    Each month's forecast is rounded to whole signups and then counts as history for the next month.
+    """
     return flag_trial_terms(AcquisitionModel(Sources(spark, data_dir), config).trend, config.trial_terms)
 
 
 def acquisition_plan(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every new cohort through the end of the forecast, sized by the traffic plan or else by the trend."""
+    """Every new cohort through the end of the forecast, sized by the traffic plan or else by the trend.
+
+    One row per term, signup month and calendar month, in the shape of `cohort_panel`. The cohorts are not aged
+    here: `active_users` is their size in the signup month and 0 afterwards.
+    """
     return AcquisitionModel(Sources(spark, data_dir), config).plan
 
 
@@ -66,7 +84,10 @@ def duplicate_cohort_seeds(spark: SparkSession, data_dir: str, config: ForecastC
 def signup_backtest(
     spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG, cutoffs: int = 12
 ) -> DataFrame:
-    """How far off the trend would have been, by starting month and by months ahead."""
+    """How far off the trend would have been, by starting month and by months ahead.
+
+    `absolute_error` adds up the misses of the single terms, so it also shows errors that cancel in the total.
+    """
     seeds = past_signups(Sources(spark, data_dir), config)
     return backtest_trend(seeds, config.cohort_weights, config.last_actual, cutoffs)
 

@@ -1,7 +1,6 @@
 """The stages of the acquisition plan, each built once and only if it is asked for."""
 
 from collections.abc import Callable
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +8,7 @@ from runrate.config import ForecastConfig
 from runrate.keys import TERM
 from runrate.operators import acquisition, terms, traffic
 from runrate.operators.acquisition import NEW_COHORT
-from runrate.parallel import run_together
+from runrate.parallel import built_once, run_together
 from runrate.plans.inputs import past_signups
 from runrate.sources import Sources
 from runrate.storage import materialise
@@ -28,19 +27,19 @@ class AcquisitionModel:
         self.config = config
         self._count_seeds = count_seeds
 
-    @cached_property
+    @built_once
     def seeds(self) -> DataFrame:
         """Past signups per cohort, checkpointed because the trend and the term mix both read them."""
         return self._count_seeds() if self._count_seeds else materialise(past_signups(self.sources, self.config))
 
-    @cached_property
+    @built_once
     def trend(self) -> DataFrame:
         """Signups per term and month if the recent past simply goes on."""
         config = self.config
         forecast = acquisition.forecast_cohorts(self.seeds, config.cohort_weights, config.horizon, config.last_actual)
         return forecast.drop("cutoff_month")
 
-    @cached_property
+    @built_once
     def channel_signups(self) -> DataFrame:
         """Signups per month and channel by the traffic plan."""
         config, sources = self.config, self.sources
@@ -53,14 +52,14 @@ class AcquisitionModel:
             config.derived_end,
         )
 
-    @cached_property
+    @built_once
     def term_mix(self) -> DataFrame:
         """The share of recent signups that each term on sale has."""
         config = self.config
         recent = acquisition.current_terms(self.seeds, config.terms_on_sale, config.run_date, config.mix_months)
         return acquisition.term_shares(recent)
 
-    @cached_property
+    @built_once
     def monthly_signups(self) -> DataFrame:
         """Signups per month by the traffic plan and, if configured, the marketing uplift."""
         signups = self.channel_signups
@@ -68,19 +67,19 @@ class AcquisitionModel:
             signups = traffic.add_uplift(signups, self.sources["signup_uplift"])
         return materialise(traffic.total_signups(signups))
 
-    @cached_property
+    @built_once
     def planned(self) -> DataFrame:
         """The monthly signups per term. They are worked out while the snapshot is being counted."""
-        totals, mix = run_together(self.sources.spark, (lambda: self.monthly_signups, lambda: self.term_mix))
+        totals, mix = run_together(self.sources.spark, lambda: self.monthly_signups, lambda: self.term_mix)
         return terms.zero_terms(acquisition.allocate_by_mix(totals, mix), self.config.unplanned_terms, "planned_users")
 
-    @cached_property
+    @built_once
     def new_cohorts(self) -> DataFrame:
         """One row per new cohort with its size, prices and trial length."""
         sized = self._merge(keep_unmatched=False).selectExpr(*NEW_COHORT, "total_cohort_users")
         return self.with_term_values(acquisition.require_unique_cohorts(sized))
 
-    @cached_property
+    @built_once
     def plan(self) -> DataFrame:
         """The new cohorts month by month."""
         return acquisition.extend_cohorts(self.new_cohorts, self.config.forecast_end).selectExpr(
@@ -94,13 +93,13 @@ class AcquisitionModel:
             "trial_duration_months",
         )
 
-    @cached_property
+    @built_once
     def daily_signups(self) -> DataFrame:
         """The new cohorts day by day over their signup month."""
         days = terms.with_customer_type(acquisition.spread_daily(self.new_cohorts))
         return days.selectExpr(*TERM, "acquisition_date", "customer_type", "daily_acquisition")
 
-    @cached_property
+    @built_once
     def merge_audit(self) -> DataFrame:
         """What became of the trend's and the plan's figures."""
         return acquisition.audit_merge(self._merge(keep_unmatched=True))
@@ -110,5 +109,6 @@ class AcquisitionModel:
         return terms.with_trial_months(terms.with_price_values(cohorts), self.config.budget_cadences)
 
     def _merge(self, keep_unmatched: bool) -> DataFrame:
-        merged = acquisition.override_forecast(planned=self.planned, trend=self.trend, keep_unmatched=keep_unmatched)
+        trend, planned = run_together(self.sources.spark, lambda: self.trend, lambda: self.planned)
+        merged = acquisition.override_forecast(trend, planned, keep_unmatched=keep_unmatched)
         return terms.zero_terms(merged, self.config.withdrawn_terms, "total_cohort_users")

@@ -1,7 +1,5 @@
 """The stages of the budget, each built once and only if it is asked for."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
 from runrate.config import ForecastConfig
@@ -9,9 +7,9 @@ from runrate.keys import KPI
 from runrate.operators import cohorts, kpis
 from runrate.operators.revenue import price_cohorts
 from runrate.operators.survival import fit_curves
-from runrate.parallel import run_together
+from runrate.parallel import built_once, run_together
 from runrate.plans.acquisition.model import AcquisitionModel
-from runrate.plans.inputs import daily_rates, lifetimes
+from runrate.plans.inputs import lifetimes, monthly_rates
 from runrate.sources import Sources
 from runrate.storage import materialise
 
@@ -29,49 +27,56 @@ class BudgetModel:
         if census is not None:
             self.census = census
 
-    @cached_property
+    @built_once
     def census(self) -> DataFrame:
         """Subscriptions counted by cohort and lifetime; curves, panel and plan all come from it."""
         return materialise(cohorts.take_census(lifetimes(self.sources, self.config), self.config))
 
-    @cached_property
+    @built_once
     def rates(self) -> DataFrame:
-        """Daily exchange rates."""
-        return daily_rates(self.sources, self.config)
+        """Monthly exchange rates."""
+        return monthly_rates(self.sources, self.config)
 
-    @cached_property
+    @built_once
     def curves(self) -> DataFrame:
         """The retention curves."""
         return fit_curves(self.census, self.config.tail_months, weight="subscriptions")
 
-    @cached_property
+    @built_once
+    def curve_lookup(self) -> DataFrame:
+        """The retention curves in the form in which cohorts look them up."""
+        return cohorts.curve_lookup(self.census, self.config.tail_months)
+
+    @built_once
     def panel(self) -> DataFrame:
         """The actual cohorts month by month."""
         return cohorts.actual_panel(self.census, self.config)
 
-    @cached_property
+    @built_once
     def acquisition(self) -> AcquisitionModel:
         """The plan of new cohorts."""
         return AcquisitionModel(self.sources, self.config, lambda: cohorts.census_seeds(self.census))
 
-    @cached_property
+    @built_once
     def projection(self) -> DataFrame:
         """Predicted subscribers per cohort and month."""
-        members = [cohorts.planned_members(self.acquisition.new_cohorts), cohorts.panel_members(self.census)]
-        return cohorts.project_cohorts(members, self.curves, self.config)
+        steps = (lambda: self.acquisition.new_cohorts, lambda: self.curve_lookup)
+        new_cohorts, curves = run_together(self.sources.spark, *steps)
+        members = [cohorts.panel_members(self.census), cohorts.planned_members(new_cohorts)]
+        return cohorts.project_cohorts(members, curves, self.config)
 
-    @cached_property
+    @built_once
     def revenue(self) -> DataFrame:
         """The projection with its revenue."""
-        projection, rates = run_together(self.sources.spark, (lambda: self.projection, lambda: self.rates))
+        projection, rates = run_together(self.sources.spark, lambda: self.projection, lambda: self.rates)
         return price_cohorts(projection, rates, self.config.budget_cadences)
 
-    @cached_property
+    @built_once
     def cohort_kpis(self) -> DataFrame:
         """The measures of `forecast` before cohorts are merged: the cheaper start for any coarser total."""
         return kpis.with_flows(self.revenue, self.config.forecast_start)
 
-    @cached_property
+    @built_once
     def forecast(self) -> DataFrame:
         """Subscribers, revenue and flows per KPI key and month."""
         return kpis.with_flows(kpis.cohort_metrics(self.revenue), self.config.forecast_start).selectExpr(

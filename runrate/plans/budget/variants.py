@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from runrate.config import DEFAULT_CONFIG, SCENARIOS, ForecastConfig
 from runrate.functions.calendar import same_day, shift_month
 from runrate.functions.numbers import total
-from runrate.keys import CURVE
 from runrate.models import uncertainty
 from runrate.operators import cohorts, kpis
 from runrate.operators.acquisition import backtest_trend
 from runrate.operators.revenue import price_cohorts
 from runrate.operators.subscriptions import adjust_expiry, eligible_subscriptions, observe_lifetimes
-from runrate.operators.survival import fit_curves, life_table
+from runrate.operators.survival import life_table
 from runrate.parallel import run_together
 from runrate.plans.budget.model import BudgetModel
 from runrate.plans.inputs import lifetimes
@@ -54,7 +53,7 @@ def budget_scenarios(
         stored = write_table(budget.forecast, f"{folder}/{scenario}").withColumn("scenario", F.lit(scenario))
         return kpis.monthly_totals(stored, budget.config.forecast_start, ["scenario"])
 
-    return reduce(DataFrame.union, run_together(spark, (partial(store, name, model(name)) for name in scenarios)))
+    return reduce(DataFrame.union, run_together(spark, *(partial(store, name, model(name)) for name in scenarios)))
 
 
 def loss_rate_sensitivity(
@@ -79,7 +78,7 @@ def loss_rate_sensitivity(
     budget = BudgetModel(sources, config, census.where(is_baseline))
     planned = cohorts.planned_members(budget.acquisition.new_cohorts)
     planned = planned.withColumn("loss_percent", every_percent)
-    curves = fit_curves(census, config.tail_months, (*by, *CURVE), "subscriptions")
+    curves = cohorts.curve_lookup(census, config.tail_months, by)
     projection = cohorts.project_cohorts([cohorts.panel_members(census), planned], curves, config, by)
     revenue = price_cohorts(projection, budget.rates, config.budget_cadences)
 
@@ -96,7 +95,7 @@ def retention_backtest(
     sources, since = Sources(spark, data_dir), since or same_day(config.run_date, -6)
     then = replace(config, run_date=since, last_actual=shift_month(since, -1))
     past = BudgetModel(sources, then)
-    predicted = cohorts.project_cohorts([cohorts.panel_members(past.census)], past.curves, then)
+    predicted = cohorts.project_cohorts([cohorts.panel_members(past.census)], past.curve_lookup, then)
     actual = cohorts.actual_panel(cohorts.take_census(lifetimes(sources, config), config), config)
     keys = ("package_type", "term_cadence", "calendar_month")
     return (

@@ -19,7 +19,10 @@ from runrate.storage import materialise, output_folder
 
 
 def payments_in_gbp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every completed transaction at its own day's rate and at the month-start rate of the forecasts."""
+    """Every completed transaction at its own day's rate and at the month-start rate of the forecasts.
+
+    The difference between the two is what converting by the month costs in accuracy.
+    """
     sources = Sources(spark, data_dir)
     settled = sources["transaction_log"].where(IS_SETTLED)
     payments = settled.select("user_id", "subscription_id", "paid_at", "currency", "local_price")
@@ -47,7 +50,10 @@ def heavy_accounts(spark: SparkSession, data_dir: str, share: float = 0.005) ->
 
 
 def trial_conversion_actuals(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The share of trials that were followed by a payment, to check the budget's modelled conversions."""
+    """The share of trials that were followed by a payment, to check the budget's modelled conversions.
+
+    A trial counts once its grace period is over, and has converted if a payment came within that period.
+    """
     return customers.conversion_rates(_trials(Sources(spark, data_dir), config))
 
 

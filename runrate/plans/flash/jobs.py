@@ -19,7 +19,11 @@ from runrate.storage import output_folder, write_table
 def net_user_billing(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Reload the table of what each user was billed per segment and month, and return it as stored."""
+    """Reload the table of what each user was billed per segment and month, and return it as stored.
+
+    All completed rows count, repeats and tests too. Rows with a missing label are left out;
+    `ledger_to_flash_bridge` shows how many.
+    """
     rows = FlashModel(Sources(spark, data_dir), config).user_billing
     return write_table(rows, output_folder(spark, output_dir, "net_user_billing"))
 
@@ -31,12 +35,19 @@ def billed_users(spark: SparkSession, data_dir: str, config: ForecastConfig = DE
 
 
 def flash_actuals(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The monthly paying base and amortised GBP revenue per billing segment and amount."""
+    """The monthly paying base and amortised GBP revenue per billing segment and amount.
+
+    A payment earns evenly over the months of its cadence, so the rows reach into the future; a refund is booked at
+    once. Three users who pay 30 for a quarter in January earn 30 in each month through March.
+    """
     return FlashModel(Sources(spark, data_dir), config).actuals
 
 
 def expected_renewals(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The subscriptions due this month, and how many of them renew by the fitted curves."""
+    """The subscriptions due this month, and how many of them renew by the fitted curves.
+
+    One row per term, age and billing day. Where the curves have no rate for an age, everybody renews.
+    """
     sources = Sources(spark, data_dir)
     curves = fit_curves(lifetimes(sources, config), config.tail_months)
     return FlashModel(sources, config).expected_renewals(curves)
@@ -56,18 +67,29 @@ def renewal_ranking(spark: SparkSession, data_dir: str, config: ForecastConfig =
 
 
 def flash_upcoming(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The renewals and signups expected on each day of the current month."""
+    """The renewals and signups expected on each day of the current month.
+
+    `row_kind` tells the two apart. A renewal that was billed on the as-of date itself appears under its next
+    billing date, which can lie in a later month.
+    """
     return FlashModel(Sources(spark, data_dir), config).upcoming
 
 
 def upcoming_revenue(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """What the renewals and signups still to come should bring, as GBP cash and as this month's revenue."""
+    """What the renewals and signups still to come should bring, as GBP cash and as this month's revenue.
+
+    Users without an exchange rate or a known cadence bring nothing, and are counted in `unpriced_users`.
+    """
     flash = FlashModel(Sources(spark, data_dir), config)
     return price_upcoming(flash.upcoming, flash.rates, config)
 
 
 def month_end_lines(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Each line of this month's revenue with its expected renewals or its run rate added."""
+    """Each line of this month's revenue with its expected renewals or its run rate added.
+
+    New subscribers, refunds and single donations go on at their daily rate so far. Every other line gets the
+    `ratio_renewals` of its product, age and price.
+    """
     return FlashModel(Sources(spark, data_dir), config).month_end_lines.selectExpr(
         *MONTH_END,
         "summed_local_price",

@@ -1,7 +1,6 @@
 """The stages of the flash, each built once and only if it is asked for."""
 
 from datetime import date
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,11 +10,11 @@ from runrate.config import ForecastConfig
 from runrate.functions.calendar import month_of, shift_month
 from runrate.keys import MONTH_END, RENEWAL
 from runrate.operators import billing, month_end, renewals
-from runrate.operators.fx import convert_currency
 from runrate.operators.ledger import IS_SETTLED
 from runrate.operators.quality import require_reconciled
+from runrate.parallel import built_once, run_together
 from runrate.plans.budget.model import BudgetModel
-from runrate.plans.inputs import daily_rates
+from runrate.plans.inputs import monthly_rates
 from runrate.sources import Sources
 from runrate.storage import materialise
 
@@ -34,91 +33,94 @@ class FlashModel:
         self.sources = sources
         self.config = config
 
-    @cached_property
+    @built_once
     def rates(self) -> DataFrame:
-        """The budget's daily exchange rates."""
-        return daily_rates(self.sources, self.config)
+        """The budget's monthly exchange rates."""
+        return monthly_rates(self.sources, self.config)
 
-    @cached_property
+    @built_once
     def extent(self) -> LedgerExtent:
         """The last day of payment and the last booking month."""
         settled = self.sources["transaction_log"].where(IS_SETTLED)
         return LedgerExtent(*settled.selectExpr("date(max(paid_at))", "trunc(max(year_month), 'month')").first())
 
-    @cached_property
+    @built_once
     def transactions(self) -> DataFrame:
         """The completed ledger rows, repeats and tests included."""
         return self._completed(self.sources["transaction_log"])
 
-    @cached_property
+    @built_once
     def user_billing(self) -> DataFrame:
         """What each user was billed per segment and month."""
         return billing.net_by_user(self.transactions)
 
-    @cached_property
+    @built_once
     def amortised(self) -> DataFrame:
         """The paying base and its revenue in local currency."""
         return self.amortise(self.user_billing)
 
-    @cached_property
+    @built_once
     def actuals(self) -> DataFrame:
         """The paying base and its revenue in GBP."""
-        return self.in_gbp(self.amortised)
+        return billing.in_gbp(*run_together(self.sources.spark, lambda: self.amortised, lambda: self.rates))
 
-    @cached_property
+    @built_once
     def due(self) -> DataFrame:
         """The subscriptions that renew this month."""
         return renewals.renewals_due(self.sources["subscriptions_current"], self.config.as_of)
 
-    @cached_property
+    @built_once
     def ratio_renewals(self) -> DataFrame:
         """This month's renewals by the externally supplied curves."""
         return renewals.product_renewals(self.due, self.sources["external_curves"])
 
-    @cached_property
+    @built_once
     def upcoming(self) -> DataFrame:
         """This month's renewals and signups per day, by the budget's curves and acquisition plan."""
         budget = BudgetModel(self.sources, self.config)
-        signups = budget.acquisition.daily_signups.where(month_of("acquisition_date") == self.config.current_month)
-        return renewals.upcoming_transactions(self.expected_renewals(budget.curves), signups)
+        steps = (lambda: self.expected_renewals(budget.curves), lambda: budget.acquisition.daily_signups)
+        expected, signups = run_together(self.sources.spark, *steps)
+        this_month = signups.where(month_of("acquisition_date") == self.config.current_month)
+        return renewals.upcoming_transactions(expected, this_month)
 
-    @cached_property
+    @built_once
     def running_bills(self) -> DataFrame:
         """The billed users behind this month's lines, checkpointed because they are also reconciled."""
         bills = billing.net_by_user(self._running_transactions(), MONTH_END)
         return materialise(billing.count_billed(bills, self.config.flash_cadences, MONTH_END))
 
-    @cached_property
+    @built_once
     def month_end_lines(self) -> DataFrame:
         """This month's revenue lines, each with the users and revenue that are still to come."""
         config, month = self.config, self.config.current_month
-        base = billing.paying_base_in(self.running_bills, month, MONTH_END)
-        lines = month_end.attach_renewals(self.in_gbp(billing.amortise_billing(base)), self.ratio_renewals)
+        steps = (lambda: self.running_bills, lambda: self.rates, lambda: self.ratio_renewals)
+        bills, rates, expected = run_together(self.sources.spark, *steps)
+        booked = billing.in_gbp(billing.amortise_billing(billing.paying_base_in(bills, month, MONTH_END)), rates)
+        lines = month_end.attach_renewals(booked, expected)
         days_elapsed = (self.extent.last_paid or config.as_of).day
         lines = month_end.run_rate_remainder(lines, month, days_elapsed, config.one_off_term_types)
         return month_end.month_end_revenue(lines)
 
-    @cached_property
+    @built_once
     def month_end(self) -> DataFrame:
         """The headline figures of the month, given only if the bills behind them amortise to their cash."""
         config = self.config
-        require_reconciled(billing.amortise_billing(billing.paying_user_base(self.running_bills, MONTH_END)))
-        return month_end.flash_summary(self.month_end_lines, config.donation_term_types, config.subscriber_term_types)
+        lines, _ = run_together(self.sources.spark, lambda: self.month_end_lines, self._reconcile_running_bills)
+        return month_end.flash_summary(lines, config.donation_term_types, config.subscriber_term_types)
 
     def amortise(self, user_billing: DataFrame) -> DataFrame:
         """The paying base and local revenue that the given billing comes to."""
         billed = billing.count_billed(user_billing, self.config.flash_cadences)
         return billing.amortise_billing(billing.paying_user_base(billed))
 
-    def in_gbp(self, amortised: DataFrame) -> DataFrame:
-        """Amortised revenue converted at the rate of its month."""
-        return convert_currency(amortised, self.rates, "year_month", "currency", "amortised_revenue")
-
     def expected_renewals(self, curves: DataFrame) -> DataFrame:
         """This month's renewals by the given retention curves."""
         counts = renewals.renewal_counts(self.due, RENEWAL)
         return renewals.renew_by_curves(counts, curves, self.config.budget_cadences)
 
+    def _reconcile_running_bills(self) -> None:
+        require_reconciled(billing.amortise_billing(billing.paying_user_base(self.running_bills, MONTH_END)))
+
     def _completed(self, ledger: DataFrame) -> DataFrame:
         return billing.completed_transactions(ledger, self.config.as_of, self.config.lookback_months)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from runrate.config import ForecastConfig
 from runrate.operators.cohorts import cohort_seeds
-from runrate.operators.fx import daily_fx, fill_fx
+from runrate.operators.fx import month_start_rates
 from runrate.operators.subscriptions import adjust_expiry, eligible_subscriptions, observe_lifetimes
 from runrate.sources import Sources
 
@@ -20,6 +20,6 @@ def past_signups(sources: Sources, config: ForecastConfig) -> DataFrame:
     return cohort_seeds(lifetimes(sources, config), config)
 
 
-def daily_rates(sources: Sources, config: ForecastConfig) -> DataFrame:
-    """A GBP rate per currency and day of the whole calendar, held still after the run date."""
-    return fill_fx(daily_fx(sources["fx_rates"], config.run_date), config.history_start, config.forecast_end)
+def monthly_rates(sources: Sources, config: ForecastConfig) -> DataFrame:
+    """The GBP rate at which each currency is converted in each month, held still after the run date."""
+    return month_start_rates(sources["fx_rates"], config.run_date, config.history_start, config.forecast_end)

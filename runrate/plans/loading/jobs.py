@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from runrate.config import DEFAULT_CONFIG, ForecastConfig
 from runrate.functions.calendar import month_of
 from runrate.functions.numbers import parse_decimal, total
+from runrate.operators.fx import daily_fx, fill_fx
 from runrate.operators.grouping import group_wide
 from runrate.operators.history import compact_versions
 from runrate.operators.ledger import with_verdict
 from runrate.parallel import run_together
-from runrate.plans.inputs import daily_rates
 from runrate.sources import Sources
 from runrate.sources.worksheets import IS_ACCEPTED, parse_curves, parse_sheets
 from runrate.storage import ResultTable, output_folder, write_table
@@ -75,11 +75,16 @@ def load_curve_file(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def fx_daily_rates(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """One GBP rate per currency and day, the last quote being carried over gaps and into the forecast."""
-    return daily_rates(Sources(spark, data_dir), config)
+    quotes = daily_fx(Sources(spark, data_dir)["fx_rates"], config.run_date)
+    return fill_fx(quotes, config.history_start, config.forecast_end)
 
 
 def subscription_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compact the full snapshots into a table of dated versions of each subscription, and return it."""
+    """Compact the full snapshots into a table of dated versions of each subscription, and return it.
+
+    A new version starts when status, geo, term, expiry or grace period changes, or after the subscription was
+    absent from a snapshot. The versions valid on a run date reproduce that snapshot.
+    """
     versions = compact_versions(Sources(spark, data_dir)["subscription_snapshots"])
     return write_table(versions, output_folder(spark, output_dir, "subscription_history"))
 
@@ -91,5 +96,5 @@ def _store_apart(judged: DataFrame, folder: str, name: str, partition_by: str |
         partial(write_table, accepted, f"{folder}/{name}", partition_by),
         partial(write_table, judged.where(f"NOT {IS_ACCEPTED}"), f"{folder}/quarantine"),
     )
-    stored, quarantined = run_together(judged.sparkSession, writes)
+    stored, quarantined = run_together(judged.sparkSession, *writes)
     return quarantined.drop("line_text").unionByName(stored.withColumn("verdict", F.lit("accepted")))

@@ -23,7 +23,11 @@ _BILLING_KEY = ("user_id", "term_id", "currency", "tax_type", "year_month")
 def upsert_user_billing(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Bring the table of monthly billing per user up to date, in `batches` steps, and return it."""
+    """Bring the table of monthly billing per user up to date, in `batches` steps, and return it.
+
+    One row per user, term, currency, kind of transaction and booking month. Only loads newer than the table are
+    read into it, and a late row updates the month to which it belongs.
+    """
     ledger = Sources(spark, data_dir)["transaction_log"]
     table = billing_table(spark, output_folder(spark, output_dir, "upsert_user_billing"))
     for through in cut_points(_not_yet_applied(table, ledger), "loaded_at", batches):
@@ -47,7 +51,10 @@ def apply_loads(table: ResultTable, ledger: DataFrame, through: datetime) -> Non
 
 
 def upsert_subscription_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge each new snapshot, oldest first, into a table of every subscription's latest known state."""
+    """Merge each new snapshot, oldest first, into a table of every subscription's latest known state.
+
+    A subscription that has vanished from the snapshots keeps its last state and is marked `is_missing`.
+    """
     snapshots = Sources(spark, data_dir)["subscription_snapshots"]
     table = ResultTable(spark, output_folder(spark, output_dir, "upsert_subscription_state"))
     for run_date in sorted(distinct_days(snapshots, "run_date")):

@@ -12,12 +12,20 @@ from runrate.sources import Sources
 
 
 def clean_transactions(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The ledger without test rows, rows after the run date and repeated postings."""
+    """The ledger without test rows, rows after the run date and repeated postings.
+
+    Rows of any status are kept. Two rows are the same posting if they differ only in the time of day, the load that
+    brought them, or a column that the offer forecast does not use.
+    """
     return OfferModel(Sources(spark, data_dir), config).transactions
 
 
 def net_daily_payments(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Payments less refunds per subscription and day, once per snapshot row that they match."""
+    """Payments less refunds per subscription and day, once per snapshot row that they match.
+
+    An offer is sometimes billed in full and the difference refunded at once; netting the day shows what was really
+    paid. Payments without a subscription in the snapshot stay, without its dates.
+    """
     ledger = OfferModel(Sources(spark, data_dir), config)
     return repeat_copies(ledger.payments, ledger.subscriptions.selectExpr("coalesce(max(copies), 1)").first()[0])
 
@@ -28,7 +36,11 @@ def offer_counts(spark: SparkSession, data_dir: str, config: ForecastConfig = DE
 
 
 def offer_forecast(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Actual and forecast annual offers, with their revenue spread over twelve months and put in GBP."""
+    """Actual and forecast annual offers, with their revenue spread over twelve months and put in GBP.
+
+    One row per offer and month from `config.report_start`. Future offers continue the mean of the latest months,
+    and `user_base` is everybody who took the offer within the last twelve.
+    """
     return OfferModel(Sources(spark, data_dir), config).offer_forecast
 
 
@@ -44,7 +56,11 @@ def refund_totals(spark: SparkSession, data_dir: str, config: ForecastConfig = D
 
 
 def refund_forecast(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Actual and forecast refunds per geo and month, in local currency and in GBP."""
+    """Actual and forecast refunds per geo and month, in local currency and in GBP.
+
+    Each forecast month is the mean of the geo's latest months that had refunds, earlier forecasts included. Refunds
+    are negative and are booked in full in their own month.
+    """
     return OfferModel(Sources(spark, data_dir), config).refund_forecast
 
 

@@ -1,6 +1,6 @@
 """The stages of the offer and refund forecasts, each built once and only if it is asked for."""
 
-from functools import cached_property
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +9,8 @@ from runrate.functions.labels import lookup
 from runrate.operators import ledger, offers, refunds
 from runrate.operators.fx import convert_currency
 from runrate.operators.series import append_forecast
-from runrate.plans.inputs import daily_rates
+from runrate.parallel import built_once, run_together
+from runrate.plans.inputs import monthly_rates
 from runrate.sources import Sources
 from runrate.storage import materialise
 
@@ -21,34 +22,48 @@ class OfferModel:
         self.sources = sources
         self.config = config
 
-    @cached_property
+    @built_once
     def rates(self) -> DataFrame:
-        """Daily exchange rates."""
-        return daily_rates(self.sources, self.config)
+        """Monthly exchange rates."""
+        return monthly_rates(self.sources, self.config)
 
-    @cached_property
+    @built_once
     def transactions(self) -> DataFrame:
         """The ledger without tests, later rows and repeats."""
         return ledger.dedupe_transactions(self.sources["transaction_log"], self.config.run_date)
 
-    @cached_property
+    @built_once
     def subscriptions(self) -> DataFrame:
         """The dates of the subscriptions to which payments are matched."""
         return ledger.subscription_dates(ledger.exclude_app_terms(self.sources.snapshot(self.config.run_date)))
 
-    @cached_property
+    @built_once
     def payments(self) -> DataFrame:
         """Net payments per subscription and day, with the subscription's dates."""
         return ledger.enrich_payments(ledger.net_payments(self.transactions), self.subscriptions)
 
-    @cached_property
+    @built_once
     def offer_counts(self) -> DataFrame:
         """The offers taken per month."""
         return offers.count_offers(self.payments, self.config.offer_prices, self.config.offer_history_start)
 
-    @cached_property
+    @built_once
     def offer_forecast(self) -> DataFrame:
-        """Annual offers and their revenue. Months before the report still count towards its user base."""
+        """Actual and forecast annual offers with their GBP revenue."""
+        return self._in_gbp(self._amortised_offers, "transaction_month", "amortised_revenue")
+
+    @built_once
+    def refund_totals(self) -> DataFrame:
+        """Refunds per geo and actual month."""
+        config = self.config
+        return refunds.total_refunds(self.sources["transaction_log"], config.history_start, config.forecast_start)
+
+    @built_once
+    def refund_forecast(self) -> DataFrame:
+        """Actual and forecast refunds, also in GBP."""
+        return self._in_gbp(self._continued_refunds, "yearmonth", "refund_amount")
+
+    def _amortised_offers(self) -> DataFrame:
         config = self.config
         series = offers.forecast_offers(
             offers.annual_offers(self.offer_counts),
@@ -57,23 +72,15 @@ class OfferModel:
             config.offer_window,
             config.horizon,
         )
+        # Cut only now: offers from before the report still count towards its user base.
         amortised = offers.amortise_offers(offers.offer_user_base(series))
-        reported = amortised.where(amortised.transaction_month >= config.report_start)
-        return self._in_gbp(reported, "transaction_month", "amortised_revenue")
+        return amortised.where(amortised.transaction_month >= config.report_start)
 
-    @cached_property
-    def refund_totals(self) -> DataFrame:
-        """Refunds per geo and actual month."""
-        config = self.config
-        return refunds.total_refunds(self.sources["transaction_log"], config.history_start, config.forecast_start)
-
-    @cached_property
-    def refund_forecast(self) -> DataFrame:
-        """Actual and forecast refunds."""
+    def _continued_refunds(self) -> DataFrame:
         actuals = materialise(self.refund_totals)
         forecast = refunds.forecast_refunds(actuals, self.config.refund_window, self.config.horizon)
-        series = append_forecast(actuals, forecast).select("geo", "yearmonth", "row_kind", "refund_amount")
-        return self._in_gbp(series, "yearmonth", "refund_amount")
+        return append_forecast(actuals, forecast).select("geo", "yearmonth", "row_kind", "refund_amount")
 
-    def _in_gbp(self, rows: DataFrame, month: str, amount: str) -> DataFrame:
-        return convert_currency(rows, self.rates, month, lookup("geo", self.config.geo_currencies), amount)
+    def _in_gbp(self, build: Callable[[], DataFrame], month: str, amount: str) -> DataFrame:
+        rows, rates = run_together(self.sources.spark, build, lambda: self.rates)
+        return convert_currency(rows, rates, month, lookup("geo", self.config.geo_currencies), amount)

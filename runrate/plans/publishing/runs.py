@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runrate.config import DEFAULT_CONFIG, ForecastConfig
+from runrate.operators.billing import in_gbp
 from runrate.operators.kpis import churn_rates
 from runrate.operators.quality import require_reconciled
 from runrate.parallel import run_together
@@ -78,12 +79,8 @@ class Run:
         """Publish the drafts, then write and publish those of the given tables that are unfinished."""
         for name in list(self._drafts):
             self._tables[name].publish(self._drafts.pop(name), fingerprint=self._fingerprint)
-        writes = (
-            partial(self._tables[name].replace, build(), fingerprint=self._fingerprint)
-            for name, build in builds.items()
-            if not self.is_finished(name)
-        )
-        run_together(self._spark, writes)
+        unfinished = [name for name in builds if not self.is_finished(name)]
+        run_together(self._spark, *(partial(self._write, name, builds[name]) for name in unfinished))
 
     def control_totals(self) -> DataFrame:
         """The row count and control total of every table, as read back."""
@@ -99,22 +96,29 @@ class Run:
         )
         return reduce(DataFrame.union, totals)
 
+    def _write(self, name: str, build: Build) -> None:
+        self._tables[name].replace(build(), fingerprint=self._fingerprint)
+
 
 def budget_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Write the seven result tables of the budget, keeping any that are finished, and return their totals."""
+    """Write the seven result tables of the budget, keeping any that are finished, and return their totals.
+
+    Each table is stored in `<output_dir>/<name>` and holds the result of the job of that name. The sources are
+    checked before anything is written.
+    """
     sources, folder = Sources(spark, data_dir), output_folder(spark, output_dir, "budget_run")
     run = Run(sources, _budget_inputs(config), config, folder, BUDGET_TABLES)
     budget, ledger = BudgetModel(sources, config), OfferModel(sources, config)
     run.finish(
         {
-            "offer_forecast": lambda: ledger.offer_forecast,
             "retention_curves": lambda: budget.curves,
             "cohort_panel": lambda: budget.panel,
             "acquisition_plan": lambda: budget.acquisition.plan,
             "budget_forecast": lambda: budget.forecast,
             "churn_rate": lambda: churn_rates(budget.cohort_kpis),
+            "offer_forecast": lambda: ledger.offer_forecast,
             "refund_forecast": lambda: ledger.refund_forecast,
         }
     )
@@ -138,7 +142,7 @@ def flash_daily_run(
     run, flash = Run(sources, inputs, config, folder, FLASH_TABLES), FlashModel(sources, config)
 
     user_billing = run.draft("net_user_billing", lambda: flash.user_billing)
-    require_reconciled(run.draft("flash_actuals", lambda: flash.in_gbp(flash.amortise(user_billing))))
+    require_reconciled(run.draft("flash_actuals", lambda: in_gbp(flash.amortise(user_billing), flash.rates)))
     run.finish({"flash_month_end": lambda: flash.month_end, "flash_upcoming": lambda: flash.upcoming})
     return run.control_totals().withColumn("ledger_through", F.lit(flash.extent.last_paid).cast("date"))
 

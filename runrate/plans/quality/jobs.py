@@ -30,7 +30,10 @@ _TERM_AND_AMOUNT = ("term_id", "summed_local_price")
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Whether amortised revenue adds up to billed cash, per term and amount and overall."""
+    """Whether amortised revenue adds up to billed cash, per term and amount and overall.
+
+    The overall row has a null term and amount. Figures are in local currency, so exchange rates play no part.
+    """
     return quality.reconcile_revenue(FlashModel(Sources(spark, data_dir), config).amortised, _TERM_AND_AMOUNT)
 
 

@@ -25,13 +25,21 @@ HEADLINE_CURVE = {"package_type": "DIGITAL Subscriber", "trial_duration_months":
 
 
 def survival_observations(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The lifetime of every eligible snapshot row, with unpaid grace days taken off its expiry."""
+    """The lifetime of every eligible snapshot row, with unpaid grace days taken off its expiry.
+
+    Test accounts, members and app-store packages are left out. `duration` counts the months to the expiry or to the
+    run date, whichever is first, and can be negative once the unpaid days are gone.
+    """
     observed = lifetimes(Sources(spark, data_dir), config)
     return observed.select("subscription_id", *CURVE, "geo", "start_date", "adjusted_expiry", "duration", "churned")
 
 
 def retention_curves(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The share of subscribers left after each month per package, trial length and cadence, with a flat tail."""
+    """The share of subscribers left after each month per package, trial length and cadence, with a flat tail.
+
+    Subscriptions that are still running count for as long as they have been observed. `piecewise_retention_rate`,
+    the share of one month's subscribers who see the next, is what ages a cohort.
+    """
     return fit_curves(lifetimes(Sources(spark, data_dir), config), config.tail_months)
 
 
@@ -58,17 +66,28 @@ def sample_curves(
 
 
 def fitted_curve_tails(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Where each curve would end if it kept decaying, beside the flat tail that the budget assumes."""
+    """Where each curve would end if it kept decaying, beside the flat tail that the budget assumes.
+
+    One row per curve with at least six months of history. A large gap between `flat_rate` and `tail_rate` marks a
+    curve whose oldest cohorts the budget probably overstates.
+    """
     return fit_tails(kaplan_meier(lifetimes(Sources(spark, data_dir), config)), config.tail_months)
 
 
 def churn_hazard_ratios(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """How geo, a trial and annual billing each change the risk of churn, all else being equal."""
+    """How geo, a trial and annual billing each change the risk of churn, all else being equal.
+
+    One row per feature. A ratio of 1.2 means a fifth more churn in any month of a subscription's life.
+    """
     return hazard_ratios(lifetimes(Sources(spark, data_dir), config))
 
 
 def cohort_panel(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The size and the actual active subscribers of every signup cohort in every calendar month."""
+    """The size and the actual active subscribers of every signup cohort in every calendar month.
+
+    Blacklisted subscriptions and cohorts after `config.last_actual` are left out. A member is active from the month
+    of signup until the month before expiry; from `config.mask_from` on, nobody is.
+    """
     return actual_panel(take_census(lifetimes(Sources(spark, data_dir), config), config), config)
 
 
@@ -88,7 +107,10 @@ def daily_subscriber_base(spark: SparkSession, data_dir: str, config: ForecastCo
 
 
 def grace_loss_rate(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The share of past grace periods that ended in a loss: the measured counterpart of `config.loss_rate`."""
+    """The share of past grace periods that ended in a loss: the measured counterpart of `config.loss_rate`.
+
+    One row per cadence and earlier snapshot, for the snapshots whose grace periods are over by the run date.
+    """
     sources = Sources(spark, data_dir)
     is_over = F.col("run_date") < config.run_date - timedelta(days=config.grace_days)
     return grace_outcomes(sources["subscription_snapshots"].where(is_over), sources.snapshot(config.run_date))

@@ -63,7 +63,7 @@ class Sources:
 
     def check(self, *names: str) -> None:
         """Open the tables now, so that a faulty one stops a job before it has written anything."""
-        run_together(self.spark, (partial(self.__getitem__, name) for name in names))
+        run_together(self.spark, *(partial(self.__getitem__, name) for name in names))
 
     def version(self, *names: str) -> str:
         """Text that changes when any file of the tables is added, removed or rewritten. No row is read."""

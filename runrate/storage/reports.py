@@ -22,10 +22,8 @@ class ReportSet(Publication):
         """Replace the whole set. If any write fails, the previous set stays current."""
         write = self._new_write()
         folders = {name: f"{write}/{name}" for name in reports}
-        run_together(
-            self.spark,
-            [partial(write_report, rows, f"{self.root}/{folders[name]}") for name, rows in reports.items()],
-        )
+        writes = (partial(write_report, rows, f"{self.root}/{folders[name]}") for name, rows in reports.items())
+        run_together(self.spark, *writes)
         schemas = {name: rows.schema.jsonValue() for name, rows in reports.items()}
         self._publish(list(folders.values()), schemas, notes={})
 

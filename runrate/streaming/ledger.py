@@ -14,7 +14,7 @@ from runrate.operators.ledger import IS_SETTLED, TRANSACTION, dated_transactions
 from runrate.operators.refunds import match_refunds
 from runrate.operators.selection import distinct_days
 from runrate.parallel import run_together
-from runrate.plans.inputs import daily_rates
+from runrate.plans.inputs import monthly_rates
 from runrate.storage import ResultTable
 from runrate.streaming.base import TableStream, TotalsStream
 
@@ -45,7 +45,7 @@ class DailyCash(TotalsStream):
     @cached_property
     def rates(self) -> DataFrame:
         """The static exchange rates."""
-        return daily_rates(self.sources, self.config)
+        return monthly_rates(self.sources, self.config)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return (
@@ -133,4 +133,4 @@ class RefundMatching(TableStream):
         if self.payments.exists:
             payments = arrived.union(self.payments.read(months_within(months, -self.window)))
         pairs = match_refunds(refunds, payments, self.window).withColumn("month", month_of("refund_at"))
-        run_together(self.spark, (lambda: self.payments.append(arrived), lambda: self.result.replace_partitions(pairs)))
+        run_together(self.spark, lambda: self.payments.append(arrived), lambda: self.result.replace_partitions(pairs))

@@ -41,7 +41,7 @@ class StatusChanges(TableStream):
                 self.result.append(state_changes(known, batch), batch_id=batch_id)
 
         latest, _ = run_together(
-            self.spark, (lambda: self.known.draft(latest_states(known.union(batch))), emit_changes)
+            self.spark, lambda: self.known.draft(latest_states(known.union(batch))), emit_changes
         )
         # Published last: once the known states have moved on, the batch's changes can no longer be worked out.
         self.known.publish(latest)

@@ -22,6 +22,7 @@ ON_EMPTY_TABLES = [
     "revenue_reconciliation",
     "payments_in_gbp",
     "null_profile",
+    "heavy_accounts",
     *(name for name in STATED if name.startswith(("load_", "upsert_", "stream_"))),
 ]
 CASES = [(name, data) for data in ("small", "awkward") for name in STATED]

@@ -2,6 +2,7 @@
 
 import pytest
 
+from runrate.crosscheck import statement
 from runrate.operators.customers import estimate_paying_users, find_heavy_accounts
 from runrate.plans.customers import jobs
 from tests.comparing import assert_same, query
@@ -20,17 +21,8 @@ def completed_payments(spark, rows, user):
 
 @pytest.mark.parametrize("data", ["medium", "awkward", "empty"])
 def test_small_numbers_of_paying_users_are_exact(request, spark, data):
-    exact = """
-        WITH payments AS (
-            SELECT geo, user_id, date_trunc('month', paid_at)::DATE AS month, unnest(range(12))::INT AS age
-            FROM transaction_log
-            WHERE transaction_status = 'completed' AND local_price > 0 AND user_id IS NOT NULL AND paid_at IS NOT NULL
-        )
-        SELECT geo, (month + to_months(age))::DATE AS paid_month, count(*) FILTER (age = 0) AS payment_rows,
-               count(DISTINCT user_id) FILTER (age = 0) AS monthly_users, count(DISTINCT user_id) AS trailing_users
-        FROM payments GROUP BY ALL HAVING payment_rows > 0"""
     data_dir = request.getfixturevalue(data)
-    assert_same(jobs.approx_paying_users(spark, data_dir), query(data_dir, exact))
+    assert_same(jobs.approx_paying_users(spark, data_dir), query(data_dir, statement("exact_paying_users")))
 
 
 def test_large_numbers_of_paying_users_are_close_and_blind_to_repeats(spark):
@@ -44,15 +36,9 @@ def test_large_numbers_of_paying_users_are_close_and_blind_to_repeats(spark):
 
 @pytest.mark.parametrize("data", ["large", "awkward", "empty"])
 def test_quantiles_are_real_spends_of_about_the_right_rank(request, spark, data):
-    exact = """
-        SELECT currency, first_year, list(spend ORDER BY spend) AS spends
-        FROM (SELECT currency, year(min(paid_at)) AS first_year, sum(local_price) AS spend
-              FROM transaction_log
-              WHERE transaction_status = 'completed' AND COLUMNS('^(user_id|currency|paid_at|local_price)$') IS NOT NULL
-              GROUP BY user_id, currency)
-        GROUP BY ALL"""
     data_dir = request.getfixturevalue(data)
-    groups = {(row["currency"], row["first_year"]): row["spends"] for row in query(data_dir, exact).to_pylist()}
+    exact = query(data_dir, statement("sorted_spends")).to_pylist()
+    groups = {(row["currency"], row["first_year"]): row["spends"] for row in exact}
     estimates = jobs.approx_spend_quantiles(spark, data_dir).collect()
     assert len(estimates) == len(groups)
     for row in estimates:
@@ -63,16 +49,6 @@ def test_quantiles_are_real_spends_of_about_the_right_rank(request, spark, data)
             assert any(abs(rank - share * len(spends)) <= 1 + len(spends) / 1000 for rank in ranks)
 
 
-@pytest.mark.parametrize("data", ["medium", "awkward", "empty"])
-def test_heavy_accounts_equal_a_full_count(request, spark, data):
-    exact = """
-        SELECT user_id, (sum(count(*)) OVER ())::BIGINT AS total_rows, count(*) AS estimated_rows
-        FROM transaction_log WHERE transaction_status = 'completed' AND user_id IS NOT NULL
-        GROUP BY user_id QUALIFY estimated_rows * 200 >= total_rows"""
-    data_dir = request.getfixturevalue(data)
-    assert_same(jobs.heavy_accounts(spark, data_dir), query(data_dir, exact))
-
-
 def test_an_account_exactly_at_the_threshold_is_found_among_many_singles(spark):
     ledger = completed_payments(spark, 100_000, "CASE WHEN id % 200 = 0 THEN -1 WHEN id % 201 = 1 THEN -2 ELSE id END")
     assert find_heavy_accounts(ledger).collect() == [("-1", 100_000, 500)]

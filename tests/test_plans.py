@@ -76,3 +76,10 @@ def test_no_python_no_product_and_no_window_over_everything(spark, small, name):
 def test_cohort_months_are_rolled_up_without_a_shuffle(spark, small):
     revenue = BudgetModel(Sources(spark, small), DEFAULT_CONFIG).revenue
     assert count_nodes(plan_of(cohort_metrics(revenue)), "Exchange") == count_nodes(plan_of(revenue), "Exchange")
+
+
+@pytest.mark.parametrize(("name", "lookups"), [("cohort_revenue", 2), ("flash_actuals", 1)])
+def test_counted_rates_and_curves_are_broadcast_however_large_their_input_looks(spark, small, name, lookups):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert count_nodes(plan_of(JOBS[name](session, small)), "BroadcastHashJoin") == lookups

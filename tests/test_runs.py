@@ -1,5 +1,5 @@
-from dataclasses import replace
-from datetime import date
+from dataclasses import asdict, replace
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +13,7 @@ from runrate.operators.quality import ReconciliationError
 from runrate.plans.publishing.reports import publish_churn_report
 from runrate.plans.publishing.runs import BUDGET_TABLES, FLASH_TABLES, budget_run, flash_daily_run
 from runrate.sources import SchemaError
+from runrate.sources.schemas import TABLES
 from runrate.storage import ReportSet, ResultTable
 from tests.building import arrow_table, payment, subscription, write_tables
 from tests.comparing import assert_same, query
@@ -50,6 +51,17 @@ def test_a_restart_keeps_finished_tables_and_completes_the_rest(spark, tmp_path,
     assert published_files(spark, output, names) == complete
 
 
+@pytest.mark.parametrize("run", [budget_run, flash_daily_run])
+def test_four_years_earlier_the_same_business_has_the_same_totals(spark, awkward, tmp_path, run):
+    def earlier(row):
+        return {name: cell - timedelta(days=1461) for name, cell in row.items() if isinstance(cell, date)}
+
+    tables = {name: pq.read_table(f"{awkward}/{name}.parquet").to_pylist() for name in TABLES}
+    then = write_tables(tmp_path, **{name: [row | earlier(row) for row in rows] for name, rows in tables.items()})
+    totals = run(spark, then, config=replace(DEFAULT_CONFIG, **earlier(asdict(DEFAULT_CONFIG)))).drop("ledger_through")
+    assert_same(totals, query(awkward, statement(run.__name__)).select(totals.columns))
+
+
 def test_tables_of_another_configuration_are_replaced(spark, tmp_path):
     data_dir, output = write_business(tmp_path), tmp_path / "out"
     budget_run(spark, data_dir, output, replace(DEFAULT_CONFIG, tail_months=2).with_horizon(3))

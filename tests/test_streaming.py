@@ -57,7 +57,11 @@ def test_a_backfill_stopped_between_two_tables_of_a_batch_resumes(spark, awkward
     with stop_before_publishing(after=3), pytest.raises(StreamingQueryException, match="stopped by the test"):
         job(spark, awkward, tmp_path)
     assert_same(job(spark, awkward, tmp_path), query(awkward, statement(job.__name__)))
-    assert sorted(path.name for path in (tmp_path / "checkpoint" / "commits").glob("[0-9]")) == ["0", "1", "2"]
+    begun, ended = (
+        {path.name for path in (tmp_path / "checkpoint" / log).glob("[0-9]")} for log in ("offsets", "commits")
+    )
+    assert begun == ended
+    assert len(ended) == len(list((tmp_path / "landing").iterdir())) >= 3
 
 
 def test_a_second_backfill_takes_in_only_the_new_loads(spark, tmp_path):
