@@ -55,13 +55,17 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print the first rows of its result."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("runrate").setLevel(logging.INFO)
     job = all_jobs()[options.job]
     parameters, settings = inspect.signature(job).parameters, {}
     if "config" in parameters:
-        settings["config"] = _config(options, parameters["config"].default)
+        try:
+            settings["config"] = _config(options, parameters["config"].default)
+        except (OSError, TypeError, ValueError) as fault:
+            parser.error(f"unusable settings: {fault}")
     if "output_dir" in parameters:
         settings["output_dir"] = options.output
     result = job(get_spark(options.master), options.data_dir, **settings)
@@ -88,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _config(options: argparse.Namespace, default: ForecastConfig) -> ForecastConfig:
-    config = ForecastConfig.from_json(options.config.read_text()) if options.config else default
+    config = default.with_json(options.config.read_text()) if options.config else default
     if options.run_date:
         config = config.rolled_to(options.run_date)
     return replace(config, as_of=options.as_of or config.as_of)

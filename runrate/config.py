@@ -188,14 +188,13 @@ class ForecastConfig:
         """All settings as JSON; equal settings give equal text."""
         return json.dumps(asdict(self), default=str, sort_keys=True, indent=2)
 
-    @classmethod
-    def from_json(cls, text: str) -> Self:
-        """The defaults, overridden by the settings that a JSON object names."""
-        kinds = {setting.name: setting.type for setting in fields(cls)}
+    def with_json(self, text: str) -> Self:
+        """The same settings, except for those that a JSON object names."""
+        kinds = {setting.name: setting.type for setting in fields(self)}
         overrides = json.loads(text)
-        if unknown := sorted(overrides.keys() - kinds.keys()):
+        if unknown := sorted(set(overrides) - set(kinds)):
             raise ValueError(f"unknown settings: {', '.join(unknown)}")
-        return cls(**{name: _from_json(kinds[name], value) for name, value in overrides.items()})
+        return replace(self, **{name: _from_json(kinds[name], value) for name, value in overrides.items()})
 
 
 def _from_json(kind: Any, value: Any) -> Any:

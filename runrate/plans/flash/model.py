@@ -1,5 +1,6 @@
 """The stages of the flash, each built once and only if it is asked for."""
 
+import logging
 from datetime import date
 from typing import NamedTuple
 
@@ -18,6 +19,8 @@ from runrate.plans.inputs import monthly_rates
 from runrate.sources import Sources
 from runrate.storage import materialise
 
+logger = logging.getLogger(__name__)
+
 
 class LedgerExtent(NamedTuple):
     """How far the completed rows of the ledger reach; both are None if there are none."""
@@ -97,8 +100,10 @@ class FlashModel:
         bills, rates, expected = run_together(self.sources.spark, *steps)
         booked = billing.in_gbp(billing.amortise_billing(billing.paying_base_in(bills, month, MONTH_END)), rates)
         lines = month_end.attach_renewals(booked, expected)
-        days_elapsed = (self.extent.last_paid or config.as_of).day
-        lines = month_end.run_rate_remainder(lines, month, days_elapsed, config.one_off_term_types)
+        last_paid = self.extent.last_paid or config.as_of
+        if shift_month(last_paid, 0) != month:
+            logger.warning("the ledger runs to %s, so its run rate is not that of the month of %s", last_paid, month)
+        lines = month_end.run_rate_remainder(lines, month, last_paid.day, config.one_off_term_types)
         return month_end.month_end_revenue(lines)
 
     @built_once

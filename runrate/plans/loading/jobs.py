@@ -27,11 +27,20 @@ def load_ledger(
 
     Returns the stored rows and amounts per verdict, month and currency.
     """
-    ledger = Sources(spark, data_dir)["transaction_log"]
-    judged = with_verdict(ledger, config.run_date, config.geo_currencies.values())
-    dated = judged.withColumn("paid_month", month_of("paid_at"))
+    source, folder = Sources(spark, data_dir)["transaction_log"], output_folder(spark, output_dir, "load_ledger")
+    judge = partial(with_verdict, run_date=config.run_date, currencies=config.geo_currencies.values())
+
+    # The source is read once: rejected rows get no month, so they fall into a partition of their own.
+    month = F.when(F.expr(IS_ACCEPTED), month_of("paid_at"))
+    ledger = ResultTable(spark, f"{folder}/ledger", "paid_month")
+    rejected, accepted = ledger.draft(judge(source).withColumn("paid_month", month).drop("verdict")).split([None])
+    quarantine = write_table(judge(ledger.read_draft(rejected).drop("paid_month")), f"{folder}/quarantine")
+    ledger.publish(accepted)
+
     return (
-        _store_apart(dated, output_folder(spark, output_dir, "load_ledger"), "ledger", "paid_month")
+        ledger.read()
+        .withColumn("verdict", F.lit("accepted"))
+        .unionByName(quarantine.withColumn("paid_month", month_of("paid_at")))
         .groupBy("verdict", "paid_month", "currency")
         .agg(F.expr("count(*) AS row_count"), F.expr("sum(local_price) AS total_local_price"))
     )
@@ -89,11 +98,11 @@ def subscription_history(spark: SparkSession, data_dir: str, output_dir: str | N
     return write_table(versions, output_folder(spark, output_dir, "subscription_history"))
 
 
-def _store_apart(judged: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
+def _store_apart(judged: DataFrame, folder: str, name: str) -> DataFrame:
     """Write accepted rows to the table `name` and the others, raw text included, to `quarantine`."""
     accepted = judged.where(IS_ACCEPTED).drop("verdict", "line_text")
     writes = (
-        partial(write_table, accepted, f"{folder}/{name}", partition_by),
+        partial(write_table, accepted, f"{folder}/{name}"),
         partial(write_table, judged.where(f"NOT {IS_ACCEPTED}"), f"{folder}/quarantine"),
     )
     stored, quarantined = run_together(judged.sparkSession, *writes)

@@ -21,6 +21,13 @@ class Draft:
     folders: list[str]
     schema: StructType
 
+    def split(self, partitions: Iterable[date | None]) -> tuple["Draft", "Draft"]:
+        """The rows in the given partitions, and the rest."""
+        wanted = {_NULL_PARTITION if value is None else value.isoformat() for value in partitions}
+        inside = [folder for folder in self.folders if _partition(folder) in wanted]
+        outside = [folder for folder in self.folders if _partition(folder) not in wanted]
+        return Draft(inside, self.schema), Draft(outside, self.schema)
+
 
 class ResultTable(Publication):
     """A table that can be reloaded in full, or read and changed by the values of a date column.
@@ -36,11 +43,8 @@ class ResultTable(Publication):
     def read(self, partitions: Iterable[date | None] | None = None) -> DataFrame:
         """The current rows; with `partitions`, no other partition is listed or opened."""
         record = self._current()
-        folders = record["folders"]
-        if partitions is not None:
-            wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-            folders = [folder for folder in folders if _partition(folder) in wanted]
-        return self.read_draft(Draft(folders, StructType.fromJson(record["schema"])))
+        stored = Draft(record["folders"], StructType.fromJson(record["schema"]))
+        return self.read_draft(stored if partitions is None else stored.split(partitions)[0])
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Reload the table, leaving no earlier row."""

@@ -3,6 +3,7 @@
 import uuid
 from abc import ABC, abstractmethod
 from datetime import datetime
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from runrate.storage.files import Folder
 # The column by which the rows of each source arrive.
 _ARRIVAL_ORDER = {"transaction_log": "loaded_at", "subscription_snapshots": "run_date"}
 _LOAD_FORMAT = "%Y-%m-%dT%H%M%S.%f"
+_STARTING = Lock()
 
 
 class TableStream(ABC):
@@ -108,12 +110,13 @@ class TotalsStream(TableStream):
     def start(self, landing_dir: str, every: str | None = None, max_batch_bytes: int | None = None) -> StreamingQuery:
         # A stream copies the session's settings as it starts, and keeps this one for life.
         setting = "spark.sql.shuffle.partitions"
-        usual = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, self.state_partitions)
-        try:
-            return super().start(landing_dir, every, max_batch_bytes)
-        finally:
-            self.spark.conf.set(setting, usual)
+        with _STARTING:
+            usual = self.spark.conf.get(setting)
+            self.spark.conf.set(setting, self.state_partitions)
+            try:
+                return super().start(landing_dir, every, max_batch_bytes)
+            finally:
+                self.spark.conf.set(setting, usual)
 
 
 def _deliveries(folder: Folder, name: str) -> list[str]:

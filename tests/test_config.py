@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from runrate import DEFAULT_CONFIG, SCENARIOS, ForecastConfig, TermRule
+from runrate import DEFAULT_CONFIG, SCENARIOS, TermRule
 
 
 def test_the_default_calendar():
@@ -21,11 +21,11 @@ def test_rolling_moves_the_calendar_and_keeps_the_horizon():
 @pytest.mark.parametrize("scenario", SCENARIOS)
 def test_settings_survive_json(scenario):
     config = replace(DEFAULT_CONFIG, **SCENARIOS[scenario])
-    assert ForecastConfig.from_json(config.to_json()) == config
+    assert DEFAULT_CONFIG.with_json(config.to_json()) == config
 
 
 def test_json_overrides_only_what_it_names():
-    config = ForecastConfig.from_json('{"offer_prices": [9.99], "withdrawn_terms": [{"geo": "US"}]}')
+    config = DEFAULT_CONFIG.with_json('{"offer_prices": [9.99], "withdrawn_terms": [{"geo": "US"}]}')
     assert config == replace(DEFAULT_CONFIG, offer_prices=(Decimal("9.99"),), withdrawn_terms=(TermRule(geo=("US",)),))
 
 
@@ -43,4 +43,4 @@ def test_json_overrides_only_what_it_names():
 )
 def test_unusable_settings_are_refused(text, complaint):
     with pytest.raises(ValueError, match=complaint):
-        ForecastConfig.from_json(text)
+        DEFAULT_CONFIG.with_json(text)

@@ -17,7 +17,7 @@ def test_ledger_rows_are_stored_whole_on_either_side_and_only_once(spark, tmp_pa
     february = ResultTable(spark, tmp_path / "out" / "ledger").read([date(2025, 2, 1)])
     quarantine = ResultTable(spark, tmp_path / "out" / "quarantine").read()
     assert_same(february.drop("paid_month"), frame(spark, "transaction_log", sound[1:]))
-    assert_same(quarantine.drop("paid_month", "verdict"), frame(spark, "transaction_log", faulty))
+    assert_same(quarantine.drop("verdict"), frame(spark, "transaction_log", faulty))
     assert quarantine.first().verdict == "bad_currency"
 
 

@@ -100,6 +100,14 @@ def test_the_conversion_report_is_published_beside_the_churn_report(spark, small
     assert_same(ReportSet(spark, tmp_path).read("trial_conversions"), query(small, expected))
 
 
+def test_the_command_line_explains_unusable_settings(tmp_path, capsys):
+    settings = tmp_path / "settings.json"
+    settings.write_text('{"tail": 2}')
+    with pytest.raises(SystemExit):
+        main(["retention_curves", "never-read", "--config", str(settings)])
+    assert "unknown settings: tail" in capsys.readouterr().err
+
+
 def test_the_command_line_runs_a_configured_job_and_stores_its_result(spark, tmp_path, capsys):
     settings = tmp_path / "settings.json"
     settings.write_text('{"tail_months": 2}')
