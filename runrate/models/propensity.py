@@ -75,22 +75,21 @@ def churn_candidates(
 
 
 def train(examples: DataFrame, features: Mapping[str, str], label: str, prior_examples: float = 50.0) -> PipelineModel:
-    """A ridge logistic regression of a 0-or-1 label; a value seen `prior_examples` times gets half its effect.
+    """A ridge logistic regression of a 0-or-1 label; a value seen `prior_examples` times has about half its effect.
 
-    Equal examples are fitted as one weighted row, so the iterations do not read the examples again. One
-    featureless example of each outcome is added, which keeps the fit finite when only one outcome occurs.
+    Equal examples are fitted as one weighted row, so the iterations do not read the examples again. Two
+    featureless examples at even odds are added, which keeps the fit finite when only one outcome occurs.
     """
-    outcomes = examples.sparkSession.range(2, numPartitions=1).selectExpr("int(id)", "array()", "1L")
-    counts = examples.groupBy(label, _traits(features)).agg(F.expr("count(*) AS weight"))
-    cells = materialise(counts.union(outcomes))
+    even_odds = examples.sparkSession.range(1, numPartitions=1).selectExpr("array()", "0.5D", "2L")
+    rates = examples.groupBy(_traits(features)).agg(F.avg(label).alias("rate"), F.expr("count(*) AS examples"))
+    cells = materialise(rates.union(even_odds))
+    all_examples = cells.agg(F.sum("examples")).first()[0]
     encoding = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_WEIGHTS)
     regression = GeneralizedLinearRegression(
-        family="binomial",
-        labelCol=label,
-        weightCol="weight",
-        regParam=prior_examples / cells.agg(F.sum("weight")).first()[0],
+        family="binomial", labelCol="rate", weightCol="share", regParam=prior_examples / all_examples
     )
-    return Pipeline(stages=[encoding, regression]).fit(cells)
+    # Weighted by share, not by count: large weights make the solver start from extreme odds, and it diverges.
+    return Pipeline(stages=[encoding, regression]).fit(cells.withColumn("share", F.col("examples") / all_examples))
 
 
 def score(rows: DataFrame, features: Mapping[str, str], model_path: str, name: str) -> DataFrame:

@@ -56,13 +56,7 @@ def trial_outcomes(snapshot: DataFrame, ledger: DataFrame, run_date: date, grace
     """
     trials = (
         snapshot.where(f"customer_type = 'Subscription' AND {IS_SOLD_DIRECT}")
-        .selectExpr(
-            "subscription_id",
-            "term_id",
-            *TERM,
-            "start_date",
-            "subscription_trial_end_date AS trial_end",
-        )
+        .selectExpr("subscription_id", "term_id", *TERM, "start_date", "subscription_trial_end_date AS trial_end")
         .where("trial_end IS NOT NULL")
         .distinct()
     )
@@ -75,9 +69,8 @@ def conversion_rates(outcomes: DataFrame) -> DataFrame:
     """Decided trials and their conversions per month of ending, package, cadence, trial length and geo."""
     return (
         outcomes.where("converted IS NOT NULL")
-        .groupBy(
-            month_of("trial_end").alias("trial_end_month"), "package_type", "term_cadence", "trial_duration", "geo"
-        )
+        .withColumn("trial_end_month", month_of("trial_end"))
+        .groupBy("trial_end_month", "package_type", "term_cadence", "trial_duration", "geo")
         .agg(F.expr("count(*) AS trials"), total("converted", "conversions"))
         .withColumn("conversion_rate", F.expr("conversions / trials"))
     )
@@ -136,11 +129,10 @@ def find_heavy_accounts(ledger: DataFrame, share: float = 0.005) -> DataFrame:
     users = ledger.where(f"{IS_COMPLETED} AND user_id IS NOT NULL").select("user_id")
     candidates = users.freqItems(["user_id"], support=share / 2).first()[0]
     user = F.col("user_id")
-    counts = users.groupBy(F.when(user.isin(candidates), user).alias("user_id")).agg(
-        F.expr("count(*) AS estimated_rows")
-    )
     return (
-        counts.selectExpr("sum(estimated_rows) AS total_rows", "collect_list(struct(*)) AS counts")
+        users.groupBy(F.when(user.isin(candidates), user).alias("user_id"))
+        .agg(F.expr("count(*) AS estimated_rows"))
+        .selectExpr("sum(estimated_rows) AS total_rows", "collect_list(struct(*)) AS counts")
         .selectExpr("total_rows", "inline(counts)")
         .where(user.isNotNull() & (F.expr("estimated_rows / total_rows") >= share))
         .select("user_id", "total_rows", "estimated_rows")

@@ -50,7 +50,8 @@ def match_refunds(refunds: DataFrame, payments: DataFrame, window: timedelta) ->
     bucket = F.pmod(F.xxhash64("subscription_id"), F.lit(_FILTER_BUCKETS)).alias("bucket")
     refunded = F.broadcast(refunds.select(bucket).distinct())
     candidates = payments.select(*entry, bucket).join(refunded, "bucket", "left_semi").drop("bucket").distinct()
-    return latest_before(refunds, candidates, key="subscription_id", time="paid_at", within=window).selectExpr(
+    pairs = latest_before(refunds, candidates, key="subscription_id", time="paid_at", within=window, slot_minutes=120)
+    return pairs.selectExpr(
         "subscription_id",
         "paid_at AS refund_at",
         "local_price AS refund_amount",

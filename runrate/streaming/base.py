@@ -21,6 +21,7 @@ from runrate.storage.files import Folder
 # The column by which the rows of each source arrive.
 _ARRIVAL_ORDER = {"transaction_log": "loaded_at", "subscription_snapshots": "run_date"}
 _LOAD_FORMAT = "%Y-%m-%dT%H%M%S.%f"
+_SETTINGS_FILE = "settings.json"
 _STARTING = Lock()
 
 
@@ -57,6 +58,7 @@ class TableStream(ABC):
 
     def start(self, landing_dir: str, every: str | None = None, max_batch_bytes: int | None = None) -> StreamingQuery:
         """Follow a folder, looking for new files `every` so often, or else only until it has caught up."""
+        self._keep_settings()
         schema = ddl({name: TABLES[self.source][name] for name in self.columns})
         reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
         if max_batch_bytes is not None:
@@ -99,6 +101,14 @@ class TableStream(ABC):
             self.apply(self.prepare(rows.limit(0)), batch_id=-1)
         return self.result.read()
 
+    def _keep_settings(self) -> None:
+        """Refuse to add rows to a result whose earlier rows were worked out under other settings."""
+        folder, settings = Folder(self.spark, self.output_dir), self.config.to_json()
+        if _SETTINGS_FILE not in folder.names(""):
+            folder.create_text(_SETTINGS_FILE, settings)
+        elif folder.read_text(_SETTINGS_FILE) != settings:
+            raise ValueError(f"the stream in {self.output_dir} was started with other settings; use a new folder")
+
 
 class TotalsStream(TableStream):
     """A stream whose `prepare` is an aggregation. Every batch brings all totals and replaces the result."""

@@ -20,7 +20,10 @@ from runrate.streaming.base import TableStream, TotalsStream
 
 
 class CleanLedger(TableStream):
-    """Stores each transaction once, however many batches later a copy of it arrives."""
+    """Stores each transaction once, however many batches later a copy of it arrives.
+
+    Rows paid after `config.run_date` are left out, so a stream that is to keep running needs a distant one.
+    """
 
     columns = ("paid_at", *TRANSACTION)
     partition_by = "yearmonth"

@@ -40,9 +40,7 @@ class StatusChanges(TableStream):
             if self.result.notes.get("batch_id") != batch_id:
                 self.result.append(state_changes(known, batch), batch_id=batch_id)
 
-        latest, _ = run_together(
-            self.spark, lambda: self.known.draft(latest_states(known.union(batch))), emit_changes
-        )
+        latest, _ = run_together(self.spark, lambda: self.known.draft(latest_states(known.union(batch))), emit_changes)
         # Published last: once the known states have moved on, the batch's changes can no longer be worked out.
         self.known.publish(latest)
 
@@ -67,6 +65,8 @@ class RenewalTracker(TableStream):
         return rows.where((F.col("paid_at") > midnight(self.opened_on)) & (F.col("paid_at") < midnight(too_late)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self.result.exists and batch.isEmpty():
+            return
         if self.tracked.exists:
             due = self.tracked.read()
         else:

@@ -16,6 +16,7 @@ from runrate.functions.calendar import shift_month
 from runrate.keys import CURVE
 from runrate.models.decay import SCALE_RANGE, SHAPE_RANGE, fit_decay
 from runrate.models.hazards import FEATURES
+from runrate.models.propensity import score, train
 from runrate.models.seasonality import forecast_seasonal
 from runrate.plans.budget.variants import budget_uncertainty_bands
 from runrate.plans.customers.jobs import churn_risk_scores, trial_conversion_scores
@@ -93,6 +94,14 @@ def test_the_seasonal_closed_form_equals_general_least_squares(spark):
     assert values(forecast, "signups", "signup_cohort") == pytest.approx(np.expm1(design[36:] @ weights).clip(0))
 
 
+def test_the_fit_converges_however_many_examples_are_alike(spark, tmp_path):
+    # The odds are 1:9, times 3 in group 1 and times 9 in group 2.
+    examples = spark.range(3_000_000).selectExpr("id % 3 AS kind", "int(id DIV 3 % 20 < array(2, 5, 10)[id % 3]) AS y")
+    train(examples, {"group": "kind"}, "y").save(str(tmp_path / "model"))
+    scores = score(spark.range(3).selectExpr("id AS kind"), {"group": "kind"}, str(tmp_path / "model"), "chance")
+    assert values(scores, "chance", "kind") == pytest.approx([0.1, 0.25, 0.5], abs=1e-3)
+
+
 def test_churn_scores_rank_and_are_calibrated_on_a_later_snapshot(spark, medium):
     scores = churn_risk_scores(spark, medium).toPandas()
     assert scores.subscription_id.is_unique and len(scores) >= 1000

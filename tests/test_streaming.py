@@ -1,9 +1,10 @@
-from datetime import datetime
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from runrate import DEFAULT_CONFIG
 from runrate.crosscheck import statement
 from runrate.sources import Sources
 from runrate.sources.schemas import TRANSACTION_LOG
@@ -72,6 +73,13 @@ def test_a_second_backfill_takes_in_only_the_new_loads(spark, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_stream_does_not_go_on_under_other_settings(spark, empty, tmp_path):
+    sources, landing = Sources(spark, empty), land(tmp_path / "landing", arrow_table(TRANSACTION_LOG, []))
+    CleanLedger(sources, tmp_path).catch_up(landing)
+    with pytest.raises(ValueError, match="other settings"):
+        CleanLedger(sources, tmp_path, DEFAULT_CONFIG.rolled_to(date(2026, 1, 5))).catch_up(landing)
+
+
 def test_a_payment_that_arrives_after_its_refund_corrects_the_pair(spark, empty, tmp_path):
     stream = RefundMatching(Sources(spark, empty), tmp_path)
     arrivals = [
