@@ -91,8 +91,9 @@ class TableStream(ABC):
         staging = f"staging/{uuid.uuid4().hex}"
         if cuts := cut_points(rows, order, batches):
             through = F.coalesce(*(F.when(F.col(order) <= moment(cut), cut.strftime(_LOAD_FORMAT)) for cut in cuts))
-            deliveries = rows.select(*self.columns, through.alias("through"))
-            deliveries.write.parquet(f"{self.output_dir}/{staging}", partitionBy="through")
+            deliveries = rows.select(*self.columns, through.alias("through")).write.partitionBy("through")
+            # Small row groups let all tasks share a delivery that only a few of them wrote.
+            deliveries.option("parquet.block.size", 4 * 2**20).parquet(f"{self.output_dir}/{staging}")
         for name in _deliveries(folder, staging):
             folder.move(f"{staging}/{name}", f"landing/{name}")
             self.catch_up(landing_dir)
