@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runrate.functions.calendar import midnight, month_of, months_apart, shift_month
-from runrate.functions.numbers import AMOUNT, money_total, total
+from runrate.functions.numbers import AMOUNT, MONEY_TOTAL, money_total, total
 from runrate.keys import BILLING
 from runrate.operators.fx import convert_currency
 from runrate.operators.grouping import group_wide
@@ -165,10 +165,12 @@ def roll_deferred(billing: DataFrame, cadences: Mapping[str, int]) -> DataFrame:
 def explain_movements(billing: DataFrame, cadences: Mapping[str, int], last_month: date) -> DataFrame:
     """Each month's change in earnings, in whole cents, by what happened to the users behind it."""
     user = ("user_id", "currency")
+    # Rounded half up, in integers.
+    cents_per_month = "(bigint(summed_local_price * 200) + relevant_cadence_months) DIV (2 * relevant_cadence_months)"
     changes = (
         with_relevant_cadence(billing, cadences)
         .where(f"summed_local_price > 0 AND {HAS_CADENCE}")
-        .selectExpr("*", f"CAST(summed_local_price / relevant_cadence_months AS {AMOUNT}) AS part")
+        .selectExpr("*", f"{cents_per_month} AS part")
         .selectExpr(
             *user,
             "stack(2, year_month, part, add_months(year_month, relevant_cadence_months), -part) AS (month, change)",
@@ -197,5 +199,6 @@ def explain_movements(billing: DataFrame, cadences: Mapping[str, int], last_mont
         )
         .withColumn("age", explode_range("0", "if(level = 0, 0, months - 1)"))
         .groupBy("currency", F.expr("add_months(month, age) AS year_month"), F.expr(movement))
-        .agg(F.expr("count(*) AS user_count"), money_total("if(age = 0, change, 0)", "revenue_change"))
+        .agg(F.expr("count(*) AS user_count"), total("if(age = 0, change, 0)", "revenue_change"))
+        .withColumn("revenue_change", F.expr("revenue_change * 0.01").cast(MONEY_TOTAL))
     )

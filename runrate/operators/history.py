@@ -1,6 +1,6 @@
 """Following subscriptions from one snapshot to the next.
 
-Repeated rows are removed before any window, so a subscription brings at most one row per run date to it.
+Repeated rows are merged before they are shuffled, so a subscription gathers at most one row per run date.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -65,26 +65,27 @@ def observed_states(snapshots: DataFrame) -> DataFrame:
     return snapshots.selectExpr("subscription_id", "run_date", state)
 
 
-def latest_states(states: DataFrame) -> DataFrame:
-    """Each subscription's most recent observation."""
-    latest = (F.expr("max(run_date) AS run_date"), F.expr("max_by(state, run_date) AS state"))
-    return states.groupBy("subscription_id").agg(*latest)
+def follow_states(known: DataFrame, observed: DataFrame) -> DataFrame:
+    """Each subscription's latest observation, with the array `changes`.
 
-
-def state_changes(known: DataFrame, observed: DataFrame) -> DataFrame:
-    """The first appearances and changes of state among the observations newer than the `known` ones."""
-    in_order = Window.partitionBy("subscription_id").orderBy("run_date")
-    known_through = F.max("known_on").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    That holds its first appearance and its changes of state, as far as they are newer than the `known` one.
+    """
+    steps = """
+        transform(seen, (now, position) -> struct(
+            now.run_date AS run_date,
+            get(seen, position - 1).state AS old_state,
+            now.state AS new_state,
+            get(seen, position - 1).run_date AS previous_run_date))"""
+    is_news = "(known_on IS NULL OR step.run_date > known_on) AND step.new_state IS DISTINCT FROM step.old_state"
     return (
-        known.withColumn("known_on", F.col("run_date"))
-        .unionByName(observed.distinct(), allowMissingColumns=True)
-        .withColumns(
-            {
-                "old_state": F.lag("state").over(in_order),
-                "previous_run_date": F.lag("run_date").over(in_order),
-                "known_through": known_through,
-            }
+        known.selectExpr(*observed.columns, "run_date AS known_on")
+        .unionByName(observed, allowMissingColumns=True)
+        .groupBy("subscription_id")
+        .agg(F.expr("max(known_on) AS known_on"), F.expr("sort_array(collect_set(struct(run_date, state))) AS seen"))
+        .selectExpr(
+            "subscription_id",
+            "element_at(seen, -1).run_date AS run_date",
+            "element_at(seen, -1).state AS state",
+            f"filter({steps}, step -> {is_news}) AS changes",
         )
-        .where("(known_through IS NULL OR run_date > known_through) AND state IS DISTINCT FROM old_state")
-        .selectExpr("subscription_id", "run_date", "old_state", "state AS new_state", "previous_run_date")
     )

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from runrate.functions.calendar import midnight, same_day
 from runrate.operators.customers import paid_within
-from runrate.operators.history import latest_states, observed_states, state_changes
+from runrate.operators.history import follow_states, observed_states
 from runrate.operators.renewals import expiring_between
-from runrate.parallel import run_together
 from runrate.storage import ResultTable
 from runrate.streaming.base import TableStream
 
@@ -34,13 +33,10 @@ class StatusChanges(TableStream):
         return observed_states(rows)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.known.read() if self.known.exists else batch.limit(0)
-
-        def emit_changes() -> None:
-            if self.result.notes.get("batch_id") != batch_id:
-                self.result.append(state_changes(known, batch), batch_id=batch_id)
-
-        latest, _ = run_together(self.spark, lambda: self.known.draft(latest_states(known.union(batch))), emit_changes)
+        latest = self.known.draft(follow_states(self.known.read() if self.known.exists else batch.limit(0), batch))
+        if self.result.notes.get("batch_id") != batch_id:
+            changes = self.known.read_draft(latest).selectExpr("subscription_id", "inline(changes)")
+            self.result.append(changes, batch_id=batch_id)
         # Published last: once the known states have moved on, the batch's changes can no longer be worked out.
         self.known.publish(latest)
 
