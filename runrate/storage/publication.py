@@ -50,18 +50,29 @@ class Publication:
         return [f"{self.root}/{folder}" for folder in self._current()["folders"]]
 
     def superseded(self) -> list[str]:
-        """The folders of earlier and of failed writes that the current data does not use."""
-        in_use = {folder.split("/")[0] for folder in self._current()["folders"]}
-        written = (name for name in self._folder.names("") if name.startswith(_WRITE))
-        return [f"{self.root}/{name}" for name in written if name not in in_use]
+        """The folders that the current data does not use, except those of a write that may still be running."""
+        in_use, unused = set(self._current()["folders"]), []
+        partly_in_use = {folder.partition("/")[0] for folder in in_use}
+        for write in self._folder.names(""):
+            if not _WRITE < write < self._next_write_prefix() or write in in_use:
+                continue
+            if write in partly_in_use:
+                parts = (f"{write}/{part}" for part in self._folder.names(write) if "=" in part)
+                unused += [part for part in parts if part not in in_use]
+            else:
+                unused.append(write)
+        return [f"{self.root}/{folder}" for folder in unused]
 
     def _current(self) -> dict[str, Any]:
         if self._record is None:
             raise FileNotFoundError(f"nothing has been published in {self.root}")
         return self._record
 
+    def _next_write_prefix(self) -> str:
+        return f"{_WRITE}{self._number + 1:08d}-"
+
     def _new_write(self) -> str:
-        return f"{_WRITE}{self._number + 1:08d}-{uuid.uuid4().hex[:12]}"
+        return self._next_write_prefix() + uuid.uuid4().hex[:12]
 
     def _publish(self, folders: list[str], schema: dict[str, Any], notes: dict[str, Any]) -> None:
         """Make `folders` current. Fails if another writer has published in the meantime."""

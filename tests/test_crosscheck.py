@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from runrate.cli import all_jobs
@@ -51,3 +52,12 @@ def test_job_matches_its_sql(request, results, name, data):
     assert_same(results[name, data].result(), expected)
     if data == "awkward":
         assert expected.num_rows > 0, "the corrupted tables should give every job something to do"
+
+
+@pytest.mark.parametrize(
+    "change", [{"x": [1.0, 0.0]}, {"x": [1.00001, None]}, {"x": [1, None]}, {"geo": ["US", "UK"]}, {"n": [1, 2]}]
+)
+def test_the_comparison_notices_a_wrong_value_null_type_or_column(change):
+    columns = {"geo": ["UK", "US"], "x": [1.0, None]}
+    with pytest.raises(AssertionError):
+        assert_same(pa.table(columns | change), pa.table(columns))

@@ -71,6 +71,14 @@ def test_partitions_are_replaced_and_read_one_by_one(spark, tmp_path):
     assert table.read([]).dtypes == [("month", "date"), ("n", "int")] and table.read([]).isEmpty()
 
 
+def test_replaced_partitions_are_superseded_but_a_pending_draft_is_not(spark, tmp_path):
+    table = ResultTable(spark, tmp_path, "month")
+    table.replace(months(spark, (JANUARY, 1), (FEBRUARY, 2)))
+    table.replace_partitions(months(spark, (FEBRUARY, 3)))
+    table.draft(months(spark, (FEBRUARY, 4)))
+    assert numbers(spark.read.parquet(*table.superseded())) == [2]
+
+
 def test_reports_are_plain_csv_with_empty_cells_for_missing_values(spark, tmp_path):
     # Made-up labels that are hard on a CSV writer.
     labels = [' a, "b" ', "line\nbreak", "return\r\n", "é\\", "#1"]
