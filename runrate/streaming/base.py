@@ -57,10 +57,13 @@ class TableStream(ABC):
         return ResultTable(self.spark, f"{self.output_dir}/{name}", partition_by)
 
     def start(self, landing_dir: str, every: str | None = None, max_batch_bytes: int | None = None) -> StreamingQuery:
-        """Follow a folder, looking for new files `every` so often, or else only until it has caught up."""
+        """Follow a folder, looking for new files `every` so often, or else only until it has caught up.
+
+        The files lie in the folder itself or in partition folders such as `run_date=2025-10-17`.
+        """
         self._keep_settings()
         schema = ddl({name: TABLES[self.source][name] for name in self.columns})
-        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(schema)
         if max_batch_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         return (

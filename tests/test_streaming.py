@@ -7,11 +7,11 @@ from pyspark.errors import StreamingQueryException
 from runrate import DEFAULT_CONFIG
 from runrate.crosscheck import statement
 from runrate.sources import Sources
-from runrate.sources.schemas import TRANSACTION_LOG
+from runrate.sources.schemas import SUBSCRIPTION_SNAPSHOTS, TRANSACTION_LOG
 from runrate.streaming import jobs
 from runrate.streaming.ledger import AmortisedRevenue, CleanLedger, DailyCash, RefundMatching
 from runrate.streaming.subscriptions import RenewalTracker, StatusChanges
-from tests.building import arrow_table, payment, values, write_tables
+from tests.building import arrow_table, payment, subscription, values, write_tables
 from tests.comparing import assert_same, query
 from tests.stopping import Stopped, stop_before_publishing
 
@@ -26,7 +26,7 @@ STREAMS = {
 
 
 def land(folder, rows):
-    folder.mkdir(exist_ok=True)
+    folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
     return str(folder)
 
@@ -80,6 +80,18 @@ def test_a_stream_does_not_go_on_under_other_settings(spark, empty, tmp_path):
         CleanLedger(sources, tmp_path, DEFAULT_CONFIG.rolled_to(date(2026, 1, 5))).catch_up(landing)
 
 
+def test_snapshots_can_be_followed_where_they_are_stored_by_run_date(spark, empty, tmp_path):
+    stream, table = StatusChanges(Sources(spark, empty), tmp_path / "out"), tmp_path / "snapshots"
+    for run_date, status in (("2025-10-16", "Active"), ("2025-10-17", "cancelled ")):
+        rows = arrow_table(SUBSCRIPTION_SNAPSHOTS, [subscription(1, status=status)]).drop_columns("run_date")
+        land(table / f"run_date={run_date}", rows)
+        stream.catch_up(table)
+    assert sorted(stream.result.read().collect()) == [
+        (1, date(2025, 10, 16), None, "active", None),
+        (1, date(2025, 10, 17), "active", "cancelled", date(2025, 10, 16)),
+    ]
+
+
 def test_a_payment_that_arrives_after_its_refund_corrects_the_pair(spark, empty, tmp_path):
     stream = RefundMatching(Sources(spark, empty), tmp_path)
     arrivals = [
