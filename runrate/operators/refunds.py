@@ -13,7 +13,8 @@ from runrate.operators.series import recursive_mean
 _REFUND = ("subscription_id", "term_cadence", "geo", "package_type", "customer_type", "local_price")
 
 # Most payments belong to subscriptions without a refund. They are dropped before any shuffle by broadcasting
-# the hash buckets that hold a refund, of which there are never more than this.
+# the hash buckets that hold a refund, of which there are never more than this. Once all buckets are taken
+# the filter lets everything through, which costs time but changes no match.
 _FILTER_BUCKETS = 1 << 20
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from runrate.config import DEFAULT_CONFIG, ForecastConfig
 from runrate.functions.numbers import total
 from runrate.operators.kpis import report_extract
+from runrate.parallel import run_together
 from runrate.plans.budget.model import BudgetModel
 from runrate.plans.offers.model import OfferModel
 from runrate.sources import Sources
@@ -57,10 +58,12 @@ def publish_budget_workbook(
     """Publish the four reports of one budget together; returns the rows, months and control total of each."""
     sources = Sources(spark, data_dir)
     budget, ledger = BudgetModel(sources, config), OfferModel(sources, config)
+    forecasts = (lambda: ledger.offer_forecast, lambda: ledger.refund_forecast, lambda: budget.revenue)
+    offers, refunds, revenue = run_together(spark, *forecasts)
     reports = {
-        "offers": ledger.offer_forecast,
-        "refunds": ledger.refund_forecast,
-        "standard": report_extract(budget.revenue, "standard", config.report_start),
+        "offers": offers,
+        "refunds": refunds,
+        "standard": report_extract(revenue, "standard", config.report_start),
         "acquisition": budget.acquisition.plan.where("month_index = 0"),
     }
     workbook = _publish(spark, output_dir, reports)

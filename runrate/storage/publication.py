@@ -57,7 +57,7 @@ class Publication:
             if not _WRITE < write < self._next_write_prefix() or write in in_use:
                 continue
             if write in partly_in_use:
-                parts = (f"{write}/{part}" for part in self._folder.names(write) if "=" in part)
+                parts = (f"{write}/{part}" for part in self._folder.names(write) if not part.startswith(("_", ".")))
                 unused += [part for part in parts if part not in in_use]
             else:
                 unused.append(write)

@@ -19,24 +19,27 @@ class ReportSet(Publication):
     """Named reports, each a folder of CSV files with a header row."""
 
     def replace(self, reports: Mapping[str, DataFrame]) -> None:
-        """Replace the whole set. If any write fails, the previous set stays current."""
+        """Replace the given reports together, or none of them if any write fails. Other reports stay."""
         write = self._new_write()
-        folders = {name: f"{write}/{name}" for name in reports}
-        writes = (partial(write_report, rows, f"{self.root}/{folders[name]}") for name, rows in reports.items())
+        written = {name: f"{write}/{name}" for name in reports}
+        writes = (partial(write_report, rows, f"{self.root}/{written[name]}") for name, rows in reports.items())
         run_together(self.spark, *writes)
-        schemas = {name: rows.schema.jsonValue() for name, rows in reports.items()}
-        self._publish(list(folders.values()), schemas, notes={})
+        folders, schemas = (self._folders(), self._current()["schema"]) if self.exists else ({}, {})
+        schemas = schemas | {name: rows.schema.jsonValue() for name, rows in reports.items()}
+        self._publish(list((folders | written).values()), schemas, notes={})
 
     def path(self, name: str) -> str:
         """The folder that holds the current files of a report."""
-        folders = {folder.partition("/")[2]: folder for folder in self._current()["folders"]}
-        return f"{self.root}/{folders[name]}"
+        return f"{self.root}/{self._folders()[name]}"
 
     def read(self, name: str) -> DataFrame:
         """A report with the types that it was written in; empty cells are null."""
         schema = StructType.fromJson(self._current()["schema"][name])
         return self.spark.read.csv(self.path(name), schema, multiLine=True, mode="FAILFAST", **_CSV)
 
+    def _folders(self) -> dict[str, str]:
+        return {folder.partition("/")[2]: folder for folder in self._current()["folders"]}
+
 
 def write_report(rows: DataFrame, path: str) -> None:
     """Write CSV to a new folder. Null, NaN, infinities and empty text all become empty cells."""

@@ -89,9 +89,9 @@ class ResultTable(Publication):
         return self._current()["folders"] if self.exists else []
 
 
-def write_table(rows: DataFrame, root: str, partition_by: str | None = None) -> DataFrame:
+def write_table(rows: DataFrame, root: str) -> DataFrame:
     """Reload a result table and return it as read back."""
-    table = ResultTable(rows.sparkSession, root, partition_by)
+    table = ResultTable(rows.sparkSession, root)
     table.replace(rows)
     return table.read()
 

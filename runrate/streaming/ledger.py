@@ -10,6 +10,7 @@ from runrate.functions.calendar import month_of, months_within
 from runrate.functions.numbers import MONEY_TOTAL, money_total, total
 from runrate.operators import billing
 from runrate.operators.fx import attach_rate
+from runrate.operators.grouping import group_wide
 from runrate.operators.ledger import IS_SETTLED, TRANSACTION, dated_transactions
 from runrate.operators.refunds import match_refunds
 from runrate.operators.selection import distinct_days
@@ -36,7 +37,7 @@ class CleanLedger(TableStream):
         if self.result.exists:
             stored = self.result.read(distinct_days(batch, "yearmonth"))
             rows = rows.union(stored.withColumn("is_new", F.lit(False)))
-        unseen = rows.groupBy(*batch.columns).agg(F.expr("every(is_new) AS is_new")).where("is_new")
+        unseen = group_wide(rows, batch.columns, F.expr("every(is_new) AS is_new")).where("is_new")
         self.result.append(unseen.drop("is_new"))
 
 
@@ -94,6 +95,7 @@ class AmortisedRevenue(TotalsStream):
         return (
             billing.with_relevant_cadence(billing.classify_tenure(booked), self.config.flash_cadences)
             .where(billing.HAS_CADENCE)
+            # A refund reaches no month but its own.
             .withColumn("relevant_cadence_months", F.expr("if(local_price < 0, 1, relevant_cadence_months)"))
             .groupBy(*self.segment, month_of("year_month").alias("year_month"), "relevant_cadence_months")
             .agg(money_total("greatest(local_price, 0)", "payments"), money_total("least(local_price, 0)", "refunds"))
@@ -129,10 +131,11 @@ class RefundMatching(TableStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         refunds, arrived = (batch.where(f"tax_type = '{kind}'").drop("tax_type") for kind in ("refund", "payment"))
-        months, payments = months_within(distinct_days(batch, F.expr("date(paid_at)")), self.window), arrived
+        months = months_within(distinct_days(batch, F.expr("date(paid_at)")), self.window)
         if self.result.exists:
             stored = self.result.read(months)
             refunds = refunds.union(stored.select("subscription_id", "refund_at", "refund_amount", "month"))
+        payments = arrived
         if self.payments.exists:
             payments = arrived.union(self.payments.read(months_within(months, -self.window)))
         pairs = match_refunds(refunds, payments, self.window).withColumn("month", month_of("refund_at"))

@@ -105,6 +105,15 @@ def test_reports_are_replaced_together_or_not_at_all(spark, tmp_path):
     assert (numbers(reports.read("first")), numbers(reports.read("second"))) == ([2], [])
 
 
+def test_publishing_one_report_leaves_the_others_in_its_folder(spark, tmp_path):
+    ReportSet(spark, tmp_path).replace({"first": months(spark, (JANUARY, 1)), "second": months(spark, (JANUARY, 2))})
+    reports = ReportSet(spark, tmp_path)
+    replaced = reports.path("second")
+    reports.replace({"second": months(spark, (JANUARY, 3))})
+    assert (numbers(reports.read("first")), numbers(reports.read("second"))) == ([1], [3])
+    assert reports.superseded() == [replaced]
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     rows = materialise(spark.range(3))
     assert rows.count() == 3
