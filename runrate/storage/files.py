@@ -13,6 +13,10 @@ class Folder:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path_class(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The root with its scheme, which names the same place for any program on any machine."""
+        return self._files.makeQualified(self._path_class(self.root)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder; none if it does not exist."""
         path = self._path(folder)
