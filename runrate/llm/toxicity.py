@@ -8,13 +8,14 @@
    A segment expected less than once is significant, and a text's evidence is the sum of their -log expectations.
 4. A logistic curve turns the evidence into a probability.
 
-Steps 3 and 4 score each example with tokens learnt from the other folds, as an unseen text would be.
+Steps 3 and 4 score each example with tokens learnt from the other folds, as an unseen text would be. The
+same scores choose how much evidence a token needs: little when examples are few, more when they are many.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import add
+from operator import add, or_
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runrate.llm.arrays import bounds_of, mix, row_numbers, run_bounds, sigmoid, to_lists
+from runrate.llm.arrays import mix, row_numbers, run_bounds, sigmoid, to_lists
 from runrate.llm.corpus import Columns, map_texts, texts_of
 from runrate.llm.labelled import labelled_sample
 from runrate.llm.words import Words
@@ -47,6 +48,22 @@ class Segments(NamedTuple):
     n_words: np.ndarray
     score: np.ndarray
 
+    def bounds(self, texts: int) -> np.ndarray:
+        """The bounds of each text's segments."""
+        return np.searchsorted(self.text, np.arange(texts + 1)).astype(np.int32)
+
+
+class Lexicon(NamedTuple):
+    """The log-odds of the significant tokens, by their hashes, and those of all others together."""
+
+    log_odds: pd.Series
+    other: float
+
+    def scores(self, hashes: np.ndarray) -> np.ndarray:
+        """In steps of 2 ** -16, which add up exactly, so that no text's result depends on the texts before it."""
+        steps = np.floor(np.append(self.log_odds.to_numpy(), self.other) * 2**16)
+        return (steps / 2**16)[self.log_odds.index.get_indexer(hashes.view(np.int64))]
+
 
 @dataclass(frozen=True)
 class ChanceSegments:
@@ -67,15 +84,20 @@ class ChanceSegments:
         return self.decay * (scores - self.least) - np.log(self.rate * n_words)
 
 
-@dataclass(frozen=True)
-class ToxicityModel:
-    """Scores by token hash, the score of all other tokens, and the two calibrations."""
+class Calibration(NamedTuple):
+    """The law of chance segments, the logistic curve over log(1 + evidence), and its cross-entropy when fitted."""
 
-    lexicon: pd.Series
-    other_score: float
     chance: ChanceSegments
     intercept: float
     slope: float
+    loss: float
+
+
+class ToxicityModel(NamedTuple):
+    """All that scoring needs."""
+
+    lexicon: Lexicon
+    calibration: Calibration
 
 
 def maximal_segments(before: Sequence[float], after: Sequence[float]) -> list[tuple[int, int]]:
@@ -105,37 +127,36 @@ def fit_toxicity(
     max_examples: int = 100_000,
     max_bytes: int = 256 << 20,
     prior: float = 1.0,
-    min_log_odds: float = 1.0,
-    min_z: float = 2.0,
+    cutoffs: Sequence[float] = (0.25, 0.75, 1.25, 2.0, 3.0),
 ) -> ToxicityModel:
     """Learn from `labels` (`doc_id`, `label`; 1 is toxic) on the sample that `max_examples` and `max_bytes` bound.
 
     A token counts once per document. `prior` is its Dirichlet pseudo-count, shared between the classes by their
-    sizes. It gets a score of its own if its log-odds exceed `min_log_odds` by `min_z` standard errors. Without
-    examples of both classes no token does, and every text scores the smoothed share of toxic labels.
+    sizes. It is significant if its log-odds, less two standard errors, reach the one of `cutoffs` that does best
+    across the folds. Without examples of both classes none is, and all texts score the smoothed share of toxic labels.
     """
     sample = labelled_sample(docs, labels, max_examples, max_bytes)
     sample = sample.select("text", "label", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold"))
-    *without_fold, (lexicon, other_score) = _fit_lexicons(sample, prior, min_log_odds, min_z)
-    shared = docs.sparkSession.sparkContext.broadcast(without_fold)
+    lexicons = _fit_lexicons(sample, prior, cutoffs)
+    shared = docs.sparkSession.sparkContext.broadcast(lexicons)
 
     def unseen_segments(batch: pa.RecordBatch) -> Columns:
+        batch = batch.sort_by("fold")
         words = Words.folded(batch["text"])
-        folds, scores = batch["fold"].to_numpy()[words.text], np.zeros(len(words))
-        for fold, learnt in enumerate(shared.value):
-            scores[folds == fold] = _token_scores(words.hashes[folds == fold], *learnt)
-        segments = _segments(words, scores)
-        bounds = bounds_of(np.bincount(segments.text, minlength=len(batch)))
-        return {"label": batch["label"], "n_words": words.counts, "segments": to_lists(bounds, score=segments.score)}
-
-    schema = "label int, n_words long, segments array<struct<score: double>>"
+        folds = np.split(words.hashes, words.bounds[np.searchsorted(batch["fold"].to_numpy(), range(1, _FOLDS))])
+        result = {"label": batch["label"], "n_words": words.counts}
+        for index, by_fold in enumerate(shared.value):
+            segments = _segments(words, np.concatenate([*map(Lexicon.scores, by_fold, folds)]))
+            result[f"scores_{index}"] = pa.ListArray.from_arrays(segments.bounds(len(batch)), segments.score)
+        return result
+
+    columns = [f"scores_{index}" for index in range(len(cutoffs))]
+    schema = ", ".join(["label int, n_words long", *(f"{name} array<double>" for name in columns)])
     examples = map_texts(sample, unseen_segments, schema).toArrow()
     toxic, n_words = examples["label"].to_numpy() == 1, examples["n_words"].to_numpy()
-    segments = examples["segments"].combine_chunks()
-    owner, scores = row_numbers(segments.value_lengths().to_numpy()), segments.flatten().field("score").to_numpy()
-    chance = ChanceSegments.fit(scores[~toxic[owner]], n_words[~toxic].sum())
-    evidence = np.bincount(owner, np.maximum(chance.surprise(scores, n_words[owner]), 0), len(toxic))
-    return ToxicityModel(lexicon, other_score, chance, *_fit_logistic(np.log1p(evidence), toxic))
+    calibrations = (_calibrate(examples[name].combine_chunks(), n_words, toxic) for name in columns)
+    models = (ToxicityModel(by_fold[-1], calibration) for by_fold, calibration in zip(lexicons, calibrations))
+    return min(models, key=lambda model: round(model.calibration.loss, 6))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -145,12 +166,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     strong are `expected` by chance. Null and empty texts have no passage and the lowest score. A repeated row is
     scored each time. Rows without an id and other columns are left out.
     """
-    tokens = docs.sparkSession.sparkContext.broadcast((model.lexicon, model.other_score))
-    chance, intercept, slope = model.chance, model.intercept, model.slope
+    lexicon = docs.sparkSession.sparkContext.broadcast(model.lexicon)
+    chance, intercept, slope, _ = model.calibration
 
     def score(batch: pa.RecordBatch) -> Columns:
         words = Words.folded(batch["text"])
-        segments = _segments(words, _token_scores(words.hashes, *tokens.value))
+        segments = _segments(words, lexicon.value.scores(words.hashes))
         surprise = chance.surprise(segments.score, words.counts[segments.text])
         segments, surprise = Segments(*(field[surprise > 0] for field in segments)), surprise[surprise > 0]
         evidence = np.bincount(segments.text, surprise, len(batch))
@@ -159,7 +180,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             "score": sigmoid(intercept + slope * np.log1p(evidence)),
             "evidence": evidence,
             "passages": to_lists(
-                bounds_of(np.bincount(segments.text, minlength=len(batch))),
+                segments.bounds(len(batch)),
                 first_word=segments.first_word,
                 n_words=segments.n_words,
                 log_odds=segments.score,
@@ -170,12 +191,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(texts_of(docs), score, _SCORES)
 
 
-def _token_scores(hashes: np.ndarray, lexicon: pd.Series, other_score: float) -> np.ndarray:
-    """Scores in steps of 2 ** -16, which add up exactly, so that no text's result depends on those before it."""
-    steps = np.floor(np.append(lexicon.to_numpy(), other_score) * 2**16)
-    return (steps / 2**16)[lexicon.index.get_indexer(hashes.view(np.int64))]
-
-
 def _segments(words: Words, scores: np.ndarray) -> Segments:
     positive = np.flatnonzero(scores > 0)
     after = np.cumsum(scores)[positive]
@@ -201,8 +216,8 @@ def _count_tokens(batch: pa.RecordBatch) -> Columns:
     return {"token": tokens} | dict(zip(_CELLS, counts.reshape(len(_CELLS), len(tokens))))
 
 
-def _fit_lexicons(sample: DataFrame, prior: float, min_log_odds: float, min_z: float) -> list[tuple[pd.Series, float]]:
-    """The significant tokens and the score of all others: without each fold in turn, and lastly from all folds."""
+def _fit_lexicons(sample: DataFrame, prior: float, cutoffs: Sequence[float]) -> list[list[Lexicon]]:
+    """For each cutoff, the lexicon learnt without each fold in turn, and lastly that from all folds."""
     schema = ", ".join(f"{name} long" for name in ["token", *_CELLS])
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _CELLS]
     counts = materialise(map_texts(sample, _count_tokens, schema, _COUNT_SLICE_BYTES).groupBy("token").agg(*sums))
@@ -214,28 +229,41 @@ def _fit_lexicons(sample: DataFrame, prior: float, min_log_odds: float, min_z: f
     def total(name: str, left_out: int) -> int:
         return sum(totals[cell] for cell in cells(name, left_out))
 
-    def significant_log_odds(left_out: int) -> Column:
+    def estimate(left_out: int) -> dict[str, Column]:
+        """A token's log-odds ratio and its lower bound, both null if a class has no examples."""
         sizes = {name: total(name, left_out) for name in _CLASSES}
-        if not all(sizes.values()):
-            return F.lit(None).cast("double")
         log_odds, variance = {}, F.lit(0.0)
         for name, size in sizes.items():
-            seen, pseudo_count = reduce(add, map(F.col, cells(name, left_out))), prior * size / sum(sizes.values())
+            seen = reduce(add, map(F.col, cells(name, left_out)))
+            pseudo_count = F.lit(prior * size / sum(sizes.values()) if size else None)
             log_odds[name] = F.log((seen + pseudo_count) / (size - seen + pseudo_count))
             variance += 1 / (seen + pseudo_count)
         ratio = log_odds["toxic"] - log_odds["clean"]
-        return F.when(ratio - min_z * F.sqrt(variance) >= min_log_odds, ratio)
+        return {f"ratio_{left_out}": ratio, f"bound_{left_out}": ratio - 2 * F.sqrt(variance)}
+
+    variants = range(_FOLDS + 1)
+    estimates = counts.withColumns(reduce(or_, map(estimate, variants)))
+    significant = estimates.where(F.greatest(*(f"bound_{left_out}" for left_out in variants)) >= min(cutoffs))
+    found = significant.toArrow().to_pandas().set_index("token").sort_index()
 
-    ratios = {f"ratio_{left_out}": significant_log_odds(left_out) for left_out in range(_FOLDS + 1)}
-    found = counts.withColumns(ratios).dropna(how="all", subset=list(ratios)).toArrow().to_pandas().set_index("token")
-    lexicons = []
-    for left_out, ratio in enumerate(ratios):
-        own = found[found[ratio].notna()].sort_index()
+    def lexicon(cutoff: float, left_out: int) -> Lexicon:
+        own = found[found[f"bound_{left_out}"] >= cutoff]
         clean_rest, toxic_rest = (
             1 - own[cells(name, left_out)].to_numpy().sum() / (total(name, left_out) + prior) for name in _CLASSES
         )
-        lexicons.append((own[ratio], float(np.log(toxic_rest / clean_rest))))
-    return lexicons
+        return Lexicon(own[f"ratio_{left_out}"], float(np.log(toxic_rest / clean_rest)))
+
+    return [[lexicon(cutoff, left_out) for left_out in variants] for cutoff in cutoffs]
+
+
+def _calibrate(segments: pa.ListArray, n_words: np.ndarray, toxic: np.ndarray) -> Calibration:
+    """Fit both calibrations to the scores of each example's segments."""
+    owner, scores = row_numbers(segments.value_lengths().to_numpy()), segments.flatten().to_numpy()
+    chance = ChanceSegments.fit(scores[~toxic[owner]], n_words[~toxic].sum())
+    strength = np.log1p(np.bincount(owner, np.maximum(chance.surprise(scores, n_words[owner]), 0), len(toxic)))
+    intercept, slope = _fit_logistic(strength, toxic)
+    logits = intercept + slope * strength
+    return Calibration(chance, intercept, slope, np.logaddexp(0, np.where(toxic, -logits, logits)).sum())
 
 
 def _fit_logistic(values: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
