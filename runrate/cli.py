@@ -41,6 +41,11 @@ _MODULES = (
     upserts,
     streams,
 )
+# Parameters by which a job reads CSV files instead of a table of their lines.
+_CSV_OPTIONS = {
+    "sheets_dir": "folder of the worksheets, as <scenario>/<sheet>.csv",
+    "curve_file": "CSV file of retention curves",
+}
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -60,7 +65,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("runrate").setLevel(logging.INFO)
     job = all_jobs()[options.job]
-    parameters, settings = inspect.signature(job).parameters, {}
+    parameters = inspect.signature(job).parameters
+    settings = {name: getattr(options, name) for name in _CSV_OPTIONS if name in parameters}
     if "config" in parameters:
         try:
             settings["config"] = _config(options, parameters["config"].default)
@@ -84,7 +90,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="folder in which the result is stored")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
-        if "config" in inspect.signature(job).parameters:
+        parameters = inspect.signature(job).parameters
+        for option in _CSV_OPTIONS.keys() & parameters:
+            command.add_argument(f"--{option.replace('_', '-')}", help=_CSV_OPTIONS[option])
+        if "config" in parameters:
             command.add_argument("--config", type=Path, help="JSON file of settings that differ from the defaults")
             command.add_argument("--run-date", type=date.fromisoformat, help="move the whole calendar to this day")
             command.add_argument("--as-of", type=date.fromisoformat, help="day on which the flash stands")

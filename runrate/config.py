@@ -100,6 +100,8 @@ class ForecastConfig:
     # Unpaid days of access after a failed renewal, and the share of such subscribers taken to be lost.
     grace_days: int = 28
     loss_rate: float = 0.8
+    # Draws the lost subscribers by a seeded hash; set it where the last two digits of the ids follow a pattern.
+    loss_seed: int | None = None
     # Months by which a retention curve is extended at its last value.
     tail_months: int = 24
 

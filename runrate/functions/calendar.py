@@ -7,6 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Day = Column | str | date
+# A first and a last month, both included.
+MonthRange = tuple[date, date]
 
 
 def shift_month(day: date, months: int) -> date:
@@ -70,3 +72,9 @@ def _month_number(day: Day) -> Column:
     if isinstance(day, str):
         return F.expr(f"year(`{day}`) * 12 + month(`{day}`)")
     return F.year(day) * 12 + F.month(day)
+
+
+def is_one_of(day: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of these days, as a filter that reaches the scan."""
+    listed = ", ".join(f"DATE '{value.isoformat()}'" for value in days)
+    return F.expr(f"`{day}` IN ({listed})") if listed else F.lit(False)

@@ -7,7 +7,6 @@ enough votes is then verified against the template by edit distance. Only hits a
 """
 
 import json
-import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,8 +17,8 @@ from runrate.llm.license_templates import TEMPLATES, Template
 from runrate.operators.joins import as_lookup
 from runrate.storage.workspace import materialise
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# What each ASCII character is read as: a lower-case letter, a digit, or a space between words.
+_FOLDING = {code: chr(code).lower() if chr(code).isalnum() else " " for code in range(128)}
 _ROW = ["doc_id", "text_hash"]
 
 
@@ -42,7 +41,7 @@ def scan_licenses(
     Null and empty texts have no words and no match. Repeated rows, and different texts under one id, are scanned
     each on its own. Rows without an id and other columns are left out.
     """
-    wordings = [re.findall(_WORD, template.text.encode().lower().decode()) for template in templates]
+    wordings = [[*filter(None, template.text.translate(_FOLDING).split(" "))] for template in templates]
     if not wordings or not all(wordings):
         raise ValueError("there must be a template, and each must have a word")
     lengths = sorted({min(gram_words, len(words)) for words in wordings})
@@ -62,12 +61,14 @@ def scan_licenses(
     words = _words(F.when(F.col("spans").isNotNull(), F.col("text")))
     matches = _let(words, lambda words: _verified(F.coalesce("spans", F.array()), words, known, min_similarity))
     return rows.join(as_lookup(spans, n_spans), _ROW, "left").select(
-        "doc_id", F.regexp_count("text", F.lit(_WORD)).cast("long").alias("n_words"), matches.alias("matches")
+        "doc_id", F.size(_words(F.col("text"))).cast("long").alias("n_words"), matches.alias("matches")
     )
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, _UPPER, _UPPER.lower()), F.lit(_WORD), 0)
+    """Splitting at one plain character is much cheaper than matching a regular expression."""
+    folded = F.translate(text, "".join(map(chr, _FOLDING)), "".join(_FOLDING.values()))
+    return F.array_remove(F.split(folded, " "), "")
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

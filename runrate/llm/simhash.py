@@ -6,9 +6,10 @@ chains, whose budget is below one bit, must be equal: they are the shuffle key.
 candidates of a bucket before the full distance is taken.
 """
 
+import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from itertools import accumulate, repeat
 from operator import or_
 
@@ -56,6 +57,10 @@ class Ring:
         masks = [int(bits[segment :: self.segments].sum()) for segment in range(self.segments)]
         return [list(accumulate(masks[start:] + masks[:start], or_)) for start in range(self.segments)]
 
+    def rests(self, free: int) -> list[int]:
+        """For each start, the bits of `free` outside the longest chain that must be equal."""
+        return [free & ~chain[self.budgets.count(0) - 1] for chain in self.chains(free)]
+
 
 def fingerprint_texts(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """`doc_id` and the 64 bits of each text's SimHash, as a signed `fingerprint`.
@@ -114,28 +119,24 @@ def _majority_bits(hashes: list[np.ndarray]) -> np.ndarray:
 
 
 def _buckets(nodes: DataFrame, ring: Ring, max_bucket: int) -> DataFrame:
-    """Small lists of `members` that agree on the start of a `chain`; each close pair meets in at least one."""
-    equal_segments = ring.budgets.count(0)
+    """Small lists of `members` that agree on the `start` of a ring over `free`; each close pair meets in one."""
     key = ["free", "start", "shared"]
     crowded = (F.col("count") > max_bucket) & (F.bit_count("rest") >= ring.segments)
     pending, free_masks = nodes.withColumn("free", F.lit(_ALL_BITS).cast("long")), [_ALL_BITS]
     levels = []
     while free_masks:
-        # The layouts depend on the ring alone: each level has `segments` times as many, over fewer and fewer bits.
-        layouts = [
-            {"free": free, "start": start, "chain": chain, "rest": free & ~chain[equal_segments - 1]}
-            for free in free_masks
-            for start, chain in enumerate(ring.chains(free))
-        ]
-        layouts = F.broadcast(nodes.sparkSession.createDataFrame(pa.Table.from_pylist(layouts)))
-        placed = pending.join(layouts.drop("chain"), "free").withColumn("shared", F.expr("fingerprint & ~rest"))
+        # The masks depend on the ring alone: each level has `segments` times as many, over fewer and fewer bits.
+        layouts = F.lit(json.dumps({free: ring.rests(free) for free in free_masks}))
+        rests = F.from_json(layouts, "map<string, array<long>>")[F.col("free").cast("string")]
+        placed = pending.select("*", F.posexplode(rests).alias("start", "rest"))
+        placed = placed.withColumn("shared", F.expr("fingerprint & ~rest"))
         sizes = placed.groupBy(*key).count().where("count > 1")
         placed = materialise(join_spread(placed, sizes, key, by="fingerprint"))
         members = F.collect_list(F.struct("fingerprint", "node")).alias("members")
-        levels.append(placed.where(~crowded).groupBy(*key).agg(members).join(layouts, ["free", "start"]))
+        levels.append(placed.where(~crowded).groupBy(*key).agg(members))
         pending = placed.where(crowded).selectExpr("fingerprint", "node", "rest AS free").distinct()
         free_masks = [row.rest for row in placed.where(crowded).select("rest").distinct().collect()]
-    return reduce(DataFrame.union, levels).select("chain", "members")
+    return reduce(DataFrame.union, levels).drop("shared")
 
 
 def _links(buckets: DataFrame, ring: Ring) -> DataFrame:
@@ -144,21 +145,22 @@ def _links(buckets: DataFrame, ring: Ring) -> DataFrame:
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in cut_by_size(batch, batch["members"].value_lengths().to_numpy(), 1 << 15):
-                yield pa.record_batch([*spanning_stars(*_close_pairs(part, ring.budgets))], ["node", "parent"])
+                yield pa.record_batch([*spanning_stars(*_close_pairs(part, ring))], ["node", "parent"])
 
     return buckets.mapInArrow(link, "node long, parent long")
 
 
-def _close_pairs(buckets: pa.RecordBatch, budgets: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def _close_pairs(buckets: pa.RecordBatch, ring: Ring) -> tuple[np.ndarray, np.ndarray]:
     """Hold every member against the one 1, 2, ... places on in its bucket, chain by chain up to the whole ring."""
     sizes = buckets["members"].value_lengths().to_numpy()
     prints, nodes = (field.to_numpy() for field in buckets["members"].flatten().flatten())
-    chains = np.repeat(buckets["chain"].flatten().to_numpy().reshape(len(sizes), -1), sizes, axis=0).T
+    chains_over, starts = cache(ring.chains), zip(buckets["free"].to_pylist(), buckets["start"].to_pylist())
+    chains = np.repeat([chains_over(free)[start] for free, start in starts], sizes, axis=0).T
     followers = np.repeat(sizes - 1, sizes) - places_in_row(sizes)
     active, left, right = np.arange(len(prints)), [], []
     for step in range(1, sizes.max()):
         viable = active = active[followers[active] >= step]
-        for masks, budget in zip(chains, budgets):
+        for masks, budget in zip(chains, ring.budgets):
             if budget:
                 differences = (prints[viable] ^ prints[viable + step]) & masks[viable]
                 viable = viable[np.bitwise_count(differences.view(np.uint64)) <= budget]

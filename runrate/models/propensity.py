@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +44,8 @@ TRIAL_FEATURES = {
     "signup_year": "year(start_date)",
 }
 
-# The most weights that a model has. Values rarer than these are treated like unseen ones.
-_MAX_WEIGHTS = 2048
+# The largest size of a vector, so that the vectoriser's default limit on its vocabulary never applies.
+_EVERY_VALUE = 2**31 - 1
 
 
 def churn_candidates(
@@ -77,25 +78,25 @@ def churn_candidates(
 def train(examples: DataFrame, features: Mapping[str, str], label: str, prior_examples: float = 50.0) -> PipelineModel:
     """A ridge logistic regression of a 0-or-1 label; a value seen `prior_examples` times has about half its effect.
 
-    Equal examples are fitted as one weighted row, so the iterations do not read the examples again. Two
-    featureless examples at even odds are added, which keeps the fit finite when only one outcome occurs.
+    Every value that occurs gets a weight; the vectors are sparse. Equal examples are fitted as one weighted row, so
+    the iterations do not read the examples again. One imagined example of each outcome is added, which keeps
+    the fit finite when only one occurs.
     """
-    even_odds = examples.sparkSession.range(1, numPartitions=1).selectExpr("array()", "0.5D", "2L")
-    rates = examples.groupBy(_traits(features)).agg(F.avg(label).alias("rate"), F.expr("count(*) AS examples"))
-    cells = materialise(rates.union(even_odds))
-    all_examples = cells.agg(F.sum("examples")).first()[0]
-    encoding = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_WEIGHTS)
-    regression = GeneralizedLinearRegression(
-        family="binomial", labelCol="rate", weightCol="share", regParam=prior_examples / all_examples
+    even_odds = examples.sparkSession.range(2, numPartitions=1).selectExpr("array('prior')", "double(id)", "1L")
+    alike = examples.groupBy(_traits(features), F.col(label).cast("double").alias("outcome"))
+    cells = materialise(alike.agg(F.expr("count(*) AS examples")).union(even_odds))
+    penalty = prior_examples / cells.agg(F.sum("examples")).first()[0]
+    encoding = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_EVERY_VALUE)
+    regression = LogisticRegression(
+        labelCol="outcome", weightCol="examples", regParam=penalty, standardization=False, tol=1e-12, maxIter=500
     )
-    # Weighted by share, not by count: large weights make the solver start from extreme odds, and it diverges.
-    return Pipeline(stages=[encoding, regression]).fit(cells.withColumn("share", F.col("examples") / all_examples))
+    return Pipeline(stages=[encoding, regression]).fit(cells)
 
 
 def score(rows: DataFrame, features: Mapping[str, str], model_path: str, name: str) -> DataFrame:
     """Add the probability of outcome 1 under a saved model."""
     scored = PipelineModel.load(model_path).transform(rows.select("*", _traits(features)))
-    return scored.drop("traits", "features").withColumnRenamed("prediction", name)
+    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
 def _traits(features: Mapping[str, str]) -> Column:

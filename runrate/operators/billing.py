@@ -6,17 +6,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runrate.functions.calendar import midnight, month_of, months_apart, shift_month
+from runrate.functions.calendar import MonthRange, midnight, month_of, months_apart, shift_month
 from runrate.functions.numbers import AMOUNT, MONEY_TOTAL, money_total, total
 from runrate.keys import BILLING
 from runrate.operators.fx import convert_currency
 from runrate.operators.grouping import group_wide
 from runrate.operators.ledger import IS_SETTLED
-from runrate.operators.series import MONTHS, densify, explode_range
+from runrate.operators.series import MONTHS, densify, explode_months, explode_range
 from runrate.operators.terms import with_cadence_months
 
 HAS_CADENCE = "relevant_cadence_months IS NOT NULL"
 BILLED_CASH = "user_count * summed_local_price"
+_NET_AMOUNT = f"CAST(coalesce(sum(local_price), 0) AS {AMOUNT}) AS summed_local_price"
 
 
 def classify_tenure(ledger: DataFrame) -> DataFrame:
@@ -42,8 +43,7 @@ def fully_labelled(transactions: DataFrame, keys: Sequence[str] = BILLING) -> Da
 
 def net_by_user(transactions: DataFrame, keys: Sequence[str] = BILLING) -> DataFrame:
     """What each user was billed per segment and month. Refunds are a segment of their own."""
-    amount = F.expr(f"CAST(coalesce(sum(local_price), 0) AS {AMOUNT}) AS summed_local_price")
-    return group_wide(fully_labelled(transactions, keys), ("user_id", *keys, "year_month"), amount)
+    return group_wide(fully_labelled(transactions, keys), ("user_id", *keys, "year_month"), F.expr(_NET_AMOUNT))
 
 
 def with_relevant_cadence(rows: DataFrame, cadences: Mapping[str, int]) -> DataFrame:
@@ -58,6 +58,19 @@ def count_billed(billing: DataFrame, cadences: Mapping[str, int], keys: Sequence
     return with_relevant_cadence(counts, cadences).withColumn("amortised_summed_local_price", earnings("1", "1"))
 
 
+def summarise_ledger(transactions: DataFrame, cadences: Mapping[str, int], keys: Sequence[str]) -> DataFrame:
+    """The counts of `count_billed`, each with the day `last_paid`, but keeping the rows that lack a label or user."""
+    latest = F.expr("max(date(paid_at)) AS last_paid")
+    users = group_wide(transactions, ("user_id", *keys, "year_month"), F.expr(_NET_AMOUNT), latest)
+    measures = F.expr("count(user_id) AS user_count"), F.expr("max(last_paid) AS last_paid")
+    return with_relevant_cadence(group_wide(users, (*keys, "summed_local_price", "year_month"), *measures), cadences)
+
+
+def billable(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `summarise_ledger` that have users, a month and all of these labels."""
+    return summary.where("user_count > 0").dropna(subset=[*keys, "year_month"])
+
+
 def earnings(billed_users: str, paying_users: str) -> Column:
     """A month's revenue: payments earn evenly over the months they cover, refunds are booked at once."""
     return F.expr(
@@ -67,11 +80,12 @@ def earnings(billed_users: str, paying_users: str) -> Column:
     )
 
 
-def paying_user_base(billed: DataFrame, keys: Sequence[str] = BILLING) -> DataFrame:
+def paying_user_base(billed: DataFrame, keys: Sequence[str] = BILLING, months: MonthRange | None = None) -> DataFrame:
     """Per segment and amount, every month from the first bill until the last has run out.
 
     `user_count` are the users billed in the month and `user_base` those whose bill covers it. A bill joins
-    the base in its own month and leaves after its cadence, so one running sum serves every cadence.
+    the base in its own month and leaves after its cadence, so one running sum serves every cadence. With
+    `months`, no other month is laid out.
     """
     series = (*keys, "summed_local_price")
     moves = """
@@ -84,7 +98,7 @@ def paying_user_base(billed: DataFrame, keys: Sequence[str] = BILLING) -> DataFr
         .selectExpr(*series, "relevant_cadence_months", moves)
         .withColumns({"user_base": F.sum("change").over(in_order), "next_month": F.lead("month").over(in_order)})
         .withColumn("months", months_apart("month", "next_month"))
-        .withColumn("age", explode_range("0", "months - 1"))
+        .withColumn("age", explode_months("month", "0", "months - 1", months))
         .selectExpr(
             *series,
             "add_months(month, age) AS year_month",

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runrate.config import ForecastConfig
-from runrate.functions.calendar import month_of, months_apart
+from runrate.functions.calendar import MonthRange, month_of, months_apart
 from runrate.functions.numbers import parse_decimal, total
 from runrate.keys import COHORT, CURVE
 from runrate.operators.grouping import group_wide
 from runrate.operators.joins import as_lookup
-from runrate.operators.series import explode_range
+from runrate.operators.series import explode_months
 from runrate.operators.survival import curve_arrays, fit_curves
 from runrate.operators.terms import with_currency
 
@@ -30,6 +30,7 @@ CENSUS_SETTINGS = (
     "mask_from",
     "grace_days",
     "loss_rate",
+    "loss_seed",
 )
 
 # Columns that every roll-up of cohorts keeps, so that one partitioning serves them all.
@@ -108,7 +109,7 @@ def cohort_steps(members: DataFrame, config: ForecastConfig, by: Sequence[str] =
     month, or the cohort's first month if that is later.
     """
     # A fixed number of partitions: these few rows fan out later, which adaptive coalescing cannot foresee.
-    partitions = members.sparkSession.sparkContext.defaultParallelism
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     moves = """
         stack(3, first_month, subscriptions, 0L, active_from, 0L, joiners, active_until, 0L, -joiners)
         AS (month, size_change, active_change)"""
@@ -137,9 +138,10 @@ def cohort_steps(members: DataFrame, config: ForecastConfig, by: Sequence[str] =
     )
 
 
-def expand_calendar(steps: DataFrame) -> DataFrame:
-    """One row per cohort and calendar month, with last month's count (null in a cohort's first month)."""
-    return steps.withColumn("month_index", explode_range("from_index", "to_index")).selectExpr(
+def expand_calendar(steps: DataFrame, months: MonthRange | None = None) -> DataFrame:
+    """One row per cohort and calendar month, or each of `months`, with last month's count (null in the first)."""
+    month_index = explode_months("signup_cohort", "from_index", "to_index", months)
+    return steps.withColumn("month_index", month_index).selectExpr(
         "*",
         "add_months(signup_cohort, month_index) AS calendar_month",
         """CASE WHEN month_index > from_index THEN active_users
@@ -148,16 +150,17 @@ def expand_calendar(steps: DataFrame) -> DataFrame:
     )
 
 
-def actual_panel(census: DataFrame, config: ForecastConfig) -> DataFrame:
-    """Each actual cohort's size and active subscribers, from its first month through the forecast."""
-    months = expand_calendar(cohort_steps(panel_members(census), config))
-    return months.selectExpr(*COHORT, "calendar_month", "month_index", "active_users", "total_cohort_users")
+def actual_panel(census: DataFrame, config: ForecastConfig, months: MonthRange | None = None) -> DataFrame:
+    """Each actual cohort's size and active subscribers, from its first month through the forecast or in `months`."""
+    panel = expand_calendar(cohort_steps(panel_members(census), config), months)
+    return panel.selectExpr(*COHORT, "calendar_month", "month_index", "active_users", "total_cohort_users")
 
 
 def curve_lookup(census: DataFrame, tail_months: int, by: Sequence[str] = ()) -> DataFrame:
     """Each retention curve of a census as the array `curve`, marked for the join that their size allows."""
     keys = (*by, *CURVE)
-    most_points = census.agg(F.count_distinct(*keys) * (F.max("duration") + tail_months + 1)).first()[0]
+    lengths = census.groupBy(*keys).agg(F.expr(f"greatest(max(duration), 0) + {tail_months + 1} AS points"))
+    most_points = lengths.agg(F.sum("points")).first()[0]
     return as_lookup(curve_arrays(fit_curves(census, tail_months, keys, "subscriptions"), keys), most_points)
 
 
@@ -184,11 +187,15 @@ def project_actives(panel: DataFrame) -> DataFrame:
 
 
 def project_cohorts(
-    members: Sequence[DataFrame], curves: DataFrame, config: ForecastConfig, by: Sequence[str] = ()
+    members: Sequence[DataFrame],
+    curves: DataFrame,
+    config: ForecastConfig,
+    by: Sequence[str] = (),
+    months: MonthRange | None = None,
 ) -> DataFrame:
-    """Actual and predicted subscribers of every cohort in every month through the end of the forecast."""
+    """Actual and predicted subscribers of every cohort, in every month through the forecast or in `months`."""
     steps = cohort_steps(combine_cohorts(members, config.geo_currencies, by), config, by)
-    return project_actives(expand_calendar(attach_retention(steps, curves, by)))
+    return project_actives(expand_calendar(attach_retention(steps, curves, by), months))
 
 
 def _prediction(index: str, actual: str) -> str:

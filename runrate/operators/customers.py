@@ -25,28 +25,38 @@ def cash_by_cohort(ledger: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("signup_month", month_of("start_date"))
     )
-    age = F.greatest(months_apart("start_date", "paid_at"), F.lit(0)).alias("month_index")
-    cash = transactions.groupBy(*cohort, age).agg(money_total("local_price", "net_cash"))
-    sizes = transactions.groupBy(*cohort).agg(F.count_distinct("subscription_id").alias("subscriptions"))
-    so_far = F.sum("net_cash").over(Window.partitionBy(*cohort).orderBy("month_index"))
+    # Every transaction also enters its subscription under month 0, so that one aggregation gives both totals.
+    entries = "stack(2, age, local_price, NULL, 0, NULL, subscription_id) AS (month_index, amount, member)"
+    cash = (
+        transactions.withColumn("age", F.greatest(months_apart("start_date", "paid_at"), F.lit(0)))
+        .selectExpr(*cohort, entries)
+        .groupBy(*cohort, "month_index")
+        .agg(money_total("amount", "net_cash"), F.count_distinct("member").alias("members"))
+    )
+    so_far = Window.partitionBy(*cohort).orderBy("month_index")
     return (
-        densify(cash, cohort, "month_index", INTEGERS, start=0, zero=["net_cash"])
-        .withColumn("cumulative_cash", so_far.cast(MONEY_TOTAL))
-        .join(sizes, cohort, "left")
+        densify(cash, cohort, "month_index", INTEGERS, zero=["net_cash"])
+        .withColumn("cumulative_cash", F.sum("net_cash").over(so_far).cast(MONEY_TOTAL))
+        .withColumn("subscriptions", F.max("members").over(so_far))
         .withColumn("cash_per_subscription", F.expr("double(cumulative_cash) / subscriptions"))
+        .drop("members")
     )
 
 
 def paid_within(due: DataFrame, ledger: DataFrame, day: str, grace_days: int) -> DataFrame:
     """Add `days_late`: how long after `day` a subscription first paid, null if not within the grace days.
 
-    `due` has one row per subscription. Its payments are first reduced to their distinct days, so each side
-    brings one row per subscription to the join.
+    `due` has one row per subscription. Only its payments within the grace days are aggregated.
     """
-    paid_days = ledger.where(IS_PAYMENT).groupBy("subscription_id").agg(F.expr("collect_set(date(paid_at)) AS _days"))
-    first_paid = f"array_min(filter(_days, paid -> datediff(paid, `{day}`) BETWEEN 0 AND {grace_days}))"
-    joined = due.join(paid_days, "subscription_id", "left")
-    return joined.withColumn("days_late", F.expr(f"datediff({first_paid}, `{day}`)")).drop("_days")
+    payments = ledger.where(IS_PAYMENT).selectExpr("subscription_id", "date(paid_at) AS _paid_on")
+    earliest = (
+        payments.join(due.select("subscription_id", day), "subscription_id")
+        .withColumn("days_late", F.datediff("_paid_on", day))
+        .where(F.col("days_late").between(0, grace_days))
+        .groupBy("subscription_id")
+        .agg(F.min("days_late").alias("days_late"))
+    )
+    return due.join(earliest, "subscription_id", "left")
 
 
 def trial_outcomes(snapshot: DataFrame, ledger: DataFrame, run_date: date, grace_days: int) -> DataFrame:

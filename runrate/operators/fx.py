@@ -4,14 +4,16 @@ Rates are filled in for every day first, which turns "the latest quote on or bef
 """
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runrate.functions.calendar import count_months, month_of
+from runrate.functions.calendar import count_months
 from runrate.functions.numbers import finite
 from runrate.operators.joins import MAX_BROADCAST_ROWS, as_lookup
 from runrate.operators.series import DAYS, densify
+from runrate.storage import materialise
 
 
 def daily_fx(quotes: DataFrame, run_date: date | None = None) -> DataFrame:
@@ -56,24 +58,24 @@ def convert_currency(
 def convert_payments(payments: DataFrame, daily: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Value each payment at the latest quote by its own day, and at the latest by the start of its month.
 
-    The filled rates are counted before the join. Up to `max_broadcast` of them are broadcast, so that the
-    payments are not shuffled at all.
+    Rates are worked out only for the currencies and days on which something was paid, so a stray date costs one
+    row. Up to `max_broadcast` of them are broadcast, so that the payments are not shuffled at all.
     """
-    quotes = daily.where("gbp_conversion IS NOT NULL").withColumn("quote_date", F.col("rate_date"))
-    most_rates = "count(DISTINCT currency_code) * (datediff(max(rate_date), min(rate_date)) + 1)"
-    last_quoted, size = quotes.selectExpr("max(rate_date)", most_rates).first()
-    last_day = F.lit(last_quoted).cast("date")
-    rates = densify(quotes, ["currency_code"], "rate_date", DAYS, end=last_day).selectExpr(
-        "currency_code AS currency", "rate_date", "struct(quote_date, gbp_conversion AS rate) AS quote"
+    dated = payments.withColumn("rate_date", F.expr("date(paid_at)"))
+    wanted = dated.select("currency", "rate_date").distinct().withColumn("is_wanted", F.lit(True))
+    quotes = daily.where("gbp_conversion IS NOT NULL").selectExpr(
+        "currency_code AS currency", "rate_date", "struct(rate_date AS quote_date, gbp_conversion AS rate) AS quote"
     )
-
-    valued = payments
-    for name, day in (("by_day", F.expr("date(paid_at)")), ("by_month", month_of("paid_at"))):
-        valued = (
-            valued.withColumn("rate_date", F.least(day, last_day))
-            .join(as_lookup(rates, size, max_broadcast), ["currency", "rate_date"], "left")
-            .withColumnRenamed("quote", name)
-        )
+    # A quote values the months that start on or after its day.
+    by_month = quotes.selectExpr("currency", "last_day(rate_date - 1) + 1 AS rate_date", "quote AS by_month")
+    stacked = (wanted, quotes.withColumnRenamed("quote", "by_day"), by_month)
+    so_far = Window.partitionBy("currency").orderBy("rate_date")
+    rates = materialise(
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stacked)
+        .withColumns({name: F.max(name).over(so_far) for name in ("by_day", "by_month")})
+        .where("is_wanted")
+    )
+    valued = dated.join(as_lookup(rates, rates.count(), max_broadcast), ["currency", "rate_date"], "left")
     return valued.selectExpr(
         *payments.columns,
         "by_day.quote_date",

@@ -65,27 +65,20 @@ def observed_states(snapshots: DataFrame) -> DataFrame:
     return snapshots.selectExpr("subscription_id", "run_date", state)
 
 
-def follow_states(known: DataFrame, observed: DataFrame) -> DataFrame:
-    """Each subscription's latest observation, with the array `changes`.
-
-    That holds its first appearance and its changes of state, as far as they are newer than the `known` one.
-    """
-    steps = """
-        transform(seen, (now, position) -> struct(
-            now.run_date AS run_date,
-            get(seen, position - 1).state AS old_state,
-            now.state AS new_state,
-            get(seen, position - 1).run_date AS previous_run_date))"""
-    is_news = "(known_on IS NULL OR step.run_date > known_on) AND step.new_state IS DISTINCT FROM step.old_state"
-    return (
-        known.selectExpr(*observed.columns, "run_date AS known_on")
-        .unionByName(observed, allowMissingColumns=True)
-        .groupBy("subscription_id")
-        .agg(F.expr("max(known_on) AS known_on"), F.expr("sort_array(collect_set(struct(run_date, state))) AS seen"))
-        .selectExpr(
-            "subscription_id",
-            "element_at(seen, -1).run_date AS run_date",
-            "element_at(seen, -1).state AS state",
-            f"filter({steps}, step -> {is_news}) AS changes",
-        )
+def state_changes(observed: DataFrame) -> DataFrame:
+    """Each subscription's first observation, and those whose state differs from the one before."""
+    in_order = Window.partitionBy("subscription_id").orderBy("run_date", "state")
+    steps = observed.distinct().select(
+        "subscription_id",
+        "run_date",
+        F.lag("state").over(in_order).alias("old_state"),
+        F.col("state").alias("new_state"),
+        F.lag("run_date").over(in_order).alias("previous_run_date"),
     )
+    return steps.where("new_state IS DISTINCT FROM old_state")
+
+
+def latest_states(observed: DataFrame) -> DataFrame:
+    """The last observation of each subscription."""
+    latest = observed.groupBy("subscription_id").agg(F.expr("max(struct(run_date, state)) AS latest"))
+    return latest.select("subscription_id", "latest.*")

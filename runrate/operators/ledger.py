@@ -104,6 +104,12 @@ def enrich_payments(payments: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
+def count_copies(payments: DataFrame, dates: DataFrame) -> DataFrame:
+    """Only the `copies` of `enrich_payments`, for which just the subscriptions with repeated rows are joined."""
+    repeated = dates.where("copies > 1").select(*_SUBSCRIPTION, "copies")
+    return payments.join(repeated, list(_SUBSCRIPTION), "left").fillna({"copies": 1})
+
+
 def repeat_copies(rows: DataFrame, most_copies: int, block: int = 1000) -> DataFrame:
     """Each row `copies` times. If any has more than a `block` of them, the blocks are dealt out to all tasks."""
     blocks = rows.selectExpr("*", f"explode(sequence(0, copies - 1, {block})) AS _done")

@@ -72,18 +72,35 @@ def find_unmapped_cadences(billing: DataFrame, cadences: Mapping[str, int]) -> D
     )
 
 
-def find_unaged_cohorts(revenue: DataFrame, forecast_start: date) -> DataFrame:
-    """Per curve key, the forecast that has no retention curve behind it, and so never loses a subscriber."""
-    has_no_point = F.expr("retention_curve_rate IS NULL AND month_index > 0 AND predicted_active_users > 0")
+def find_unaged_cohorts(revenue: DataFrame, lifetimes: DataFrame, forecast_start: date, tail_months: int) -> DataFrame:
+    """Per curve key, the forecast past the last observed point of its curve, in which nobody ever leaves.
+
+    The `reason` is 'no_curve', 'flat_tail' within `tail_months` of that point, or else 'past_tail'.
+    """
+    observed = lifetimes.where("duration >= 0").groupBy(*CURVE).agg(F.max("duration").alias("last_observed"))
+    reason = f"""
+        CASE WHEN last_observed IS NULL THEN 'no_curve'
+             WHEN month_index > last_observed + {tail_months} THEN 'past_tail'
+             WHEN month_index > last_observed THEN 'flat_tail' END"""
     return (
-        revenue.where((F.col("calendar_month") >= forecast_start) & has_no_point)
-        .groupBy(*CURVE)
+        revenue.where(F.col("calendar_month") >= forecast_start)
+        .where("month_index > 0 AND predicted_active_users > 0")
+        .groupBy(*CURVE, "month_index")
         .agg(
-            F.expr("min(month_index) AS first_month_index"),
             F.expr("min(calendar_month) AS first_month"),
             total("predicted_active_users", "user_months"),
             total(GBP_REVENUE, "gbp_revenue"),
         )
+        .join(observed, list(CURVE), "left")
+        .withColumn("reason", F.expr(reason))
+        .where("reason IS NOT NULL")
+        .groupBy(*CURVE, "reason")
+        .agg(
+            F.expr("min(month_index) AS first_month_index"),
+            F.expr("min(first_month) AS first_month"),
+            total("user_months"),
+            total("gbp_revenue"),
+        )
     )
 
 

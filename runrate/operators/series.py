@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runrate.functions.calendar import months_apart
+from runrate.functions.calendar import MonthRange, months_apart
 
 
 @dataclass(frozen=True)
@@ -34,6 +34,14 @@ def explode_range(first: str, last: str) -> Column:
     return F.expr(f"explode(if({first} <= {last}, sequence({first}, {last}), NULL))")
 
 
+def explode_months(origin: str, first: str, last: str, months: MonthRange | None) -> Column:
+    """`explode_range` for counts of months since the month `origin`, without those that fall outside `months`."""
+    if months is not None:
+        since, until = (f"{12 * month.year + month.month} - 12 * year({origin}) - month({origin})" for month in months)
+        first, last = f"greatest({first}, {since})", f"if({last} > {until}, {until}, {last})"
+    return explode_range(first, last)
+
+
 def densify(
     series: DataFrame,
     keys: Sequence[str],

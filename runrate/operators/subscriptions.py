@@ -19,6 +19,7 @@ HAS_FAILED = "lower(status) = 'payment failure'"
 
 # A fixed number in [0, 1) per subscription, so that every job and every retried task draws the same.
 _LOSS_DRAW = "pmod(pmod(subscription_id, 100) * 7919 + 13, 100) / 100"
+_SEEDED_LOSS_DRAW = "shiftrightunsigned(xxhash64({seed}L, subscription_id), 11) / pow(2, 53)"
 
 
 def eligible_subscriptions(snapshot: DataFrame) -> DataFrame:
@@ -26,13 +27,17 @@ def eligible_subscriptions(snapshot: DataFrame) -> DataFrame:
     return snapshot.where(f"start_date IS NOT NULL AND {IS_CUSTOMER} AND {IS_SOLD_DIRECT}")
 
 
-def adjust_expiry(subscriptions: DataFrame, loss_rate: Column | float, grace_days: int) -> DataFrame:
+def adjust_expiry(
+    subscriptions: DataFrame, loss_rate: Column | float, grace_days: int, seed: int | None = None
+) -> DataFrame:
     """Add `adjusted_expiry`, the end of access without the unpaid days that follow a failed renewal.
 
     Those days are taken off where the payment has failed for good, and for a share `loss_rate` of the
     subscriptions still in their grace period. One that is lost at some rate is lost at every higher rate.
+    Who is lost follows from the id's last two digits, or with a `seed` from a hash of the whole id.
     """
-    is_lost = F.expr(HAS_FAILED) | (F.expr(IS_IN_GRACE) & (F.expr(_LOSS_DRAW) < loss_rate))
+    draw = F.expr(_LOSS_DRAW if seed is None else _SEEDED_LOSS_DRAW.format(seed=int(seed)))
+    is_lost = F.expr(HAS_FAILED) | (F.expr(IS_IN_GRACE) & (draw < loss_rate))
     unpaid_days = F.when(is_lost, grace_days).otherwise(0)
     return subscriptions.withColumn("adjusted_expiry", F.date_sub("user_access_expiration_date", unpaid_days))
 

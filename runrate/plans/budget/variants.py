@@ -33,14 +33,15 @@ def budget_scenarios(
     output_dir: str | None = None,
     config: ForecastConfig = DEFAULT_CONFIG,
     scenarios: Mapping[str, Mapping[str, Any]] = SCENARIOS,
+    sheets_dir: str | None = None,
 ) -> DataFrame:
     """Run each budget version from its own worksheets, store its forecast, and compare the monthly totals.
 
     Each forecast is stored under its scenario's name; worksheet lines that could not be used are kept in
-    `worksheets/quarantine`.
+    `worksheets/quarantine`. With `sheets_dir`, the worksheets are the files `<scenario>/<sheet>.csv` in it.
     """
     sources, folder = Sources(spark, data_dir), output_folder(spark, output_dir, "budget_scenarios")
-    figures = load_assumption_sheets(spark, data_dir, f"{folder}/worksheets")
+    figures = load_assumption_sheets(spark, data_dir, f"{folder}/worksheets", sheets_dir)
     base = BudgetModel(sources, config)
 
     def model(scenario: str) -> BudgetModel:
@@ -72,7 +73,8 @@ def loss_rate_sensitivity(
     every_percent = F.explode(F.lit(sorted({baseline, *loss_percents})))
     subscriptions = eligible_subscriptions(sources.snapshot(config.run_date))
     variants = subscriptions.withColumn("loss_percent", every_percent)
-    observed = observe_lifetimes(adjust_expiry(variants, percent / 100, config.grace_days), config.run_date)
+    adjusted = adjust_expiry(variants, percent / 100, config.grace_days, config.loss_seed)
+    observed = observe_lifetimes(adjusted, config.run_date)
     census = materialise(cohorts.take_census(observed, config, by))
 
     budget = BudgetModel(sources, config, census.where(is_baseline))
@@ -95,8 +97,9 @@ def retention_backtest(
     sources, since = Sources(spark, data_dir), since or same_day(config.run_date, -6)
     then = replace(config, run_date=since, last_actual=shift_month(since, -1))
     past = BudgetModel(sources, then)
-    predicted = cohorts.project_cohorts([cohorts.panel_members(past.census)], past.curve_lookup, then)
-    actual = cohorts.actual_panel(cohorts.take_census(lifetimes(sources, config), config), config)
+    months = (then.forecast_start, config.last_actual)
+    predicted = cohorts.project_cohorts([cohorts.panel_members(past.census)], past.curve_lookup, then, months=months)
+    actual = cohorts.actual_panel(cohorts.take_census(lifetimes(sources, config), config), config, months)
     keys = ("package_type", "term_cadence", "calendar_month")
     return (
         predicted.select(*keys, "predicted_active_users")
@@ -104,7 +107,6 @@ def retention_backtest(
             actual.where(F.col("signup_cohort") <= then.last_actual).select(*keys, "active_users"),
             allowMissingColumns=True,
         )
-        .where(F.col("calendar_month").between(then.forecast_start, config.last_actual))
         .groupBy(*keys)
         .agg(total("predicted_active_users", "predicted_users"), total("active_users", "actual_users"))
         .withColumn("forecast_ratio", F.expr("try_divide(predicted_users, actual_users)"))

@@ -28,10 +28,22 @@ def net_user_billing(
     return write_table(rows, output_folder(spark, output_dir, "net_user_billing"))
 
 
-def billed_users(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The users billed per segment, amount and month, with the months that such a bill covers."""
+def billed_users(
+    spark: SparkSession,
+    data_dir: str,
+    config: ForecastConfig = DEFAULT_CONFIG,
+    customer_type: str | None = None,
+    by_age: bool = False,
+) -> DataFrame:
+    """The users billed per segment, amount and month, with the months that such a bill covers.
+
+    To look through them, name one `customer_type`, or ask for them `by_age`, the newest subscriptions first.
+    """
     flash = FlashModel(Sources(spark, data_dir), config)
-    return billing.count_billed(flash.user_billing, config.flash_cadences)
+    billed = billing.count_billed(flash.user_billing, config.flash_cadences)
+    if customer_type is not None:
+        billed = billed.where(F.col("customer_type") == customer_type)
+    return billed.orderBy("month_index") if by_age else billed
 
 
 def flash_actuals(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -118,7 +130,7 @@ def month_end_base_ranking(spark: SparkSession, data_dir: str, config: ForecastC
 
 
 def flash_month_end(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """How the month should close per geo. Raises `ReconciliationError` if revenue and cash disagree."""
+    """How the month should close per geo. Raises `ReconciliationError` if revenue and cash of all history disagree."""
     return FlashModel(Sources(spark, data_dir), config).month_end
 
 

@@ -2,16 +2,13 @@
 
 import logging
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from runrate.config import ForecastConfig
-from runrate.functions.calendar import month_of, shift_month
-from runrate.keys import MONTH_END, RENEWAL
+from runrate.functions.calendar import MonthRange, month_of, shift_month
+from runrate.keys import BILLING, MONTH_END, RENEWAL
 from runrate.operators import billing, month_end, renewals
-from runrate.operators.ledger import IS_SETTLED
 from runrate.operators.quality import require_reconciled
 from runrate.parallel import built_once, run_together
 from runrate.plans.budget.model import BudgetModel
@@ -22,13 +19,6 @@ from runrate.storage import materialise
 logger = logging.getLogger(__name__)
 
 
-class LedgerExtent(NamedTuple):
-    """How far the completed rows of the ledger reach; both are None if there are none."""
-
-    last_paid: date | None
-    last_booked: date | None
-
-
 class FlashModel:
     """Amortises what has been billed, and estimates the rest of the month of `config.as_of`."""
 
@@ -41,16 +31,11 @@ class FlashModel:
         """The budget's monthly exchange rates."""
         return monthly_rates(self.sources, self.config)
 
-    @built_once
-    def extent(self) -> LedgerExtent:
-        """The last day of payment and the last booking month."""
-        settled = self.sources["transaction_log"].where(IS_SETTLED)
-        return LedgerExtent(*settled.selectExpr("date(max(paid_at))", "trunc(max(year_month), 'month')").first())
-
     @built_once
     def transactions(self) -> DataFrame:
         """The completed ledger rows, repeats and tests included."""
-        return self._completed(self.sources["transaction_log"])
+        ledger = self.sources["transaction_log"]
+        return billing.completed_transactions(ledger, self.config.as_of, self.config.lookback_months)
 
     @built_once
     def user_billing(self) -> DataFrame:
@@ -87,58 +72,49 @@ class FlashModel:
         return renewals.upcoming_transactions(expected, this_month)
 
     @built_once
-    def running_bills(self) -> DataFrame:
-        """The billed users behind this month's lines, checkpointed because they are also reconciled."""
-        bills = billing.net_by_user(self._running_transactions(), MONTH_END)
-        return materialise(billing.count_billed(bills, self.config.flash_cadences, MONTH_END))
+    def bills(self) -> DataFrame:
+        """The whole ledger counted into bills. Lines, reconciliation and `last_paid` share this one pass."""
+        return materialise(billing.summarise_ledger(self.transactions, self.config.flash_cadences, MONTH_END))
+
+    @built_once
+    def last_paid(self) -> date | None:
+        """The day of the latest completed row."""
+        return self.bills.selectExpr("max(last_paid)").first()[0]
 
     @built_once
     def month_end_lines(self) -> DataFrame:
         """This month's revenue lines, each with the users and revenue that are still to come."""
         config, month = self.config, self.config.current_month
-        steps = (lambda: self.running_bills, lambda: self.rates, lambda: self.ratio_renewals)
-        bills, rates, expected = run_together(self.sources.spark, *steps)
-        booked = billing.in_gbp(billing.amortise_billing(billing.paying_base_in(bills, month, MONTH_END)), rates)
-        lines = month_end.attach_renewals(booked, expected)
-        last_paid = self.extent.last_paid or config.as_of
+        steps = (lambda: self.last_paid or config.as_of, lambda: self.rates, lambda: self.ratio_renewals)
+        last_paid, rates, expected = run_together(self.sources.spark, *steps)
+        base = billing.paying_base_in(billing.billable(self.bills, MONTH_END), month, MONTH_END)
+        lines = month_end.attach_renewals(billing.in_gbp(billing.amortise_billing(base), rates), expected)
         if shift_month(last_paid, 0) != month:
             logger.warning("the ledger runs to %s, so its run rate is not that of the month of %s", last_paid, month)
         lines = month_end.run_rate_remainder(lines, month, last_paid.day, config.one_off_term_types)
         return month_end.month_end_revenue(lines)
 
     @built_once
-    def month_end(self) -> DataFrame:
-        """The headline figures of the month, given only if the bills behind them amortise to their cash."""
+    def summary(self) -> DataFrame:
+        """The headline figures of the month, for a caller that has reconciled the revenue itself."""
         config = self.config
-        lines, _ = run_together(self.sources.spark, lambda: self.month_end_lines, self._reconcile_running_bills)
-        return month_end.flash_summary(lines, config.donation_term_types, config.subscriber_term_types)
+        return month_end.flash_summary(self.month_end_lines, config.donation_term_types, config.subscriber_term_types)
+
+    @built_once
+    def month_end(self) -> DataFrame:
+        """The headline figures of the month, given only if the bills of all history amortise to their cash."""
+        return run_together(self.sources.spark, lambda: self.summary, self._reconcile)[0]
 
-    def amortise(self, user_billing: DataFrame) -> DataFrame:
-        """The paying base and local revenue that the given billing comes to."""
+    def amortise(self, user_billing: DataFrame, months: MonthRange | None = None) -> DataFrame:
+        """The paying base and local revenue that the given billing comes to, in all months or in some."""
         billed = billing.count_billed(user_billing, self.config.flash_cadences)
-        return billing.amortise_billing(billing.paying_user_base(billed))
+        return billing.amortise_billing(billing.paying_user_base(billed, months=months))
 
     def expected_renewals(self, curves: DataFrame) -> DataFrame:
         """This month's renewals by the given retention curves."""
         counts = renewals.renewal_counts(self.due, RENEWAL)
         return renewals.renew_by_curves(counts, curves, self.config.budget_cadences)
 
-    def _reconcile_running_bills(self) -> None:
-        require_reconciled(billing.amortise_billing(billing.paying_user_base(self.running_bills, MONTH_END)))
-
-    def _completed(self, ledger: DataFrame) -> DataFrame:
-        return billing.completed_transactions(ledger, self.config.as_of, self.config.lookback_months)
-
-    def _running_transactions(self) -> DataFrame:
-        """The transactions that bear on this month's lines.
-
-        Bills that have run out matter only if a later month is booked too, which leaves an empty line in
-        between. Otherwise they are not shuffled, and those older than the longest term are not even read.
-        """
-        month, cadences = self.config.current_month, self.config.flash_cadences
-        if (self.extent.last_booked or month) > month:
-            return self.transactions
-        oldest = shift_month(month, 1 - max(cadences.values()))
-        recent = self._completed(self.sources["transaction_log"].where(F.col("year_month") >= oldest))
-        runs_out = F.add_months("year_month", "relevant_cadence_months")
-        return billing.with_relevant_cadence(recent, cadences).where(runs_out > month)
+    def _reconcile(self) -> None:
+        base = billing.paying_user_base(billing.billable(self.bills, BILLING), MONTH_END)
+        require_reconciled(billing.amortise_billing(base))

@@ -12,7 +12,8 @@ from runrate.sources import Sources
 def lifetimes(sources: Sources, config: ForecastConfig) -> DataFrame:
     """The eligible subscriptions of the run date with their adjusted expiry, duration and outcome."""
     subscriptions = eligible_subscriptions(sources.snapshot(config.run_date))
-    return observe_lifetimes(adjust_expiry(subscriptions, config.loss_rate, config.grace_days), config.run_date)
+    adjusted = adjust_expiry(subscriptions, config.loss_rate, config.grace_days, config.loss_seed)
+    return observe_lifetimes(adjusted, config.run_date)
 
 
 def past_signups(sources: Sources, config: ForecastConfig) -> DataFrame:

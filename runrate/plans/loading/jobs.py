@@ -14,7 +14,7 @@ from runrate.operators.history import compact_versions
 from runrate.operators.ledger import with_verdict
 from runrate.parallel import run_together
 from runrate.sources import Sources
-from runrate.sources.worksheets import IS_ACCEPTED, parse_curves, parse_sheets
+from runrate.sources.worksheets import IS_ACCEPTED, parse_curves, parse_sheets, read_assumptions, read_lines
 from runrate.storage import ResultTable, output_folder, write_table
 
 _PRICES = ("term_price_value", "trial_price_value")
@@ -70,16 +70,27 @@ def load_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def load_assumption_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the worksheets' figures in `assumptions` and unusable lines in `quarantine`; returns both."""
-    figures = parse_sheets(Sources(spark, data_dir)["sheet_lines"])
+def load_assumption_sheets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sheets_dir: str | None = None
+) -> DataFrame:
+    """Store the worksheets' figures in `assumptions` and unusable lines in `quarantine`; returns both.
+
+    The worksheets are the files `<sheets_dir>/<scenario>/<sheet>.csv`, or else the table `sheet_lines`.
+    """
+    sources = Sources(spark, data_dir)
+    figures = read_assumptions(spark, sheets_dir) if sheets_dir else parse_sheets(sources["sheet_lines"])
     return _store_apart(figures, output_folder(spark, output_dir, "load_assumption_sheets"), "assumptions")
 
 
-def load_curve_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a delivered file's curve points in `curves` and malformed lines in `quarantine`; returns both."""
-    points = parse_curves(Sources(spark, data_dir)["curve_file_lines"])
-    return _store_apart(points, output_folder(spark, output_dir, "load_curve_file"), "curves")
+def load_curve_file(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, curve_file: str | None = None
+) -> DataFrame:
+    """Store a delivered file's curve points in `curves` and malformed lines in `quarantine`; returns both.
+
+    The delivery is the CSV file `curve_file`, or else the table `curve_file_lines`.
+    """
+    lines = read_lines(spark, str(curve_file)) if curve_file else Sources(spark, data_dir)["curve_file_lines"]
+    return _store_apart(parse_curves(lines), output_folder(spark, output_dir, "load_curve_file"), "curves")
 
 
 def fx_daily_rates(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:

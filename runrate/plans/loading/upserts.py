@@ -1,10 +1,15 @@
 """Standing tables that take in new loads without rebuilding their history.
 
-A table notes the last load that it holds in the same step that publishes the rows. So a job that is stopped
-or repeated neither loses a load nor counts one twice.
+A table notes the source files that it holds in the same step that publishes the rows. So a job that is stopped or
+repeated neither loses a load nor counts one twice, and a file that lands late is taken in however old its rows are.
+If a file that was taken in is rewritten or removed, the table is rebuilt.
 """
 
+import logging
+from collections.abc import Callable, Iterator
 from datetime import date, datetime
+from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,68 +22,80 @@ from runrate.operators.selection import cut_points, distinct_days
 from runrate.sources import Sources, scan_snapshot
 from runrate.storage import ResultTable, output_folder
 
+logger = logging.getLogger(__name__)
+
 _BILLING_KEY = ("user_id", "term_id", "currency", "tax_type", "year_month")
 
 
 def upsert_user_billing(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Bring the table of monthly billing per user up to date, in `batches` steps, and return it.
+    """Bring the table of monthly billing per user up to date, in `batches` steps of rising load time, and return it.
 
-    One row per user, term, currency, kind of transaction and booking month. Only loads newer than the table are
-    read into it, and a late row updates the month to which it belongs.
+    One row per user, term, currency, kind of transaction and booking month. Only ledger files that the table lacks
+    are read, and a step rewrites only the months that its rows belong to.
     """
-    ledger = Sources(spark, data_dir)["transaction_log"]
-    table = billing_table(spark, output_folder(spark, output_dir, "upsert_user_billing"))
-    for through in cut_points(_not_yet_applied(table, ledger), "loaded_at", batches):
-        apply_loads(table, ledger, through)
-    return table.read() if table.exists else _sum_billing(_billing_rows(ledger))
-
-
-def billing_table(spark: SparkSession, folder: str) -> ResultTable:
-    """The table of `upsert_user_billing`, stored by month."""
-    return ResultTable(spark, folder, "year_month")
+    sources = Sources(spark, data_dir)
+    table = ResultTable(spark, output_folder(spark, output_dir, "upsert_user_billing"), "year_month")
 
+    def load_ranges(ledger: DataFrame) -> list[tuple[str | None, str]]:
+        return list(pairwise([None, *(cut.isoformat() for cut in cut_points(ledger, "loaded_at", batches))]))
 
-def apply_loads(table: ResultTable, ledger: DataFrame, through: datetime) -> None:
-    """Add the loads up to `through` that the table lacks, rewriting only the months that they touch."""
-    if table.exists and through <= datetime.fromisoformat(table.notes["loaded_through"]):
-        return
-    rows = _billing_rows(_not_yet_applied(table, ledger).where(F.col("loaded_at") <= moment(through)))
-    if table.exists:
-        rows = rows.unionByName(table.read(distinct_days(rows, "year_month")))
-    table.replace_partitions(_sum_billing(rows), loaded_through=through.isoformat())
+    for ledger, (after, through), progress in _open_steps(table, sources, "transaction_log", load_ranges):
+        loads = ledger.where(F.col("loaded_at") <= moment(datetime.fromisoformat(through)))
+        rows = _billing_rows(loads.where(F.col("loaded_at") > moment(datetime.fromisoformat(after))) if after else loads)
+        if table.exists:
+            rows = rows.unionByName(table.read(distinct_days(rows, "year_month")))
+        table.replace_partitions(_sum_billing(rows), **progress)
+    return table.read() if table.exists else _sum_billing(_billing_rows(sources["transaction_log"]))
 
 
 def upsert_subscription_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge each new snapshot, oldest first, into a table of every subscription's latest known state.
+    """Merge the snapshots in new files, oldest first, into a table of every subscription's latest known state.
 
-    A subscription that has vanished from the snapshots keeps its last state and is marked `is_missing`.
+    A run date is merged again whenever more of it lands. A subscription that the newest one lacks keeps its last
+    state and is marked `is_missing`.
     """
-    snapshots = Sources(spark, data_dir)["subscription_snapshots"]
+    sources, name = Sources(spark, data_dir), "subscription_snapshots"
     table = ResultTable(spark, output_folder(spark, output_dir, "upsert_subscription_state"))
-    for run_date in sorted(distinct_days(snapshots, "run_date")):
-        apply_snapshot(table, snapshots, run_date)
-    return table.read() if table.exists else snapshot_state(snapshots).withColumn("is_missing", F.lit(False))
-
-
-def apply_snapshot(table: ResultTable, snapshots: DataFrame, run_date: date) -> None:
-    """Merge one run date unless the table has it, and mark who is missing from the newest one so far."""
-    applied = table.notes.get("run_dates", [])
-    if run_date.isoformat() in applied:
-        return
-    applied = sorted([*applied, run_date.isoformat()])
-    states = snapshot_state(scan_snapshot(snapshots, run_date))
-    if table.exists:
-        states = states.unionByName(table.read().drop("is_missing"))
-    is_missing = F.col("last_seen") < date.fromisoformat(applied[-1])
-    table.replace(merge_states(states).withColumn("is_missing", is_missing), run_dates=applied)
-
-
-def _not_yet_applied(table: ResultTable, ledger: DataFrame) -> DataFrame:
-    if not table.exists:
-        return ledger
-    return ledger.where(F.col("loaded_at") > moment(datetime.fromisoformat(table.notes["loaded_through"])))
+
+    def run_dates(snapshots: DataFrame) -> list[str]:
+        return sorted(day.isoformat() for day in distinct_days(snapshots, "run_date"))
+
+    for snapshots, run_date, progress in _open_steps(table, sources, name, run_dates):
+        states = snapshot_state(scan_snapshot(snapshots, date.fromisoformat(run_date)))
+        if table.exists:
+            states = states.unionByName(table.read().drop("is_missing"))
+        newest = max(run_date, table.notes.get("newest_run_date", run_date))
+        is_missing = F.col("last_seen") < date.fromisoformat(newest)
+        table.replace(merge_states(states).withColumn("is_missing", is_missing), newest_run_date=newest, **progress)
+    return table.read() if table.exists else snapshot_state(sources[name]).withColumn("is_missing", F.lit(False))
+
+
+def _open_steps(
+    table: ResultTable, sources: Sources, name: str, plan: Callable[[DataFrame], list]
+) -> Iterator[tuple[DataFrame, Any, dict[str, list]]]:
+    """What a table still lacks of a source: the rows of some files, a step of them, and the notes to publish with it.
+
+    `plan` cuts the rows of new files into steps. Files that a stopped run had begun are finished first, by the
+    steps planned then, so that files which have landed since cannot shift the cuts.
+    """
+    files = sources.files(name)
+    if table.notes and not ("files" in table.notes and {*table.notes["files"]} <= files.keys()):
+        logger.warning("%s no longer holds the files behind %s; rebuilding", name, table.root)
+        table.clear()
+    taken = table.notes.get("files", [])
+
+    def steps_of(begun: list[str], all_taken: list[str], steps: list | None) -> Iterator:
+        rows = sources.read_files(name, (files[identity] for identity in begun))
+        steps = steps or plan(rows)
+        for done, step in enumerate(steps, 1):
+            yield rows, step, {"files": all_taken, "begun_files": begun, "steps_left": steps[done:]}
+
+    if table.notes.get("steps_left"):
+        yield from steps_of(table.notes["begun_files"], taken, table.notes["steps_left"])
+    if new := sorted(files.keys() - taken):
+        yield from steps_of(new, sorted(files), None)
 
 
 def _billing_rows(ledger: DataFrame) -> DataFrame:

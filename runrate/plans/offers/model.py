@@ -45,7 +45,8 @@ class OfferModel:
     @built_once
     def offer_counts(self) -> DataFrame:
         """The offers taken per month."""
-        return offers.count_offers(self.payments, self.config.offer_prices, self.config.offer_history_start)
+        payments = ledger.count_copies(ledger.net_payments(self.transactions), self.subscriptions)
+        return offers.count_offers(payments, self.config.offer_prices, self.config.offer_history_start)
 
     @built_once
     def offer_forecast(self) -> DataFrame:

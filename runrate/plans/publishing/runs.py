@@ -143,8 +143,8 @@ def flash_daily_run(
 
     user_billing = run.draft("net_user_billing", lambda: flash.user_billing)
     require_reconciled(run.draft("flash_actuals", lambda: in_gbp(flash.amortise(user_billing), flash.rates)))
-    run.finish({"flash_month_end": lambda: flash.month_end, "flash_upcoming": lambda: flash.upcoming})
-    return run.control_totals().withColumn("ledger_through", F.lit(flash.extent.last_paid).cast("date"))
+    run.finish({"flash_month_end": lambda: flash.summary, "flash_upcoming": lambda: flash.upcoming})
+    return run.control_totals().withColumn("ledger_through", F.lit(flash.last_paid).cast("date"))
 
 
 def _budget_inputs(config: ForecastConfig) -> tuple[str, ...]:

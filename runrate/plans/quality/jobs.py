@@ -76,8 +76,12 @@ def unmapped_cadences(spark: SparkSession, data_dir: str, config: ForecastConfig
 
 
 def curve_coverage_gaps(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Forecast subscribers and revenue that are held constant because their curve is missing or has run out."""
-    return quality.find_unaged_cohorts(BudgetModel(Sources(spark, data_dir), config).revenue, config.forecast_start)
+    """Forecast subscribers and revenue that are held constant because no lifetime as long has been observed.
+
+    One row per curve key and `reason`: it has no curve, or the cohorts are in its flat tail or past that tail.
+    """
+    budget = BudgetModel(Sources(spark, data_dir), config)
+    return quality.find_unaged_cohorts(budget.revenue, budget.census, config.forecast_start, config.tail_months)
 
 
 def term_catalog(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:

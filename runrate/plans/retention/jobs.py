@@ -92,10 +92,13 @@ def cohort_panel(spark: SparkSession, data_dir: str, config: ForecastConfig = DE
 
 
 def monthly_subscriber_base(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The actual base and signups per package and month, to hold against other counts before trusting a forecast."""
+    """The actual base and signups per package and month, to hold against other counts before trusting a forecast.
+
+    It ends with `config.last_actual`, since later signups are in no cohort.
+    """
     return (
         cohort_panel(spark, data_dir, config)
-        .where(F.col("calendar_month") < config.mask_from)
+        .where(F.col("calendar_month") <= config.last_actual)
         .groupBy("package_type", "calendar_month")
         .agg(total("active_users"), total("if(month_index = 0, total_cohort_users, 0)", "signups"))
     )

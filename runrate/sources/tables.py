@@ -1,19 +1,29 @@
 """Reads the input tables, refusing any whose columns differ from the declared ones."""
 
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runrate.parallel import run_together
 from runrate.sources.schemas import TABLES, Schema
+from runrate.storage.files import Folder
 
 
 class SchemaError(ValueError):
     """An input lacks a declared column or holds it in another type."""
 
 
+class SourceFile(NamedTuple):
+    """One Parquet file of a table, with its length in bytes."""
+
+    path: str
+    length: int
+
+
 def scan_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """The declared columns of a Parquet file or folder.
 
@@ -61,15 +71,27 @@ class Sources:
         """Where a table is stored."""
         return f"{self.folder}/{name}.parquet"
 
+    def is_one_file(self, name: str) -> bool:
+        """Whether a table is a lone file rather than a folder."""
+        return Folder(self.spark, self.path(name)).is_file("")
+
     def check(self, *names: str) -> None:
         """Open the tables now, so that a faulty one stops a job before it has written anything."""
         run_together(self.spark, *(partial(self.__getitem__, name) for name in names))
 
     def version(self, *names: str) -> str:
         """Text that changes when any file of the tables is added, removed or rewritten. No row is read."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load([self.path(name) for name in names])
-        return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+        return self._listing(*names).selectExpr("hex(bit_xor(identity))").first()[0]
+
+    def files(self, name: str) -> dict[str, SourceFile]:
+        """The files of a table, under identities that change when a file is rewritten. No row is read."""
+        listed = self._listing(name).selectExpr("hex(identity)", "path", "length").collect()
+        return {identity: SourceFile(path, length) for identity, path, length in listed}
+
+    def read_files(self, name: str, files: Iterable[SourceFile]) -> DataFrame:
+        """The rows in some of a table's files."""
+        reader = self.spark.read if self.is_one_file(name) else self.spark.read.option("basePath", self.path(name))
+        return conform(reader.parquet(*(file.path for file in files)), TABLES[name], self.path(name))
 
     def snapshot(self, run_date: date) -> DataFrame:
         """The subscription snapshot of one run date."""
@@ -80,3 +102,8 @@ class Sources:
         swapped = Sources(self.spark, self.folder)
         swapped._tables = self._tables | tables
         return swapped
+
+    def _listing(self, *names: str) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([self.path(name) for name in names])
+        return files.selectExpr("xxhash64(path, length, modificationTime) AS identity", "path", "length")

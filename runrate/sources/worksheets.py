@@ -13,13 +13,17 @@ from runrate.sources.tables import SchemaError
 
 IS_ACCEPTED = "verdict = 'accepted'"
 CHANNEL_SHEETS = ("cvr", "share")
+MAX_FILE_BYTES = 64 << 20
 
 _CURVE_FIELDS = ("row_number", *EXTERNAL_CURVES)
 _CURVE_RATE = "average_retention_rates_smoothed"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of small text files, with the `file_path` of each."""
+    """The numbered lines of text files, with the `file_path` of each. A file is read whole, so it must be small."""
+    too_large = spark.read.format("binaryFile").load(path).where(F.col("length") > MAX_FILE_BYTES).select("path").first()
+    if too_large:
+        raise ValueError(f"{too_large.path} has over {MAX_FILE_BYTES} bytes; supply it as a table of lines")
     files = spark.read.text(path, wholetext=True)
     lines = F.split(F.regexp_replace("value", r"\A\x{FEFF}", ""), r"\r?\n")
     numbered = files.select("_metadata.file_path", F.posexplode(lines).alias("position", "line_text"))

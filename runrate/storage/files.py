@@ -24,6 +24,14 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(path))
 
+    def is_file(self, name: str) -> bool:
+        """Whether an entry, which must exist, is a file rather than a folder."""
+        return self._files.getFileStatus(self._path(name)).isFile()
+
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._files.getContentSummary(self._path(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path(name))

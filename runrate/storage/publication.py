@@ -80,3 +80,12 @@ class Publication:
         self._folder.create_text(f"{_RECORDS}/{self._number + 1:08d}.json", json.dumps(record))
         self._number, self._record = self._number + 1, record
         logger.info("published version %d of %s", self._number, self.root)
+
+
+class Notebook(Publication):
+    """Notes without data."""
+
+    def write(self, **notes: Any) -> None:
+        """Replace the notes, unless they are the same."""
+        if notes != self.notes:
+            self._publish([], {}, notes)

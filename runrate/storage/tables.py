@@ -1,5 +1,6 @@
 """Parquet result tables whose rows and notes change together, all at once or not at all."""
 
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from runrate.storage.publication import Publication
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+MAX_FOLDERS_PER_PARTITION = 16
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,16 @@ class ResultTable(Publication):
         super().__init__(spark, root)
         self.partition_by = partition_by
 
+    @property
+    def is_blank(self) -> bool:
+        """Whether the table has no files, as before its first write and after `clear`."""
+        return not self._folders()
+
+    def partitions(self) -> list[date]:
+        """The dates for which rows are stored, in order."""
+        names = {_partition(folder) for folder in self._folders()} - {_NULL_PARTITION, ""}
+        return sorted(map(date.fromisoformat, names))
+
     def read(self, partitions: Iterable[date | None] | None = None) -> DataFrame:
         """The current rows; with `partitions`, no other partition is listed or opened."""
         record = self._current()
@@ -50,19 +62,29 @@ class ResultTable(Publication):
         """Reload the table, leaving no earlier row."""
         self.publish(self.draft(rows), **notes)
 
-    def replace_partitions(self, rows: DataFrame, **notes: Any) -> None:
-        """Reload the partitions that `rows` has, and leave the others as they are."""
+    def replace_partitions(self, rows: DataFrame, emptied: Iterable[date] = (), **notes: Any) -> None:
+        """Reload the partitions that `rows` has and those `emptied`, and leave the others as they are."""
         if not self.partition_by:
             raise ValueError(f"{self.root} was opened without a partition column")
         draft = self.draft(rows)
-        written = set(map(_partition, draft.folders))
+        written = {*map(_partition, draft.folders), *map(date.isoformat, emptied)}
         kept = [folder for folder in self._folders() if _partition(folder) not in written]
         self.publish(Draft(kept + draft.folders, draft.schema), **notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows to those already there."""
+        """Add rows to those already there. A partition that has come to many folders is rewritten as one."""
         draft = self.draft(rows)
-        self.publish(Draft(self._folders() + draft.folders, draft.schema), **notes)
+        folders = self._folders() + draft.folders
+        counts = Counter(map(_partition, folders))
+        if crowded := [folder for folder in folders if counts[_partition(folder)] > MAX_FOLDERS_PER_PARTITION]:
+            merged = self.draft(self.read_draft(Draft(crowded, draft.schema)))
+            folders = sorted({*folders, *merged.folders} - {*crowded})
+        self.publish(Draft(folders, draft.schema), **notes)
+
+    def clear(self) -> None:
+        """Publish a version without rows or notes. The earlier files stay on storage."""
+        if self.exists:
+            self._publish([], self._current()["schema"], {})
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write rows without publishing them, so that they can be checked first."""
@@ -97,4 +119,4 @@ def write_table(rows: DataFrame, root: str) -> DataFrame:
 
 
 def _partition(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    return folder.partition("/")[2].rpartition("=")[2]

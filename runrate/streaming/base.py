@@ -1,28 +1,28 @@
 """What all streams share: a folder in which files land, a checkpoint, and a result table."""
 
+import logging
 import uuid
 from abc import ABC, abstractmethod
-from datetime import datetime
-from threading import Lock
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from runrate.config import DEFAULT_CONFIG, ForecastConfig
-from runrate.functions.calendar import moment
-from runrate.operators.selection import cut_points
 from runrate.sources import Sources
 from runrate.sources.schemas import TABLES, ddl
 from runrate.storage import ResultTable
 from runrate.storage.files import Folder
+from runrate.storage.publication import Notebook
 
-# The column by which the rows of each source arrive.
-_ARRIVAL_ORDER = {"transaction_log": "loaded_at", "subscription_snapshots": "run_date"}
-_LOAD_FORMAT = "%Y-%m-%dT%H%M%S.%f"
+logger = logging.getLogger(__name__)
+
+MAX_BATCH_BYTES = 256 << 30
+
+_LEAST_BATCHES = 3
 _SETTINGS_FILE = "settings.json"
-_STARTING = Lock()
+# By default Spark passes over a file that is a week older than the newest, even if it has only just been moved in.
+_ANY_AGE = "365000d"
 
 
 class TableStream(ABC):
@@ -44,9 +44,22 @@ class TableStream(ABC):
         self.output_dir = str(output_dir).rstrip("/")
         self.result = self.table("result", self.partition_by)
 
-    @abstractmethod
+    @property
+    def tables(self) -> list[ResultTable]:
+        """The result and every other table that the stream keeps."""
+        return [self.result]
+
+    def premise(self) -> str:
+        """A digest of whatever static input is built into the stream's tables."""
+        return ""
+
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        """The source rows that can bear on the result."""
+        return rows
+
     def prepare(self, rows: DataFrame) -> DataFrame:
-        """The streaming part of the plan."""
+        """The streaming part of the plan, from the relevant rows."""
+        return rows
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -56,55 +69,75 @@ class TableStream(ABC):
         """A table in the stream's output folder."""
         return ResultTable(self.spark, f"{self.output_dir}/{name}", partition_by)
 
-    def start(self, landing_dir: str, every: str | None = None, max_batch_bytes: int | None = None) -> StreamingQuery:
+    def start(
+        self, landing_dir: str, every: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES
+    ) -> StreamingQuery:
         """Follow a folder, looking for new files `every` so often, or else only until it has caught up.
 
-        The files lie in the folder itself or in partition folders such as `run_date=2025-10-17`.
+        The files lie in the folder itself or in partition folders such as `run_date=2025-10-17`. The checkpoint
+        says which are new, so a file is read whatever the times in it or on it.
         """
         self._keep_settings()
         schema = ddl({name: TABLES[self.source][name] for name in self.columns})
-        reader = self.spark.readStream.schema(schema)
-        if max_batch_bytes is not None:
-            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+        reader = self._session().readStream.schema(schema)
+        rows = reader.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=_ANY_AGE).parquet(str(landing_dir))
+        rebuilds = self._source_notes().notes.get("rebuilds")
         return (
-            self.prepare(reader.parquet(str(landing_dir)))
+            self.prepare(self.relevant(rows))
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.output_dir}/checkpoint")
+            .option("checkpointLocation", f"{self.output_dir}/checkpoint{f'-{rebuilds}' if rebuilds else ''}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self.apply)
             .start()
         )
 
-    def catch_up(self, landing_dir: str, max_batch_bytes: int | None = None) -> None:
+    def catch_up(self, landing_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> None:
         """Process the files that have landed since the last time, then stop."""
         self.start(landing_dir, max_batch_bytes=max_batch_bytes).awaitTermination()
 
-    def backfill(self, batches: int = 3) -> DataFrame:
-        """Feed the stream the loads of the stored source table that it has not had, and return the result.
+    def refresh(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+        """Take in the files that the stored source table has gained, and return the result.
 
-        They are cut into deliveries in one pass, and these land one after the other, oldest first. A delivery
-        is named after its last load, which is where the next backfill goes on.
+        A folder is streamed in place, in batches of at most `max_batch_bytes` and a third of what is new. If a
+        file that was taken in has since been rewritten or removed, or the `premise` has changed, the result is
+        rebuilt, so that it equals that of a first run.
         """
-        rows, order = self.sources[self.source], _ARRIVAL_ORDER[self.source]
-        folder, landing_dir = Folder(self.spark, self.output_dir), f"{self.output_dir}/landing"
-        if landed := _deliveries(folder, "landing"):
-            self.catch_up(landing_dir)
-            rows = rows.where(F.col(order) > moment(datetime.strptime(landed[-1], f"through={_LOAD_FORMAT}")))
-
-        staging = f"staging/{uuid.uuid4().hex}"
-        if cuts := cut_points(rows, order, batches):
-            through = F.coalesce(*(F.when(F.col(order) <= moment(cut), cut.strftime(_LOAD_FORMAT)) for cut in cuts))
-            deliveries = rows.select(*self.columns, through.alias("through")).write.partitionBy("through")
-            # Small row groups let all tasks share a delivery that only a few of them wrote.
-            deliveries.option("parquet.block.size", 4 * 2**20).parquet(f"{self.output_dir}/{staging}")
-        for name in _deliveries(folder, staging):
-            folder.move(f"{staging}/{name}", f"landing/{name}")
-            self.catch_up(landing_dir)
-
-        if not self.result.exists:
+        self._keep_settings()
+        files, premise, notebook = self.sources.files(self.source), self.premise(), self._source_notes()
+        rows = self.relevant(self.sources.read_files(self.source, files.values()).select(*self.columns))
+        seen, rebuilds = set(notebook.notes.get("files", ())), notebook.notes.get("rebuilds", 0)
+        has_begun = notebook.exists or self.result.exists
+        if has_begun and not (seen <= files.keys() and premise == notebook.notes.get("premise")):
+            logger.warning("the inputs behind %s have been replaced; rebuilding it", self.output_dir)
+            for table in self.tables:
+                table.clear()
+            seen, rebuilds = set(), rebuilds + 1
+        notebook.write(files=sorted(files), premise=premise, rebuilds=rebuilds)
+
+        path, new_bytes = self.sources.path(self.source), sum(files[new].length for new in files.keys() - seen)
+        if self.sources.is_one_file(self.source):
+            path, new_bytes = self._split(rows, f"parts-{rebuilds}")
+        self.catch_up(path, min(max_batch_bytes, new_bytes // _LEAST_BATCHES or max_batch_bytes))
+        if self.result.is_blank:
             self.apply(self.prepare(rows.limit(0)), batch_id=-1)
         return self.result.read()
 
+    def _split(self, rows: DataFrame, name: str) -> tuple[str, int]:
+        """Cut the relevant rows of a lone file into a few, as Spark streams whole files; gives their folder and bytes."""
+        folder = Folder(self.spark, self.output_dir)
+        if name not in folder.names(""):
+            pending = f"{name}.{uuid.uuid4().hex}.pending"
+            parts = rows.write.option("maxRecordsPerFile", rows.count() // _LEAST_BATCHES + 1)
+            parts.parquet(f"{self.output_dir}/{pending}")
+            folder.move(pending, name)
+        return f"{self.output_dir}/{name}", folder.size(name)
+
+    def _session(self) -> SparkSession:
+        return self.spark
+
+    def _source_notes(self) -> Notebook:
+        return Notebook(self.spark, f"{self.output_dir}/source")
+
     def _keep_settings(self) -> None:
         """Refuse to add rows to a result whose earlier rows were worked out under other settings."""
         folder, settings = Folder(self.spark, self.output_dir), self.config.to_json()
@@ -118,20 +151,18 @@ class TotalsStream(TableStream):
     """A stream whose `prepare` is an aggregation. Every batch brings all totals and replaces the result."""
 
     output_mode = "complete"
-    # The totals are few however long the ledger grows, so their state needs no cluster-wide partitioning.
-    state_partitions: ClassVar[int] = 4
-
-    def start(self, landing_dir: str, every: str | None = None, max_batch_bytes: int | None = None) -> StreamingQuery:
-        # A stream copies the session's settings as it starts, and keeps this one for life.
-        setting = "spark.sql.shuffle.partitions"
-        with _STARTING:
-            usual = self.spark.conf.get(setting)
-            self.spark.conf.set(setting, self.state_partitions)
-            try:
-                return super().start(landing_dir, every, max_batch_bytes)
-            finally:
-                self.spark.conf.set(setting, usual)
-
-
-def _deliveries(folder: Folder, name: str) -> list[str]:
-    return [entry for entry in folder.names(name) if entry.startswith("through=")]
+
+    def __init__(
+        self, sources: Sources, output_dir: str, config: ForecastConfig = DEFAULT_CONFIG, state_partitions: int = 4
+    ) -> None:
+        """The totals are few however long the ledger grows, so a few `state_partitions` hold them."""
+        super().__init__(sources, output_dir, config)
+        self.state_partitions = state_partitions
+
+    def _session(self) -> SparkSession:
+        """A session of the stream's own, since a stream sizes its state by its session's shuffle partitions."""
+        session = self.spark.newSession()
+        for setting, value in (self.spark.conf.getAll | {"spark.sql.shuffle.partitions": self.state_partitions}).items():
+            if session.conf.isModifiable(setting):
+                session.conf.set(setting, value)
+        return session

@@ -1,6 +1,6 @@
-"""Jobs that backfill each stream from the stored source table and return its result.
+"""Jobs that bring each stream up to date with the stored source table and return its result.
 
-Run again on the same `output_dir`, a job takes in only the loads that the table has gained since.
+Run again on the same `output_dir`, a job reads only the files that the table has gained since, however old their rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,45 +17,45 @@ def stream_clean_ledger(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The clean ledger, built as loads arrive; a payment repeated in a later load is stored once."""
-    return _backfill(CleanLedger, spark, data_dir, output_dir, config)
+    return _refresh(CleanLedger, spark, data_dir, output_dir, config)
 
 
 def stream_daily_cash(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Daily and month-to-date cash; a late row corrects its own day and the later days of its month."""
-    return _backfill(DailyCash, spark, data_dir, output_dir, config)
+    return _refresh(DailyCash, spark, data_dir, output_dir, config)
 
 
 def stream_amortised_revenue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Monthly amortised revenue, kept current without reading past loads again."""
-    return _backfill(AmortisedRevenue, spark, data_dir, output_dir, config)
+    return _refresh(AmortisedRevenue, spark, data_dir, output_dir, config)
 
 
 def stream_refund_matching(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Each refund with the payment that it most likely reverses."""
-    return _backfill(RefundMatching, spark, data_dir, output_dir, config).drop("month")
+    return _refresh(RefundMatching, spark, data_dir, output_dir, config).drop("month")
 
 
 def stream_status_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Signups, grace periods, recoveries and cancellations, emitted as snapshots arrive."""
-    return _backfill(StatusChanges, spark, data_dir, output_dir, config)
+    return _refresh(StatusChanges, spark, data_dir, output_dir, config)
 
 
 def stream_renewal_tracker(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """How many of the renewals due in the last month have been paid, and how many on the day itself."""
-    return _backfill(RenewalTracker, spark, data_dir, output_dir, config)
+    return _refresh(RenewalTracker, spark, data_dir, output_dir, config)
 
 
-def _backfill(
+def _refresh(
     stream: type[TableStream], spark: SparkSession, data_dir: str, output_dir: str | None, config: ForecastConfig
 ) -> DataFrame:
-    return stream(Sources(spark, data_dir), output_folder(spark, output_dir, "stream"), config).backfill()
+    return stream(Sources(spark, data_dir), output_folder(spark, output_dir, "stream"), config).refresh()

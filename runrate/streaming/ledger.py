@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runrate.functions.calendar import month_of, months_within
+from runrate.functions.calendar import is_one_of, month_of, months_within
 from runrate.functions.numbers import MONEY_TOTAL, money_total, total
 from runrate.operators import billing
 from runrate.operators.fx import attach_rate
@@ -35,7 +35,8 @@ class CleanLedger(TableStream):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("is_new", F.lit(True))
         if self.result.exists:
-            stored = self.result.read(distinct_days(batch, "yearmonth"))
+            days = distinct_days(batch, "transaction_date")
+            stored = self.result.read({day.replace(day=1) for day in days}).where(is_one_of("transaction_date", days))
             rows = rows.union(stored.withColumn("is_new", F.lit(False)))
         unseen = group_wide(rows, batch.columns, F.expr("every(is_new) AS is_new")).where("is_new")
         self.result.append(unseen.drop("is_new"))
@@ -51,16 +52,15 @@ class DailyCash(TotalsStream):
         """The static exchange rates."""
         return monthly_rates(self.sources, self.config)
 
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"{IS_SETTLED} AND local_price IS NOT NULL")
+
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return (
-            rows.where(f"{IS_SETTLED} AND local_price IS NOT NULL")
-            .groupBy(F.expr("date(paid_at) AS paid_date"), "geo", "currency")
-            .agg(
-                F.expr("count_if(local_price >= 0) AS payments"),
-                money_total("greatest(local_price, 0)", "payment_amount"),
-                F.expr("count_if(local_price < 0) AS refunds"),
-                money_total("least(local_price, 0)", "refund_amount"),
-            )
+        return rows.groupBy(F.expr("date(paid_at) AS paid_date"), "geo", "currency").agg(
+            F.expr("count_if(local_price >= 0) AS payments"),
+            money_total("greatest(local_price, 0)", "payment_amount"),
+            F.expr("count_if(local_price < 0) AS refunds"),
+            money_total("least(local_price, 0)", "refund_amount"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -90,10 +90,12 @@ class AmortisedRevenue(TotalsStream):
         "subscription_trial_end_date",
     )
 
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"{IS_SETTLED} AND year_month IS NOT NULL AND local_price IS NOT NULL")
+
     def prepare(self, rows: DataFrame) -> DataFrame:
-        booked = rows.where(f"{IS_SETTLED} AND year_month IS NOT NULL AND local_price IS NOT NULL")
         return (
-            billing.with_relevant_cadence(billing.classify_tenure(booked), self.config.flash_cadences)
+            billing.with_relevant_cadence(billing.classify_tenure(rows), self.config.flash_cadences)
             .where(billing.HAS_CADENCE)
             # A refund reaches no month but its own.
             .withColumn("relevant_cadence_months", F.expr("if(local_price < 0, 1, relevant_cadence_months)"))
@@ -122,12 +124,16 @@ class RefundMatching(TableStream):
         """Every payment seen so far. A replayed batch adds copies, which change no match."""
         return self.table("payments", self.partition_by)
 
+    @property
+    def tables(self) -> list[ResultTable]:
+        return [self.result, self.payments]
+
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        settled = rows.where(f"{IS_SETTLED} AND subscription_id IS NOT NULL AND local_price IS NOT NULL")
+        return settled.where("tax_type = 'refund' OR (tax_type = 'payment' AND local_price > 0)")
+
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return (
-            rows.where(f"{IS_SETTLED} AND subscription_id IS NOT NULL AND local_price IS NOT NULL")
-            .where("tax_type = 'refund' OR (tax_type = 'payment' AND local_price > 0)")
-            .select("subscription_id", "paid_at", "local_price", month_of("paid_at").alias("month"), "tax_type")
-        )
+        return rows.select("subscription_id", "paid_at", "local_price", month_of("paid_at").alias("month"), "tax_type")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         refunds, arrived = (batch.where(f"tax_type = '{kind}'").drop("tax_type") for kind in ("refund", "payment"))

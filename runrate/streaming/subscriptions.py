@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from runrate.functions.calendar import midnight, same_day
 from runrate.operators.customers import paid_within
-from runrate.operators.history import follow_states, observed_states
+from runrate.operators.history import latest_states, observed_states, state_changes
 from runrate.operators.renewals import expiring_between
+from runrate.operators.selection import distinct_days
 from runrate.storage import ResultTable
 from runrate.streaming.base import TableStream
 
@@ -17,28 +18,55 @@ from runrate.streaming.base import TableStream
 class StatusChanges(TableStream):
     """Emits each subscription's first appearance and every later change of its state.
 
-    Run dates must arrive oldest first; a row that is no newer than what is known of its subscription counts
-    as a repeat.
+    Observations are kept by run date, beside a summary of all but the newest date. A batch works out the changes of
+    its own subscriptions from the summary and the dates after it, and the summary is rewritten only when a new run
+    date begins. Rows may come in any order; one that belongs into the summary costs a pass over all observations.
     """
 
     source = "subscription_snapshots"
     columns = ("subscription_id", "run_date", "status", "subscription_grace_period_start_date")
+    partition_by = "run_date"
 
     @cached_property
-    def known(self) -> ResultTable:
-        """The latest observation of every subscription."""
-        return self.table("known")
+    def observed(self) -> ResultTable:
+        """Every observation so far. A replayed batch adds copies, which change nothing."""
+        return self.table("observed", self.partition_by)
+
+    @cached_property
+    def summary(self) -> ResultTable:
+        """The latest observation of every subscription up to the run date noted as `through`."""
+        return self.table("summary")
+
+    @property
+    def tables(self) -> list[ResultTable]:
+        return [self.result, self.observed, self.summary]
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return observed_states(rows)
 
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return rows.dropna(subset=["subscription_id", "run_date"])
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        latest = self.known.draft(follow_states(self.known.read() if self.known.exists else batch.limit(0), batch))
-        if self.result.notes.get("batch_id") != batch_id:
-            changes = self.known.read_draft(latest).selectExpr("subscription_id", "inline(changes)")
-            self.result.append(changes, batch_id=batch_id)
-        # Published last: once the known states have moved on, the batch's changes can no longer be worked out.
-        self.known.publish(latest)
+        earliest = min(distinct_days(batch, "run_date"), default=date.max)
+        self.observed.append(batch)
+        run_dates = self.observed.partitions()
+        through = date.fromisoformat(self.summary.notes.get("through", date.min.isoformat()))
+        if self.summary.is_blank or earliest <= through:
+            history = self.observed.read()
+        else:
+            history = self.summary.read().unionByName(self.observed.read(day for day in run_dates if day > through))
+
+        touched = batch.select("subscription_id").distinct()
+        affected = [day for day in run_dates if day >= earliest]
+        changes = state_changes(history.join(touched, "subscription_id", "semi")).where(F.col("run_date") >= earliest)
+        if self.result.exists:
+            changes = changes.unionByName(self.result.read(affected).join(touched, "subscription_id", "anti"))
+        self.result.replace_partitions(changes, emptied=affected)
+
+        if len(run_dates) > 1 and (earliest <= through or run_dates[-2] > through):
+            settled = history.where(F.col("run_date") <= run_dates[-2])
+            self.summary.replace(latest_states(settled), through=run_dates[-2].isoformat())
 
 
 class RenewalTracker(TableStream):
@@ -51,23 +79,32 @@ class RenewalTracker(TableStream):
         """Every due subscription, with how many days late it paid, if it has."""
         return self.table("tracked")
 
+    @property
+    def tables(self) -> list[ResultTable]:
+        return [self.result, self.tracked]
+
     @property
     def opened_on(self) -> date:
         """The run date of the snapshot that lists who is due."""
         return same_day(self.config.run_date, -1)
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
+    @cached_property
+    def due(self) -> DataFrame:
+        """The subscriptions that were due, with their `due_date`."""
+        return expiring_between(self.sources.snapshot(self.opened_on), self.opened_on, self.config.run_date)
+
+    def premise(self) -> str:
+        return self.due.selectExpr("hex(coalesce(bit_xor(xxhash64(*)), 0))").first()[0]
+
+    def relevant(self, rows: DataFrame) -> DataFrame:
         too_late = self.config.run_date + timedelta(days=self.config.grace_days + 1)
         return rows.where((F.col("paid_at") > midnight(self.opened_on)) & (F.col("paid_at") < midnight(too_late)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.result.exists and batch.isEmpty():
+        if not self.result.is_blank and batch.isEmpty():
             return
-        if self.tracked.exists:
-            due = self.tracked.read()
-        else:
-            due = expiring_between(self.sources.snapshot(self.opened_on), self.opened_on, self.config.run_date)
-            due = due.withColumn("fewest_days_late", F.lit(None).cast("int"))
+        unpaid = self.due.withColumn("fewest_days_late", F.lit(None).cast("int"))
+        due = unpaid if self.tracked.is_blank else self.tracked.read()
         paid = paid_within(due, batch, "due_date", self.config.grace_days)
         earliest = F.least("fewest_days_late", "days_late")
         self.tracked.replace(paid.withColumn("fewest_days_late", earliest).drop("days_late"))

@@ -95,11 +95,23 @@ def write_tables(folder: Path, **tables: Iterable[Row | tuple]) -> str:
     return str(folder)
 
 
+def land(folder: Path, rows: pa.Table) -> str:
+    """Add one more numbered file to a folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+    return str(folder)
+
+
 def values(rows: DataFrame, column: str, order: str) -> list:
     """One column as a list, in the order of another."""
     return [row[column] for row in sorted(rows.collect(), key=lambda row: row[order])]
 
 
+def cells(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns as sorted tuples."""
+    return sorted(map(tuple, rows.select(*columns or rows.columns).collect()))
+
+
 def _column(kind: str, cells: list) -> pa.Array:
     parse = _FROM_TEXT.get(kind)
     return pa.array([parse(str(cell)) if parse and cell is not None else cell for cell in cells], _TYPES[kind])

@@ -94,3 +94,14 @@ def test_an_audit_shows_all_of_one_term_and_amount(spark, awkward):
             F.expr("true AS is_reconciled"),
         ),
     )
+
+
+@pytest.mark.parametrize("later_bills", [[], [payment("2025-11-05")]])
+@pytest.mark.parametrize("term_type", ["Current Annual", None])
+def test_a_fault_in_a_bill_that_ran_out_long_ago_stops_the_month_end(spark, tmp_path, monkeypatch, later_bills, term_type):
+    ledger = [payment("2019-03-05", -50, term_type=term_type), payment("2025-10-05"), *later_bills]
+    data_dir, earnings = write_tables(tmp_path, transaction_log=ledger), billing.earnings
+    # The fault books a refund again in every month that its bill covers.
+    monkeypatch.setattr(billing, "earnings", lambda billed_users, paying_users: earnings(paying_users, paying_users))
+    with pytest.raises(ReconciliationError):
+        jobs.flash_month_end(spark, data_dir)

@@ -22,3 +22,12 @@ def test_rates_too_many_to_broadcast_are_shuffled_to_the_same_result(spark, awkw
     assert "SortMergeJoin" not in plan_of(broadcast)
     assert "Broadcast" not in plan_of(shuffled)
     assert_same(shuffled, broadcast)
+
+
+def test_stray_dates_do_not_make_the_payments_shuffle(spark):
+    quotes = [("0001-01-01", "EUR", 0.5), ("2025-01-01", "USD", 0.75), ("9999-12-31", "EUR", 9.0)]
+    paid = [("2025-03-05", "EUR", 4), ("9999-12-31", "USD", 4)]
+    payments = frame(spark, "paid_at timestamp_ntz, currency string, local_price decimal(18,2)", paid)
+    valued = convert_payments(payments, daily_fx(frame(spark, "fx_rates", quotes)), max_broadcast=2)
+    assert "BroadcastHashJoin" in plan_of(valued) and " Exchange" not in plan_of(valued)
+    assert values(valued, "gbp_at_month_rate", "currency") == [2, 3]

@@ -1,14 +1,25 @@
-from datetime import date, datetime
+from datetime import date
 
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
+from runrate.crosscheck import statement
+from runrate.plans.budget.variants import budget_scenarios
 from runrate.plans.loading import jobs, upserts
+from runrate.sources import worksheets
+from runrate.sources.schemas import SUBSCRIPTION_SNAPSHOTS, TRANSACTION_LOG
 from runrate.storage import ResultTable
-from tests.building import frame, payment, subscription, values, write_tables
-from tests.comparing import assert_same
+from tests.building import arrow_table, frame, land, payment, subscription, values, write_tables
+from tests.comparing import assert_same, query
 from tests.stopping import Stopped, stop_before_publishing
 
 
+def write_lines(path, lines):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("\r\n".join(lines.sort_values("line_no").line_text), encoding="utf-8-sig")
+
+
 def test_ledger_rows_are_stored_whole_on_either_side_and_only_once(spark, tmp_path):
     sound, faulty = [payment("2025-01-05"), payment("2025-02-05")], [payment("2025-02-06", currency="NZD")]
     data_dir = write_tables(tmp_path / "in", transaction_log=sound + faulty)
@@ -39,17 +50,53 @@ def test_unusable_lines_keep_their_raw_text(spark, awkward, tmp_path, load, line
     assert line in {row.line_text for row in ResultTable(spark, tmp_path / "quarantine").read().collect()}
 
 
+def test_jobs_give_the_same_from_csv_files_as_from_tables_of_their_lines(spark, small, tmp_path):
+    sheets, curves = tmp_path / "sheets", tmp_path / "curves.csv"
+    for (scenario, sheet), lines in pd.read_parquet(f"{small}/sheet_lines.parquet").groupby(["scenario", "sheet"]):
+        write_lines(sheets / scenario / f"{sheet}.csv", lines)
+    write_lines(curves, pd.read_parquet(f"{small}/curve_file_lines.parquet"))
+    for load, files in ((jobs.load_assumption_sheets, sheets), (jobs.load_curve_file, curves)):
+        assert_same(load(spark, "never-read", tmp_path / "a", files), load(spark, small, tmp_path / "b"))
+        assert_same(*(ResultTable(spark, tmp_path / side / "quarantine").read() for side in "ab"))
+    assert_same(budget_scenarios(spark, small, sheets_dir=sheets), query(small, statement("budget_scenarios")))
+
+
+def test_a_csv_file_too_large_to_read_whole_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(worksheets, "MAX_FILE_BYTES", 3)
+    (tmp_path / "curves.csv").write_text("a,b\n")
+    with pytest.raises(ValueError, match="over 3 bytes"):
+        jobs.load_curve_file(spark, "never-read", curve_file=tmp_path / "curves.csv")
+
+
 def test_a_late_row_rewrites_only_its_month_and_a_replay_adds_nothing(spark, tmp_path):
-    rows = [payment("2025-01-05", 10), payment("2025-02-05", 20), payment("2025-02-06", 5, loaded_at="2025-06-01")]
-    ledger, table = frame(spark, "transaction_log", rows), upserts.billing_table(spark, tmp_path)
-    upserts.apply_loads(table, ledger, datetime(2025, 3, 1))
-    january_files = table.read([date(2025, 1, 1)]).inputFiles()
-    for month in (6, 6, 3):
-        upserts.apply_loads(table, ledger, datetime(2025, month, 1))
+    def upsert(*rows):
+        land(tmp_path / "in" / "transaction_log.parquet", arrow_table(TRANSACTION_LOG, rows))
+        upserts.upsert_user_billing(spark, tmp_path / "in", tmp_path / "out")
+        return ResultTable(spark, tmp_path / "out")
+
+    january_files = upsert(payment("2025-01-05", 10), payment("2025-02-05", 20)).read([date(2025, 1, 1)]).inputFiles()
+    upsert(payment("2025-02-06", 2, loaded_at="2025-06-01"))
+    upsert(payment("2025-02-07", 2, loaded_at="2025-06-01"), payment("2025-02-01", 1))
+    table = upsert()
     assert values(table.read(), "summed_local_price", "year_month") == [10, 25]
     assert table.read([date(2025, 1, 1)]).inputFiles() == january_files
 
 
+def test_a_file_that_lands_during_a_stop_or_is_rewritten_counts_once(spark, tmp_path):
+    def totals():
+        billing = upserts.upsert_user_billing(spark, tmp_path / "in", tmp_path / "out")
+        return values(billing, "summed_local_price", "year_month")
+
+    ledger = tmp_path / "in" / "transaction_log.parquet"
+    land(ledger, arrow_table(TRANSACTION_LOG, [payment(f"2025-0{month}-05", 10) for month in (1, 2, 3)]))
+    with stop_before_publishing(after=2), pytest.raises(Stopped):
+        totals()
+    land(ledger, arrow_table(TRANSACTION_LOG, [payment("2025-01-01", 1)]))
+    assert totals() == [11, 10, 10]
+    pq.write_table(arrow_table(TRANSACTION_LOG, [payment("2025-02-05", 7)]), ledger / "0.parquet")
+    assert totals() == [1, 7]
+
+
 @pytest.mark.parametrize("upsert", [upserts.upsert_user_billing, upserts.upsert_subscription_state])
 def test_a_stopped_upsert_ends_like_an_unbroken_one(spark, awkward, tmp_path, upsert):
     with stop_before_publishing(after=1), pytest.raises(Stopped):
@@ -61,9 +108,9 @@ def test_a_stopped_upsert_ends_like_an_unbroken_one(spark, awkward, tmp_path, up
 
 def test_a_belated_old_snapshot_overwrites_nothing(spark, tmp_path):
     old, new = date(2025, 4, 17), date(2025, 10, 17)
-    rows = [subscription(1, run_date=old), subscription(2, run_date=old), subscription(1, run_date=new, geo=None)]
-    table = ResultTable(spark, tmp_path)
-    for run_date in (new, old, old):
-        upserts.apply_snapshot(table, frame(spark, "subscription_snapshots", rows), run_date)
-    state = table.read().select("subscription_id", "geo", "first_seen", "last_seen", "is_missing")
+    deliveries = [[subscription(1, run_date=new, geo=None)], *[[subscription(n, run_date=old) for n in (1, 2)]] * 2]
+    for rows in deliveries:
+        land(tmp_path / "in" / "subscription_snapshots.parquet", arrow_table(SUBSCRIPTION_SNAPSHOTS, rows))
+        table = upserts.upsert_subscription_state(spark, tmp_path / "in", tmp_path / "out")
+    state = table.select("subscription_id", "geo", "first_seen", "last_seen", "is_missing")
     assert sorted(state.collect()) == [(1, None, old, new, False), (2, "UK", old, old, True)]

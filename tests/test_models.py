@@ -3,12 +3,14 @@
 from collections import Counter
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from random import Random
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from runrate import DEFAULT_CONFIG
 from runrate.crosscheck import statement
@@ -18,9 +20,12 @@ from runrate.models.decay import SCALE_RANGE, SHAPE_RANGE, fit_decay
 from runrate.models.hazards import FEATURES
 from runrate.models.propensity import score, train
 from runrate.models.seasonality import forecast_seasonal
+from runrate.models.uncertainty import fx_variance, signup_variance
+from runrate.parallel import run_together
 from runrate.plans.budget.variants import budget_uncertainty_bands
 from runrate.plans.customers.jobs import churn_risk_scores, trial_conversion_scores
 from runrate.plans.retention.jobs import churn_hazard_ratios, fitted_curve_tails
+from runrate.sources import Sources
 from tests.building import frame, subscription, values, write_tables
 from tests.comparing import assert_same, query
 
@@ -102,6 +107,15 @@ def test_the_fit_converges_however_many_examples_are_alike(spark, tmp_path):
     assert values(scores, "chance", "kind") == pytest.approx([0.1, 0.25, 0.5], abs=1e-3)
 
 
+def test_each_of_thousands_of_terms_has_its_own_effect(spark, tmp_path):
+    # Every term has 60 examples, of which 10 convert if its number is even and 50 if it is odd.
+    examples = spark.range(5_500 * 60).selectExpr("id DIV 60 AS term", "int(id % 60 < 10 + 40 * (term % 2)) AS y")
+    train(examples, {"term": "term"}, "y").save(str(tmp_path / "model"))
+    scores = score(spark.range(5_501).selectExpr("id AS term"), {"term": "term"}, str(tmp_path / "model"), "chance")
+    *seen, unseen = values(scores, "chance", "term")
+    assert max(seen[0::2]) < 0.45 and min(seen[1::2]) > 0.55 and unseen == pytest.approx(0.5)
+
+
 def test_churn_scores_rank_and_are_calibrated_on_a_later_snapshot(spark, medium):
     scores = churn_risk_scores(spark, medium).toPandas()
     assert scores.subscription_id.is_unique and len(scores) >= 1000
@@ -178,3 +192,48 @@ def test_bands_from_an_old_snapshot_cover_what_happened(spark, large):
     actual = query(large, statement("cohort_panel")).to_pandas().groupby("calendar_month").active_users.sum()
     for band in budget_uncertainty_bands(spark, large, config).collect():
         assert band.users_lower <= actual[band.calendar_month] <= band.users_upper < 2 * band.users_lower
+
+
+def test_a_signup_surprise_carries_into_all_later_cohorts(spark):
+    # The trend missed by a factor of 2 over four months, so each month adds a quarter of log(2) squared.
+    backtest = frame(spark, "months_ahead int, forecast_signups bigint, actual_signups bigint", [(4, 99, 199)])
+    cohorts = [("2025-11-01", number, users, 3 * users) for number, users in enumerate((1000, 30, 50))]
+    exposed = frame(spark, "calendar_month date, new_cohort_no int, users double, revenue double", cohorts)
+    found = signup_variance(exposed, backtest).selectExpr("sum(users_variance)", "sum(revenue_variance)").first()
+    expected = np.log(2) ** 2 / 4 * (80**2 + 50**2)
+    assert tuple(found) == pytest.approx((expected, 9 * expected))
+
+
+def test_the_exchange_rate_error_grows_with_the_months_and_spares_pounds(spark):
+    history = [("2025-08-01", 0.8), ("2025-09-01", 0.88), ("2025-10-01", 0.8), ("2025-11-01", 5.0)]
+    quotes = [row for day, rate in history for row in ((day, "EUR", rate), (day, "GBP", 1.0))]
+    rates = frame(spark, "rate_date date, currency_code string, gbp_conversion double", quotes)
+    months = [(month, currency, 100.0) for month in ("2025-10-01", "2026-02-01") for currency in ("EUR", "GBP")]
+    exposed = frame(spark, "calendar_month date, payment_currency string, revenue double", months)
+    found = fx_variance(exposed, rates, DEFAULT_CONFIG.run_date)
+    assert values(found, "revenue_variance", "calendar_month") == pytest.approx([0, 4 * (100 * np.log(1.1)) ** 2])
+
+
+def test_bands_from_five_earlier_years_cover_subscribers_and_revenue(spark, large, tmp_path):
+    outcomes = f"""
+        SELECT calendar_month::DATE AS calendar_month, sum(predicted_active_users) AS users,
+               sum(converted_predicted_amortised_revenue) AS revenue
+        FROM ({statement("cohort_revenue")}) GROUP BY ALL"""
+    actual = query(large, outcomes).to_pandas()
+    latest = Sources(spark, large).snapshot(DEFAULT_CONFIG.run_date)
+
+    def bands_from(origin):
+        # What was known then: whoever had started. An expiry after the run date counts as still running.
+        folder = tmp_path / origin.isoformat()
+        known = latest.where(F.col("start_date") <= origin).withColumn("run_date", F.lit(origin))
+        known.write.parquet(str(folder / "subscription_snapshots.parquet"))
+        for name in ("fx_rates", "traffic_plan", "channel_cvr", "channel_share"):
+            (folder / f"{name}.parquet").symlink_to(f"{large}/{name}.parquet")
+        return budget_uncertainty_bands(spark, folder, DEFAULT_CONFIG.rolled_to(origin).with_horizon(12)).toPandas()
+
+    years = run_together(spark, *(partial(bands_from, date(year, 1, 17)) for year in range(2020, 2025)))
+    months = pd.concat(years).merge(actual)
+    assert len(months) == 60
+    for figure in ("users", "revenue"):
+        print("COVERAGE", figure, months[figure].between(months[f"{figure}_lower"], months[f"{figure}_upper"]).sum(), (months[f"{figure}_upper"] / months[f"{figure}_lower"]).describe().round(2).to_dict())
+        assert months[figure].between(months[f"{figure}_lower"], months[f"{figure}_upper"]).mean() >= 0.8

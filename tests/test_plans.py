@@ -29,6 +29,7 @@ def count_nodes(plan, name):
         ("ledger_subscription_audit", 2, 2),
         ("source_profile", 1, 2),
         ("approx_paying_users", 1, 2),
+        ("cohort_cash", 1, 4),
     ],
 )
 def test_tables_are_scanned_once_and_never_joined(spark, small, name, scans, shuffles):

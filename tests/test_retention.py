@@ -92,3 +92,15 @@ def test_sampled_curves_are_whole(spark, medium):
     drawn = {row[: len(CURVE)] for row in sample}
     assert len(drawn) == 15
     assert sorted(sample) == sorted(row for row in curves if row[: len(CURVE)] in drawn)
+
+
+def test_a_seeded_loss_draw_is_fair_to_ids_that_all_end_alike(spark, tmp_path):
+    rows = [subscription(100 * n, "2025-11-01", subscription_grace_period_start_date="2025-10-04") for n in range(1000)]
+    data_dir = write_tables(tmp_path, subscription_snapshots=rows)
+
+    def lost(seed):
+        observed = jobs.survival_observations(spark, data_dir, replace(DEFAULT_CONFIG, loss_seed=seed))
+        return {row.subscription_id for row in observed.where("churned = 1").collect()}
+
+    assert len(lost(None)) == 1000
+    assert len(lost(1)) == pytest.approx(800, abs=40) and lost(1) == lost(1) != lost(2)

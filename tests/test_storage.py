@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from runrate.storage import ReportSet, ResultTable, materialise
+from runrate.storage import ReportSet, ResultTable, materialise, tables
 from runrate.storage.workspace import shared_folder
 from tests.building import frame
 
@@ -132,3 +132,16 @@ def test_a_cluster_uses_its_configured_folder_and_never_a_local_one():
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session(None))
+
+
+def test_appends_do_not_pile_up_folders_and_a_cleared_table_is_blank(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_PARTITION", 2)
+    table = ResultTable(spark, tmp_path, "month")
+    table.append(months(spark, (FEBRUARY, -1)))
+    february = table.paths()
+    for n in range(5):
+        table.append(months(spark, (JANUARY, n)), last=n)
+        assert len(table.paths()) <= 3 and february[0] in table.paths()
+    assert sorted(row.n for row in table.read().collect()) == list(range(-1, 5))
+    table.clear()
+    assert table.is_blank and table.read().isEmpty() and not table.notes

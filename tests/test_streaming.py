@@ -1,3 +1,5 @@
+import os
+import shutil
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -6,12 +8,13 @@ from pyspark.errors import StreamingQueryException
 
 from runrate import DEFAULT_CONFIG
 from runrate.crosscheck import statement
+from runrate.plans.loading import upserts
 from runrate.sources import Sources
 from runrate.sources.schemas import SUBSCRIPTION_SNAPSHOTS, TRANSACTION_LOG
 from runrate.streaming import jobs
 from runrate.streaming.ledger import AmortisedRevenue, CleanLedger, DailyCash, RefundMatching
 from runrate.streaming.subscriptions import RenewalTracker, StatusChanges
-from tests.building import arrow_table, payment, subscription, values, write_tables
+from tests.building import arrow_table, land, payment, subscription, values, write_tables
 from tests.comparing import assert_same, query
 from tests.stopping import Stopped, stop_before_publishing
 
@@ -23,12 +26,7 @@ STREAMS = {
     "stream_renewal_tracker": RenewalTracker,
     "stream_status_changes": StatusChanges,
 }
-
-
-def land(folder, rows):
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
-    return str(folder)
+FACT_FILES = {"transaction_log.parquet": "loaded_at", "subscription_snapshots.parquet": "run_date"}
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -54,7 +52,7 @@ def test_neither_arrival_order_nor_a_replayed_batch_changes_the_result(spark, aw
 
 
 @pytest.mark.parametrize("job", [jobs.stream_status_changes, jobs.stream_renewal_tracker, jobs.stream_refund_matching])
-def test_a_backfill_stopped_between_two_tables_of_a_batch_resumes(spark, awkward, tmp_path, job):
+def test_a_job_stopped_between_two_tables_of_a_batch_resumes(spark, awkward, tmp_path, job):
     with stop_before_publishing(after=3), pytest.raises(StreamingQueryException, match="stopped by the test"):
         job(spark, awkward, tmp_path)
     assert_same(job(spark, awkward, tmp_path), query(awkward, statement(job.__name__)))
@@ -62,10 +60,56 @@ def test_a_backfill_stopped_between_two_tables_of_a_batch_resumes(spark, awkward
         {path.name for path in (tmp_path / "checkpoint" / log).glob("[0-9]")} for log in ("offsets", "commits")
     )
     assert begun == ended
-    assert len(ended) == len(list((tmp_path / "landing").iterdir())) >= 3
+    assert len(ended) == len(list((tmp_path / "parts-0").glob("*.parquet"))) >= 3
+
+
+@pytest.mark.parametrize(
+    "job", [*(getattr(jobs, name) for name in STREAMS), upserts.upsert_user_billing, upserts.upsert_subscription_state]
+)
+def test_a_late_file_is_taken_in_however_old_its_rows_and_nothing_is_copied(spark, awkward, tmp_path, job):
+    data_dir, output_dir = shutil.copytree(awkward, tmp_path / "in", ignore=lambda *_: FACT_FILES), tmp_path / "out"
+    late = {}
+    for name, order in FACT_FILES.items():
+        # Every third row comes late: older loads, loads as new as the newest, and the rest of every run date.
+        rows = pq.read_table(f"{awkward}/{name}").sort_by([(order, "descending")])
+        land(data_dir / name, rows.filter([n % 3 != 1 for n in range(len(rows))]))
+        late[name] = rows.filter([n % 3 == 1 for n in range(len(rows))])
+    job(spark, data_dir, output_dir)
+    for name, rows in late.items():
+        os.utime(f"{land(data_dir / name, rows)}/1.parquet", (1e9, 1e9))
+    assert_same(job(spark, data_dir, output_dir), query(awkward, statement(job.__name__)))
+    assert not [*output_dir.glob("parts-*"), *output_dir.glob("checkpoint-*")]
+
+
+def test_a_file_of_the_same_load_is_read_once_and_earlier_files_never_again(spark, tmp_path):
+    ledger = tmp_path / "in" / "transaction_log.parquet"
+    for amounts, cash in (([12], 1), ([24], 3), ([], 3)):
+        for amount in amounts:
+            land(ledger, arrow_table(TRANSACTION_LOG, [payment("2025-01-05", amount)]))
+        months = jobs.stream_amortised_revenue(spark, tmp_path / "in", tmp_path / "out")
+        assert values(months, "earned_revenue", "revenue_month") == [cash] * 12
+    assert len(list((tmp_path / "out" / "checkpoint" / "commits").glob("[0-9]"))) == 2
+
+
+def test_belated_snapshots_correct_later_changes_and_further_rows_leave_the_summary_alone(spark, empty, tmp_path):
+    def arrive(number, day, status):
+        rows = arrow_table(SUBSCRIPTION_SNAPSHOTS, [subscription(number, run_date=f"2025-10-0{day}", status=status)])
+        stream.catch_up(land(tmp_path / "landing", rows))
+
+    stream = StatusChanges(Sources(spark, empty), tmp_path)
+    for day, status in ((1, "active"), (3, "expired"), (2, "expired")):
+        arrive(1, day, status)
+    summary = stream.summary.paths()
+    arrive(2, 3, "active")
+    assert stream.summary.paths() == summary
+    assert sorted(stream.result.read().collect()) == [
+        (1, date(2025, 10, 1), None, "active", None),
+        (1, date(2025, 10, 2), "active", "expired", date(2025, 10, 1)),
+        (2, date(2025, 10, 3), None, "active", None),
+    ]
 
 
-def test_a_second_backfill_takes_in_only_the_new_loads(spark, tmp_path):
+def test_a_rewritten_source_file_rebuilds_the_result(spark, tmp_path):
     first, late = payment("2025-01-05", 10), payment("2025-01-05", 5, loaded_at="2025-01-05 00:00:00.000001")
     for ledger, cash in (([], []), ([first], [10]), ([first, late], [15]), ([first, late], [15])):
         days = jobs.stream_daily_cash(spark, write_tables(tmp_path / "in", transaction_log=ledger), tmp_path / "out")
