@@ -21,5 +21,7 @@ SETTINGS = {
 
 def get_spark(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; without `master`, the one given to `spark-submit` applies."""
-    builder = SparkSession.builder.appName("runrate").config(map={**SETTINGS, **(settings or {})})
+    # Local tasks fetch classes from the session's own address, and would wait for good on one they cannot reach.
+    address = {"spark.driver.host": "127.0.0.1"} if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("runrate").config(map={**SETTINGS, **address, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
