@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from runrate.config import ForecastConfig
 from runrate.plans.acquisition import jobs as acquisition
 from runrate.plans.budget import jobs as budget
-from runrate.plans.budget import variants
+from runrate.plans.budget import revisions, variants
 from runrate.plans.customers import jobs as customers
 from runrate.plans.flash import jobs as flash
+from runrate.plans.flash import reviews
 from runrate.plans.loading import jobs as loading
 from runrate.plans.loading import upserts
 from runrate.plans.offers import jobs as offers
@@ -31,10 +32,12 @@ _MODULES = (
     reports,
     budget,
     variants,
+    revisions,
     retention,
     acquisition,
     offers,
     flash,
+    reviews,
     customers,
     quality,
     loading,
@@ -92,7 +95,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
         parameters = inspect.signature(job).parameters
         for option in _CSV_OPTIONS.keys() & parameters:
-            command.add_argument(f"--{option.replace('_', '-')}", help=_CSV_OPTIONS[option])
+            required = parameters[option].default is inspect.Parameter.empty
+            command.add_argument(f"--{option.replace('_', '-')}", required=required, help=_CSV_OPTIONS[option])
         if "config" in parameters:
             command.add_argument("--config", type=Path, help="JSON file of settings that differ from the defaults")
             command.add_argument("--run-date", type=date.fromisoformat, help="move the whole calendar to this day")

@@ -4,7 +4,7 @@ from calendar import monthrange
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runrate.functions.numbers import total
@@ -24,6 +24,11 @@ def attach_renewals(lines: DataFrame, renewals: DataFrame) -> DataFrame:
     return lines.join(expected.drop("user_count"), match, "left").withColumn("forecasted_renewals", received)
 
 
+def goes_at_run_rate(one_off_types: Sequence[str]) -> Column:
+    """Whether a line is one of signups, refunds or one-off gifts."""
+    return F.expr("month_index = 0 OR summed_local_price <= 0") | F.col("term_type").isin(*one_off_types)
+
+
 def run_rate_remainder(lines: DataFrame, month: date, days_elapsed: int, one_off_types: Sequence[str]) -> DataFrame:
     """Add `added_users`, those still to come this month.
 
@@ -31,8 +36,7 @@ def run_rate_remainder(lines: DataFrame, month: date, days_elapsed: int, one_off
     Every other line gets its renewals.
     """
     days_left = max(monthrange(month.year, month.month)[1] - days_elapsed, 0)
-    at_run_rate = F.expr("month_index = 0 OR summed_local_price <= 0") | F.col("term_type").isin(*one_off_types)
-    added = F.when(at_run_rate, F.col("user_count") / days_elapsed * days_left)
+    added = F.when(goes_at_run_rate(one_off_types), F.col("user_count") / days_elapsed * days_left)
     return lines.withColumn("added_users", added.otherwise(F.expr("coalesce(double(forecasted_renewals), 0)")))
 
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runrate.functions.calendar import month_of, shift_month
+from runrate.functions.calendar import month_of, months_apart, shift_month
 from runrate.functions.numbers import AMOUNT, finite
 from runrate.keys import CURVE, PRODUCT, TERM
 from runrate.operators.subscriptions import APP_PACKAGE
@@ -35,6 +35,37 @@ def expiring_between(snapshot: DataFrame, after: date, through: date) -> DataFra
     )
 
 
+def due_in_snapshots(snapshots: DataFrame, current: DataFrame) -> DataFrame:
+    """The active subscriptions that we had to bill in the month of each run date, once each, with their age then.
+
+    A renewal falls due when the grace period starts, or else when access ends. Snapshots lack the term type and
+    the trial cadence, which are taken from the `current` subscriptions.
+    """
+    due_date = F.coalesce("subscription_grace_period_start_date", "user_access_expiration_date")
+    return (
+        snapshots.where(F.expr("lower(status) = 'active'") & (F.col("package_type") != APP_PACKAGE))
+        .withColumns({"due_date": due_date, "month_index": months_apart("start_date", F.col("run_date"))})
+        .withColumn("renewal_month", month_of("due_date"))
+        .where(F.col("renewal_month") == month_of("run_date"))
+        .select("run_date", "subscription_id", "user_id", *TERM, "due_date", "renewal_month", "month_index")
+        .distinct()
+        .join(current.select("subscription_id", "term_type", "trial_cadence"), "subscription_id", "left")
+    )
+
+
+def flag_renewed(due: DataFrame, ledger: DataFrame, months: Sequence[date]) -> DataFrame:
+    """Add `has_renewed`: whether money came between the due date and the end of its month, one of `months`."""
+    last_payments = (
+        ledger.where("transaction_status = 'completed' AND local_price > 0")
+        .withColumn("renewal_month", month_of(F.expr("date(paid_at)")))
+        .where(F.col("renewal_month").isin(list(months)))
+        .groupBy("subscription_id", "renewal_month")
+        .agg(F.expr("max(date(paid_at)) AS last_paid"))
+    )
+    paid = due.join(last_payments, ["subscription_id", "renewal_month"], "left")
+    return paid.selectExpr(*due.columns, "coalesce(last_paid >= due_date, false) AS has_renewed")
+
+
 def renewal_counts(due: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The due subscriptions that have a user, per fully labelled key."""
     return due.dropna(subset=list(keys)).groupBy(*keys).agg(F.expr("count(user_id) AS user_count"))
@@ -47,11 +78,8 @@ def renew_by_curves(counts: DataFrame, curves: DataFrame, cadences: Mapping[str,
     return with_rates.selectExpr(*counts.columns, "piecewise_retention_rate", renewed)
 
 
-def renew_by_ratio(counts: DataFrame, external_curves: DataFrame) -> DataFrame:
-    """Add the list price and `forecasted_renewals`: users times next month's point of a curve over this one's.
-
-    The forecast is null where either point is missing. Of repeated points, the highest counts.
-    """
+def attach_curve_points(counts: DataFrame, external_curves: DataFrame) -> DataFrame:
+    """Add a supplied curve's point at each row's age, `now`, and the `next`. Of repeated points, the highest counts."""
     point = ["geo", "term_cadence", "term_type", "month_index"]
     # Each point serves its own month and the one before, so that a single join finds both.
     roles = "stack(2, bigint(month_index), rate, NULL, month_index - 1L, NULL, rate) AS (month_index, now, next)"
@@ -61,9 +89,17 @@ def renew_by_ratio(counts: DataFrame, external_curves: DataFrame) -> DataFrame:
         .groupBy(*point)
         .agg(F.expr("max(now) AS now"), F.expr("max(next) AS next"))
     )
+    return counts.join(neighbours, point, "left")
+
+
+def renew_by_ratio(counts: DataFrame, external_curves: DataFrame) -> DataFrame:
+    """Add the list price and `forecasted_renewals`: users times next month's point of a curve over this one's.
+
+    The forecast is null where either point is missing.
+    """
     digits = F.regexp_replace("term_price", r"[^0-9.,-]", "")
     price = F.regexp_extract(digits, r"\A-?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})\z", 0)
-    return counts.join(neighbours, point, "left").select(
+    return attach_curve_points(counts, external_curves).select(
         *counts.columns,
         price.try_cast(AMOUNT).alias("local_price"),
         F.expr("bround(try_divide(user_count * next, now), 2)").try_cast(AMOUNT).alias("forecasted_renewals"),
@@ -75,6 +111,21 @@ def product_renewals(due: DataFrame, external_curves: DataFrame) -> DataFrame:
     return renew_by_ratio(renewal_counts(due, (*PRODUCT, "renewal_month", "month_index")), external_curves)
 
 
+def compare_curves(standing: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The `standing` and the `delivered` rate of every fully labelled point; null on the side that lacks it."""
+    point = ["geo", "term_cadence", "term_type", "month_index"]
+    rate = finite("average_retention_rates_smoothed")
+    return (
+        standing.withColumn("standing", rate)
+        .unionByName(delivered.withColumn("delivered", rate), allowMissingColumns=True)
+        .withColumnRenamed("cadence", "term_cadence")
+        .dropna(subset=point)
+        .where("coalesce(standing, delivered) IS NOT NULL")
+        .groupBy(*point)
+        .agg(F.expr("max(standing) AS standing"), F.expr("max(delivered) AS delivered"))
+    )
+
+
 def upcoming_transactions(renewals: DataFrame, signups: DataFrame) -> DataFrame:
     """Expected renewals and daily signups in one list of `due_users` per `due_date`."""
     labels = ("customer_type", *TERM)

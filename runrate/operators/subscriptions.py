@@ -27,6 +27,11 @@ def eligible_subscriptions(snapshot: DataFrame) -> DataFrame:
     return snapshot.where(f"start_date IS NOT NULL AND {IS_CUSTOMER} AND {IS_SOLD_DIRECT}")
 
 
+def is_drawn_lost(loss_rate: Column | float, seed: int | None = None) -> Column:
+    """Whether a subscription in its grace period is taken to be lost. Only its id and the seed decide."""
+    return F.expr(_LOSS_DRAW if seed is None else _SEEDED_LOSS_DRAW.format(seed=int(seed))) < loss_rate
+
+
 def adjust_expiry(
     subscriptions: DataFrame, loss_rate: Column | float, grace_days: int, seed: int | None = None
 ) -> DataFrame:
@@ -36,8 +41,7 @@ def adjust_expiry(
     subscriptions still in their grace period. One that is lost at some rate is lost at every higher rate.
     Who is lost follows from the id's last two digits, or with a `seed` from a hash of the whole id.
     """
-    draw = F.expr(_LOSS_DRAW if seed is None else _SEEDED_LOSS_DRAW.format(seed=int(seed)))
-    is_lost = F.expr(HAS_FAILED) | (F.expr(IS_IN_GRACE) & (draw < loss_rate))
+    is_lost = F.expr(HAS_FAILED) | (F.expr(IS_IN_GRACE) & is_drawn_lost(loss_rate, seed))
     unpaid_days = F.when(is_lost, grace_days).otherwise(0)
     return subscriptions.withColumn("adjusted_expiry", F.date_sub("user_access_expiration_date", unpaid_days))
 

@@ -20,11 +20,20 @@ logger = logging.getLogger(__name__)
 
 
 class FlashModel:
-    """Amortises what has been billed, and estimates the rest of the month of `config.as_of`."""
+    """Amortises what has been billed, and estimates the rest of the month of `config.as_of`.
 
-    def __init__(self, sources: Sources, config: ForecastConfig) -> None:
+    Models of one ledger and day can share their `bills`. `due` stands in for the current subscriptions' renewals.
+    """
+
+    def __init__(
+        self, sources: Sources, config: ForecastConfig, bills: DataFrame | None = None, due: DataFrame | None = None
+    ) -> None:
         self.sources = sources
         self.config = config
+        if bills is not None:
+            self.bills = bills
+        if due is not None:
+            self.due = due
 
     @built_once
     def rates(self) -> DataFrame:
@@ -81,14 +90,20 @@ class FlashModel:
         """The day of the latest completed row."""
         return self.bills.selectExpr("max(last_paid)").first()[0]
 
+    @built_once
+    def booked_lines(self) -> DataFrame:
+        """This month's revenue lines as the ledger has them."""
+        bills, rates = run_together(self.sources.spark, lambda: self.bills, lambda: self.rates)
+        base = billing.paying_base_in(billing.billable(bills, MONTH_END), self.config.current_month, MONTH_END)
+        return billing.in_gbp(billing.amortise_billing(base), rates)
+
     @built_once
     def month_end_lines(self) -> DataFrame:
         """This month's revenue lines, each with the users and revenue that are still to come."""
         config, month = self.config, self.config.current_month
-        steps = (lambda: self.last_paid or config.as_of, lambda: self.rates, lambda: self.ratio_renewals)
-        last_paid, rates, expected = run_together(self.sources.spark, *steps)
-        base = billing.paying_base_in(billing.billable(self.bills, MONTH_END), month, MONTH_END)
-        lines = month_end.attach_renewals(billing.in_gbp(billing.amortise_billing(base), rates), expected)
+        steps = (lambda: self.last_paid or config.as_of, lambda: self.booked_lines, lambda: self.ratio_renewals)
+        last_paid, booked, expected = run_together(self.sources.spark, *steps)
+        lines = month_end.attach_renewals(booked, expected)
         if shift_month(last_paid, 0) != month:
             logger.warning("the ledger runs to %s, so its run rate is not that of the month of %s", last_paid, month)
         lines = month_end.run_rate_remainder(lines, month, last_paid.day, config.one_off_term_types)

@@ -1,10 +1,13 @@
 """The prepared inputs that jobs of several subjects start from."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from runrate.config import ForecastConfig
 from runrate.operators.cohorts import cohort_seeds
 from runrate.operators.fx import month_start_rates
+from runrate.operators.selection import distinct_days
 from runrate.operators.subscriptions import adjust_expiry, eligible_subscriptions, observe_lifetimes
 from runrate.sources import Sources
 
@@ -24,3 +27,8 @@ def past_signups(sources: Sources, config: ForecastConfig) -> DataFrame:
 def monthly_rates(sources: Sources, config: ForecastConfig) -> DataFrame:
     """The GBP rate at which each currency is converted in each month, held still after the run date."""
     return month_start_rates(sources["fx_rates"], config.run_date, config.history_start, config.forecast_end)
+
+
+def run_dates(sources: Sources) -> list[date]:
+    """The days for which there is a snapshot, in order."""
+    return sorted(filter(None, distinct_days(sources["subscription_snapshots"], "run_date")))

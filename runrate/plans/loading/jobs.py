@@ -79,7 +79,7 @@ def load_assumption_sheets(
     """
     sources = Sources(spark, data_dir)
     figures = read_assumptions(spark, sheets_dir) if sheets_dir else parse_sheets(sources["sheet_lines"])
-    return _store_apart(figures, output_folder(spark, output_dir, "load_assumption_sheets"), "assumptions")
+    return store_apart(figures, output_folder(spark, output_dir, "load_assumption_sheets"), "assumptions")
 
 
 def load_curve_file(
@@ -90,7 +90,7 @@ def load_curve_file(
     The delivery is the CSV file `curve_file`, or else the table `curve_file_lines`.
     """
     lines = read_lines(spark, str(curve_file)) if curve_file else Sources(spark, data_dir)["curve_file_lines"]
-    return _store_apart(parse_curves(lines), output_folder(spark, output_dir, "load_curve_file"), "curves")
+    return store_apart(parse_curves(lines), output_folder(spark, output_dir, "load_curve_file"), "curves")
 
 
 def fx_daily_rates(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -109,7 +109,7 @@ def subscription_history(spark: SparkSession, data_dir: str, output_dir: str | N
     return write_table(versions, output_folder(spark, output_dir, "subscription_history"))
 
 
-def _store_apart(judged: DataFrame, folder: str, name: str) -> DataFrame:
+def store_apart(judged: DataFrame, folder: str, name: str) -> DataFrame:
     """Write accepted rows to the table `name` and the others, raw text included, to `quarantine`."""
     accepted = judged.where(IS_ACCEPTED).drop("verdict", "line_text")
     writes = (

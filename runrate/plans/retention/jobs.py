@@ -1,6 +1,6 @@
 """Jobs that measure retention from subscription snapshots."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from typing import Any
 
@@ -14,7 +14,7 @@ from runrate.models.decay import fit_tails
 from runrate.models.hazards import hazard_ratios
 from runrate.operators.cohorts import actual_panel, take_census
 from runrate.operators.selection import sample_segments, slice_segment
-from runrate.operators.subscriptions import daily_base, grace_outcomes
+from runrate.operators.subscriptions import IS_IN_GRACE, daily_base, grace_outcomes, is_drawn_lost
 from runrate.operators.survival import confidence_bands, fit_curves, kaplan_meier, life_table
 from runrate.plans.inputs import lifetimes
 from runrate.sources import Sources
@@ -117,3 +117,21 @@ def grace_loss_rate(spark: SparkSession, data_dir: str, config: ForecastConfig =
     sources = Sources(spark, data_dir)
     is_over = F.col("run_date") < config.run_date - timedelta(days=config.grace_days)
     return grace_outcomes(sources["subscription_snapshots"].where(is_over), sources.snapshot(config.run_date))
+
+
+def seeded_loss_draw(
+    spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG, seeds: Sequence[int] = (1, 2, 3)
+) -> DataFrame:
+    """Which subscriptions in a grace period each seed draws as lost, with the chance `config.loss_rate`.
+
+    The draw is a hash of seed and id, so it is the same on every run date and patterned ids cannot bias it. Set
+    `loss_seed` to one of the seeds to have the budget's curves and panel use that draw.
+    """
+    expiry = "user_access_expiration_date"
+    in_grace = Sources(spark, data_dir)["subscription_snapshots"].where(IS_IN_GRACE)
+    once = in_grace.select("run_date", "subscription_id", expiry).distinct()
+    draws = [
+        F.struct(F.lit(seed).alias("seed"), is_drawn_lost(config.loss_rate, seed).alias("is_lost")) for seed in seeds
+    ]
+    adjusted = f"date_sub({expiry}, if(is_lost, {config.grace_days}, 0)) AS adjusted_expiry"
+    return once.select("*", F.inline(F.array(*draws))).selectExpr("seed", *once.columns, "is_lost", adjusted)
