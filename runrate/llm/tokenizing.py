@@ -1,10 +1,12 @@
 """Encodes texts with a `tokenizers` vocabulary, asking the tokenizer only once for each distinct word.
 
-Most tokenizers never merge across the space before a word. A text can then be cut at those spaces and its ids put
-together from the ids of its chunks, which repeat so often that this is several times faster.
+Most tokenizers never merge across the space before a word, nor across the punctuation after it. A text can then be
+cut there and its ids put together from the ids of its chunks, which repeat so often that this is several times
+faster. For the same reason, new words can be encoded as one running text, which spares the cost per text.
 """
 
 import os
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -14,15 +16,20 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from runrate.llm.arrays import from_binary
+from runrate.llm.arrays import bounds_of, count_between, from_binary, to_binary
 
 END_ID = 0
 
 # The UTF-8 bytes with which a white-space or control character can begin.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_PROBES = ["It's one of the  best, isn't it?\n\n  1 000 of  \tthe é ́ Σ 字 . ", " in the end"]
+_PROBES = ["It's one of the  best, isn't it?\n\n  1 000 of  \tthe é ́ Σ 字 . ", " in the end", "So, it.\n\nIs it?\nNo: a.b!"]
+_IS_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
 _CACHE_BYTES = 48 << 20
 _CHUNKS_PER_CALL = 5_000
+_CHUNKS_PER_TEXT = 50
+# ASCII chunks that end in a visible character, so that counting those tells at which token each chunk ends.
+_PLAIN_CHUNK = r"\A [[:alnum:]]([!-~\n]*[!-~])?\z"
+_VISIBLE = re.compile("[!-~]")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -48,7 +55,7 @@ def shared_encoder(spark: SparkSession, path: str) -> Callable[[], "Encoder"]:
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, followed by `END_ID`.
 
-    A vocabulary that encodes a few probe texts differently when they are cut at spaces is given whole texts.
+    A vocabulary that encodes a few probe texts differently when they are cut is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -56,19 +63,29 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        added = [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._starts_word = ~np.isin(np.arange(256), _SPACE_LEADS + added)
+        added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._starts_word = ~np.isin(np.arange(256), _SPACE_LEADS + [token[0] for token in added])
+        self._closing_marks = set(b".,;:!?").difference(*added)
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
+        vocabulary = self._tokenizer.get_vocab()
+        self._visible = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._visible[[*vocabulary.values()]] = [len(_VISIBLE.findall(t.removesuffix(suffix))) for t in vocabulary]
         self._forget()
         whole = [token for ids in self._tokenize(pa.array(_PROBES)).to_pylist() for token in (*ids, END_ID)]
         if self.encode(pa.array(_PROBES))[0].tolist() != whole:
             self._starts_word[:] = False
+            self._closing_marks.clear()
+            self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as unsigned 32-bit integers, and the bounds of each text's ids."""
         data, bounds = from_binary(texts, np.uint8)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[spaces[self._starts_word[data[spaces + 1]]]] = True
+        for mark in self._closing_marks:
+            before = np.flatnonzero(data[1:] == mark)
+            is_edge[before[_IS_LETTER[data[before]]] + 1] = True
         is_edge[bounds] = True
         edges = np.flatnonzero(is_edge)
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
@@ -86,12 +103,31 @@ class Encoder:
         places = np.full(len(chunks), -1)
         places[wanted_as[cached]] = cached
         missing = np.flatnonzero(places < 0)
-        places[missing] = len(self._chunks) + np.arange(len(missing))
-        new = chunks.take(missing)
-        parts = (self._tokenize(new.slice(first, _CHUNKS_PER_CALL)) for first in range(0, len(new), _CHUNKS_PER_CALL))
-        self._chunks, self._ids = pa.concat_arrays([self._chunks, new]), pa.concat_arrays([self._ids, *parts])
+        plain = pc.match_substring_regex(chunks.take(missing), _PLAIN_CHUNK).to_numpy(zero_copy_only=False)
+        plain = plain & self._starts_word.any()
+        new = np.concatenate((missing[plain], missing[~plain]))
+        places[new] = len(self._chunks) + np.arange(len(new))
+        parts = [
+            tokenize(chunks.take(group[first : first + _CHUNKS_PER_CALL]))
+            for tokenize, group in ((self._tokenize_joined, missing[plain]), (self._tokenize, missing[~plain]))
+            for first in range(0, len(group), _CHUNKS_PER_CALL)
+        ]
+        self._chunks = pa.concat_arrays([self._chunks, chunks.take(new)])
+        self._ids = pa.concat_arrays([self._ids, *parts])
         return self._ids.take(places)
 
+    def _tokenize_joined(self, chunks: pa.Array) -> pa.Array:
+        """The ids of plain chunks, encoded as running text; one by one if the tokens do not spell them out."""
+        data, bounds = from_binary(chunks, np.uint8)
+        texts = to_binary(data, np.append(bounds[:-1:_CHUNKS_PER_TEXT], bounds[-1])).view(pa.string())
+        ids = self._tokenize(texts).flatten()
+        spelt = bounds_of(self._visible[ids.to_numpy()])
+        wanted = bounds_of(count_between(data > ord(" "), bounds))
+        edges = np.searchsorted(spelt, wanted)
+        if edges[-1] != len(ids) or (spelt[edges] != wanted).any():
+            return self._tokenize(chunks)
+        return pa.ListArray.from_arrays(edges.astype(np.int32), ids)
+
     def _tokenize(self, texts: pa.Array) -> pa.Array:
         encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))

@@ -16,7 +16,7 @@ from runrate.llm.token_store import TokenStore, write_token_store
 from runrate.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, corpus, no_documents, prose, rows_of
 
-FRAGMENTS = [*" \n\t  ́aZ7.é字🙂Σ<", " ", " ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t  ́aZ7.é字🙂Σ<", " ", " ", "'s", ",", "?", "the", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("vocabulary", [STORE_VOCABULARY, PACKING_VOCABULARY])
@@ -75,3 +75,15 @@ def test_a_large_vocabulary_that_merges_across_spaces_is_stored_exactly(spark, t
 def test_an_empty_table_gives_a_store_without_keys(spark, tmp_path):
     store = write_token_store(no_documents(spark), tmp_path, tokenizer_file(STORE_VOCABULARY))
     assert store.fetch(store.keys(spark)).isEmpty() and store.get(0) is None
+
+
+@pytest.mark.parametrize("vocabulary", [STORE_VOCABULARY, PACKING_VOCABULARY])
+def test_words_encoded_as_running_text_keep_their_own_ids(vocabulary):
+    # Random made-up words, more than one call to the tokenizer takes.
+    letters = np.random.default_rng(3).choice([*"etaoinshrTA19'.,<|/>\n    "], (40, 2000))
+    texts = ["".join(row) for row in letters]
+    texts += [" ".join(reversed(text.split(" "))) for text in texts]
+    definition = Path(tokenizer_file(vocabulary)).read_text(encoding="utf-8")
+    ids, bounds = Encoder(definition).encode(pa.array(texts))
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [[*encoding.ids, 0] for encoding in expected]
