@@ -235,5 +235,4 @@ def test_bands_from_five_earlier_years_cover_subscribers_and_revenue(spark, larg
     months = pd.concat(years).merge(actual)
     assert len(months) == 60
     for figure in ("users", "revenue"):
-        print("COVERAGE", figure, months[figure].between(months[f"{figure}_lower"], months[f"{figure}_upper"]).sum(), (months[f"{figure}_upper"] / months[f"{figure}_lower"]).describe().round(2).to_dict())
         assert months[figure].between(months[f"{figure}_lower"], months[f"{figure}_upper"]).mean() >= 0.8
