@@ -78,7 +78,10 @@ def test_a_late_file_is_taken_in_however_old_its_rows_and_nothing_is_copied(spar
     for name, rows in late.items():
         os.utime(f"{land(data_dir / name, rows)}/1.parquet", (1e9, 1e9))
     assert_same(job(spark, data_dir, output_dir), query(awkward, statement(job.__name__)))
-    assert not [*output_dir.glob("parts-*"), *output_dir.glob("checkpoint-*")]
+    assert not [*output_dir.glob("parts-*")]
+    # The late snapshot rows add subscriptions that are due, so the tracker must read their earlier payments again.
+    rebuilds = ["checkpoint-1"] if job is jobs.stream_renewal_tracker else []
+    assert [path.name for path in output_dir.glob("checkpoint-*")] == rebuilds
 
 
 def test_a_file_of_the_same_load_is_read_once_and_earlier_files_never_again(spark, tmp_path):
