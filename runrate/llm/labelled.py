@@ -20,9 +20,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_b
 
     `labels` has `doc_id` and `label`. Labels other than 0 and 1 are ignored, and 1 wins where a document has both.
     Documents are taken in the order of `draw`, a hash of the id. Copies of a text with the same label count once,
-    so that a large group of them cannot outvote the rest.
+    so that a large group of them cannot outvote the rest. The choice is made on hashes and sizes alone, so the
+    only texts that are shuffled or stored are those of the sample.
     """
-    rows = texts_of(docs)
+    rows = texts_of(docs).withColumns({"text_hash": F.xxhash64("text"), "size": F.octet_length("text")})
     chosen = (
         labels.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "try_cast(label AS INT) AS label")
         .where("label IN (0, 1)")
@@ -33,10 +34,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_b
         .orderBy("draw")
         .limit(max_examples)
     )
-    examples = rows.join(as_lookup(chosen, max_examples), "doc_id").where(F.octet_length("text") <= max_bytes)
-    distinct = examples.repartition("text", "label").groupBy("text", "label").agg(F.min("draw").alias("draw"))
-    sample = materialise(distinct)
-    sizes = sorted(sample.groupBy("draw").agg(F.sum(F.octet_length("text"))).collect())
-    totals = accumulate(size for _, size in sizes)
-    too_late = next((draw for (draw, _), total in zip(sizes, totals) if total > max_bytes), None)
-    return sample if too_late is None else sample.where(F.col("draw") < too_late)
+    candidates = rows.where(F.col("size") <= max_bytes).join(as_lookup(chosen, max_examples), "doc_id")
+    firsts = materialise(candidates.groupBy("text_hash", "size", "label").agg(F.min("draw").alias("draw")))
+    draws = sorted(firsts.groupBy("draw").agg(F.sum("size").alias("size"), F.count("*").alias("texts")).collect())
+    totals = accumulate(row.size for row in draws)
+    too_late = next((row.draw for row, total in zip(draws, totals) if total > max_bytes), None)
+    taken = firsts if too_late is None else firsts.where(F.col("draw") < too_late)
+    taken = as_lookup(taken, sum(row.texts for row in draws))
+    sample = rows.withColumn("draw", F.xxhash64("doc_id")).join(taken, ["draw", "text_hash", "size"])
+    return materialise(sample.select("text", "label", "draw").distinct())
