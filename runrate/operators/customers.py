@@ -43,15 +43,20 @@ def cash_by_cohort(ledger: DataFrame) -> DataFrame:
     )
 
 
-def paid_within(due: DataFrame, ledger: DataFrame, day: str, grace_days: int) -> DataFrame:
+def payment_days(ledger: DataFrame) -> DataFrame:
+    """The days on which each subscription paid, as `paid_on`. However many its payments, the calendar bounds them."""
+    payments = ledger.where(f"{IS_PAYMENT} AND subscription_id IS NOT NULL")
+    return payments.selectExpr("subscription_id", "date(paid_at) AS paid_on").distinct()
+
+
+def paid_within(due: DataFrame, payments: DataFrame, day: str, grace_days: int) -> DataFrame:
     """Add `days_late`: how long after `day` a subscription first paid, null if not within the grace days.
 
-    `due` has one row per subscription. Only its payments within the grace days are aggregated.
+    `due` has one row per subscription, and `payments` are `payment_days`.
     """
-    payments = ledger.where(IS_PAYMENT).selectExpr("subscription_id", "date(paid_at) AS _paid_on")
     earliest = (
         payments.join(due.select("subscription_id", day), "subscription_id")
-        .withColumn("days_late", F.datediff("_paid_on", day))
+        .withColumn("days_late", F.datediff("paid_on", day))
         .where(F.col("days_late").between(0, grace_days))
         .groupBy("subscription_id")
         .agg(F.min("days_late").alias("days_late"))
@@ -72,7 +77,8 @@ def trial_outcomes(snapshot: DataFrame, ledger: DataFrame, run_date: date, grace
     )
     is_decided = F.col("trial_end") < run_date - timedelta(days=grace_days)
     converted = F.when(is_decided, F.expr("int(days_late IS NOT NULL)"))
-    return paid_within(trials, ledger, "trial_end", grace_days).withColumn("converted", converted).drop("days_late")
+    paid = paid_within(trials, payment_days(ledger), "trial_end", grace_days)
+    return paid.withColumn("converted", converted).drop("days_late")
 
 
 def conversion_rates(outcomes: DataFrame) -> DataFrame:

@@ -39,6 +39,18 @@ def compact_versions(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def count_arrivals(snapshots: DataFrame) -> DataFrame:
+    """Per run date, the `subscriptions` present and, as `first_seen_count`, those that no earlier date has."""
+    return (
+        snapshots.dropna(subset=["subscription_id"])
+        .select("subscription_id", "run_date")
+        .distinct()
+        .withColumn("first_seen", F.min("run_date").over(Window.partitionBy("subscription_id")))
+        .groupBy("run_date")
+        .agg(F.expr("count(*) AS subscriptions"), F.expr("count_if(run_date = first_seen) AS first_seen_count"))
+    )
+
+
 def snapshot_state(snapshot: DataFrame) -> DataFrame:
     """Snapshot rows in the shape of the state table, as if nothing else were known."""
     return snapshot.selectExpr("subscription_id", *_STATE, "run_date AS first_seen", "run_date AS last_seen")

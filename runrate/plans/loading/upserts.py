@@ -1,12 +1,13 @@
 """Standing tables that take in new loads without rebuilding their history.
 
-A table notes the source files that it holds in the same step that publishes the rows. So a job that is stopped or
-repeated neither loses a load nor counts one twice, and a file that lands late is taken in however old its rows are.
-If a file that was taken in is rewritten or removed, the table is rebuilt.
+A table publishes the register of its source files in the same step as its rows. So a job that is stopped or repeated
+neither loses a load nor counts one twice, a file that lands late is taken in however old its rows are, and a file
+that expires changes no row. Only a rewritten file, or the caller's `rebuild`, starts the table afresh; readers keep
+the old rows until the new ones are whole. An unasked rebuild that would lose expired files raises a `HistoryError`.
 """
 
 import logging
-from collections.abc import Callable, Iterator
+from abc import ABC, abstractmethod
 from datetime import date, datetime
 from itertools import pairwise
 from typing import Any
@@ -20,6 +21,9 @@ from runrate.operators.history import merge_states, snapshot_state
 from runrate.operators.ledger import IS_SETTLED
 from runrate.operators.selection import cut_points, distinct_days
 from runrate.sources import Sources, scan_snapshot
+from runrate.sources.archive import SnapshotArchive
+from runrate.sources.files import TableFiles
+from runrate.sources.intake import Intake
 from runrate.storage import ResultTable, output_folder
 
 logger = logging.getLogger(__name__)
@@ -28,83 +32,124 @@ _BILLING_KEY = ("user_id", "term_id", "currency", "tax_type", "year_month")
 
 
 def upsert_user_billing(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, rebuild: bool = False
 ) -> DataFrame:
     """Bring the table of monthly billing per user up to date, in `batches` steps of rising load time, and return it.
 
     One row per user, term, currency, kind of transaction and booking month. Only ledger files that the table lacks
     are read, and a step rewrites only the months that its rows belong to.
     """
-    sources = Sources(spark, data_dir)
     table = ResultTable(spark, output_folder(spark, output_dir, "upsert_user_billing"), "year_month")
+    return UserBilling(table, batches).take_in(Sources(spark, data_dir).files("transaction_log"), rebuild)
 
-    def load_ranges(ledger: DataFrame) -> list[tuple[str | None, str]]:
-        return list(pairwise([None, *(cut.isoformat() for cut in cut_points(ledger, "loaded_at", batches))]))
 
-    for ledger, (after, through), progress in _open_steps(table, sources, "transaction_log", load_ranges):
-        loads = ledger.where(F.col("loaded_at") <= moment(datetime.fromisoformat(through)))
-        rows = _billing_rows(loads.where(F.col("loaded_at") > moment(datetime.fromisoformat(after))) if after else loads)
-        if table.exists:
-            rows = rows.unionByName(table.read(distinct_days(rows, "year_month")))
-        table.replace_partitions(_sum_billing(rows), **progress)
-    return table.read() if table.exists else _sum_billing(_billing_rows(sources["transaction_log"]))
-
-
-def upsert_subscription_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_subscription_state(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rebuild: bool = False,
+    archive_dir: str | None = None,
+) -> DataFrame:
     """Merge the snapshots in new files, oldest first, into a table of every subscription's latest known state.
 
     A run date is merged again whenever more of it lands. A subscription that the newest one lacks keeps its last
-    state and is marked `is_missing`.
+    state and is marked `is_missing`. With `archive_dir` the snapshots are archived as well, so that a file can still
+    be corrected after others have expired.
     """
-    sources, name = Sources(spark, data_dir), "subscription_snapshots"
     table = ResultTable(spark, output_folder(spark, output_dir, "upsert_subscription_state"))
+    archive = SnapshotArchive(spark, archive_dir) if archive_dir else None
+    return SubscriptionState(table).take_in(Sources(spark, data_dir).files("subscription_snapshots"), rebuild, archive)
+
+
+class StandingTable(ABC):
+    """A table into which the rows of new source files are merged, a published step at a time."""
+
+    def __init__(self, table: ResultTable) -> None:
+        self.table = table
+
+    @abstractmethod
+    def plan(self, rows: DataFrame) -> list:
+        """Cut the rows of some files into steps that JSON can hold; there is one even without rows."""
+
+    @abstractmethod
+    def merge(self, table: ResultTable, rows: DataFrame, step: Any, **progress: Any) -> None:
+        """Merge one step of the rows into a table, and publish it with these notes."""
+
+    def take_in(self, source: TableFiles, rebuild: bool = False, archive: SnapshotArchive | None = None) -> DataFrame:
+        """Merge what the table lacks of a source, and return the table.
+
+        Files that a stopped run had begun are finished first, by the steps planned then, so that files which have
+        landed since cannot shift the cuts.
+        """
+        if archive:
+            archive.take_in(source)
+        table, register = self.table, self.table.attachment()
+        intake = Intake(source, register)
+        if rebuild or intake.count("changed") or (register is None and not table.is_blank):
+            logger.warning("rebuilding %s", table.root)
+            restored, table = intake.start_over(archive, accept_loss=rebuild), table.successor()
+            if restored is not None:
+                self._load(table, restored, intake.register([]))
+        elif steps := table.notes.get("steps_left"):
+            self._merge_steps(table, source.read(intake.last_load()), steps, table.notes["attachment"])
+
+        if intake.count("new"):
+            for files in intake.loads():
+                self._load(table, source.read(files), intake.register(files))
+        elif not table.exists:
+            self._load(table, source.read([]), intake.register())
+        elif intake.has_news:
+            table.annotate(attachment=table.attach(intake.register()))
+        if table is not self.table:
+            self.table.adopt(table)
+        return self.table.read()
+
+    def _load(self, table: ResultTable, rows: DataFrame, register: DataFrame) -> None:
+        self._merge_steps(table, rows, self.plan(rows), table.attach(register))
+
+    def _merge_steps(self, table: ResultTable, rows: DataFrame, steps: list, attachment: str) -> None:
+        for done, step in enumerate(steps, 1):
+            self.merge(table, rows, step, attachment=attachment, steps_left=steps[done:])
 
-    def run_dates(snapshots: DataFrame) -> list[str]:
-        return sorted(day.isoformat() for day in distinct_days(snapshots, "run_date"))
 
-    for snapshots, run_date, progress in _open_steps(table, sources, name, run_dates):
-        states = snapshot_state(scan_snapshot(snapshots, date.fromisoformat(run_date)))
-        if table.exists:
-            states = states.unionByName(table.read().drop("is_missing"))
-        newest = max(run_date, table.notes.get("newest_run_date", run_date))
-        is_missing = F.col("last_seen") < date.fromisoformat(newest)
-        table.replace(merge_states(states).withColumn("is_missing", is_missing), newest_run_date=newest, **progress)
-    return table.read() if table.exists else snapshot_state(sources[name]).withColumn("is_missing", F.lit(False))
+class UserBilling(StandingTable):
+    """Monthly billing per user. A step is a range of load times, open at a missing end."""
 
+    def __init__(self, table: ResultTable, batches: int) -> None:
+        super().__init__(table)
+        self.batches = batches
 
-def _open_steps(
-    table: ResultTable, sources: Sources, name: str, plan: Callable[[DataFrame], list]
-) -> Iterator[tuple[DataFrame, Any, dict[str, list]]]:
-    """What a table still lacks of a source: the rows of some files, a step of them, and the notes to publish with it.
+    def plan(self, rows: DataFrame) -> list[tuple[str | None, str | None]]:
+        cuts = cut_points(rows, "loaded_at", self.batches)[:-1]
+        return list(pairwise([None, *(cut.isoformat() for cut in cuts), None]))
 
-    `plan` cuts the rows of new files into steps. Files that a stopped run had begun are finished first, by the
-    steps planned then, so that files which have landed since cannot shift the cuts.
-    """
-    files = sources.files(name)
-    if table.notes and not ("files" in table.notes and {*table.notes["files"]} <= files.keys()):
-        logger.warning("%s no longer holds the files behind %s; rebuilding", name, table.root)
-        table.clear()
-    taken = table.notes.get("files", [])
-
-    def steps_of(begun: list[str], all_taken: list[str], steps: list | None) -> Iterator:
-        rows = sources.read_files(name, (files[identity] for identity in begun))
-        steps = steps or plan(rows)
-        for done, step in enumerate(steps, 1):
-            yield rows, step, {"files": all_taken, "begun_files": begun, "steps_left": steps[done:]}
-
-    if table.notes.get("steps_left"):
-        yield from steps_of(table.notes["begun_files"], taken, table.notes["steps_left"])
-    if new := sorted(files.keys() - taken):
-        yield from steps_of(new, sorted(files), None)
+    def merge(self, table: ResultTable, rows: DataFrame, step: Any, **progress: Any) -> None:
+        after, through = step
+        if after:
+            rows = rows.where(F.col("loaded_at") > moment(datetime.fromisoformat(after)))
+        if through:
+            rows = rows.where(F.col("loaded_at") <= moment(datetime.fromisoformat(through)))
+        billed = rows.where(IS_SETTLED).selectExpr(
+            *_BILLING_KEY, "local_price AS summed_local_price", "1L AS ledger_rows", "loaded_at AS last_loaded_at"
+        )
+        if table.exists:
+            billed = billed.unionByName(table.read(distinct_days(billed, "year_month")))
+        totals = billed.groupBy(*_BILLING_KEY).agg(
+            money_total("summed_local_price"), total("ledger_rows"), F.expr("max(last_loaded_at) AS last_loaded_at")
+        )
+        table.replace_partitions(totals, **progress)
 
 
-def _billing_rows(ledger: DataFrame) -> DataFrame:
-    return ledger.where(IS_SETTLED).selectExpr(
-        *_BILLING_KEY, "local_price AS summed_local_price", "1L AS ledger_rows", "loaded_at AS last_loaded_at"
-    )
+class SubscriptionState(StandingTable):
+    """Every subscription's latest known state. A step is a run date."""
 
+    def plan(self, rows: DataFrame) -> list[str]:
+        return sorted(day.isoformat() for day in distinct_days(rows, "run_date") or [date.min])
 
-def _sum_billing(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_BILLING_KEY).agg(
-        money_total("summed_local_price"), total("ledger_rows"), F.expr("max(last_loaded_at) AS last_loaded_at")
-    )
+    def merge(self, table: ResultTable, rows: DataFrame, step: Any, **progress: Any) -> None:
+        states = snapshot_state(scan_snapshot(rows, date.fromisoformat(step)))
+        if table.exists:
+            states = states.unionByName(table.read().drop("is_missing"))
+        newest = max(step, table.notes.get("newest_run_date", step))
+        is_missing = F.col("last_seen") < moment(date.fromisoformat(newest))
+        table.replace(merge_states(states).withColumn("is_missing", is_missing), newest_run_date=newest, **progress)

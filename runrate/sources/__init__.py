@@ -1,5 +1,7 @@
-"""The input tables, their declared schemas, and the readers of hand-kept CSV files."""
+"""The input tables, their declared schemas, the files behind them, and the readers of hand-kept CSV files."""
 
-from runrate.sources.tables import SchemaError, Sources, scan_snapshot, scan_table
+from runrate.sources.intake import HistoryError
+from runrate.sources.schemas import SchemaError
+from runrate.sources.tables import Sources, named_tables, scan_snapshot, scan_table
 
-__all__ = ["SchemaError", "Sources", "scan_snapshot", "scan_table"]
+__all__ = ["HistoryError", "SchemaError", "Sources", "named_tables", "scan_snapshot", "scan_table"]

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame, SparkSession
+
 Schema = Mapping[str, str]
 
 TRANSACTION_LOG = {
@@ -123,6 +125,28 @@ TABLES: Mapping[str, Schema] = {
 }
 
 
+class SchemaError(ValueError):
+    """An input lacks a declared column or holds it in another type."""
+
+
+def conform(table: DataFrame, schema: Schema, name: str) -> DataFrame:
+    """The declared columns of a table in their declared order, or a `SchemaError` naming every fault."""
+    found = dict(table.dtypes)
+    faults = [
+        f"{column} is {found.get(column, 'missing')}, expected {kind}"
+        for column, kind in schema.items()
+        if found.get(column) != kind
+    ]
+    if faults:
+        raise SchemaError(f"{name}: {'; '.join(faults)}")
+    return table if list(found) == list(schema) else table.select(*schema)
+
+
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """An empty table with these columns, which the optimiser knows to be empty."""
+    return spark.range(1).limit(0).selectExpr(*(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items()))
+
+
 def ddl(schema: Schema) -> str:
     """A schema in the form that Spark's readers take."""
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())

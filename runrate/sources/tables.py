@@ -1,27 +1,20 @@
 """Reads the input tables, refusing any whose columns differ from the declared ones."""
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Mapping
+from copy import copy
 from datetime import date
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runrate.parallel import run_together
-from runrate.sources.schemas import TABLES, Schema
-from runrate.storage.files import Folder
+from runrate.sources.files import TableFiles
+from runrate.sources.schemas import TABLES, Schema, conform
 
-
-class SchemaError(ValueError):
-    """An input lacks a declared column or holds it in another type."""
-
-
-class SourceFile(NamedTuple):
-    """One Parquet file of a table, with its length in bytes."""
-
-    path: str
-    length: int
+# Where the inputs are: a folder of `<table>.parquet`, or the name of each table in the session's catalog.
+Origin = str | Mapping[str, str]
 
 
 def scan_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -33,17 +26,10 @@ def scan_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return conform(spark.read.parquet(path), schema, path)
 
 
-def conform(table: DataFrame, schema: Schema, name: str) -> DataFrame:
-    """The declared columns of a table in their declared order, or a `SchemaError` naming every fault."""
-    found = dict(table.dtypes)
-    faults = [
-        f"{column} is {found.get(column, 'missing')}, expected {kind}"
-        for column, kind in schema.items()
-        if found.get(column) != kind
-    ]
-    if faults:
-        raise SchemaError(f"{name}: {'; '.join(faults)}")
-    return table if list(found) == list(schema) else table.select(*schema)
+def scan_named(spark: SparkSession, name: str, schema: Schema) -> DataFrame:
+    """The declared columns of a catalog table or view, as it stands now rather than as the session last saw it."""
+    spark.catalog.refreshTable(name)
+    return conform(spark.table(name), schema, name)
 
 
 def scan_snapshot(snapshots: DataFrame, run_date: date) -> DataFrame:
@@ -51,47 +37,52 @@ def scan_snapshot(snapshots: DataFrame, run_date: date) -> DataFrame:
     return snapshots.where(F.col("run_date") == run_date)
 
 
-class Sources:
-    """The input tables of one folder, each stored as `<name>.parquet` and opened on first use.
+def named_tables(namespace: str, **elsewhere: str) -> dict[str, str]:
+    """The catalog name of every input: `<namespace>.<table>`, except for those that are named `elsewhere`."""
+    if unknown := sorted(elsewhere.keys() - TABLES.keys()):
+        raise ValueError(f"unknown input tables: {', '.join(unknown)}")
+    return {table: f"{namespace}.{table}" for table in TABLES} | elsewhere
 
-    A table that lives elsewhere, for example in a catalog, is passed as a keyword argument.
-    """
 
-    def __init__(self, spark: SparkSession, folder: str, **tables: DataFrame) -> None:
+class Sources:
+    """The input tables of one `Origin`, each opened on first use. A keyword argument supplies a table directly."""
+
+    def __init__(self, spark: SparkSession, origin: Origin, **tables: DataFrame) -> None:
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self._names = dict(origin) if isinstance(origin, Mapping) else None
+        self._folder = str(origin).rstrip("/") if self._names is None else None
         self._tables = {name: conform(table, TABLES[name], name) for name, table in tables.items()}
+        self._supplied = set(tables)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = scan_table(self.spark, self.path(name), TABLES[name])
+            self._tables[name] = self._open(name)
         return self._tables[name]
 
-    def path(self, name: str) -> str:
-        """Where a table is stored."""
-        return f"{self.folder}/{name}.parquet"
+    def has_files(self, name: str) -> bool:
+        """Whether a table is read from the folder, so that its files can be followed."""
+        return self._names is None and name not in self._supplied
 
-    def is_one_file(self, name: str) -> bool:
-        """Whether a table is a lone file rather than a folder."""
-        return Folder(self.spark, self.path(name)).is_file("")
+    def files(self, name: str) -> TableFiles:
+        """The files of a table in the folder."""
+        if not self.has_files(name):
+            raise ValueError(f"this job follows the files of {name}, so it needs that table in a folder")
+        return TableFiles(self.spark, self._path(name), TABLES[name])
 
     def check(self, *names: str) -> None:
         """Open the tables now, so that a faulty one stops a job before it has written anything."""
         run_together(self.spark, *(partial(self.__getitem__, name) for name in names))
 
     def version(self, *names: str) -> str:
-        """Text that changes when any file of the tables is added, removed or rewritten. No row is read."""
-        return self._listing(*names).selectExpr("hex(bit_xor(identity))").first()[0]
+        """Text that changes whenever one of the tables may have. No row is read.
 
-    def files(self, name: str) -> dict[str, SourceFile]:
-        """The files of a table, under identities that change when a file is rewritten. No row is read."""
-        listed = self._listing(name).selectExpr("hex(identity)", "path", "length").collect()
-        return {identity: SourceFile(path, length) for identity, path, length in listed}
+        Only files show that a table is unchanged; for any other table the text is new each time.
+        """
 
-    def read_files(self, name: str, files: Iterable[SourceFile]) -> DataFrame:
-        """The rows in some of a table's files."""
-        reader = self.spark.read if self.is_one_file(name) else self.spark.read.option("basePath", self.path(name))
-        return conform(reader.parquet(*(file.path for file in files)), TABLES[name], self.path(name))
+        def version_of(name: str) -> str:
+            return self.files(name).version() if self.has_files(name) else uuid.uuid4().hex
+
+        return " ".join(run_together(self.spark, *(partial(version_of, name) for name in names)))
 
     def snapshot(self, run_date: date) -> DataFrame:
         """The subscription snapshot of one run date."""
@@ -99,11 +90,16 @@ class Sources:
 
     def replacing(self, **tables: DataFrame) -> "Sources":
         """The same sources with some tables swapped for derived ones, which are taken as they are."""
-        swapped = Sources(self.spark, self.folder)
-        swapped._tables = self._tables | tables
+        swapped = copy(self)
+        swapped._tables, swapped._supplied = self._tables | tables, self._supplied | tables.keys()
         return swapped
 
-    def _listing(self, *names: str) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load([self.path(name) for name in names])
-        return files.selectExpr("xxhash64(path, length, modificationTime) AS identity", "path", "length")
+    def _path(self, name: str) -> str:
+        return f"{self._folder}/{name}.parquet"
+
+    def _open(self, name: str) -> DataFrame:
+        if self._names is None:
+            return scan_table(self.spark, self._path(name), TABLES[name])
+        if name not in self._names:
+            raise ValueError(f"no catalog table was named for the input {name}")
+        return scan_named(self.spark, self._names[name], TABLES[name])

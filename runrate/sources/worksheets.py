@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runrate.functions.numbers import finite, parse_decimal
-from runrate.sources.schemas import EXTERNAL_CURVES
-from runrate.sources.tables import SchemaError
+from runrate.sources.schemas import EXTERNAL_CURVES, SchemaError
 
 IS_ACCEPTED = "verdict = 'accepted'"
 CHANNEL_SHEETS = ("cvr", "share")

@@ -17,6 +17,10 @@ class Folder:
         """The root with its scheme, which names the same place for any program on any machine."""
         return self._files.makeQualified(self._path_class(self.root)).toString()
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._files.mkdirs(self._path_class(self.root))
+
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder; none if it does not exist."""
         path = self._path(folder)

@@ -12,9 +12,10 @@ Nothing is ever deleted; `superseded` lists what a retention policy may remove.
 import json
 import logging
 import uuid
-from typing import Any
+from copy import copy
+from typing import Any, Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from runrate.storage.files import Folder
 
@@ -34,6 +35,7 @@ class Publication:
         newest = max((name for name in self._folder.names(_RECORDS) if name.endswith(".json")), default=None)
         self._number = int(newest.removesuffix(".json")) if newest else 0
         self._record = json.loads(self._folder.read_text(f"{_RECORDS}/{newest}")) if newest else None
+        self._is_visible = True
 
     @property
     def exists(self) -> bool:
@@ -51,7 +53,7 @@ class Publication:
 
     def superseded(self) -> list[str]:
         """The folders that the current data does not use, except those of a write that may still be running."""
-        in_use, unused = set(self._current()["folders"]), []
+        in_use, unused = {*self._current()["folders"], self.notes.get("attachment", "")}, []
         partly_in_use = {folder.partition("/")[0] for folder in in_use}
         for write in self._folder.names(""):
             if not _WRITE < write < self._next_write_prefix() or write in in_use:
@@ -63,6 +65,33 @@ class Publication:
                 unused.append(write)
         return [f"{self.root}/{folder}" for folder in unused]
 
+    def attach(self, rows: DataFrame) -> str:
+        """Store a table that describes the data. Publishing the result as the note `attachment` makes it current."""
+        write = self._new_write()
+        rows.write.parquet(f"{self.root}/{write}")
+        return write
+
+    def attachment(self) -> DataFrame | None:
+        """The table that was published together with the current data, such as the register of its source files."""
+        write = self.notes.get("attachment")
+        return self.spark.read.parquet(f"{self.root}/{write}") if write else None
+
+    def annotate(self, **notes: Any) -> None:
+        """Change some notes, and leave the data and the other notes as they are."""
+        record = self._record or {"folders": [], "schema": {}}
+        if self.notes | notes != self.notes:
+            self._publish(record["folders"], record["schema"], self.notes | notes)
+
+    def successor(self) -> Self:
+        """An empty twin in the same folder. Readers see nothing that it publishes until it is adopted."""
+        twin = copy(self)
+        twin._record, twin._is_visible = None, False
+        return twin
+
+    def adopt(self, successor: Self) -> None:
+        """Replace data and notes, in one step, with those of a `successor`."""
+        self._publish(**successor._current())
+
     def _current(self) -> dict[str, Any]:
         if self._record is None:
             raise FileNotFoundError(f"nothing has been published in {self.root}")
@@ -77,15 +106,8 @@ class Publication:
     def _publish(self, folders: list[str], schema: dict[str, Any], notes: dict[str, Any]) -> None:
         """Make `folders` current. Fails if another writer has published in the meantime."""
         record = {"folders": folders, "schema": schema, "notes": notes}
-        self._folder.create_text(f"{_RECORDS}/{self._number + 1:08d}.json", json.dumps(record))
-        self._number, self._record = self._number + 1, record
-        logger.info("published version %d of %s", self._number, self.root)
-
-
-class Notebook(Publication):
-    """Notes without data."""
-
-    def write(self, **notes: Any) -> None:
-        """Replace the notes, unless they are the same."""
-        if notes != self.notes:
-            self._publish([], {}, notes)
+        if self._is_visible:
+            self._folder.create_text(f"{_RECORDS}/{self._number + 1:08d}.json", json.dumps(record))
+            self._number += 1
+            logger.info("published version %d of %s", self._number, self.root)
+        self._record = record

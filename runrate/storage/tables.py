@@ -23,9 +23,9 @@ class Draft:
     folders: list[str]
     schema: StructType
 
-    def split(self, partitions: Iterable[date | None]) -> tuple["Draft", "Draft"]:
+    def split(self, partitions: Iterable[date | str | None]) -> tuple["Draft", "Draft"]:
         """The rows in the given partitions, and the rest."""
-        wanted = {_NULL_PARTITION if value is None else value.isoformat() for value in partitions}
+        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
         inside = [folder for folder in self.folders if _partition(folder) in wanted]
         outside = [folder for folder in self.folders if _partition(folder) not in wanted]
         return Draft(inside, self.schema), Draft(outside, self.schema)
@@ -54,9 +54,12 @@ class ResultTable(Publication):
 
     def read(self, partitions: Iterable[date | None] | None = None) -> DataFrame:
         """The current rows; with `partitions`, no other partition is listed or opened."""
+        return self.read_draft(self.stored() if partitions is None else self.stored().split(partitions)[0])
+
+    def stored(self) -> Draft:
+        """The current rows as a draft, from which a next version can keep some folders."""
         record = self._current()
-        stored = Draft(record["folders"], StructType.fromJson(record["schema"]))
-        return self.read_draft(stored if partitions is None else stored.split(partitions)[0])
+        return Draft(record["folders"], StructType.fromJson(record["schema"]))
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Reload the table, leaving no earlier row."""

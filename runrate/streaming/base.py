@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from runrate.config import DEFAULT_CONFIG, ForecastConfig
-from runrate.sources import Sources
+from runrate.sources import Sources, scan_table
+from runrate.sources.archive import SnapshotArchive
+from runrate.sources.intake import Intake
 from runrate.sources.schemas import TABLES, ddl
 from runrate.storage import ResultTable
 from runrate.storage.files import Folder
-from runrate.storage.publication import Notebook
+from runrate.storage.publication import Publication
 
 logger = logging.getLogger(__name__)
 
@@ -42,16 +44,10 @@ class TableStream(ABC):
         self.sources = sources
         self.config = config
         self.output_dir = str(output_dir).rstrip("/")
-        self.result = self.table("result", self.partition_by)
-
-    @property
-    def tables(self) -> list[ResultTable]:
-        """The result and every other table that the stream keeps."""
-        return [self.result]
-
-    def premise(self) -> str:
-        """A digest of whatever static input is built into the stream's tables."""
-        return ""
+        self.result = ResultTable(self.spark, f"{self.output_dir}/result", self.partition_by)
+        # Holds the register of source files, and counts the rebuilds: each has a checkpoint and tables of its own.
+        self._progress = Publication(self.spark, f"{self.output_dir}/source")
+        self._tables: dict[str, ResultTable] = {}
 
     def relevant(self, rows: DataFrame) -> DataFrame:
         """The source rows that can bear on the result."""
@@ -66,8 +62,11 @@ class TableStream(ABC):
         """Bring the result up to date with one batch of prepared rows."""
 
     def table(self, name: str, partition_by: str | None = None) -> ResultTable:
-        """A table in the stream's output folder."""
-        return ResultTable(self.spark, f"{self.output_dir}/{name}", partition_by)
+        """A table that the stream keeps for its own use. After a rebuild has begun, it is a new and empty one."""
+        root = self._own_folder(name)
+        if root not in self._tables:
+            self._tables[root] = ResultTable(self.spark, root, partition_by)
+        return self._tables[root]
 
     def start(
         self, landing_dir: str, every: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES
@@ -78,49 +77,84 @@ class TableStream(ABC):
         says which are new, so a file is read whatever the times in it or on it.
         """
         self._keep_settings()
+        if self._progress.notes.get("is_rebuilding"):
+            raise RuntimeError(f"a rebuild of {self.output_dir} was stopped; refresh the stream first")
+        return self._start(landing_dir, every, max_batch_bytes)
+
+    def catch_up(self, landing_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> None:
+        """Process the files that have landed since the last time, then stop."""
+        self.start(landing_dir, max_batch_bytes=max_batch_bytes).awaitTermination()
+
+    def refresh(
+        self, max_batch_bytes: int = MAX_BATCH_BYTES, rebuild: bool = False, archive: SnapshotArchive | None = None
+    ) -> DataFrame:
+        """Take in the files that the stored source table has gained, and return the result.
+
+        A folder is streamed in place, in batches of at most `max_batch_bytes` and a third of what is new. A file
+        that has expired changes nothing. If one was rewritten, or on request, the result is rebuilt, and readers keep
+        the old one until the new one is whole. An unasked rebuild that would lose the rows of expired files raises a
+        `HistoryError`; a stream of snapshots avoids that by keeping them in an `archive`.
+        """
+        self._keep_settings()
+        source, progress, published = self.sources.files(self.source), self._progress, self.result
+        if archive:
+            archive.take_in(source)
+        register = progress.attachment()
+        intake = Intake(source, register)
+        is_unusable = progress.notes.get("is_rebuilding") or (register is None and published.exists)
+        if not (rebuild or is_unusable or intake.count("changed")):
+            if intake.has_news or register is None:
+                progress.annotate(attachment=progress.attach(intake.register()))
+            self._stream_new_files(intake, max_batch_bytes)
+            return published.read()
+
+        logger.warning("rebuilding %s", self.output_dir)
+        restored = intake.start_over(archive, accept_loss=rebuild)
+        progress.annotate(rebuilds=self._rebuilds + 1, is_rebuilding=True)
+        self.result = published.successor()
+        try:
+            if restored is not None:
+                self._apply_rows(restored)
+            self._stream_new_files(intake, max_batch_bytes)
+            published.adopt(self.result)
+        finally:
+            self.result = published
+        progress.annotate(attachment=progress.attach(intake.register()), is_rebuilding=False)
+        return published.read()
+
+    @property
+    def _rebuilds(self) -> int:
+        return self._progress.notes.get("rebuilds", 0)
+
+    def _own_folder(self, name: str) -> str:
+        return f"{self.output_dir}/{name}-{self._rebuilds}" if self._rebuilds else f"{self.output_dir}/{name}"
+
+    def _start(self, landing_dir: str, every: str | None, max_batch_bytes: int) -> StreamingQuery:
         schema = ddl({name: TABLES[self.source][name] for name in self.columns})
         reader = self._session().readStream.schema(schema)
         rows = reader.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=_ANY_AGE).parquet(str(landing_dir))
-        rebuilds = self._source_notes().notes.get("rebuilds")
         return (
             self.prepare(self.relevant(rows))
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.output_dir}/checkpoint{f'-{rebuilds}' if rebuilds else ''}")
+            .option("checkpointLocation", self._own_folder("checkpoint"))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self.apply)
             .start()
         )
 
-    def catch_up(self, landing_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> None:
-        """Process the files that have landed since the last time, then stop."""
-        self.start(landing_dir, max_batch_bytes=max_batch_bytes).awaitTermination()
-
-    def refresh(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-        """Take in the files that the stored source table has gained, and return the result.
+    def _stream_new_files(self, intake: Intake, max_batch_bytes: int) -> None:
+        path, new_bytes = intake.source.path, intake.new_bytes
+        if intake.count("new", "unchanged"):
+            self.sources.check(self.source)
+        if intake.source.is_one_file:
+            rows = scan_table(self.spark, path, TABLES[self.source]).select(*self.columns)
+            path, new_bytes = self._split(self.relevant(rows), f"parts-{self._rebuilds}")
+        self._start(path, None, min(max_batch_bytes, new_bytes // _LEAST_BATCHES or max_batch_bytes)).awaitTermination()
+        if not self.result.exists:
+            self._apply_rows(intake.source.read([]))
 
-        A folder is streamed in place, in batches of at most `max_batch_bytes` and a third of what is new. If a
-        file that was taken in has since been rewritten or removed, or the `premise` has changed, the result is
-        rebuilt, so that it equals that of a first run.
-        """
-        self._keep_settings()
-        files, premise, notebook = self.sources.files(self.source), self.premise(), self._source_notes()
-        rows = self.relevant(self.sources.read_files(self.source, files.values()).select(*self.columns))
-        seen, rebuilds = set(notebook.notes.get("files", ())), notebook.notes.get("rebuilds", 0)
-        has_begun = notebook.exists or self.result.exists
-        if has_begun and not (seen <= files.keys() and premise == notebook.notes.get("premise")):
-            logger.warning("the inputs behind %s have been replaced; rebuilding it", self.output_dir)
-            for table in self.tables:
-                table.clear()
-            seen, rebuilds = set(), rebuilds + 1
-        notebook.write(files=sorted(files), premise=premise, rebuilds=rebuilds)
-
-        path, new_bytes = self.sources.path(self.source), sum(files[new].length for new in files.keys() - seen)
-        if self.sources.is_one_file(self.source):
-            path, new_bytes = self._split(rows, f"parts-{rebuilds}")
-        self.catch_up(path, min(max_batch_bytes, new_bytes // _LEAST_BATCHES or max_batch_bytes))
-        if self.result.is_blank:
-            self.apply(self.prepare(rows.limit(0)), batch_id=-1)
-        return self.result.read()
+    def _apply_rows(self, rows: DataFrame) -> None:
+        self.apply(self.prepare(self.relevant(rows.select(*self.columns))), batch_id=-1)
 
     def _split(self, rows: DataFrame, name: str) -> tuple[str, int]:
         """Cut the relevant rows of a lone file into a few, as Spark streams whole files; gives their folder and bytes."""
@@ -135,9 +169,6 @@ class TableStream(ABC):
     def _session(self) -> SparkSession:
         return self.spark
 
-    def _source_notes(self) -> Notebook:
-        return Notebook(self.spark, f"{self.output_dir}/source")
-
     def _keep_settings(self) -> None:
         """Refuse to add rows to a result whose earlier rows were worked out under other settings."""
         folder, settings = Folder(self.spark, self.output_dir), self.config.to_json()

@@ -1,12 +1,14 @@
 """Jobs that bring each stream up to date with the stored source table and return its result.
 
 Run again on the same `output_dir`, a job reads only the files that the table has gained since, however old their rows.
+Files that expire leave their rows in the result. `rebuild` starts afresh from the files that are there now.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from runrate.config import DEFAULT_CONFIG, ForecastConfig
 from runrate.sources import Sources
+from runrate.sources.archive import SnapshotArchive
 from runrate.storage import output_folder
 from runrate.streaming.base import TableStream
 from runrate.streaming.ledger import AmortisedRevenue, CleanLedger, DailyCash, RefundMatching
@@ -14,48 +16,77 @@ from runrate.streaming.subscriptions import RenewalTracker, StatusChanges
 
 
 def stream_clean_ledger(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: ForecastConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: ForecastConfig = DEFAULT_CONFIG,
+    rebuild: bool = False,
 ) -> DataFrame:
     """The clean ledger, built as loads arrive; a payment repeated in a later load is stored once."""
-    return _refresh(CleanLedger, spark, data_dir, output_dir, config)
+    return _open(CleanLedger, spark, data_dir, output_dir, config).refresh(rebuild=rebuild)
 
 
 def stream_daily_cash(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: ForecastConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: ForecastConfig = DEFAULT_CONFIG,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Daily and month-to-date cash; a late row corrects its own day and the later days of its month."""
-    return _refresh(DailyCash, spark, data_dir, output_dir, config)
+    return _open(DailyCash, spark, data_dir, output_dir, config).refresh(rebuild=rebuild)
 
 
 def stream_amortised_revenue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: ForecastConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: ForecastConfig = DEFAULT_CONFIG,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Monthly amortised revenue, kept current without reading past loads again."""
-    return _refresh(AmortisedRevenue, spark, data_dir, output_dir, config)
+    return _open(AmortisedRevenue, spark, data_dir, output_dir, config).refresh(rebuild=rebuild)
 
 
 def stream_refund_matching(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: ForecastConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: ForecastConfig = DEFAULT_CONFIG,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Each refund with the payment that it most likely reverses."""
-    return _refresh(RefundMatching, spark, data_dir, output_dir, config).drop("month")
+    return _open(RefundMatching, spark, data_dir, output_dir, config).refresh(rebuild=rebuild).drop("month")
 
 
 def stream_status_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: ForecastConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: ForecastConfig = DEFAULT_CONFIG,
+    rebuild: bool = False,
+    archive_dir: str | None = None,
 ) -> DataFrame:
-    """Signups, grace periods, recoveries and cancellations, emitted as snapshots arrive."""
-    return _refresh(StatusChanges, spark, data_dir, output_dir, config)
+    """Signups, grace periods, recoveries and cancellations, emitted as snapshots arrive.
+
+    With `archive_dir` the snapshots are archived as well, so that a file can be corrected after others have expired.
+    """
+    archive = SnapshotArchive(spark, archive_dir) if archive_dir else None
+    return _open(StatusChanges, spark, data_dir, output_dir, config).refresh(rebuild=rebuild, archive=archive)
 
 
 def stream_renewal_tracker(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: ForecastConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: ForecastConfig = DEFAULT_CONFIG,
+    rebuild: bool = False,
 ) -> DataFrame:
     """How many of the renewals due in the last month have been paid, and how many on the day itself."""
-    return _refresh(RenewalTracker, spark, data_dir, output_dir, config)
+    return _open(RenewalTracker, spark, data_dir, output_dir, config).refresh(rebuild=rebuild)
 
 
-def _refresh(
+def _open(
     stream: type[TableStream], spark: SparkSession, data_dir: str, output_dir: str | None, config: ForecastConfig
-) -> DataFrame:
-    return stream(Sources(spark, data_dir), output_folder(spark, output_dir, "stream"), config).refresh()
+) -> TableStream:
+    return stream(Sources(spark, data_dir), output_folder(spark, output_dir, "stream"), config)

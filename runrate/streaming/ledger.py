@@ -119,15 +119,11 @@ class RefundMatching(TableStream):
     partition_by = "month"
     window = timedelta(days=28)
 
-    @cached_property
+    @property
     def payments(self) -> ResultTable:
         """Every payment seen so far. A replayed batch adds copies, which change no match."""
         return self.table("payments", self.partition_by)
 
-    @property
-    def tables(self) -> list[ResultTable]:
-        return [self.result, self.payments]
-
     def relevant(self, rows: DataFrame) -> DataFrame:
         settled = rows.where(f"{IS_SETTLED} AND subscription_id IS NOT NULL AND local_price IS NOT NULL")
         return settled.where("tax_type = 'refund' OR (tax_type = 'payment' AND local_price > 0)")

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runrate.functions.calendar import midnight, same_day
-from runrate.operators.customers import paid_within
+from runrate.operators.customers import paid_within, payment_days
 from runrate.operators.history import latest_states, observed_states, state_changes
 from runrate.operators.renewals import expiring_between
 from runrate.operators.selection import distinct_days
+from runrate.sources.archive import SnapshotArchive
 from runrate.storage import ResultTable
-from runrate.streaming.base import TableStream
+from runrate.streaming.base import MAX_BATCH_BYTES, TableStream
 
 
 class StatusChanges(TableStream):
@@ -27,20 +28,16 @@ class StatusChanges(TableStream):
     columns = ("subscription_id", "run_date", "status", "subscription_grace_period_start_date")
     partition_by = "run_date"
 
-    @cached_property
+    @property
     def observed(self) -> ResultTable:
         """Every observation so far. A replayed batch adds copies, which change nothing."""
         return self.table("observed", self.partition_by)
 
-    @cached_property
+    @property
     def summary(self) -> ResultTable:
         """The latest observation of every subscription up to the run date noted as `through`."""
         return self.table("summary")
 
-    @property
-    def tables(self) -> list[ResultTable]:
-        return [self.result, self.observed, self.summary]
-
     def prepare(self, rows: DataFrame) -> DataFrame:
         return observed_states(rows)
 
@@ -70,18 +67,18 @@ class StatusChanges(TableStream):
 
 
 class RenewalTracker(TableStream):
-    """Counts, per day and geo, the renewals of the month up to the run date that were due and were paid."""
+    """Counts, per day and geo, the renewals of the month up to the run date that were due and were paid.
 
-    columns = ("subscription_id", "paid_at", "transaction_status", "local_price")
+    It keeps the snapshot rows that may be due and the days on which anybody paid within the period. So the counts
+    follow a snapshot that is completed or corrected, and survive the expiry of either source.
+    """
 
-    @cached_property
-    def tracked(self) -> ResultTable:
-        """Every due subscription, with how many days late it paid, if it has."""
-        return self.table("tracked")
+    columns = ("subscription_id", "paid_at", "transaction_status", "local_price")
 
     @property
-    def tables(self) -> list[ResultTable]:
-        return [self.result, self.tracked]
+    def payments(self) -> ResultTable:
+        """The days on which each subscription paid. A replayed batch adds copies, which change nothing."""
+        return self.table("payments")
 
     @property
     def opened_on(self) -> date:
@@ -91,29 +88,40 @@ class RenewalTracker(TableStream):
     @cached_property
     def due(self) -> DataFrame:
         """The subscriptions that were due, with their `due_date`."""
-        return expiring_between(self.sources.snapshot(self.opened_on), self.opened_on, self.config.run_date)
-
-    def premise(self) -> str:
-        return self.due.selectExpr("hex(coalesce(bit_xor(xxhash64(*)), 0))").first()[0]
+        opened_on, through = self.opened_on, self.config.run_date
+        if not self.sources.has_files("subscription_snapshots"):
+            return expiring_between(self.sources.snapshot(opened_on), opened_on, through)
+        may_be_due = (F.col("run_date") == opened_on) & F.col("user_access_expiration_date").between(opened_on, through)
+        kept = SnapshotArchive(self.spark, f"{self.output_dir}/due", only=may_be_due)
+        kept.take_in(self.sources.files("subscription_snapshots"))
+        return expiring_between(kept.read(), opened_on, through)
 
     def relevant(self, rows: DataFrame) -> DataFrame:
         too_late = self.config.run_date + timedelta(days=self.config.grace_days + 1)
         return rows.where((F.col("paid_at") > midnight(self.opened_on)) & (F.col("paid_at") < midnight(too_late)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.result.is_blank and batch.isEmpty():
-            return
-        unpaid = self.due.withColumn("fewest_days_late", F.lit(None).cast("int"))
-        due = unpaid if self.tracked.is_blank else self.tracked.read()
-        paid = paid_within(due, batch, "due_date", self.config.grace_days)
-        earliest = F.least("fewest_days_late", "days_late")
-        self.tracked.replace(paid.withColumn("fewest_days_late", earliest).drop("days_late"))
+        if not (self.result.exists and batch.isEmpty()):
+            self.payments.append(payment_days(batch))
+            self._count()
+
+    def refresh(
+        self, max_batch_bytes: int = MAX_BATCH_BYTES, rebuild: bool = False, archive: SnapshotArchive | None = None
+    ) -> DataFrame:
+        """Also looks at the snapshots anew, since who is due can change without any payment arriving."""
+        vars(self).pop("due", None)
+        super().refresh(max_batch_bytes, rebuild, archive)
+        if "due" not in vars(self):
+            self._count()
+        return self.result.read()
+
+    def _count(self) -> None:
         self.result.replace(
-            self.tracked.read()
+            paid_within(self.due, self.payments.read(), "due_date", self.config.grace_days)
             .groupBy("due_date", "geo")
             .agg(
                 F.expr("count(*) AS due_count"),
-                F.expr("count(fewest_days_late) AS renewed_count"),
-                F.expr("count_if(fewest_days_late = 0) AS on_time_count"),
+                F.expr("count(days_late) AS renewed_count"),
+                F.expr("count_if(days_late = 0) AS on_time_count"),
             )
         )
