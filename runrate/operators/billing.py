@@ -11,6 +11,7 @@ from runrate.functions.numbers import AMOUNT, MONEY_TOTAL, money_total, total
 from runrate.keys import BILLING
 from runrate.operators.fx import convert_currency
 from runrate.operators.grouping import group_wide
+from runrate.operators.joins import Lookup
 from runrate.operators.ledger import IS_SETTLED
 from runrate.operators.series import MONTHS, densify, explode_months, explode_range
 from runrate.operators.terms import with_cadence_months
@@ -130,7 +131,7 @@ def amortise_billing(base: DataFrame) -> DataFrame:
     return base.withColumn("amortised_revenue", earnings("user_count", "user_base"))
 
 
-def in_gbp(amortised: DataFrame, rates: DataFrame) -> DataFrame:
+def in_gbp(amortised: DataFrame, rates: Lookup) -> DataFrame:
     """Amortised revenue converted at the rate of the month in which it is earned."""
     return convert_currency(amortised, rates, "year_month", "currency", "amortised_revenue")
 

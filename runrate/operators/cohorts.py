@@ -16,7 +16,7 @@ from runrate.functions.calendar import MonthRange, month_of, months_apart
 from runrate.functions.numbers import parse_decimal, total
 from runrate.keys import COHORT, CURVE
 from runrate.operators.grouping import group_wide
-from runrate.operators.joins import as_lookup
+from runrate.operators.joins import Lookup
 from runrate.operators.series import explode_months
 from runrate.operators.survival import curve_arrays, fit_curves
 from runrate.operators.terms import with_currency
@@ -156,17 +156,17 @@ def actual_panel(census: DataFrame, config: ForecastConfig, months: MonthRange |
     return panel.selectExpr(*COHORT, "calendar_month", "month_index", "active_users", "total_cohort_users")
 
 
-def curve_lookup(census: DataFrame, tail_months: int, by: Sequence[str] = ()) -> DataFrame:
-    """Each retention curve of a census as the array `curve`, marked for the join that their size allows."""
+def curve_lookup(census: DataFrame, tail_months: int, by: Sequence[str] = ()) -> Lookup:
+    """Each retention curve of a census as the array `curve`; every point counts as a row towards the size."""
     keys = (*by, *CURVE)
     lengths = census.groupBy(*keys).agg(F.expr(f"greatest(max(duration), 0) + {tail_months + 1} AS points"))
     most_points = lengths.agg(F.sum("points")).first()[0]
-    return as_lookup(curve_arrays(fit_curves(census, tail_months, keys, "subscriptions"), keys), most_points)
+    return Lookup(curve_arrays(fit_curves(census, tail_months, keys, "subscriptions"), keys), most_points)
 
 
-def attach_retention(steps: DataFrame, curves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def attach_retention(steps: DataFrame, curves: Lookup, by: Sequence[str] = ()) -> DataFrame:
     """Give each cohort its whole curve from a `curve_lookup`, null if it has none."""
-    return steps.join(curves, [*by, *CURVE], "left")
+    return curves.attach_to(steps, [*by, *CURVE])
 
 
 def project_actives(panel: DataFrame) -> DataFrame:
@@ -188,7 +188,7 @@ def project_actives(panel: DataFrame) -> DataFrame:
 
 def project_cohorts(
     members: Sequence[DataFrame],
-    curves: DataFrame,
+    curves: Lookup,
     config: ForecastConfig,
     by: Sequence[str] = (),
     months: MonthRange | None = None,

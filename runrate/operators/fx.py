@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from runrate.functions.calendar import count_months
 from runrate.functions.numbers import finite
-from runrate.operators.joins import MAX_BROADCAST_ROWS, as_lookup
+from runrate.operators.joins import Lookup
 from runrate.operators.series import DAYS, densify
 from runrate.storage import materialise
 
@@ -33,29 +33,29 @@ def fill_fx(daily: DataFrame, start: date, end: date) -> DataFrame:
     return densify(carried, ["currency_code"], "rate_date", DAYS, start=start, end=end, leading=unquoted)
 
 
-def month_start_rates(quotes: DataFrame, run_date: date, start: date, end: date) -> DataFrame:
-    """The filled rates of the first day of each month, marked for the join that their number allows."""
+def month_start_rates(quotes: DataFrame, run_date: date, start: date, end: date) -> Lookup:
+    """The filled rates of the first day of each month."""
     currencies = quotes.agg(F.count_distinct("currency_code")).first()[0]
     rates = fill_fx(daily_fx(quotes, run_date), start, end).where("day(rate_date) = 1")
-    return as_lookup(rates, currencies * (count_months(start, end) + 1))
+    return Lookup(rates, currencies * (count_months(start, end) + 1))
 
 
-def attach_rate(rows: DataFrame, rates: DataFrame, month: Column | str, currency: Column | str) -> DataFrame:
+def attach_rate(rows: DataFrame, rates: Lookup, month: Column | str, currency: Column | str) -> DataFrame:
     """Add `gbp_conversion` from `month_start_rates`; null where the currency has none for the month."""
     month, currency = (F.col(value) if isinstance(value, str) else value for value in (month, currency))
-    applies = (currency == F.col("currency_code")) & (month == F.col("rate_date"))
-    return rows.join(rates, applies, "left").drop("currency_code", "rate_date")
+    key = {"currency_code": currency, "rate_date": month}
+    return rates.attach_to(rows.withColumns(key), list(key)).drop(*key)
 
 
 def convert_currency(
-    rows: DataFrame, rates: DataFrame, month: Column | str, currency: Column | str, amount: str
+    rows: DataFrame, rates: Lookup, month: Column | str, currency: Column | str, amount: str
 ) -> DataFrame:
     """Add the month's rate and `gbp_amortised_revenue`, which is `amount` in GBP; null without a rate."""
     converted = F.expr(f"`{amount}` * gbp_conversion")
     return attach_rate(rows, rates, month, currency).withColumn("gbp_amortised_revenue", converted)
 
 
-def convert_payments(payments: DataFrame, daily: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def convert_payments(payments: DataFrame, daily: DataFrame, max_broadcast: int | None = None) -> DataFrame:
     """Value each payment at the latest quote by its own day, and at the latest by the start of its month.
 
     Rates are worked out only for the currencies and days on which something was paid, so a stray date costs one
@@ -75,7 +75,7 @@ def convert_payments(payments: DataFrame, daily: DataFrame, max_broadcast: int =
         .withColumns({name: F.max(name).over(so_far) for name in ("by_day", "by_month")})
         .where("is_wanted")
     )
-    valued = dated.join(as_lookup(rates, rates.count(), max_broadcast), ["currency", "rate_date"], "left")
+    valued = Lookup(rates, rates.count(), max_broadcast).attach_to(dated, ["currency", "rate_date"])
     return valued.selectExpr(
         *payments.columns,
         "by_day.quote_date",

@@ -1,22 +1,81 @@
-"""Joins that hold up at any size: a checked broadcast, and an as-of join that a hot key cannot unbalance."""
+"""Joins that hold up at any size: a checked broadcast, and a lookup and an as-of join that no hot key unbalances."""
 
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
+from math import ceil, log
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runrate.functions.calendar import interval
 
-# About 50 MB of rates or curve points.
+# About 50 MB of rates or curve points. The session setting overrides it, and 0 there turns these broadcasts off.
 MAX_BROADCAST_ROWS = 500_000
+BROADCAST_SETTING = "spark.runrate.maxBroadcastRows"
 
+_SHARES_PER_TASK = 8
 
-def as_lookup(table: DataFrame, most_rows: int | None, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+
+def as_lookup(table: DataFrame, most_rows: int | None, limit: int | None = None) -> DataFrame:
     """Mark a table for broadcast if it has at most `limit` rows, and for a shuffle join if it may have more.
 
-    For tables that are generated by filling gaps: Spark would judge them by the size of their input.
+    For tables that are generated by filling gaps: Spark would judge them by the size of their input. Where a few
+    keys may hold most rows of the other side, use a `Lookup`.
+    """
+    return table.hint("broadcast" if Lookup(table, most_rows, limit).is_broadcast else "merge")
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A table with few rows per key and at most `most_rows` in all, to be joined to rows whose keys may be hot."""
+
+    table: DataFrame
+    most_rows: int | None
+    limit: int | None = None
+
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the table is within both the session's limit and its own."""
+        allowed = int(self.table.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_ROWS)))
+        return (self.most_rows or 0) <= (allowed if self.limit is None else min(allowed, self.limit))
+
+    def attach_to(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+        """A left or inner join: by broadcast if the table is small enough, and else by `join_salted`."""
+        if self.is_broadcast:
+            return rows.join(self.table.hint("broadcast"), list(keys), how)
+        return join_salted(rows, self.table, keys, how)
+
+
+def join_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A left or inner shuffle join that spreads the rows of every hot key, a null one included, over many tasks.
+
+    The keys of `rows` are counted first. A key with more than an eighth of a task's fair share gets salts in
+    proportion, and only its rows of `table` are copied to them. So both the list of hot keys and the number of copies
+    are bounded by the number of tasks. The counts affect only the balance, never the result.
     """
-    return table.hint("broadcast" if (most_rows or 0) <= limit else "merge")
+    kinds, wanted = dict(rows.dtypes), dict(table.dtypes)
+    key = F.xxhash64(*(name if kinds[name] == wanted[name] else F.col(name).try_cast(wanted[name]) for name in keys))
+    salts = _salts_by_key(rows, key)
+    # A row must get the same salt if its task is run again, which a floating-point sum would not promise.
+    exact = [f"`{name}`" for name, kind in kinds.items() if not any(word in kind for word in ("double", "float", "map"))]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *exact), salts).cast("int")
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn("_salt", salt).join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts_by_key(rows: DataFrame, key: Column) -> Column:
+    """The number of salts of a key: a power of four, so that a few set lookups tell it."""
+    shares = _SHARES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(key.alias("key")).count()
+    held = counts.select("key", (F.col("count") * shares / counts.agg(F.sum("count")).scalar()).alias("shares"))
+    hot_keys, salts = defaultdict(list), F.lit(1)
+    for hot in held.where("shares > 1").collect():
+        hot_keys[4 ** ceil(log(hot.shares, 4))].append(hot.key)
+    for count, hashes in hot_keys.items():
+        salts = F.when(key.isin(hashes), count).otherwise(salts)
+    return salts
 
 
 def latest_before(

@@ -11,6 +11,7 @@ from runrate.functions.labels import lookup
 from runrate.functions.numbers import total
 from runrate.keys import TERM
 from runrate.operators.fx import attach_rate
+from runrate.operators.joins import Lookup
 from runrate.operators.subscriptions import IS_CUSTOMER, IS_SOLD_DIRECT
 from runrate.operators.terms import with_cadence_months, with_price_values, with_trial_months
 
@@ -32,7 +33,7 @@ def flag_trial_phase(panel: DataFrame) -> DataFrame:
     )
 
 
-def price_cohorts(projection: DataFrame, rates: DataFrame, cadences: Mapping[str, int]) -> DataFrame:
+def price_cohorts(projection: DataFrame, rates: Lookup, cadences: Mapping[str, int]) -> DataFrame:
     """Add each cohort's monthly revenue, in its currency and in GBP. A missing rate counts as 1."""
     phased = with_cadence_months(flag_trial_phase(projection), "term_cadence", cadences)
     return (
@@ -53,7 +54,7 @@ def value_per_subscriber(revenue: DataFrame) -> DataFrame:
     )
 
 
-def price_upcoming(upcoming: DataFrame, rates: DataFrame, config: ForecastConfig) -> DataFrame:
+def price_upcoming(upcoming: DataFrame, rates: Lookup, config: ForecastConfig) -> DataFrame:
     """GBP cash and this month's revenue per day from the renewals and signups that are still to come."""
     due = with_price_values(upcoming.where(F.col("due_date") >= config.as_of))
     due = flag_trial_phase(with_trial_months(due, config.budget_cadences))

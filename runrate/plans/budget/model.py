@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from runrate.config import ForecastConfig
 from runrate.keys import KPI
 from runrate.operators import cohorts, kpis
+from runrate.operators.joins import Lookup
 from runrate.operators.revenue import price_cohorts
 from runrate.operators.survival import fit_curves
 from runrate.parallel import built_once, run_together
@@ -33,7 +34,7 @@ class BudgetModel:
         return materialise(cohorts.take_census(lifetimes(self.sources, self.config), self.config))
 
     @built_once
-    def rates(self) -> DataFrame:
+    def rates(self) -> Lookup:
         """Monthly exchange rates."""
         return monthly_rates(self.sources, self.config)
 
@@ -43,7 +44,7 @@ class BudgetModel:
         return fit_curves(self.census, self.config.tail_months, weight="subscriptions")
 
     @built_once
-    def curve_lookup(self) -> DataFrame:
+    def curve_lookup(self) -> Lookup:
         """The retention curves in the form in which cohorts look them up."""
         return cohorts.curve_lookup(self.census, self.config.tail_months)
 

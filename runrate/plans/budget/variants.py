@@ -134,6 +134,6 @@ def budget_uncertainty_bands(
         uncertainty.curve_variance(exposed, life_table(budget.census, weight="subscriptions")),
         uncertainty.model_variance(exposed, months.where(~is_forecast), config.last_actual),
         uncertainty.signup_variance(exposed, backtest),
-        uncertainty.fx_variance(exposed, budget.rates, config.run_date),
+        uncertainty.fx_variance(exposed, budget.rates.table, config.run_date),
     )
     return uncertainty.prediction_bands(exposed, reduce(DataFrame.union, variances), coverage)

@@ -9,6 +9,7 @@ from runrate.config import ForecastConfig
 from runrate.functions.calendar import MonthRange, month_of, shift_month
 from runrate.keys import BILLING, MONTH_END, RENEWAL
 from runrate.operators import billing, month_end, renewals
+from runrate.operators.joins import Lookup
 from runrate.operators.quality import require_reconciled
 from runrate.parallel import built_once, run_together
 from runrate.plans.budget.model import BudgetModel
@@ -36,7 +37,7 @@ class FlashModel:
             self.due = due
 
     @built_once
-    def rates(self) -> DataFrame:
+    def rates(self) -> Lookup:
         """The budget's monthly exchange rates."""
         return monthly_rates(self.sources, self.config)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from runrate.config import ForecastConfig
 from runrate.operators.cohorts import cohort_seeds
 from runrate.operators.fx import month_start_rates
+from runrate.operators.joins import Lookup
 from runrate.operators.selection import distinct_days
 from runrate.operators.subscriptions import adjust_expiry, eligible_subscriptions, observe_lifetimes
 from runrate.sources import Sources
@@ -24,7 +25,7 @@ def past_signups(sources: Sources, config: ForecastConfig) -> DataFrame:
     return cohort_seeds(lifetimes(sources, config), config)
 
 
-def monthly_rates(sources: Sources, config: ForecastConfig) -> DataFrame:
+def monthly_rates(sources: Sources, config: ForecastConfig) -> Lookup:
     """The GBP rate at which each currency is converted in each month, held still after the run date."""
     return month_start_rates(sources["fx_rates"], config.run_date, config.history_start, config.forecast_end)
 

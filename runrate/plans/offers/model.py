@@ -8,6 +8,7 @@ from runrate.config import ForecastConfig
 from runrate.functions.labels import lookup
 from runrate.operators import ledger, offers, refunds
 from runrate.operators.fx import convert_currency
+from runrate.operators.joins import Lookup
 from runrate.operators.series import append_forecast
 from runrate.parallel import built_once, run_together
 from runrate.plans.inputs import monthly_rates
@@ -23,7 +24,7 @@ class OfferModel:
         self.config = config
 
     @built_once
-    def rates(self) -> DataFrame:
+    def rates(self) -> Lookup:
         """Monthly exchange rates."""
         return monthly_rates(self.sources, self.config)
 

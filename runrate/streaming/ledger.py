@@ -11,6 +11,7 @@ from runrate.functions.numbers import MONEY_TOTAL, money_total, total
 from runrate.operators import billing
 from runrate.operators.fx import attach_rate
 from runrate.operators.grouping import group_wide
+from runrate.operators.joins import Lookup
 from runrate.operators.ledger import IS_SETTLED, TRANSACTION, dated_transactions
 from runrate.operators.refunds import match_refunds
 from runrate.operators.selection import distinct_days
@@ -48,7 +49,7 @@ class DailyCash(TotalsStream):
     columns = ("paid_at", "geo", "currency", "transaction_status", "local_price")
 
     @cached_property
-    def rates(self) -> DataFrame:
+    def rates(self) -> Lookup:
         """The static exchange rates."""
         return monthly_rates(self.sources, self.config)
 

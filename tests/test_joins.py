@@ -4,8 +4,22 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from runrate.operators.joins import latest_before
+from runrate.cli import all_jobs
+from runrate.crosscheck import statement
+from runrate.operators.cohorts import attach_retention
+from runrate.operators.fx import attach_rate
+from runrate.operators.joins import BROADCAST_SETTING, Lookup, join_salted, latest_before
 from tests.building import frame, values
+from tests.comparing import assert_same, plan_of, query
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, 0)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
 
 
 @pytest.mark.parametrize("slot_minutes", [1, 60, 10**6])
@@ -39,3 +53,41 @@ def test_the_rows_of_a_single_hot_key_are_matched_in_all_tasks(spark):
     matched = latest_before(rows, rows.limit(1), key="key", time="at", within=timedelta(days=9)).dropna()
     per_task = [row["count"] for row in matched.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 8000 and max(per_task) < 1300
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_salted_join_equals_a_plain_one_on_hot_null_missing_and_repeated_keys(spark, how):
+    key = "int(CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL WHEN 2 THEN 999 ELSE id % 300 END) AS key"
+    rows = spark.range(4000).selectExpr(key, "id % 2 AS `a.b`", "id / 3 AS share")
+    table = spark.range(250).selectExpr("id % 200 AS key", "id AS found")
+    assert_same(join_salted(rows, table, ["key"], how), rows.join(table, "key", how))
+    assert join_salted(rows.limit(0), table, ["key"], how).isEmpty()
+
+
+@pytest.mark.parametrize(("hot", "detail", "partitions"), [("'C0'", "id", 1), ("NULL", "id", 1), ("'C0'", "1", 64)])
+def test_without_broadcast_no_task_holds_the_hot_currency_and_day(no_broadcast, hot, detail, partitions):
+    payments = no_broadcast.range(0, 30_000, 1, partitions).selectExpr(
+        f"if(id % 3 = 0, {hot}, concat('C', id % 499 + 1)) AS currency", "DATE '2025-10-01' AS day", f"{detail} AS n"
+    )
+    rates = no_broadcast.range(500).selectExpr(
+        "concat('C', id) AS currency_code", "DATE '2025-10-01' AS rate_date", "double(id) AS gbp_conversion"
+    )
+    valued = attach_rate(payments, Lookup(rates, 500), "day", "currency")
+    per_task = [row["count"] for row in valued.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 30_000 and max(per_task) < 6000
+
+
+def test_without_broadcast_the_headline_curve_is_spread_over_all_tasks(no_broadcast):
+    labels = ("6 AS trial_duration_months", "'year' AS term_cadence")
+    steps = no_broadcast.range(9000).selectExpr("id", "string(if(id % 3 = 0, 0, id % 100)) AS package_type", *labels)
+    curves = no_broadcast.range(100).selectExpr("string(id) AS package_type", *labels, "array(1D, id / 100) AS curve")
+    placed = attach_retention(steps, Lookup(curves, 200)).select("package_type", "curve", F.spark_partition_id())
+    tasks = [task for package, curve, task in placed.collect() if package == "0" and curve == [1, 0]]
+    assert len(tasks) > 3000 and max(map(tasks.count, set(tasks))) < len(tasks) / 3
+
+
+@pytest.mark.parametrize("name", ["budget_forecast", "flash_actuals", "payments_in_gbp", "upcoming_revenue"])
+def test_jobs_give_the_same_without_broadcast(no_broadcast, awkward, name):
+    result = all_jobs()[name](no_broadcast, awkward)
+    assert "_salt" in plan_of(result) and "BroadcastHashJoin" not in plan_of(result)
+    assert_same(result, query(awkward, statement(name)))
