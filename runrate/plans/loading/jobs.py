@@ -12,10 +12,11 @@ from runrate.operators.fx import daily_fx, fill_fx
 from runrate.operators.grouping import group_wide
 from runrate.operators.history import compact_versions
 from runrate.operators.ledger import with_verdict
-from runrate.parallel import run_together
 from runrate.sources import Sources
-from runrate.sources.worksheets import IS_ACCEPTED, parse_curves, parse_sheets, read_assumptions, read_lines
+from runrate.sources.lines import read_lines
+from runrate.sources.worksheets import IS_ACCEPTED, parse_curves, parse_sheets, read_assumptions
 from runrate.storage import ResultTable, output_folder, write_table
+from runrate.storage.tables import Draft
 
 _PRICES = ("term_price_value", "trial_price_value")
 
@@ -87,7 +88,7 @@ def load_curve_file(
 ) -> DataFrame:
     """Store a delivered file's curve points in `curves` and malformed lines in `quarantine`; returns both.
 
-    The delivery is the CSV file `curve_file`, or else the table `curve_file_lines`.
+    The delivery is `curve_file`, a CSV file of any size or a folder of them, or else the table `curve_file_lines`.
     """
     lines = read_lines(spark, str(curve_file)) if curve_file else Sources(spark, data_dir)["curve_file_lines"]
     return store_apart(parse_curves(lines), output_folder(spark, output_dir, "load_curve_file"), "curves")
@@ -110,11 +111,13 @@ def subscription_history(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def store_apart(judged: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write accepted rows to the table `name` and the others, raw text included, to `quarantine`."""
-    accepted = judged.where(IS_ACCEPTED).drop("verdict", "line_text")
-    writes = (
-        partial(write_table, accepted, f"{folder}/{name}"),
-        partial(write_table, judged.where(f"NOT {IS_ACCEPTED}"), f"{folder}/quarantine"),
-    )
-    stored, quarantined = run_together(judged.sparkSession, *writes)
-    return quarantined.drop("line_text").unionByName(stored.withColumn("verdict", F.lit("accepted")))
+    """Write accepted rows to the table `name` and the others, raw text included, to `quarantine`.
+
+    The lines are parsed once, by a write that sorts them into a folder per verdict.
+    """
+    table = ResultTable(judged.sparkSession, f"{folder}/{name}", "verdict")
+    sorted_out = table.draft(judged.withColumn("line_text", F.expr(f"if({IS_ACCEPTED}, NULL, line_text)")))
+    accepted, rejected = sorted_out.split(["accepted"])
+    quarantined = write_table(table.read_draft(rejected), f"{folder}/quarantine")
+    table.publish(Draft(accepted.folders, judged.drop("verdict", "line_text").schema))
+    return quarantined.drop("line_text").unionByName(table.read().withColumn("verdict", F.lit("accepted")))

@@ -8,33 +8,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runrate.functions.numbers import finite, parse_decimal
+from runrate.sources.lines import read_lines
 from runrate.sources.schemas import EXTERNAL_CURVES, SchemaError
 
 IS_ACCEPTED = "verdict = 'accepted'"
 CHANNEL_SHEETS = ("cvr", "share")
-MAX_FILE_BYTES = 64 << 20
 
+_SHEET_FILE = r"\A([^/]+)/([^/]+)\.csv\z"
 _CURVE_FIELDS = ("row_number", *EXTERNAL_CURVES)
 _CURVE_RATE = "average_retention_rates_smoothed"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of text files, with the `file_path` of each. A file is read whole, so it must be small."""
-    too_large = spark.read.format("binaryFile").load(path).where(F.col("length") > MAX_FILE_BYTES).select("path").first()
-    if too_large:
-        raise ValueError(f"{too_large.path} has over {MAX_FILE_BYTES} bytes; supply it as a table of lines")
-    files = spark.read.text(path, wholetext=True)
-    lines = F.split(F.regexp_replace("value", r"\A\x{FEFF}", ""), r"\r?\n")
-    numbered = files.select("_metadata.file_path", F.posexplode(lines).alias("position", "line_text"))
-    return numbered.selectExpr("file_path", "position + 1L AS line_no", "line_text")
-
-
 def read_assumptions(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse the worksheets stored as `<folder>/<scenario>/<sheet>.csv`."""
-    lines = read_lines(spark, f"{folder}/*/*.csv")
-    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    scenario, sheet = (F.regexp_extract(path, r"([^/]+)/([^/]+)\.csv$", part) for part in (1, 2))
-    return parse_sheets(lines.withColumns({"scenario": scenario, "sheet": sheet}))
+    """Parse the worksheets stored as `<folder>/<scenario>/<sheet>.csv`. A folder without any gives no rows."""
+    lines = read_lines(spark, folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    names = {name: F.regexp_extract("file", _SHEET_FILE, part) for part, name in enumerate(("scenario", "sheet"), 1)}
+    return parse_sheets(lines.where(F.col("file").rlike(_SHEET_FILE)).withColumns(names))
 
 
 def read_curves(spark: SparkSession, path: str) -> DataFrame:
@@ -111,10 +100,12 @@ def _split_record(names: tuple[str, ...]) -> Column:
 
 
 def _check_curve_header(records: DataFrame) -> None:
-    header = records.where("line_no = 1").first()
-    if header is None:
+    """Every file of a delivery must open with the declared columns."""
+    expected = [*EXTERNAL_CURVES]
+    is_right = (F.array(*(f"record.{name}" for name in expected)) == F.lit(expected)) & F.isnull("record.malformed")
+    worst = records.where("line_no = 1").withColumn("is_right", is_right).orderBy("is_right").first()
+    if worst is None:
         if not records.isEmpty():
             raise SchemaError("the curve file has no header line")
-    elif tuple(header.record)[1:] != (*EXTERNAL_CURVES, None):
-        expected = ",".join(("", *EXTERNAL_CURVES))
-        raise SchemaError(f"the curve file's header is {header.line_text!r}, expected {expected!r}")
+    elif not worst.is_right:
+        raise SchemaError(f"the curve file's header is {worst.line_text!r}, expected {','.join(['', *expected])!r}")

@@ -7,7 +7,6 @@ import pytest
 from runrate.crosscheck import statement
 from runrate.plans.budget.variants import budget_scenarios
 from runrate.plans.loading import jobs, upserts
-from runrate.sources import worksheets
 from runrate.sources.schemas import SUBSCRIPTION_SNAPSHOTS, TRANSACTION_LOG
 from runrate.storage import ResultTable
 from tests.building import arrow_table, frame, land, payment, subscription, values, write_tables
@@ -61,13 +60,6 @@ def test_jobs_give_the_same_from_csv_files_as_from_tables_of_their_lines(spark,
     assert_same(budget_scenarios(spark, small, sheets_dir=sheets), query(small, statement("budget_scenarios")))
 
 
-def test_a_csv_file_too_large_to_read_whole_is_refused(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(worksheets, "MAX_FILE_BYTES", 3)
-    (tmp_path / "curves.csv").write_text("a,b\n")
-    with pytest.raises(ValueError, match="over 3 bytes"):
-        jobs.load_curve_file(spark, "never-read", curve_file=tmp_path / "curves.csv")
-
-
 def test_a_late_row_rewrites_only_its_month_and_a_replay_adds_nothing(spark, tmp_path):
     def upsert(*rows):
         land(tmp_path / "in" / "transaction_log.parquet", arrow_table(TRANSACTION_LOG, rows))
