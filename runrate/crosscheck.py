@@ -13,6 +13,7 @@ from runrate.keys import COHORT, TERM
 
 SETTINGS = {
     "run_date": "2025-10-17",
+    "every_snapshot": "false",
     "last_actual": "2025-09-01",
     "loss_percent": "80",
     "tail_months": "24",

@@ -1,6 +1,6 @@
 """Month arithmetic. A month is its first day, and months are counted by the boundaries between them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -44,11 +44,27 @@ def months_apart(start: Day, end: Day) -> Column:
     return _month_number(end) - _month_number(start)
 
 
-def month_range(first: date, last: date) -> Column:
+def month_range(first: date, last: date | Column) -> Column:
     """An array of the months from `first` through `last`, empty if there are none."""
-    if last < first:
-        return F.array().cast("array<date>")
-    return F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))
+    months = F.sequence(F.lit(first), F.greatest(F.lit(first), F.lit(last)), F.expr("INTERVAL 1 MONTH"))
+    return F.when(F.lit(last) >= first, months).otherwise(F.array())
+
+
+def date_array(days: Iterable[date]) -> Column:
+    """Some days as a literal array."""
+    return F.expr(f"array({', '.join(map(_literal, days))})").cast("array<date>")
+
+
+def days_before(day: str, days: Sequence[date]) -> Column:
+    """How many of the ordered `days` lie before a SQL date expression, by binary search; all if that is null."""
+
+    def search(low: int, high: int) -> str:
+        if low == high:
+            return str(low)
+        middle = (low + high) // 2
+        return f"if({day} <= {_literal(days[middle])}, {search(low, middle)}, {search(middle + 1, high)})"
+
+    return F.expr(search(0, len(days)))
 
 
 def midnight(day: date) -> Column:
@@ -66,6 +82,10 @@ def interval(length: timedelta) -> Column:
     return F.expr(f"INTERVAL '{length.total_seconds():.6f}' SECOND")
 
 
+def _literal(day: date) -> str:
+    return f"DATE '{day.isoformat()}'"
+
+
 def _month_number(day: Day) -> Column:
     if isinstance(day, date):
         return F.lit(day.year * 12 + day.month)
@@ -76,5 +96,5 @@ def _month_number(day: Day) -> Column:
 
 def is_one_of(day: str, days: Iterable[date]) -> Column:
     """Whether a date column holds one of these days, as a filter that reaches the scan."""
-    listed = ", ".join(f"DATE '{value.isoformat()}'" for value in days)
+    listed = ", ".join(map(_literal, days))
     return F.expr(f"`{day}` IN ({listed})") if listed else F.lit(False)

@@ -110,8 +110,8 @@ def paying_user_base(billed: DataFrame, keys: Sequence[str] = BILLING, months: M
     )
 
 
-def paying_base_in(billed: DataFrame, month: date, keys: Sequence[str] = BILLING) -> DataFrame:
-    """The rows of `paying_user_base` for a single month, without laying out the others."""
+def paying_base_in(billed: DataFrame, month: date | Column, keys: Sequence[str] = BILLING) -> DataFrame:
+    """The rows of `paying_user_base` for a single month, or one that follows from the keys, without the others."""
     return (
         billed.where(HAS_CADENCE)
         .withColumn("age", months_apart("year_month", month))

@@ -1,6 +1,5 @@
 """How the current month should close: what is booked, plus renewals and the run rate of everything else."""
 
-from calendar import monthrange
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,12 +11,12 @@ from runrate.keys import MONTH_END, PRODUCT
 from runrate.operators.billing import earnings
 
 
-def attach_renewals(lines: DataFrame, renewals: DataFrame) -> DataFrame:
+def attach_renewals(lines: DataFrame, renewals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add `forecasted_renewals` to the lines of the same month, product, age and list price.
 
     Where several lines match, the first in key order receives them, so that no renewal counts twice.
     """
-    match = [*PRODUCT, "month_index", "summed_local_price", "year_month"]
+    match = [*by, *PRODUCT, "month_index", "summed_local_price", "year_month"]
     expected = renewals.withColumnsRenamed({"local_price": "summed_local_price", "renewal_month": "year_month"})
     in_key_order = Window.partitionBy(*match).orderBy(*(key for key in MONTH_END if key not in match))
     received = F.when(F.row_number().over(in_key_order) == 1, F.col("forecasted_renewals"))
@@ -29,13 +28,15 @@ def goes_at_run_rate(one_off_types: Sequence[str]) -> Column:
     return F.expr("month_index = 0 OR summed_local_price <= 0") | F.col("term_type").isin(*one_off_types)
 
 
-def run_rate_remainder(lines: DataFrame, month: date, days_elapsed: int, one_off_types: Sequence[str]) -> DataFrame:
+def run_rate_remainder(
+    lines: DataFrame, month: date | Column, days_elapsed: int | Column, one_off_types: Sequence[str]
+) -> DataFrame:
     """Add `added_users`, those still to come this month.
 
     Signups, refunds and one-off gifts cannot be foreseen one by one and continue at their daily rate so far.
     Every other line gets its renewals.
     """
-    days_left = max(monthrange(month.year, month.month)[1] - days_elapsed, 0)
+    days_left = F.greatest(F.day(F.last_day(F.lit(month))) - days_elapsed, F.lit(0))
     added = F.when(goes_at_run_rate(one_off_types), F.col("user_count") / days_elapsed * days_left)
     return lines.withColumn("added_users", added.otherwise(F.expr("coalesce(double(forecasted_renewals), 0)")))
 

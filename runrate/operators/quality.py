@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from runrate.functions.calendar import month_of
 from runrate.functions.numbers import agrees, money_total, total
 from runrate.keys import BILLING, CURVE
-from runrate.operators.billing import BILLED_CASH, HAS_CADENCE, classify_tenure, with_relevant_cadence
+from runrate.operators.billing import (
+    BILLED_CASH,
+    HAS_CADENCE,
+    amortise_billing,
+    classify_tenure,
+    paying_user_base,
+    with_relevant_cadence,
+)
 from runrate.operators.grouping import group_wide
 from runrate.operators.ledger import IS_COMPLETED, IS_SETTLED
 from runrate.operators.revenue import GBP_REVENUE
@@ -25,27 +32,57 @@ def reconcile_revenue(amortised: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
     Payments are checked a second time against what their paying base should earn.
     """
-    base_revenue = "user_base * double(summed_local_price) / relevant_cadence_months"
-    totals = amortised.groupBy(*by).agg(
-        money_total(BILLED_CASH, "billed_cash"),
-        total("amortised_revenue"),
-        money_total(f"if(summed_local_price >= 0, {BILLED_CASH}, 0)", "payment_cash"),
-        total(f"if(summed_local_price >= 0, {base_revenue}, 0)", "base_revenue"),
+    totals = combine_totals(_cash_and_revenue(amortised), by)
+    return totals.unionByName(combine_totals(totals), allowMissingColumns=True) if by else totals
+
+
+def reconcile_bills(bills: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The same totals per `by` for counted bills, amortised over every month that they cover.
+
+    What a bill earns depends only on its amount, cadence and month, so all bills are summed by those before any
+    month is laid out.
+    """
+    series = (*by, "relevant_cadence")
+    summed = bills.groupBy(*series, "relevant_cadence_months", "summed_local_price", "year_month")
+    base = paying_user_base(summed.agg(total("user_count")), series)
+    return combine_totals(_cash_and_revenue(amortise_billing(base)), by)
+
+
+def combine_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add up totals of cash and revenue per `by`, and say whether each sum `is_reconciled`."""
+    sums = totals.groupBy(*by).agg(
+        money_total("billed_cash"), total("amortised_revenue"), money_total("payment_cash"), total("base_revenue")
     )
-    if by:
-        overall = totals.agg(
-            money_total("billed_cash"), total("amortised_revenue"), money_total("payment_cash"), total("base_revenue")
-        )
-        totals = totals.unionByName(overall, allowMissingColumns=True)
     cash_agrees = agrees(F.col("billed_cash"), F.col("amortised_revenue"))
-    return totals.withColumn("is_reconciled", cash_agrees & agrees(F.col("payment_cash"), F.col("base_revenue")))
+    return sums.withColumn("is_reconciled", cash_agrees & agrees(F.col("payment_cash"), F.col("base_revenue")))
+
+
+def require_agreement(totals: DataFrame) -> None:
+    """Raise a `ReconciliationError` unless every row of some totals is reconciled."""
+    if fault := totals.where("NOT is_reconciled").first():
+        raise ReconciliationError(f"billed cash and amortised revenue differ: {fault.asDict()}")
 
 
 def require_reconciled(amortised: DataFrame) -> None:
     """Raise a `ReconciliationError` unless revenue adds up to cash overall."""
-    overall = reconcile_revenue(amortised).first()
-    if not overall.is_reconciled:
-        raise ReconciliationError(f"billed cash and amortised revenue differ: {overall.asDict()}")
+    require_agreement(reconcile_revenue(amortised))
+
+
+def require_same_revenue(totals: DataFrame, amortised: DataFrame) -> None:
+    """Raise a `ReconciliationError` unless the revenue of a paying base adds up to the cash in some totals."""
+    cash = totals.select("billed_cash", "payment_cash")
+    revenue = _cash_and_revenue(amortised).select("amortised_revenue", "base_revenue")
+    require_agreement(combine_totals(cash.unionByName(revenue, allowMissingColumns=True)))
+
+
+def _cash_and_revenue(amortised: DataFrame) -> DataFrame:
+    base_revenue = "user_base * double(summed_local_price) / relevant_cadence_months"
+    return amortised.selectExpr(
+        "*",
+        f"{BILLED_CASH} AS billed_cash",
+        f"if(summed_local_price >= 0, {BILLED_CASH}, 0) AS payment_cash",
+        f"if(summed_local_price >= 0, {base_revenue}, 0) AS base_revenue",
+    )
 
 
 def audit_by_month(amortised: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -71,10 +71,12 @@ def renewal_counts(due: DataFrame, keys: Sequence[str]) -> DataFrame:
     return due.dropna(subset=list(keys)).groupBy(*keys).agg(F.expr("count(user_id) AS user_count"))
 
 
-def renew_by_curves(counts: DataFrame, curves: DataFrame, cadences: Mapping[str, int]) -> DataFrame:
+def renew_by_curves(
+    counts: DataFrame, curves: DataFrame, cadences: Mapping[str, int], by: Sequence[str] = ()
+) -> DataFrame:
     """Add the fitted month-to-month rate at each row's age and `renewed_subs`; without a rate, all renew."""
     renewed = "user_count * coalesce(piecewise_retention_rate, 1) AS renewed_subs"
-    with_rates = with_trial_months(counts, cadences).join(curves, [*CURVE, "month_index"], "left")
+    with_rates = with_trial_months(counts, cadences).join(curves, [*by, *CURVE, "month_index"], "left")
     return with_rates.selectExpr(*counts.columns, "piecewise_retention_rate", renewed)
 
 
@@ -106,9 +108,9 @@ def renew_by_ratio(counts: DataFrame, external_curves: DataFrame) -> DataFrame:
     )
 
 
-def product_renewals(due: DataFrame, external_curves: DataFrame) -> DataFrame:
+def product_renewals(due: DataFrame, external_curves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Renewals by ratio per product, renewal month and age."""
-    return renew_by_ratio(renewal_counts(due, (*PRODUCT, "renewal_month", "month_index")), external_curves)
+    return renew_by_ratio(renewal_counts(due, (*by, *PRODUCT, "renewal_month", "month_index")), external_curves)
 
 
 def compare_curves(standing: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def adjust_expiry(
     return subscriptions.withColumn("adjusted_expiry", F.date_sub("user_access_expiration_date", unpaid_days))
 
 
-def observe_lifetimes(subscriptions: DataFrame, run_date: date) -> DataFrame:
+def observe_lifetimes(subscriptions: DataFrame, run_date: date | Column) -> DataFrame:
     """Add each subscription's `duration` in months and whether it had `churned` before the run date.
 
     One without an expiry is still running. A missing trial length becomes 0.

@@ -10,7 +10,7 @@ from runrate.functions.calendar import MonthRange, month_of, shift_month
 from runrate.keys import BILLING, MONTH_END, RENEWAL
 from runrate.operators import billing, month_end, renewals
 from runrate.operators.joins import Lookup
-from runrate.operators.quality import require_reconciled
+from runrate.operators.quality import reconcile_bills, require_agreement
 from runrate.parallel import built_once, run_together
 from runrate.plans.budget.model import BudgetModel
 from runrate.plans.inputs import monthly_rates
@@ -23,18 +23,14 @@ logger = logging.getLogger(__name__)
 class FlashModel:
     """Amortises what has been billed, and estimates the rest of the month of `config.as_of`.
 
-    Models of one ledger and day can share their `bills`. `due` stands in for the current subscriptions' renewals.
+    Models of one ledger and day can share their `bills`.
     """
 
-    def __init__(
-        self, sources: Sources, config: ForecastConfig, bills: DataFrame | None = None, due: DataFrame | None = None
-    ) -> None:
+    def __init__(self, sources: Sources, config: ForecastConfig, bills: DataFrame | None = None) -> None:
         self.sources = sources
         self.config = config
         if bills is not None:
             self.bills = bills
-        if due is not None:
-            self.due = due
 
     @built_once
     def rates(self) -> Lookup:
@@ -72,10 +68,15 @@ class FlashModel:
         """This month's renewals by the externally supplied curves."""
         return renewals.product_renewals(self.due, self.sources["external_curves"])
 
+    @built_once
+    def budget(self) -> BudgetModel:
+        """The budget on the same sources and settings."""
+        return BudgetModel(self.sources, self.config)
+
     @built_once
     def upcoming(self) -> DataFrame:
         """This month's renewals and signups per day, by the budget's curves and acquisition plan."""
-        budget = BudgetModel(self.sources, self.config)
+        budget = self.budget
         steps = (lambda: self.expected_renewals(budget.curves), lambda: budget.acquisition.daily_signups)
         expected, signups = run_together(self.sources.spark, *steps)
         this_month = signups.where(month_of("acquisition_date") == self.config.current_month)
@@ -132,5 +133,4 @@ class FlashModel:
         return renewals.renew_by_curves(counts, curves, self.config.budget_cadences)
 
     def _reconcile(self) -> None:
-        base = billing.paying_user_base(billing.billable(self.bills, BILLING), MONTH_END)
-        require_reconciled(billing.amortise_billing(base))
+        require_agreement(reconcile_bills(billing.billable(self.bills, BILLING)))

@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runrate.config import DEFAULT_CONFIG, ForecastConfig
-from runrate.functions.calendar import shift_month
+from runrate.functions.calendar import is_one_of, shift_month
 from runrate.functions.numbers import money_total, total
-from runrate.operators import renewals
-from runrate.operators.month_end import goes_at_run_rate
+from runrate.keys import CURVE
+from runrate.operators import month_end, renewals, replays
+from runrate.operators.billing import amortise_billing, in_gbp
+from runrate.operators.quality import require_agreement
+from runrate.operators.subscriptions import adjust_expiry, eligible_subscriptions, observe_lifetimes
 from runrate.operators.survival import fit_curves
 from runrate.parallel import run_together
 from runrate.plans.flash.model import FlashModel
-from runrate.plans.inputs import lifetimes, run_dates
+from runrate.plans.inputs import monthly_rates, run_dates
 from runrate.plans.loading.jobs import load_curve_file
 from runrate.sources import Sources
 from runrate.sources.schemas import EXTERNAL_CURVES
@@ -29,7 +32,8 @@ def renewal_backtest(spark: SparkSession, data_dir: str, config: ForecastConfig
     """For each snapshot of a closed month: the renewals due, both estimates of them, and those that were paid.
 
     The fitted estimate uses the curves of that snapshot and takes a missing rate as 1. The external one leaves out
-    the subscriptions for which the supplied curves give no ratio, and counts them as unrated.
+    the subscriptions for which the supplied curves give no ratio, and counts them as unrated. The curves of all
+    days are fitted in one pass.
     """
     sources = Sources(spark, data_dir)
     days, due = _past_renewals(sources, config)
@@ -38,13 +42,12 @@ def renewal_backtest(spark: SparkSession, data_dir: str, config: ForecastConfig
         .groupBy("run_date", "geo", "term_cadence", "term_type", "package_type", "trial_duration", "month_index")
         .agg(F.expr("count(*) AS user_count"), F.expr("count_if(has_renewed) AS actual_renewals"))
     )
-
-    def fitted(day: date) -> DataFrame:
-        curves = fit_curves(lifetimes(sources, replace(config, run_date=day)), config.tail_months)
-        return renewals.renew_by_curves(counts.where(F.col("run_date") == day), curves, config.budget_cadences)
-
+    subscriptions = eligible_subscriptions(sources["subscription_snapshots"].where(is_one_of("run_date", days)))
+    adjusted = adjust_expiry(subscriptions, config.loss_rate, config.grace_days, config.loss_seed)
+    curves = fit_curves(observe_lifetimes(adjusted, F.col("run_date")), config.tail_months, ("run_date", *CURVE))
+    fitted = renewals.renew_by_curves(counts, curves, config.budget_cadences, by=["run_date"])
     return (
-        renewals.attach_curve_points(_stack(map(fitted, days or [config.run_date])), sources["external_curves"])
+        renewals.attach_curve_points(fitted, sources["external_curves"])
         .withColumn("ratio", F.expr("try_divide(next, now)"))
         .groupBy("run_date", "geo", "term_cadence")
         .agg(
@@ -61,32 +64,35 @@ def month_end_backtest(spark: SparkSession, data_dir: str, config: ForecastConfi
     """Replay the month-end estimate on each snapshot day of a closed month, beside the revenue that it closed with.
 
     A replay sees only the ledger rows loaded by its day. The actual revenue comes from the whole ledger at the
-    same exchange rates, so `error_gbp` holds no currency effect.
+    same exchange rates, so `error_gbp` holds no currency effect. The ledger is read once, however many the days.
+    Raises `ReconciliationError` if revenue and cash of all history, as known on any of the days, disagree.
     """
     sources = Sources(spark, data_dir)
-    days, due = _past_renewals(sources, config)
-
-    def estimate(day: date) -> DataFrame:
-        known = sources.replacing(transaction_log=sources["transaction_log"].where(F.expr("date(loaded_at)") <= day))
-        flash = FlashModel(known, replace(config, run_date=day, as_of=day), due=due.where(F.col("run_date") == day))
-        return flash.month_end_lines.withColumn("run_date", F.lit(day))
-
-    def outcome(day: date) -> DataFrame:
-        lines = FlashModel(sources, replace(config, run_date=day, as_of=day)).booked_lines
-        return lines.withColumnRenamed("gbp_amortised_revenue", "actual_gbp").withColumn("run_date", F.lit(day))
-
-    sides = (partial(side, day) for day in days or [config.as_of] for side in (estimate, outcome))
+    closed, due = _past_renewals(sources, config)
+    days, view = closed or [config.as_of], ("run_date", "is_outcome")
+    versions = replays.bill_versions(sources["transaction_log"], days, config.flash_cadences, config.lookback_months)
+    versions = materialise(versions if closed else versions.limit(0))
+    # Only the rate on the first of each day's month is used, which no later quote changes.
+    elapsed, rates, _ = run_together(
+        spark,
+        lambda: replays.days_elapsed(versions, days),
+        lambda: monthly_rates(sources, replace(config, run_date=days[-1])),
+        lambda: require_agreement(replays.reconcile_replays(versions, days)),
+    )
+    booked = in_gbp(amortise_billing(replays.replay_base(versions, days)), rates)
+    expected = renewals.product_renewals(due.withColumn("is_outcome", F.lit(False)), sources["external_curves"], view)
+    lines = month_end.attach_renewals(booked, expected, view)
+    lines = month_end.run_rate_remainder(lines, F.col("year_month"), elapsed, config.one_off_term_types)
     return (
-        _stack(run_together(spark, *sides))
-        .where(F.col("run_date").isin(days))
-        .withColumn("at_run_rate", goes_at_run_rate(config.one_off_term_types))
+        month_end.month_end_revenue(lines)
+        .withColumn("at_run_rate", month_end.goes_at_run_rate(config.one_off_term_types))
         .groupBy("run_date", "geo", F.col("term_type").isin(*config.donation_term_types).alias("is_donation"))
         .agg(
-            total("gbp_amortised_revenue", "booked_gbp"),
-            total("if(at_run_rate, added_gbp_revenue, 0)", "run_rate_gbp"),
-            total("if(at_run_rate, 0, added_gbp_revenue)", "renewal_gbp"),
-            total("forecasted_gbp_amortised_revenue", "forecast_gbp"),
-            total("actual_gbp"),
+            total("if(is_outcome, 0, gbp_amortised_revenue)", "booked_gbp"),
+            total("if(is_outcome OR NOT at_run_rate, 0, added_gbp_revenue)", "run_rate_gbp"),
+            total("if(is_outcome OR at_run_rate, 0, added_gbp_revenue)", "renewal_gbp"),
+            total("if(is_outcome, 0, forecasted_gbp_amortised_revenue)", "forecast_gbp"),
+            total("if(is_outcome, gbp_amortised_revenue, 0)", "actual_gbp"),
         )
         .selectExpr("*", "forecast_gbp - actual_gbp AS error_gbp")
     )

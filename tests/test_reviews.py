@@ -1,13 +1,23 @@
 """Backtests of the flash, the review of delivered curves and the seeded loss draw, on made-up subscribers."""
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from runrate import DEFAULT_CONFIG
+from runrate.keys import MONTH_END
+from runrate.operators import billing, replays
+from runrate.operators.quality import ReconciliationError
+from runrate.plans.flash import reviews
+from runrate.plans.flash.model import FlashModel
 from runrate.plans.flash.reviews import curve_delivery_review, month_end_backtest, renewal_backtest
 from runrate.plans.retention.jobs import seeded_loss_draw
-from runrate.storage import ResultTable
+from runrate.sources import Sources
+from runrate.storage import ResultTable, materialise
 from tests.building import ANNUAL_TERM, cells, payment, subscription, write_tables
+from tests.comparing import assert_same
 
 SEPTEMBER = date(2025, 9, 17)
 POINTS = [(8, "UK", "year", "Current Annual", 0.8), (9, "UK", "year", "Current Annual", 0.6)]
@@ -46,6 +56,65 @@ def test_a_replay_does_not_see_rows_that_were_loaded_later(spark, tmp_path):
     assert row[3:] == pytest.approx((17, 13, 0, 30, 22, 8))
 
 
+def test_a_replay_adds_the_renewals_that_were_due_to_the_line_of_their_price(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        subscription_snapshots=[subscription(number, "2025-09-20", run_date="2025-09-17") for number in range(4)],
+        subscriptions_current=[ANNUAL_TERM | {"subscription_id": number} for number in range(4)],
+        external_curves=POINTS,
+        fx_rates=[("2025-08-01", "GBP", 2.0), ("2025-09-02", "GBP", 9.0)],
+        transaction_log=[payment("2025-07-15"), payment("2025-09-20", user_id="U2")],
+    )
+    # One payer earns 99 / 12 * 2 a month, and of the four that are due 0.6 / 0.8 should renew; one did.
+    assert cells(month_end_backtest(spark, data))[0][3:] == pytest.approx((16.5, 0, 49.5, 66, 33, 33))
+
+
+@pytest.mark.parametrize("lookback_months", [None, 3])
+def test_the_replayed_base_of_each_day_is_that_of_a_flash_on_the_ledger_as_it_stood(spark, awkward, lookback_months):
+    sources, days = Sources(spark, awkward), [date(2025, 4, 30), date(2025, 9, 1), date(2025, 9, 19)]
+    ledger, config = sources["transaction_log"], replace(DEFAULT_CONFIG, lookback_months=lookback_months)
+    versions = replays.bill_versions(ledger, days, config.flash_cadences, lookback_months)
+    replayed = materialise(replays.replay_base(versions, days).where("NOT is_outcome"))
+    for day in days:
+        known = sources.replacing(transaction_log=ledger.where(F.expr("date(loaded_at)") <= day))
+        bills = billing.billable(FlashModel(known, replace(config, as_of=day)).bills, MONTH_END)
+        expected = billing.paying_base_in(bills, day.replace(day=1), MONTH_END).toArrow()
+        assert expected.num_rows > 0
+        assert_same(replayed.where(F.col("run_date") == day).select(*expected.column_names), expected)
+
+
+def test_a_year_of_daily_replays_reads_every_ledger_row_once(spark, tmp_path, monkeypatch):
+    days = [SEPTEMBER - timedelta(days=back) for back in range(365)]
+    data = write_tables(
+        tmp_path,
+        subscription_snapshots=[subscription(1, run_date=day) for day in days],
+        transaction_log=[payment(day.isoformat(), 12, trial_cadence="No trial") for day in days],
+        fx_rates=[("2020-01-01", "GBP", 1.0)],
+    )
+    rows_read, ledger = spark.sparkContext.accumulator(0), Sources(spark, data)["transaction_log"]
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    counted = Sources(spark, data, transaction_log=ledger.mapInArrow(count_rows, ledger.schema))
+    monkeypatch.setattr(reviews, "Sources", lambda *_: counted)
+    booked = dict(cells(month_end_backtest(spark, data), "run_date", "booked_gbp"))
+    assert rows_read.value == len(booked) == 365
+    assert [booked[day] for day in days[-30:]] == pytest.approx(list(range(30, 0, -1)))
+
+
+def test_a_fault_in_a_bill_that_only_a_replay_sees_stops_the_backtest(spark, tmp_path, monkeypatch):
+    # The refund is taken back by a row that is loaded after the snapshot day, so the whole ledger has none.
+    ledger = [payment("2019-03-05", -50), payment("2019-03-06", 50, tax_type="refund", loaded_at="2025-09-18")]
+    data = write_tables(tmp_path, subscription_snapshots=[subscription(1, run_date=SEPTEMBER)], transaction_log=ledger)
+    earnings = billing.earnings
+    monkeypatch.setattr(billing, "earnings", lambda billed_users, paying_users: earnings(paying_users, paying_users))
+    with pytest.raises(ReconciliationError, match="2025, 9, 17"):
+        month_end_backtest(spark, data)
+
+
 @pytest.mark.parametrize("job", [renewal_backtest, month_end_backtest])
 def test_without_a_closed_month_there_is_nothing_to_test(spark, empty, job):
     assert job(spark, empty).isEmpty()
