@@ -1,4 +1,4 @@
-"""The command line: `python -m runrate JOB DATA_DIR [options]`."""
+"""The command line: `python -m runrate JOB INPUT [options]`."""
 
 import argparse
 import inspect
@@ -17,14 +17,17 @@ from runrate.plans.budget import revisions, variants
 from runrate.plans.customers import jobs as customers
 from runrate.plans.flash import jobs as flash
 from runrate.plans.flash import reviews
+from runrate.plans.loading import archives, upserts
 from runrate.plans.loading import jobs as loading
-from runrate.plans.loading import upserts
 from runrate.plans.offers import jobs as offers
 from runrate.plans.publishing import reports, runs
 from runrate.plans.quality import jobs as quality
+from runrate.plans.quality import reconciliation
 from runrate.plans.retention import jobs as retention
 from runrate.session import get_spark
-from runrate.storage import write_table
+from runrate.sources import named_tables
+from runrate.sources.tables import Origin
+from runrate.storage import Namespace, write_table
 from runrate.streaming import jobs as streams
 
 _MODULES = (
@@ -40,24 +43,36 @@ _MODULES = (
     reviews,
     customers,
     quality,
+    reconciliation,
     loading,
+    archives,
     upserts,
     streams,
 )
-# Parameters by which a job reads CSV files instead of a table of their lines.
-_CSV_OPTIONS = {
-    "sheets_dir": "folder of the worksheets, as <scenario>/<sheet>.csv",
-    "curve_file": "CSV file of retention curves",
+# The parameters by which a job can take its input.
+_INPUTS = {
+    "data_dir": "folder of the input tables, or with --catalog their namespace",
+    "tables": "namespace of the input tables",
+    "delivery_dir": "folder in which snapshot files are delivered",
+}
+# The further parameters that can be set from the command line, for the jobs that have them.
+_OPTIONS = {
+    "sheets_dir": {"help": "folder of the worksheets, as <scenario>/<sheet>.csv"},
+    "curve_file": {"help": "CSV file of retention curves"},
+    "archive_dir": {"help": "folder of the snapshot archive"},
+    "namespace": {"help": "namespace of the catalog in which the result tables are published"},
+    "rebuild": {"action": "store_true", "help": "start afresh from the source files that are there now"},
 }
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every function that takes a session and a data folder, by name."""
+    """Every function that takes a session and its input, by name."""
+    openings = [["spark", name] for name in _INPUTS]
     return {
         name: function
         for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if list(inspect.signature(function).parameters)[:2] in openings
     }
 
 
@@ -69,17 +84,24 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("runrate").setLevel(logging.INFO)
     job = all_jobs()[options.job]
     parameters = inspect.signature(job).parameters
-    settings = {name: getattr(options, name) for name in _CSV_OPTIONS if name in parameters}
-    if "config" in parameters:
-        try:
+    settings = {name: getattr(options, name) for name in _OPTIONS if name in parameters}
+    try:
+        origin = _origin(options)
+        if "config" in parameters:
             settings["config"] = _config(options, parameters["config"].default)
-        except (OSError, TypeError, ValueError) as fault:
-            parser.error(f"unusable settings: {fault}")
+    except (OSError, TypeError, ValueError) as fault:
+        parser.error(f"unusable settings: {fault}")
+    folder = options.output
     if "output_dir" in parameters:
-        settings["output_dir"] = options.output
-    result = job(get_spark(options.master), options.data_dir, **settings)
-    if options.output and "output_dir" not in parameters:
-        result = write_table(result, options.output)
+        settings["output_dir"], folder = folder, None
+
+    spark = get_spark(options.master)
+    result = job(spark, origin, **settings)
+    if options.table:
+        namespace, _, name = options.table.rpartition(".")
+        result = Namespace(spark, namespace or spark.catalog.currentDatabase(), folder).replace(name, result)
+    elif folder:
+        result = write_table(result, folder)
     result.show(options.show, truncate=40)
 
 
@@ -87,16 +109,22 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="runrate", description="Subscription revenue forecasting on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
-        text = inspect.getdoc(job)
+        text, parameters = inspect.getdoc(job), inspect.signature(job).parameters
+        source = list(parameters)[1]
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
-        command.add_argument("data_dir", help="folder of the input tables")
+        command.add_argument("input", help=_INPUTS[source])
+        if source == "data_dir":
+            command.add_argument("--catalog", action="store_true", help="read the inputs by name from the catalog")
+        if source != "delivery_dir":
+            command.add_argument("--source", action="append", metavar="INPUT=TABLE", help="an input named otherwise")
+        command.set_defaults(catalog=source == "tables", source=[])
         command.add_argument("--output", help="folder in which the result is stored")
+        command.add_argument("--table", metavar="NAMESPACE.NAME", help="catalog table as which the result is published")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
-        parameters = inspect.signature(job).parameters
-        for option in _CSV_OPTIONS.keys() & parameters:
+        for option in (option for option in _OPTIONS if option in parameters):
             required = parameters[option].default is inspect.Parameter.empty
-            command.add_argument(f"--{option.replace('_', '-')}", required=required, help=_CSV_OPTIONS[option])
+            command.add_argument(f"--{option.replace('_', '-')}", required=required, **_OPTIONS[option])
         if "config" in parameters:
             command.add_argument("--config", type=Path, help="JSON file of settings that differ from the defaults")
             command.add_argument("--run-date", type=date.fromisoformat, help="move the whole calendar to this day")
@@ -104,6 +132,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _origin(options: argparse.Namespace) -> Origin:
+    if options.catalog:
+        return named_tables(options.input, **dict(pair.split("=", 1) for pair in options.source))
+    if options.source:
+        raise ValueError("--source needs --catalog")
+    return options.input
+
+
 def _config(options: argparse.Namespace, default: ForecastConfig) -> ForecastConfig:
     config = default.with_json(options.config.read_text()) if options.config else default
     if options.run_date:

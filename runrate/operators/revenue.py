@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ GBP_REVENUE = "converted_predicted_amortised_revenue"
 
 _PRICE = "if(is_trialist, trial_price_value, term_price_value)"
 _MONTHS_PAID_FOR = "if(is_trialist, trial_duration_months, term_cadence_months)"
+_OCCASIONS = ("signup", "conversion", "renewal")
 
 
 def flag_trial_phase(panel: DataFrame) -> DataFrame:
@@ -45,6 +47,32 @@ def price_cohorts(projection: DataFrame, rates: Lookup, cadences: Mapping[str, i
     )
 
 
+def bill_cohorts(revenue: DataFrame, start: date) -> DataFrame:
+    """Per geo, package and month from `start`: the subscribers of priced cohorts who are billed, and their GBP cash.
+
+    Everybody pays in advance: for a trial in the signup month, and for the term when the trial ends and after every
+    full term since. A cohort without a monthly price is never billed and is counted in `unpriced_users`.
+    """
+    is_due = "if(is_trialist, month_index = 0, try_mod(month_index - trial_duration_months, term_cadence_months) = 0)"
+    occasion = """
+        CASE WHEN month_index = 0 THEN 'signup'
+             WHEN month_index = trial_duration_months THEN 'conversion'
+             ELSE 'renewal' END AS occasion"""
+    return (
+        revenue.where((F.col("calendar_month") >= start) & (F.col("month_index") >= 0))
+        .selectExpr("*", "amortised_paying_amount IS NOT NULL AS is_priced", occasion)
+        .selectExpr("*", f"if(is_priced AND {is_due}, predicted_active_users, NULL) AS billed_users")
+        .selectExpr("*", f"billed_users * {_PRICE} * gbp_conversion AS gbp_cash")
+        .groupBy("geo", "package_type", "calendar_month")
+        .agg(
+            total("billed_users"),
+            total("if(is_priced, 0, predicted_active_users)", "unpriced_users"),
+            *(total(f"if(occasion = '{name}', gbp_cash, 0)", f"{name}_cash") for name in _OCCASIONS),
+            total("gbp_cash"),
+        )
+    )
+
+
 def value_per_subscriber(revenue: DataFrame) -> DataFrame:
     """Per term, what a cohort of one subscriber comes to; the value is null if any month has no price."""
     return revenue.groupBy(*TERM).agg(
@@ -72,6 +100,27 @@ def price_upcoming(upcoming: DataFrame, rates: Lookup, config: ForecastConfig) -
     )
 
 
+def month_outlook(budget: DataFrame, actuals: DataFrame, upcoming: DataFrame, month: date) -> DataFrame:
+    """Per geo, a month's budget beside its booked revenue and base, and those with all of `price_upcoming` added."""
+    parts = (
+        budget.where(F.col("calendar_month") == month).selectExpr("geo", f"{GBP_REVENUE} AS budget_gbp"),
+        actuals.where(F.col("year_month") == month).selectExpr("geo", "gbp_amortised_revenue AS booked", "user_base"),
+        upcoming.selectExpr("geo", "row_kind", "gbp_amortised_revenue AS coming", "due_users"),
+    )
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .groupBy("geo")
+        .agg(
+            total("budget_gbp"),
+            total("booked", "booked_gbp"),
+            *(total(f"if(row_kind = '{kind}', coming, 0)", f"{kind}_gbp") for kind in ("renewal", "signup")),
+            total("coalesce(booked, coming)", "forecast_gbp"),
+            total("user_base", "booked_base"),
+            total("coalesce(user_base, due_users)", "forecast_base"),
+        )
+    )
+
+
 def side_by_side(budget: DataFrame, offers: DataFrame, refunds: DataFrame, start: date, end: date) -> DataFrame:
     """The three GBP revenue streams per geo and month: 0 without rows, null where no row has a rate.
 

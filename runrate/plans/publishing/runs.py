@@ -1,8 +1,8 @@
-"""The two scheduled runs: the budget and the daily flash. Both can be stopped and started again."""
+"""The scheduled runs: the budget, the daily flash and the month's outlook. All can be stopped and started again."""
 
 import hashlib
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from runrate.config import DEFAULT_CONFIG, ForecastConfig
 from runrate.operators.billing import in_gbp
 from runrate.operators.kpis import churn_rates
-from runrate.operators.quality import require_reconciled
+from runrate.operators.quality import require_agreement, require_reconciled, require_same_revenue
+from runrate.operators.revenue import month_outlook, price_upcoming
 from runrate.parallel import run_together
 from runrate.plans.budget.model import BudgetModel
 from runrate.plans.flash.model import FlashModel
 from runrate.plans.offers.model import OfferModel
+from runrate.plans.quality.reconciliation import ReconciledMonths
 from runrate.sources import Sources
-from runrate.storage import ResultTable, output_folder
+from runrate.storage import Namespace, ResultTable, output_folder
 from runrate.storage.tables import Draft
 
 logger = logging.getLogger(__name__)
@@ -40,28 +42,37 @@ FLASH_TABLES = {
     "flash_upcoming": "due_users",
     "flash_month_end": "forecast_gbp",
 }
+OUTLOOK_TABLES = ("net_user_billing", "flash_actuals", "budget_forecast", "month_outlook")
 
 Build = Callable[[], DataFrame]
 
 
 class Run:
-    """The result tables of one run.
+    """The result tables of one run, in a folder or in a namespace of the catalog.
 
     A table counts as finished only if it was published from the same configuration and the same input files.
     """
 
     def __init__(
-        self, sources: Sources, inputs: Sequence[str], config: ForecastConfig, folder: str, controls: Mapping[str, str]
+        self,
+        sources: Sources,
+        inputs: Sequence[str],
+        config: ForecastConfig,
+        target: str | Namespace,
+        names: Iterable[str],
     ) -> None:
         sources.check(*inputs)
         identity = f"{config.to_json()} {sources.version(*inputs)}"
         self._spark = sources.spark
         self._fingerprint = hashlib.sha256(identity.encode()).hexdigest()
-        self._controls = controls
-        self._tables = {name: ResultTable(sources.spark, f"{folder}/{name}") for name in controls}
+        self._namespace = target if isinstance(target, Namespace) else None
+        self._tables = {
+            name: self._namespace.table(name) if self._namespace else ResultTable(sources.spark, f"{target}/{name}")
+            for name in names
+        }
         self._drafts: dict[str, Draft] = {}
-        if finished := [name for name in controls if self.is_finished(name)]:
-            logger.info("keeping the finished tables %s in %s", ", ".join(finished), folder)
+        if finished := [name for name in self._tables if self.is_finished(name)]:
+            logger.info("keeping the finished tables %s", ", ".join(finished))
 
     def is_finished(self, name: str) -> bool:
         """Whether a table already holds this run's result."""
@@ -76,14 +87,20 @@ class Run:
         return table.read_draft(self._drafts[name])
 
     def finish(self, builds: Mapping[str, Build]) -> None:
-        """Publish the drafts, then write and publish those of the given tables that are unfinished."""
+        """Publish the drafts, then write and publish those of the given tables that are unfinished.
+
+        The names in a catalog move only once every table is stored.
+        """
         for name in list(self._drafts):
             self._tables[name].publish(self._drafts.pop(name), fingerprint=self._fingerprint)
         unfinished = [name for name in builds if not self.is_finished(name)]
         run_together(self._spark, *(partial(self._write, name, builds[name]) for name in unfinished))
+        if self._namespace:
+            for name in self._tables:
+                self._namespace.register(name)
 
-    def control_totals(self) -> DataFrame:
-        """The row count and control total of every table, as read back."""
+    def control_totals(self, controls: Mapping[str, str]) -> DataFrame:
+        """The row count of every table and the sum of its column in `controls`, as read back."""
         totals = (
             self._tables[name]
             .read()
@@ -92,7 +109,7 @@ class Run:
                 "count(*) AS row_count",
                 f"double(coalesce(sum({column}), 0)) AS control_total",
             )
-            for name, column in self._controls.items()
+            for name, column in controls.items()
         )
         return reduce(DataFrame.union, totals)
 
@@ -101,15 +118,20 @@ class Run:
 
 
 def budget_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: ForecastConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: ForecastConfig = DEFAULT_CONFIG,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Write the seven result tables of the budget, keeping any that are finished, and return their totals.
 
-    Each table is stored in `<output_dir>/<name>` and holds the result of the job of that name. The sources are
-    checked before anything is written.
+    Each table is stored in `<output_dir>/<name>` and holds the result of the job of that name; with a `namespace`
+    it can also be read as `<namespace>.<name>`. The sources are checked before anything is written.
     """
-    sources, folder = Sources(spark, data_dir), output_folder(spark, output_dir, "budget_run")
-    run = Run(sources, _budget_inputs(config), config, folder, BUDGET_TABLES)
+    sources = Sources(spark, data_dir)
+    target = Namespace(spark, namespace, output_dir) if namespace else output_folder(spark, output_dir, "budget_run")
+    run = Run(sources, _budget_inputs(config), config, target, BUDGET_TABLES)
     budget, ledger = BudgetModel(sources, config), OfferModel(sources, config)
     run.finish(
         {
@@ -122,7 +144,7 @@ def budget_run(
             "refund_forecast": lambda: ledger.refund_forecast,
         }
     )
-    return run.control_totals()
+    return run.control_totals(BUDGET_TABLES)
 
 
 def flash_daily_run(
@@ -131,20 +153,58 @@ def flash_daily_run(
     output_dir: str | None = None,
     config: ForecastConfig = DEFAULT_CONFIG,
     as_of: date | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Reload the four result tables of the flash for one day, and return their totals.
 
-    Billing and revenue are written as drafts first; nothing is published unless they reconcile.
+    Billing and revenue are written as drafts first, and nothing is published unless they reconcile. For that, the
+    booking months in which the ledger has changed are checked anew, all others must have agreed when they were last
+    checked, and the drafted revenue must add up to the cash of all months. `reconciliation` keeps those totals.
     """
-    config = replace(config, as_of=as_of or config.as_of)
-    sources, folder = Sources(spark, data_dir), output_folder(spark, output_dir, "flash_daily_run")
+    config, sources = replace(config, as_of=as_of or config.as_of), Sources(spark, data_dir)
+    target = Namespace(spark, namespace, output_dir) if namespace else output_folder(spark, output_dir, "flash_run")
+    months = ReconciledMonths(sources, config, f"{target.folder if namespace else target}/reconciliation")
     inputs = (*_budget_inputs(config), "subscriptions_current", "external_curves")
-    run, flash = Run(sources, inputs, config, folder, FLASH_TABLES), FlashModel(sources, config)
+    run, flash = Run(sources, inputs, config, target, FLASH_TABLES), FlashModel(sources, config)
 
     user_billing = run.draft("net_user_billing", lambda: flash.user_billing)
-    require_reconciled(run.draft("flash_actuals", lambda: in_gbp(flash.amortise(user_billing), flash.rates)))
+    actuals, totals = run_together(
+        spark,
+        lambda: run.draft("flash_actuals", lambda: in_gbp(flash.amortise(user_billing), flash.rates)),
+        lambda: months.check(user_billing),
+    )
+    require_agreement(totals)
+    require_same_revenue(totals, actuals)
     run.finish({"flash_month_end": lambda: flash.summary, "flash_upcoming": lambda: flash.upcoming})
-    return run.control_totals().withColumn("ledger_through", F.lit(flash.last_paid).cast("date"))
+    months.publish()
+    return run.control_totals(FLASH_TABLES).withColumn("ledger_through", F.lit(flash.last_paid).cast("date"))
+
+
+def warehouse_month_outlook(
+    spark: SparkSession, tables: Mapping[str, str], namespace: str, config: ForecastConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Run budget and flash from catalog tables, publish them by name, and return the month's outlook per geo.
+
+    `tables` gives the catalog name of each input. `<namespace>.net_user_billing`, `flash_actuals` and
+    `budget_forecast` get the results of the jobs of those names, and `month_outlook` adds the renewals and signups
+    still to come to this month's booked revenue, beside the budget. Each replaces the earlier table in full, and
+    none does unless revenue reconciles with cash. Ledger and snapshot are read once.
+    """
+    sources, target = Sources(spark, tables), Namespace(spark, namespace)
+    run = Run(sources, (*_budget_inputs(config), "subscriptions_current"), config, target, OUTLOOK_TABLES)
+    flash = FlashModel(sources, config)
+
+    def draft_actuals() -> DataFrame:
+        user_billing = run.draft("net_user_billing", lambda: flash.user_billing)
+        return run.draft("flash_actuals", lambda: in_gbp(flash.amortise(user_billing), flash.rates))
+
+    actuals, budget = run_together(
+        spark, draft_actuals, lambda: run.draft("budget_forecast", lambda: flash.budget.forecast)
+    )
+    require_reconciled(actuals)
+    upcoming = price_upcoming(flash.upcoming, flash.rates, config)
+    run.finish({"month_outlook": lambda: month_outlook(budget, actuals, upcoming, config.current_month)})
+    return target.read("month_outlook")
 
 
 def _budget_inputs(config: ForecastConfig) -> tuple[str, ...]:

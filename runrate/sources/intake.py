@@ -14,6 +14,7 @@ Only counts are collected, and the names of the files that are read next, a boun
 import logging
 from collections.abc import Iterator, Sequence
 from datetime import date
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,6 +37,7 @@ REGISTER = {
 }
 
 _IS_PENDING = "entry_state IN ('new', 'changed')"
+_IS_NEWS = f"{_IS_PENDING} OR has_expired != (found IS NULL)"
 # The names that Spark gives its output. They hold the id of the write, so an overwrite never reuses one.
 _GENERATED_NAME = r"(\A|/)part-[0-9]+-[0-9a-f]{8}-[^/]*\z"
 
@@ -130,7 +132,17 @@ class Intake:
 
     def days_held(self, files: Column) -> list[date | None]:
         """The days on which some files had rows when they were taken in. The calendar bounds them."""
-        return [row[0] for row in self.states.where(files).select(F.explode("days")).distinct().collect()]
+        return _days(self.states.where(files))
+
+    def touched_days(self, day: Column | str, count_expiry: bool = True) -> tuple[set[date | None], DataFrame]:
+        """The days on which the source has gained or lost rows, and the register once all of that is dealt with.
+
+        For results that are worked out anew by day. Of the new and changed files, only that column is read.
+        """
+        parts = [days_by_file(self.source.read(entries), day) for entries in self.loads()]
+        register = materialise(self.register(days=reduce(DataFrame.union, parts) if parts else None))
+        lost = self.days_held(F.expr(_IS_NEWS if count_expiry else _IS_PENDING))
+        return {*lost, *_days(register.where("in_last_load"))}, register
 
     def register(self, entries: Sequence[str] | None = None, days: DataFrame | None = None) -> DataFrame:
         """The register once the entries of one of the `loads`, or else all, are taken in; `days` is `days_by_file`."""
@@ -184,11 +196,15 @@ class Intake:
             F.expr("count(*) AS files"),
             F.expr("sum(found.length) AS bytes"),
             F.expr("min(file) AS example"),
-            F.expr(f"any({_IS_PENDING} OR has_expired != (found IS NULL)) AS has_news"),
+            F.expr(f"any({_IS_NEWS}) AS has_news"),
         )
         self._totals = {total.file_state: total for total in totals.collect()}
         logger.info("%s: %s", self.source.path, {state: total.files for state, total in self._totals.items()})
 
 
+def _days(files: DataFrame) -> list[date | None]:
+    return [row[0] for row in files.select(F.explode("days")).distinct().collect()]
+
+
 def _names(states: DataFrame) -> list[str]:
     return [row.entry for row in states.select("entry").distinct().orderBy("entry").take(MAX_ENTRIES_PER_LOAD)]

@@ -1,7 +1,8 @@
-"""Where results go: checkpoints, result tables and CSV reports, on any file system that Spark can use."""
+"""Where results go: checkpoints, result tables and CSV reports on any file system of Spark's, and the catalog."""
 
+from runrate.storage.catalog import Namespace
 from runrate.storage.reports import ReportSet
 from runrate.storage.tables import ResultTable, write_table
 from runrate.storage.workspace import materialise, output_folder
 
-__all__ = ["ReportSet", "ResultTable", "materialise", "output_folder", "write_table"]
+__all__ = ["Namespace", "ReportSet", "ResultTable", "materialise", "output_folder", "write_table"]

@@ -1,5 +1,6 @@
 """Builds small input tables. Every user, term and amount here is made up for the tests."""
 
+import uuid
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from decimal import Decimal
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from runrate.sources import named_tables
 from runrate.sources.schemas import TABLES, Schema, ddl
 
 Row = Mapping[str, Any]
@@ -95,6 +97,20 @@ def write_tables(folder: Path, **tables: Iterable[Row | tuple]) -> str:
     return str(folder)
 
 
+def new_namespace() -> str:
+    """A name that the catalog does not have yet."""
+    return f"space_{uuid.uuid4().hex}"
+
+
+def in_catalog(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Enter every input table of a folder in a new namespace, and give their names."""
+    namespace = new_namespace()
+    spark.sql(f"CREATE NAMESPACE {namespace}")
+    for table, name in named_tables(namespace).items():
+        spark.sql(f"CREATE TABLE {name} ({ddl(TABLES[table])}) USING parquet LOCATION '{data_dir}/{table}.parquet'")
+    return named_tables(namespace)
+
+
 def land(folder: Path, rows: pa.Table) -> str:
     """Add one more numbered file to a folder."""
     folder.mkdir(parents=True, exist_ok=True)

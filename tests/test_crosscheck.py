@@ -7,6 +7,7 @@ import pytest
 
 from runrate.cli import all_jobs
 from runrate.crosscheck import has_statement, statement
+from tests.building import in_catalog, new_namespace
 from tests.comparing import assert_same, query
 
 JOBS = all_jobs()
@@ -15,6 +16,9 @@ STATED = [name for name in JOBS if has_statement(name)]
 ON_EMPTY_TABLES = [
     "budget_run",
     "flash_daily_run",
+    "warehouse_month_outlook",
+    "monthly_reconciliation",
+    "offer_refund_backtest",
     "publish_budget_workbook",
     "channel_signups",
     "channel_rates_from_events",
@@ -35,6 +39,8 @@ def results(request, spark):
     """The selected cases, running several at a time: on small data one job keeps only one core busy."""
 
     def run(name, data_dir):
+        if name == "warehouse_month_outlook":
+            return JOBS[name](spark, in_catalog(spark, data_dir), new_namespace()).toArrow()
         return JOBS[name](spark, data_dir).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.function is test_job_matches_its_sql]
