@@ -80,7 +80,10 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as unsigned 32-bit integers, and the bounds of each text's ids."""
         data, bounds = from_binary(texts, np.uint8)
-        spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        is_space = (data == ord(" ")) | (data == ord("\n"))
+        # What follows the last byte of a text belongs to the next text, and must not decide a cut.
+        is_space[bounds[bounds > 0] - 1] = False
+        spaces = np.flatnonzero(is_space)
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[spaces[self._starts_word[data[spaces + 1]]]] = True
         for mark in self._closing_marks:

@@ -1,4 +1,4 @@
-from itertools import accumulate
+from itertools import accumulate, product
 from pathlib import Path
 
 import numpy as np
@@ -35,6 +35,18 @@ def test_cached_chunks_give_the_ids_of_the_whole_text(vocabulary, monkeypatch):
     compare()
 
 
+@pytest.mark.parametrize("vocabulary", [STORE_VOCABULARY, PACKING_VOCABULARY])
+def test_the_ids_of_a_text_never_depend_on_the_text_after_it(vocabulary):
+    definition = Path(tokenizer_file(vocabulary)).read_text(encoding="utf-8")
+    endings = ["".join(spaces) for count in range(4) for spaces in product(" \n\t\r\xa0", repeat=count)]
+    following = ["Word", " word", "\nword", ".", "'s", "7", "é", "字", "<|endoftext|>", " ", ""]
+    pairs = product(["Hello world.", "Hello", ""], endings, following)
+    texts = [text for start, ending, after in pairs for text in (start + ending, after)]
+    ids, bounds = Encoder(definition).encode(pa.array(texts))
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [[*row.ids, 0] for row in expected]
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 7, 50_000])
 @pytest.mark.parametrize("stride", [1, -(2**40)])
 def test_the_hash_is_perfect_and_minimal(size, stride):
