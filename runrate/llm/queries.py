@@ -1,4 +1,4 @@
-"""Each operator applied to the whole `documents` table of a folder, with its production settings."""
+"""Each operator applied to a whole table, most to the `documents` of a folder, with its production settings."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from runrate.llm.corpus import checked_lookup, read_table
 from runrate.llm.decontamination import find_contamination
 from runrate.llm.labelled import is_held_out
+from runrate.llm.language_model import encode_texts, fit_language_model, score_texts
 from runrate.llm.license_templates import BASE_PHRASES
 from runrate.llm.licenses import scan_licenses
 from runrate.llm.packing import cut_pieces, pack_pieces
+from runrate.llm.prefix_trie import PrefixTrie, ending_digests
 from runrate.llm.quality_classifier import fit_quality, score_quality
 from runrate.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from runrate.llm.sharding import write_shards
@@ -17,10 +19,12 @@ from runrate.llm.substrings import remove_repeated_passages
 from runrate.llm.token_store import write_token_store
 from runrate.llm.tokenizing import tokenizer_file
 from runrate.llm.toxicity import fit_toxicity, score_toxicity
+from runrate.llm.unigram import unigram_scores
 from runrate.storage.workspace import output_folder
 
 STORE_VOCABULARY = "byte_bpe_50k.json"
 PACKING_VOCABULARY = "word_bpe_49k.json"
+MODEL_VOCABULARY = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 SHARDS = 24
 
@@ -45,6 +49,22 @@ FROM split LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
 
+# The word-count columns of `text_probabilities`. DuckDB has no CRC-32, so `documents` must bring `held_out` along.
+BASE_SCORES_SQL = r"""
+WITH tokens AS (
+    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(
+               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x20\x09-\x0D]+'), ' ')) AS token
+    FROM documents
+), counts AS (
+    SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+       sum(log10((coalesce(c, 0) + 0.1::DOUBLE) / (n + 0.1::DOUBLE * (v + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+GROUP BY doc_id, held_out, n
+"""
+
 
 def stored_token_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
@@ -146,6 +166,27 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(*_prediction(0.3), F.size("passages").alias("n_passages"))
 
 
+def text_probabilities(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's log10 probability by self-attention over subwords and, as `base_score`, by word counts alone.
+
+    Both learn from all documents but a held-out tenth.
+    """
+    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(folds=10)
+    texts = encode_texts(docs, tokenizer_file(MODEL_VOCABULARY, tokenizer_dir))
+    scores = score_texts(texts, fit_language_model(texts.where(~held_out)))
+    base = unigram_scores(docs, docs.where(~held_out)).withColumnRenamed("score", "base_score")
+    return scores.join(base.dropDuplicates(["doc_id", "text_hash"]), ["doc_id", "text_hash"]).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"
+    )
+
+
+def trie_nodes(conversations: DataFrame, turnless: DataFrame | None = None, block_turns: int = 4) -> DataFrame:
+    """The nodes of the conversations' prefix trie, each with a digest of the conversations that end there."""
+    trie = PrefixTrie(conversations, turnless, block_turns)
+    nodes = trie.nodes().drop("n_words").join(ending_digests(trie.ends()), ["conv_id", "depth"], "left")
+    return nodes.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
+
+
 def _training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", F.col(name).alias("label"))
 

@@ -88,3 +88,14 @@ def test_shards_and_licenses_of_the_sample_need_no_python(spark, small):
     assert docs.n_base.equals(docs.text.str.count("CC BY|General Public License|All rights reserved"))
     assert docs.labels.str.contains("mit").equals(docs.text.str.contains("MIT License"))
     assert docs.first_word.isna().equals(docs.base_labels == "") and (docs.score > 0).equals(docs.labels != "")
+
+
+def test_word_counts_match_their_sql_and_the_model_holds_up_on_held_out_documents(spark, small):
+    docs, scores = table(small, "documents"), queries.text_probabilities(spark, small).toArrow()
+    held_out = docs.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 10 == 0)
+    with connect(small) as connection:
+        connection.register("documents", docs.assign(held_out=held_out))
+        expected = connection.sql(queries.BASE_SCORES_SQL).to_arrow_table()
+    assert_same(scores.select(expected.column_names), expected)
+    totals = scores.to_pandas().groupby("held_out").sum()
+    assert (10 ** -(totals.score / totals.n_subwords) < 120).all()
