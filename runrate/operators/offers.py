@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runrate.functions.calendar import month_range
@@ -34,18 +34,24 @@ def annual_offers(counts: DataFrame) -> DataFrame:
     return counts.where(_IS_ANNUAL).dropna(subset=list(OFFER))
 
 
-def forecast_offers(counts: DataFrame, start: date, last_actual: date, window: int, horizon: int) -> DataFrame:
-    """Each offer's monthly counts from `start`, gaps as 0, continued by a recursive mean in whole offers."""
+def forecast_offers(
+    counts: DataFrame, start: date, last_actual: date | Column, window: int, horizon: int, by: Sequence[str] = ()
+) -> DataFrame:
+    """Each offer's monthly counts from `start`, gaps as 0, continued by a recursive mean in whole offers.
+
+    Every value of `by` is a forecast of its own, and `last_actual` may follow from it.
+    """
     history = F.transform(
         month_range(start, last_actual), lambda month: F.coalesce(F.try_element_at("counts", month), F.lit(0.0))
     )
     series = F.concat("history", recursive_mean("history", [1] * window, horizon, whole=True))
     return (
-        counts.groupBy(*OFFER)
+        counts.groupBy(*by, *OFFER)
         .agg(F.expr("map_from_entries(collect_list(struct(transaction_month, number_of_offers))) AS counts"))
         .withColumn("history", history)
         .select("*", F.posexplode(series).alias("step", "offers"))
         .select(
+            *by,
             *OFFER,
             F.add_months(F.lit(start), "step").alias("transaction_month"),
             F.expr("if(step < size(history), 'actuals', 'forecast') AS row_kind"),
@@ -54,9 +60,9 @@ def forecast_offers(counts: DataFrame, start: date, last_actual: date, window: i
     )
 
 
-def offer_user_base(offers: DataFrame) -> DataFrame:
+def offer_user_base(offers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add `user_base`, the takers whose year is running, to series without gaps."""
-    running = Window.partitionBy(*OFFER).orderBy("transaction_month").rowsBetween(1 - _TERM_MONTHS, 0)
+    running = Window.partitionBy(*by, *OFFER).orderBy("transaction_month").rowsBetween(1 - _TERM_MONTHS, 0)
     return offers.withColumn("user_base", F.sum("number_of_offers").over(running))
 
 

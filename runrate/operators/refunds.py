@@ -1,5 +1,6 @@
 """Refunds: their totals per geo and month, their forecast, and the payments that they reverse."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -31,17 +32,21 @@ def total_refunds(ledger: DataFrame, start: date, end: date) -> DataFrame:
     )
 
 
-def forecast_refunds(totals: DataFrame, window: int, horizon: int) -> DataFrame:
-    """Per geo, a recursive mean of the latest months that had refunds, from the last month of any geo on."""
-    last_month = totals.agg(F.max("yearmonth")).scalar()
+def forecast_refunds(totals: DataFrame, window: int, horizon: int, by: Sequence[str] = ()) -> DataFrame:
+    """Per geo, a recursive mean of the latest months that had refunds, from the last month of any geo on.
+
+    Every value of `by` is a forecast of its own.
+    """
+    last_months = totals.groupBy(*by).agg(F.expr("max(yearmonth) AS last_month"))
     forecast = F.posexplode(recursive_mean("history", [1] * window, horizon)).alias("step", "refund_amount")
-    return (
+    steps = (
         totals.where("geo IS NOT NULL")
-        .groupBy("geo")
+        .groupBy(*by, "geo")
         .agg(F.expr("sort_array(collect_list(struct(yearmonth, refund_amount))).refund_amount AS history"))
-        .select("geo", forecast)
-        .select("geo", F.add_months(last_month, F.expr("step + 1")).alias("yearmonth"), "refund_amount")
+        .select(*by, "geo", forecast)
     )
+    dated = steps.join(last_months, list(by)) if by else steps.withColumn("last_month", last_months.scalar())
+    return dated.select(*by, "geo", F.expr("add_months(last_month, step + 1) AS yearmonth"), "refund_amount")
 
 
 def match_refunds(refunds: DataFrame, payments: DataFrame, window: timedelta) -> DataFrame:

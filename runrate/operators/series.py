@@ -8,7 +8,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runrate.functions.calendar import MonthRange, months_apart
+from runrate.functions.calendar import MonthRange, month_range, months_apart, shift_month
+from runrate.functions.numbers import total
 
 
 @dataclass(frozen=True)
@@ -105,3 +106,26 @@ def append_forecast(actuals: DataFrame, forecast: DataFrame) -> DataFrame:
     """History and forecast as one series, told apart by `row_kind`."""
     actuals = actuals.withColumn("row_kind", F.lit("actuals"))
     return actuals.unionByName(forecast.withColumn("row_kind", F.lit("forecast")))
+
+
+def from_cutoffs(history: DataFrame, month: str, cutoffs: MonthRange) -> DataFrame:
+    """Each row once per `cutoff_month` by which it was known, so that one plan forecasts from all of them."""
+    copies = history.withColumn("cutoff_month", F.explode(month_range(*cutoffs)))
+    return copies.where(F.col(month) <= F.col("cutoff_month"))
+
+
+def forecast_errors(forecasts: DataFrame, actuals: DataFrame, series: Sequence[str], cutoffs: MonthRange) -> DataFrame:
+    """Per series, `cutoff_month` and later `calendar_month`: the forecast and the actual `amount`, and their distance.
+
+    Months run through the one after the last cutoff, and a side that is missing counts as 0.
+    """
+    outcomes = actuals.withColumn("cutoff_month", F.explode(month_range(*cutoffs)))
+    month = F.col("calendar_month")
+    return (
+        forecasts.withColumnRenamed("amount", "forecast_amount")
+        .unionByName(outcomes.withColumnRenamed("amount", "actual_amount"), allowMissingColumns=True)
+        .where((month > F.col("cutoff_month")) & (month <= shift_month(cutoffs[1], 1)))
+        .groupBy(*series, "cutoff_month", "calendar_month")
+        .agg(total("forecast_amount"), total("actual_amount"))
+        .withColumn("absolute_error", F.expr("abs(forecast_amount - actual_amount)"))
+    )

@@ -1,7 +1,9 @@
 """Jobs that explain why the budget moved: from one snapshot to the next, and from one version to the next."""
 
-from collections.abc import Mapping
+import hashlib
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from datetime import date
 from functools import partial, reduce
 from itertools import pairwise
 from typing import Any
@@ -14,14 +16,15 @@ from runrate.functions.calendar import shift_month
 from runrate.functions.labels import lookup
 from runrate.functions.numbers import total
 from runrate.operators.cohorts import CENSUS_SETTINGS
-from runrate.operators.fx import attach_rate
+from runrate.operators.fx import attach_rate, daily_fx
 from runrate.operators.revenue import GBP_REVENUE
 from runrate.parallel import run_together
 from runrate.plans.budget.model import BudgetModel
 from runrate.plans.inputs import run_dates
 from runrate.plans.loading.jobs import store_apart
 from runrate.sources import Sources
-from runrate.sources.worksheets import assumption_tables, read_assumptions
+from runrate.sources.intake import Intake
+from runrate.sources.worksheets import assumption_tables, parse_sheets, read_assumptions
 from runrate.storage import ResultTable, materialise, output_folder
 from runrate.storage.tables import Draft
 
@@ -37,18 +40,35 @@ def budget_reforecast(
     Each month's change on the run before is split three ways. `fx_effect` comes from newer exchange rates. At the
     older rates, `base_effect` comes from the cohorts that the run before already knew, and `signup_effect` from
     those it had to plan. A snapshot outside the configured calendar has no budget. All runs are published at once.
+
+    A stored run is kept while its snapshot files, the quotes up to its day, the assumptions and the settings are the
+    same. Once its snapshot has expired, it is kept as it is.
     """
-    sources = Sources(spark, data_dir)
+    sources, name = Sources(spark, data_dir), "subscription_snapshots"
     table = ResultTable(spark, output_folder(spark, output_dir, "budget_reforecast"), "run_date")
-    days = [day for day in run_dates(sources) if config.history_start < shift_month(day, 0) <= config.forecast_end]
-    settings = [replace(config.rolled_to(day), forecast_end=config.forecast_end) for day in days]
-    runs = [BudgetModel(sources, then) for then in settings or [config]]
+    kept, notes = {}, {}
+    if sources.has_files(name):
+        touched, register = Intake(sources.files(name), table.attachment()).touched_days("run_date", count_expiry=False)
+        stored = {date.fromisoformat(day): inputs for day, inputs in table.notes.get("runs", {}).items()}
+        kept = {day: inputs for day, inputs in stored.items() if day not in touched}
+        notes = {"attachment": table.attach(register)}
+
+    def has_budget(day: date) -> bool:
+        return config.history_start < shift_month(day, 0) <= config.forecast_end
 
     def draft(run: BudgetModel) -> Draft:
         return table.draft(run.forecast.withColumn("run_date", F.lit(run.config.run_date)))
 
-    drafts = run_together(spark, *(partial(draft, run) for run in runs))
-    table.publish(Draft([folder for part in drafts for folder in part.folders], drafts[0].schema))
+    inputs = kept | _other_inputs(sources, config, run_dates(sources))
+    days = sorted(filter(has_budget, inputs))
+    settings = [replace(config.rolled_to(day), forecast_end=config.forecast_end) for day in days]
+    runs = [BudgetModel(sources, then) for then in settings or [config]]
+    unchanged = [day for day in days if inputs[day] == kept.get(day)]
+    drafts = run_together(spark, *(partial(draft, run) for run in runs if run.config.run_date not in unchanged))
+    if unchanged:
+        drafts.append(table.stored().split(unchanged)[0])
+    folders = [folder for part in drafts for folder in part.folders]
+    table.publish(Draft(folders, drafts[0].schema), runs={day.isoformat(): inputs[day] for day in days}, **notes)
     movements = (_movement(table, before, run) for before, run in pairwise([None, *runs]))
     return reduce(DataFrame.union, movements).where(F.col("run_date").isin(days))
 
@@ -56,18 +76,20 @@ def budget_reforecast(
 def budget_version_bridge(
     spark: SparkSession,
     data_dir: str,
-    sheets_dir: str,
+    sheets_dir: str | None = None,
     output_dir: str | None = None,
     config: ForecastConfig = DEFAULT_CONFIG,
     scenarios: Mapping[str, Mapping[str, Any]] = SCENARIOS,
 ) -> DataFrame:
     """Walk from each budget version to the next, first its rules and then sheet by sheet, with yearly totals.
 
-    The worksheets are the files `<sheets_dir>/<scenario>/<sheet>.csv`; a missing one is empty. Unusable lines go
-    to `quarantine` with their file and raw text. The snapshot is counted once, and equal steps are computed once.
+    The worksheets are the files `<sheets_dir>/<scenario>/<sheet>.csv`, or else the table `sheet_lines`; a missing
+    one is empty. Unusable lines go to `quarantine` with their file and raw text. The snapshot is counted once, and
+    equal steps are computed once.
     """
     sources, folder = Sources(spark, data_dir), output_folder(spark, output_dir, "budget_version_bridge")
-    lines = read_assumptions(spark, sheets_dir).withColumn("file", F.expr("concat(scenario, '/', sheet, '.csv')"))
+    lines = read_assumptions(spark, sheets_dir) if sheets_dir else parse_sheets(sources["sheet_lines"])
+    lines = lines.withColumn("file", F.expr("concat(scenario, '/', sheet, '.csv')"))
     figures, base = store_apart(lines, folder, "assumptions"), BudgetModel(sources, config)
 
     def yearly_totals(rules: ForecastConfig, versions: tuple[str, ...]) -> DataFrame:
@@ -98,6 +120,16 @@ def budget_version_bridge(
     return reduce(DataFrame.union, rows).withColumn("gbp_change", F.col("gbp_revenue") - previous)
 
 
+def _other_inputs(sources: Sources, config: ForecastConfig, days: Sequence[date]) -> dict[date, str]:
+    """For each day, a digest of all that its budget is made from besides the snapshot."""
+    assumptions = ("traffic_plan", "channel_cvr", "channel_share", *(["signup_uplift"] if config.use_uplift else []))
+    shared = f"{config.to_json()} {sources.version(*assumptions)}"
+    quotes = daily_fx(sources["fx_rates"])
+    by_day = quotes.groupBy("rate_date").agg(F.bit_xor(F.xxhash64(*quotes.columns))).collect()
+    known = {day: sum(digest for quoted, digest in by_day if quoted <= day) for day in days}
+    return {day: hashlib.sha256(f"{shared} {known[day]}".encode()).hexdigest() for day in days}
+
+
 def _forecast_months(rows: DataFrame, config: ForecastConfig) -> DataFrame:
     """The rows of the forecast months, with a blank one for each so that no month is missing from a total."""
     month = F.add_months(F.lit(config.forecast_start), F.col("id").cast("int")).alias("calendar_month")

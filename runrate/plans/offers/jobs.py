@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runrate.config import DEFAULT_CONFIG, ForecastConfig
+from runrate.functions.calendar import months_apart, shift_month
+from runrate.functions.numbers import total
 from runrate.operators.kpis import period_totals
 from runrate.operators.ledger import repeat_copies
 from runrate.operators.offers import renewal_rates
+from runrate.parallel import run_together
 from runrate.plans.offers.model import OfferModel
 from runrate.sources import Sources
 
@@ -77,3 +80,25 @@ def offer_refund_period_totals(
     return period_totals(
         months, "month", "geo", {"offers": "number_of_offers", "offer_gbp": "earned", "refund_gbp": "refunded"}
     )
+
+
+def offer_refund_backtest(
+    spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG, past_months: int = 12
+) -> DataFrame:
+    """Forecast offers and refunds after each of the `past_months` before the last actual one, and measure the error.
+
+    One row per forecast, cutoff, geo and later actual month, in local currency. `absolute_error` adds up the error of
+    each series, so offers that miss in opposite directions do not cancel. A series that is first seen after the
+    cutoff was forecast as 0. All cutoffs share one count of the ledger.
+    """
+    ledger = OfferModel(Sources(spark, data_dir), config)
+    cutoffs = (shift_month(config.last_actual, -past_months), shift_month(config.last_actual, -1))
+    offers, refunds = run_together(spark, lambda: ledger.offer_errors(cutoffs), lambda: ledger.refund_errors(cutoffs))
+    months_ahead = months_apart("cutoff_month", "calendar_month").alias("months_ahead")
+    return (
+        offers.withColumn("forecast_name", F.lit("offers"))
+        .unionByName(refunds.withColumn("forecast_name", F.lit("refunds")), allowMissingColumns=True)
+        .where("geo IS NOT NULL")
+        .groupBy("forecast_name", "cutoff_month", "geo", "calendar_month", months_ahead)
+        .agg(total("forecast_amount"), total("actual_amount"), total("absolute_error"))
+    )

@@ -3,13 +3,16 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from runrate.config import ForecastConfig
+from runrate.functions.calendar import MonthRange, count_months
 from runrate.functions.labels import lookup
+from runrate.keys import OFFER
 from runrate.operators import ledger, offers, refunds
 from runrate.operators.fx import convert_currency
 from runrate.operators.joins import Lookup
-from runrate.operators.series import append_forecast
+from runrate.operators.series import append_forecast, forecast_errors, from_cutoffs
 from runrate.parallel import built_once, run_together
 from runrate.plans.inputs import monthly_rates
 from runrate.sources import Sources
@@ -65,6 +68,27 @@ class OfferModel:
         """Actual and forecast refunds, also in GBP."""
         return self._in_gbp(self._continued_refunds, "yearmonth", "refund_amount")
 
+    def offer_errors(self, cutoffs: MonthRange) -> DataFrame:
+        """Each offer's revenue as it would have been forecast after each of these months, against what it earned."""
+        config, by, cutoff = self.config, ["cutoff_month"], F.col("cutoff_month")
+        counts = materialise(offers.annual_offers(self.offer_counts))
+        known = from_cutoffs(counts, "transaction_month", (cutoffs[0], config.last_actual))
+        horizon = count_months(cutoffs[0], config.last_actual)
+        series = offers.forecast_offers(known, config.offer_history_start, cutoff, config.offer_window, horizon, by)
+        months = offers.amortise_offers(offers.offer_user_base(series, by)).selectExpr(
+            *by, *OFFER, "transaction_month AS calendar_month", "amortised_revenue AS amount"
+        )
+        return forecast_errors(months, months.where(cutoff == config.last_actual), OFFER, cutoffs)
+
+    def refund_errors(self, cutoffs: MonthRange) -> DataFrame:
+        """Each geo's refunds as they would have been forecast after each of these months, against those made."""
+        config, by = self.config, ["cutoff_month"]
+        actuals = materialise(self.refund_totals)
+        known = from_cutoffs(actuals, "yearmonth", cutoffs)
+        forecasts = refunds.forecast_refunds(known, config.refund_window, config.horizon, by)
+        month = ("geo", "yearmonth AS calendar_month", "double(refund_amount) AS amount")
+        return forecast_errors(forecasts.selectExpr(*by, *month), actuals.selectExpr(*month), ["geo"], cutoffs)
+
     def _amortised_offers(self) -> DataFrame:
         config = self.config
         series = offers.forecast_offers(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from runrate import DEFAULT_CONFIG
 from runrate.operators.ledger import repeat_copies
 from runrate.plans.offers import jobs
-from tests.building import frame, payment, subscription, values, write_tables
+from tests.building import cells, frame, payment, subscription, values, write_tables
 
 
 def test_a_prompt_refund_turns_a_full_payment_into_an_offer(spark, tmp_path):
@@ -46,3 +46,17 @@ def test_months_without_refunds_are_skipped_not_averaged(spark, tmp_path):
     data_dir = write_tables(tmp_path, transaction_log=[*ledger, payment("2025-10-01", -500)])
     forecast = jobs.refund_forecast(spark, data_dir, DEFAULT_CONFIG.with_horizon(2))
     assert values(forecast, "refund_amount", "yearmonth") == pytest.approx([-10, -20, -15, -15])
+
+
+def test_a_backtest_forecasts_from_its_cutoff_alone_and_errors_of_different_offers_add_up(spark, tmp_path):
+    ledger = [payment("2025-08-05", 49, subscription_id=number) for number in range(10)]
+    ledger += [payment("2025-09-05", 20, subscription_id=20), payment("2025-10-05", 25, geo="US")]
+    ledger += [payment(f"2025-{month}-20", amount) for month, amount in (("06", -2), ("08", -4), ("09", -10))]
+    backtest = jobs.offer_refund_backtest(spark, write_tables(tmp_path, transaction_log=ledger), past_months=2)
+    offers, refunds = cells(backtest.where("cutoff_month = '2025-08-01'"))
+    # The mean of five months adds two takers at 49 who never came, and misses the one at 20.
+    assert offers[:5] == ("offers", date(2025, 8, 1), "UK", date(2025, 9, 1), 1)
+    assert offers[5:] == pytest.approx((12 * 49 / 12, (10 * 49 + 20) / 12, (2 * 49 + 20) / 12))
+    assert refunds[4:] == (1, -3, -10, 7)
+    from_july = backtest.where("cutoff_month = '2025-07-01'").select("forecast_name", "months_ahead", "forecast_amount")
+    assert cells(from_july) == [("offers", 1, 0), ("offers", 2, 0), ("refunds", 1, -2), ("refunds", 2, -2)]

@@ -1,12 +1,14 @@
 """Each cause of a change in the budget lands under its own name. Subscribers and worksheets are made up."""
 
+import shutil
 from datetime import date
 
 import pytest
 
 from runrate.plans.budget.revisions import budget_reforecast, budget_version_bridge
+from runrate.sources.schemas import SUBSCRIPTION_SNAPSHOTS
 from runrate.storage import ResultTable
-from tests.building import cells, subscription, write_tables
+from tests.building import arrow_table, cells, land, subscription, write_tables
 
 
 def test_a_reforecast_tells_subscribers_from_exchange_rates(spark, tmp_path):
@@ -26,6 +28,27 @@ def test_a_reforecast_tells_subscribers_from_exchange_rates(spark, tmp_path):
     assert ResultTable(spark, f"{tmp_path}/out", "run_date").partitions() == [date(2025, 9, 17), date(2025, 10, 17)]
 
 
+def test_a_reforecast_keeps_unchanged_and_expired_runs_and_repeats_one_that_gained_rows(spark, empty, tmp_path):
+    def arrive(number, day):
+        land(snapshots, arrow_table(SUBSCRIPTION_SNAPSHOTS, [subscription(number, run_date=day)]))
+
+    def reforecast():
+        months = budget_reforecast(spark, tmp_path / "in", tmp_path / "out").where("calendar_month = '2027-12-01'")
+        table = ResultTable(spark, tmp_path / "out", "run_date")
+        return cells(months, "run_date", "predicted_users"), [sorted(table.read([day]).inputFiles()) for day in days]
+
+    name, days = "subscription_snapshots.parquet", [date(2025, month, 17) for month in (8, 9, 10)]
+    snapshots = shutil.copytree(empty, tmp_path / "in", ignore=lambda *_: [name]) / name
+    for day in days:
+        arrive(1, day)
+    _, before = reforecast()
+    arrive(2, days[2])
+    (snapshots / "0.parquet").unlink()
+    users, after = reforecast()
+    assert users == list(zip(days, (1, 1, 2)))
+    assert after[:2] == before[:2] and after[2] != before[2]
+
+
 def test_only_the_sheet_that_changed_moves_the_bridge(spark, tmp_path):
     data = write_tables(tmp_path / "in", subscription_snapshots=[subscription(1, start_date="2025-08-01")])
     for scenario, rate in (("a", "1"), ("b", "3\npromo,tbc")):
