@@ -22,6 +22,16 @@ LICENSE_NAMES = (
     Template("agpl", "Affero General Public License"),
     Template("apache-2.0", "Apache License, Version 2.0"),
     Template("apache-2.0", "Apache License 2.0"),
+    Template("apache-2.0", "Apache 2.0 License"),
+    Template("artistic-2.0", "Artistic License 2.0"),
+    Template("bsd", "BSD License"),
+    Template("bsd", "BSD-style License"),
+    Template("bsd-2-clause", "BSD 2-Clause"),
+    Template("bsd-2-clause", "2-Clause BSD"),
+    Template("bsd-3-clause", "BSD 3-Clause"),
+    Template("bsd-3-clause", "3-Clause BSD"),
+    Template("bsl-1.0", "Boost Software License"),
+    Template("cc-by", "Creative Commons Attribution"),
     Template("cc-by-nc", "CC BY-NC"),
     Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
     Template("cc-by-nd", "CC BY-ND"),
@@ -29,14 +39,31 @@ LICENSE_NAMES = (
     Template("cc-by-sa", "CC BY-SA"),
     Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     Template("cc0", "CC0 1.0"),
+    Template("cc0", "Creative Commons Zero"),
+    Template("cddl", "Common Development and Distribution License"),
+    Template("epl", "Eclipse Public License"),
+    Template("eupl", "European Union Public Licence"),
     Template("gfdl", "GNU Free Documentation License"),
+    Template("gpl", "GNU GPL"),
     Template("gpl-2.0", "GNU General Public License, version 2"),
     Template("gpl-3.0", "GNU General Public License, version 3"),
     Template("lgpl", "Lesser General Public License"),
+    Template("lgpl", "Library General Public License"),
     Template("mit", "MIT License"),
+    Template("mit", "MIT Licence"),
     Template("mpl", "Mozilla Public License"),
+    Template("odbl", "Open Database License"),
+    Template("ofl", "SIL Open Font License"),
+    Template("ogl", "Open Government Licence"),
 )
 
+# Common identifiers of the SPDX license list. A suffix such as "-only" or "-or-later" may follow them.
+SPDX_IDENTIFIERS = """
+    0BSD AGPL-3.0 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CDDL-1.0 EPL-1.0 EPL-2.0 EUPL-1.2 GFDL-1.3
+    GPL-2.0 GPL-3.0 ISC LGPL-2.1 LGPL-3.0 MIT MPL-2.0 ODbL-1.0 OFL-1.1 Unlicense Zlib
+""".split()
+SPDX_TAGS = tuple(Template(name.lower(), f"SPDX-License-Identifier: {name}") for name in SPDX_IDENTIFIERS)
+
 # The opening sentences of the standard notices of public licenses.
 LICENSE_NOTICES = (
     Template(
@@ -89,4 +116,4 @@ LICENSE_NOTICES = (
     ),
 )
 
-TEMPLATES = BASE_PHRASES + LICENSE_NAMES + LICENSE_NOTICES
+TEMPLATES = BASE_PHRASES + LICENSE_NAMES + SPDX_TAGS + LICENSE_NOTICES

@@ -35,8 +35,8 @@ def scan_licenses(
     A to Z are lower-cased, and words end at every ASCII character that is no letter or digit. A match has its
     `first_word` and `n_words`, the index of its `template`, its `label` and its `similarity`: 1 minus the edit
     distance over the longer length. Exact templates match wherever their words stand consecutively. For the others,
-    diagonals up to `max_shift` apart are merged, `min_vote_share` of the k-grams must vote, and the span must reach
-    `min_similarity`.
+    diagonals up to `max_shift` from the best one are merged, `min_vote_share` of the k-grams must vote, and the span
+    must reach `min_similarity`.
 
     Null and empty texts have no words and no match. Repeated rows, and different texts under one id, are scanned
     each on its own. Rows without an id and other columns are left out.
@@ -110,25 +110,29 @@ def _hits(rows: DataFrame, grams: DataFrame, lengths: list[int]) -> DataFrame:
 
 
 def _voted_spans(hits: DataFrame, max_shift: int, min_vote_share: float) -> DataFrame:
-    """`first_word` and `end_word` of each band of diagonals for which enough different k-grams vote."""
+    """`first_word` and `end_word` of each band of diagonals for which enough different k-grams vote.
+
+    A band is centred on a diagonal that no neighbour outvotes, so stray hits cannot chain on to it and stretch it.
+    Its ends follow the diagonals that hold the template's first and last votes, those nearest the centre in a tie.
+    """
     wording = [*_ROW, "template", "exact", "template_words", "gram_words"]
-    in_order = Window.partitionBy(*_ROW, "template").orderBy("diagonal")
-    shift = F.when(F.col("exact"), 0).otherwise(F.least(F.lit(max_shift), F.col("template_words") - 1))
+    nearby = Window.partitionBy(*_ROW, "template").orderBy("diagonal").rangeBetween(-max_shift, max_shift)
     needed = F.when(F.col("exact"), 1.0).otherwise(min_vote_share) * F.expr("template_words - gram_words + 1")
+
+    def outermost(vote: str) -> Column:
+        return F.expr(f"array_min(transform(band, near -> array({vote}, abs(near.at - diagonal), near.at)))[2]")
+
     return (
         hits.select(*wording, "offset", F.expr("position - offset AS diagonal"))
         .repartition(*_ROW)
         .groupBy(*wording, "diagonal")
         .agg(F.collect_set("offset").alias("votes"))
-        .withColumn("apart", F.col("diagonal") - F.lag("diagonal").over(in_order) > shift)
-        .withColumn("band", F.count_if("apart").over(in_order))
-        .groupBy(*wording, "band")
-        .agg(
-            F.expr("size(array_distinct(flatten(collect_list(votes)))) AS n_votes"),
-            F.expr("min(struct(array_min(votes), diagonal)).diagonal AS first_diagonal"),
-            F.expr("max(struct(array_max(votes), diagonal)).diagonal AS last_diagonal"),
-        )
-        .where(F.col("n_votes") >= needed)
+        .withColumn("band", F.expr("collect_list(struct(diagonal AS at, votes))").over(nearby))
+        .withColumn("band", F.expr("filter(band, near -> abs(near.at - diagonal) < if(exact, 1, template_words))"))
+        .where("forall(band, near -> array(size(near.votes), -near.at) <= array(size(votes), -diagonal))")
+        .where(F.expr("size(array_distinct(flatten(band.votes)))") >= needed)
+        .withColumn("first_diagonal", outermost("array_min(near.votes)"))
+        .withColumn("last_diagonal", outermost("-array_max(near.votes)"))
         .selectExpr(
             *_ROW, "template", "greatest(first_diagonal, 0) AS first_word", "last_diagonal + template_words AS end_word"
         )

@@ -1,6 +1,8 @@
 import re
 from random import Random
 
+import duckdb
+import pyarrow as pa
 import pytest
 
 from runrate.llm.license_templates import BASE_PHRASES, LICENSE_NOTICES, Template
@@ -50,6 +52,39 @@ def test_notices_are_found_across_insertions_and_deletions_but_not_in_fragments(
     assert 0.75 < found[0][0].similarity < 1
 
 
+def test_false_starts_do_not_hide_a_notice_and_names_and_tags_get_their_labels(spark):
+    notice = next(template.text for template in LICENSE_NOTICES if template.label == "mit")
+    labelled = {
+        "Permission is hereby " * 4 + notice + " without restriction" * 9: "mit",
+        "Creative Commons Attribution 4.0 International License": "cc-by",
+        "BSD 3-Clause License": "bsd-3-clause",
+        "SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3.0",
+    }
+    found = rows_of(scan_licenses(corpus(spark, enumerate(labelled))), "doc_id", "matches.label", "matches.similarity")
+    assert found == [(n, [label], [1]) for n, label in enumerate(labelled.values())]
+
+
+def test_nine_in_ten_edited_notices_that_any_alignment_accepts_are_found(spark, record_property):
+    random, texts, spans = Random(0), [], []
+    for doc_id in range(160):
+        wording = plain_words(LICENSE_NOTICES[doc_id % 8].text)
+        words = wording.copy()
+        for _ in range(1 + doc_id // 20):
+            place, (dropped, added) = random.randrange(len(words)), random.choice([(0, 1), (1, 0), (1, 1)])
+            words[place : place + dropped] = ["zebra"] * added
+        words = ["before"] * 3 + words + ["after"] * 3
+        texts.append(" ".join(words))
+        ends = range(len(words) - 10, len(words) + 1)
+        spans += [(doc_id, " ".join(words[start:end]), " ".join(wording)) for start in range(11) for end in ends]
+    aligned = duckdb.from_arrow(pa.table([*map(list, zip(*spans))], ["doc_id", "seen", "wanted"]))
+    accepted = aligned.filter("levenshtein(seen, wanted) <= 0.25 * greatest(len(seen), len(wanted))")
+    expected = set(accepted.project("doc_id, doc_id % 8").fetchall())
+    scanned = scan_licenses(corpus(spark, enumerate(texts)), LICENSE_NOTICES)
+    found = set(rows_of(scanned.selectExpr("doc_id", "explode(matches.template) AS template")))
+    record_property("recall", f"{len(found)} of {len(expected)}")
+    assert found <= expected and len(found) >= 0.9 * len(expected) > 100
+
+
 def test_each_notice_matches_itself_and_no_other(spark):
     scanned = scan_licenses(corpus(spark, enumerate(template.text for template in LICENSE_NOTICES)), LICENSE_NOTICES)
     assert rows_of(scanned, "doc_id", "matches.template") == [(n, [n]) for n in range(len(LICENSE_NOTICES))]
