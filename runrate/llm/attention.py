@@ -1,7 +1,8 @@
 """Multiple-instance learning with gated attention (Ilse et al., ICML 2018).
 
-A bag is the rows of `features` between two `bounds`, and has at least one. Each instance is encoded, a gate decides
-how much attention it gets within its bag, and the weighted mean of the encodings is classified.
+A bag is the rows of `features` between two `bounds`, and has at least one. Each instance is encoded from its features
+and the learnt embeddings of its tokens, a gate decides how much attention it gets within its bag, and the weighted
+mean of the encodings is classified.
 """
 
 from dataclasses import dataclass
@@ -14,10 +15,24 @@ from runrate.llm.arrays import bounds_of, places_in_row, row_numbers, sigmoid
 Weights = dict[str, np.ndarray]
 
 
+class Tokens(NamedTuple):
+    """The tokens of the instances: the `ids`, all below `kinds`, between two `bounds`."""
+
+    ids: np.ndarray
+    bounds: np.ndarray
+    kinds: int
+
+    def of(self, instances: np.ndarray) -> "Tokens":
+        """The tokens of some instances."""
+        places, bounds = _gather(self.bounds, instances)
+        return Tokens(self.ids[places], bounds, self.kinds)
+
+
 class Activations(NamedTuple):
     """Everything computed for some bags; `pooled` and `probability` are per bag, the rest per instance."""
 
     inputs: np.ndarray
+    embedded: np.ndarray
     encoded: np.ndarray
     content: np.ndarray
     gate: np.ndarray
@@ -34,31 +49,38 @@ class GatedAttention:
     scale: np.ndarray
     weights: Weights
 
-    def forward(self, features: np.ndarray, bounds: np.ndarray) -> Activations:
+    def forward(self, features: np.ndarray, tokens: Tokens, bounds: np.ndarray) -> Activations:
         """Score some bags."""
         weights, firsts, bag = self.weights, bounds[:-1], row_numbers(np.diff(bounds))
         inputs = (features - self.mean) / self.scale
-        encoded = np.tanh(inputs @ weights["encoder"] + weights["encoder_bias"])
+        embedded, lengths = np.zeros((len(inputs), len(weights["embedding"]))), np.diff(tokens.bounds)
+        sums = np.add.reduceat(weights["embedding"].take(tokens.ids, 1), tokens.bounds[:-1][lengths > 0], axis=1)
+        embedded[lengths > 0] = (sums / np.sqrt(lengths[lengths > 0])).T
+        encoded = np.tanh(inputs @ weights["encoder"] + embedded @ weights["reader"] + weights["encoder_bias"])
         content, gate = np.tanh(encoded @ weights["content"]), sigmoid(encoded @ weights["gate"])
         logits = (content * gate) @ weights["attention"]
         attention = np.exp(logits - np.maximum.reduceat(logits, firsts)[bag])
         attention /= np.add.reduceat(attention, firsts)[bag]
         pooled = np.add.reduceat(attention[:, None] * encoded, firsts)
         probability = sigmoid(pooled @ weights["output"] + weights["output_bias"])
-        return Activations(inputs, encoded, content, gate, attention, pooled, probability)
+        return Activations(inputs, embedded, encoded, content, gate, attention, pooled, probability)
 
-    def gradients(self, features: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> Weights:
+    def gradients(self, features: np.ndarray, tokens: Tokens, bounds: np.ndarray, labels: np.ndarray) -> Weights:
         """The gradient of the bags' mean cross-entropy."""
         weights, bag = self.weights, row_numbers(np.diff(bounds))
-        inputs, encoded, content, gate, attention, pooled, probability = self.forward(features, bounds)
-        d_output = (probability - labels) / len(labels)
+        inputs, embedded, encoded, content, gate, attention, pooled, chance = self.forward(features, tokens, bounds)
+        d_output = (chance - labels) / len(labels)
         d_pooled = np.outer(d_output, weights["output"])[bag]
         d_logits = attention * ((encoded - pooled[bag]) * d_pooled).sum(axis=1)
         d_gated = np.outer(d_logits, weights["attention"])
         d_content, d_gate = d_gated * gate * (1 - content**2), d_gated * content * gate * (1 - gate)
         d_encoded = attention[:, None] * d_pooled + d_content @ weights["content"].T + d_gate @ weights["gate"].T
         d_encoded *= 1 - encoded**2
+        lengths, ids = np.diff(tokens.bounds), tokens.ids.astype(np.intp)
+        d_embedded = weights["reader"] @ d_encoded.T / np.sqrt(np.maximum(lengths, 1))
         return {
+            "embedding": np.stack([np.bincount(ids, row.repeat(lengths), tokens.kinds) for row in d_embedded]),
+            "reader": embedded.T @ d_encoded,
             "encoder": inputs.T @ d_encoded,
             "encoder_bias": d_encoded.sum(axis=0),
             "content": encoded.T @ d_content,
@@ -71,16 +93,23 @@ class GatedAttention:
 
 def fit_gated_attention(
     features: np.ndarray,
+    tokens: Tokens,
     bounds: np.ndarray,
     labels: np.ndarray,
     width: int = 24,
+    embedding_width: int = 4,
     steps: int = 1200,
     batch_bags: int = 64,
     learning_rate: float = 0.01,
+    embedding_rate: float = 10.0,
     penalty: float = 2e-3,
     seed: int = 0,
 ) -> GatedAttention:
-    """Train by Adam with a falling learning rate. Without bags of both classes, all score the smoothed share of 1s."""
+    """Train by Adam with a falling learning rate. Without bags of both classes, all score the smoothed share of 1s.
+
+    The embeddings start at 0 and take plain gradient steps. Adam would move a token that was seen once as far as one
+    that was seen often, and so learn the bags by heart.
+    """
     random, dimensions = np.random.default_rng(seed), features.shape[1]
 
     def initial(rows: int, *columns: int) -> np.ndarray:
@@ -94,20 +123,29 @@ def fit_gated_attention(
         "attention": initial(width // 2),
         "output": np.zeros(width),
         "output_bias": np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 1)]),
+        "reader": initial(embedding_width, width),
+        "embedding": np.zeros((embedding_width, tokens.kinds)),
     }
     if len(np.unique(labels)) < 2:
         return GatedAttention(np.zeros(dimensions), np.ones(dimensions), weights)
 
     model = GatedAttention(features.mean(axis=0, dtype=float), features.std(axis=0) + 0.05, weights)
     momentum, energy = ({name: np.zeros_like(value) for name, value in weights.items()} for _ in range(2))
-    sizes = np.diff(bounds)
     for step in range(1, steps + 1):
-        bags = random.integers(len(labels), size=batch_bags)
-        instances = np.repeat(bounds[bags], sizes[bags]) + places_in_row(sizes[bags])
-        rate = learning_rate * (1 - (step - 1) / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-        for name, gradient in model.gradients(features[instances], bounds_of(sizes[bags]), labels[bags]).items():
+        bags, falling = random.integers(len(labels), size=batch_bags), 1 - (step - 1) / steps
+        instances, bag_bounds = _gather(bounds, bags)
+        gradients = model.gradients(features[instances], tokens.of(instances), bag_bounds, labels[bags])
+        weights["embedding"] -= embedding_rate * falling * gradients.pop("embedding")
+        rate = learning_rate * falling * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        for name, gradient in gradients.items():
             gradient += 0 if name.endswith("bias") else penalty * weights[name]
             momentum[name] += 0.1 * (gradient - momentum[name])
             energy[name] += 0.001 * (gradient**2 - energy[name])
             weights[name] -= rate * momentum[name] / (np.sqrt(energy[name]) + 1e-8)
     return model
+
+
+def _gather(bounds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the values of some ragged rows, and the bounds of those rows once they are put together."""
+    sizes = bounds[rows + 1] - bounds[rows]
+    return np.repeat(bounds[rows], sizes) + places_in_row(sizes), bounds_of(sizes)

@@ -24,16 +24,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_b
     only texts that are shuffled or stored are those of the sample.
     """
     rows = texts_of(docs).withColumns({"text_hash": F.xxhash64("text"), "size": F.octet_length("text")})
-    chosen = (
+    labelled = materialise(
         labels.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "try_cast(label AS INT) AS label")
         .where("label IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .join(rows.select("doc_id"), "doc_id", "left_semi")
         .withColumn("draw", F.xxhash64("doc_id"))
-        .orderBy("draw")
-        .limit(max_examples)
     )
+    # Draws are uniform, so the first ones are all but sure to lie below this one, and no others need be gathered.
+    share = min(1, (2 * max_examples + 1000) / max(labelled.count(), 1))
+    chosen = labelled.where(F.col("draw") <= int(share * 2**64) - 2**63 - 1).orderBy("draw").limit(max_examples)
     candidates = rows.where(F.col("size") <= max_bytes).join(as_lookup(chosen, max_examples), "doc_id")
     firsts = materialise(candidates.groupBy("text_hash", "size", "label").agg(F.min("draw").alias("draw")))
     draws = sorted(firsts.groupBy("draw").agg(F.sum("size").alias("size"), F.count("*").alias("texts")).collect())

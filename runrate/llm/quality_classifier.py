@@ -1,8 +1,8 @@
 """Scores documents as bags of passages, learning from document labels alone which passages decide.
 
-A passage is described by the shares of its words that have each first and last kind of character, each length and
-each hash bucket, and that repeat in three ways. Passages are encoded on the executors; only those of a bounded
-sample are collected to fit the network.
+A passage is read through learnt embeddings of its words, hashed into 2^16 buckets, and described by the shares of its
+words that have each first and last kind of character and each length, and that repeat in three ways. Passages are cut
+on the executors; only those of a bounded sample are collected to fit the network.
 """
 
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runrate.llm.arrays import bounds_of, from_binary, mix, places_in_row, to_binary, to_lists
-from runrate.llm.attention import GatedAttention, fit_gated_attention
+from runrate.llm.attention import GatedAttention, Tokens, fit_gated_attention
 from runrate.llm.corpus import Columns, map_texts, texts_of
 from runrate.llm.labelled import labelled_sample
 from runrate.llm.words import Words, byte_table
@@ -28,9 +28,9 @@ def _kind(byte: bytes) -> int:
 _KINDS = np.frombuffer(byte_table(_kind), np.uint8)
 _N_KINDS = int(_KINDS.max()) + 1
 _N_LENGTHS = 12
-_N_BUCKETS = 32
+_N_BUCKETS = 1 << 16
 _N_REPEATS = 3
-_DIMENSIONS = 2 * _N_KINDS + _N_LENGTHS + _N_BUCKETS + _N_REPEATS
+_DIMENSIONS = 2 * _N_KINDS + _N_LENGTHS + _N_REPEATS
 
 
 @dataclass(frozen=True)
@@ -51,14 +51,22 @@ def fit_quality(
     """
 
     def encode(batch: pa.RecordBatch) -> Columns:
-        features, bounds = passage_features(Words(batch["text"]), passage_words)
-        cells = to_binary(features.ravel(), bounds * _DIMENSIONS)
-        return {"key": batch["key"], "label": batch["label"], "features": cells}
+        features, tokens, bounds = describe_passages(Words(batch["text"]), passage_words)
+        return {
+            "key": batch["key"],
+            "label": batch["label"],
+            "features": to_binary(features.ravel(), bounds * _DIMENSIONS),
+            "lengths": to_binary(np.diff(tokens.bounds), bounds),
+            "buckets": to_binary(tokens.ids, tokens.bounds[bounds]),
+        }
 
     sample = labelled_sample(docs, labels, max_examples, max_bytes).withColumn("key", F.xxhash64("text", "label"))
-    bags = map_texts(sample, encode, "key long, label int, features binary").toArrow().sort_by("key")
-    values, bounds = from_binary(bags["features"], np.float32)
-    network = fit_gated_attention(values.reshape(-1, _DIMENSIONS), bounds // _DIMENSIONS, bags["label"].to_numpy())
+    schema = "key long, label int, features binary, lengths binary, buckets binary"
+    bags = map_texts(sample, encode, schema).toArrow().sort_by("key")
+    features = from_binary(bags["features"], np.float32)[0].reshape(-1, _DIMENSIONS)
+    lengths, bounds = from_binary(bags["lengths"], np.int64)
+    tokens = Tokens(from_binary(bags["buckets"], np.uint16)[0], bounds_of(lengths), _N_BUCKETS)
+    network = fit_gated_attention(features, tokens, bounds, bags["label"].to_numpy())
     return QualityModel(network, passage_words)
 
 
@@ -71,8 +79,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def score(batch: pa.RecordBatch) -> Columns:
         words = Words(batch["text"])
-        features, bounds = passage_features(words, model.passage_words)
-        result, sizes = model.network.forward(features, bounds), np.diff(bounds)
+        features, tokens, bounds = describe_passages(words, model.passage_words)
+        result, sizes = model.network.forward(features, tokens, bounds), np.diff(bounds)
         first_words = -(-places_in_row(sizes) * np.repeat(words.counts, sizes) // np.repeat(sizes, sizes))
         passages = to_lists(bounds, first_word=first_words, attention=result.attention)
         return {"doc_id": batch["doc_id"], "score": result.probability.round(9), "passages": passages}
@@ -81,8 +89,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return map_texts(texts_of(docs), score, schema)
 
 
-def passage_features(words: Words, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """One row of features per passage, and the bounds of each text's passages.
+def describe_passages(words: Words, passage_words: int) -> tuple[np.ndarray, Tokens, np.ndarray]:
+    """One row of features per passage, the buckets of its words, and the bounds of each text's passages.
 
     A text is cut evenly into passages of at most `passage_words` words, so that no short rest looks odd.
     """
@@ -102,8 +110,8 @@ def passage_features(words: Words, passage_words: int) -> tuple[np.ndarray, np.n
         histogram(_KINDS[words.data[words.starts]], _N_KINDS),
         histogram(_KINDS[words.data[words.ends - 1]], _N_KINDS),
         histogram(np.minimum(words.ends - words.starts, _N_LENGTHS) - 1, _N_LENGTHS),
-        histogram((words.hashes % _N_BUCKETS).view(np.int64), _N_BUCKETS),
         *(histogram(flags, 2)[:, 1:] for flags in repeats),
     ]
-    sizes = np.maximum(counts[0].sum(axis=1, keepdims=True), 1)
-    return np.sqrt(np.hstack(counts) / sizes).astype(np.float32), bounds
+    sizes = counts[0].sum(axis=1)
+    features = np.sqrt(np.hstack(counts) / np.maximum(sizes, 1)[:, None]).astype(np.float32)
+    return features, Tokens(words.hashes.astype(np.uint16), bounds_of(sizes), _N_BUCKETS), bounds

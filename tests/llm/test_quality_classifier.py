@@ -1,9 +1,15 @@
+from math import exp
+from random import Random
+
 import numpy as np
 import pytest
 
-from runrate.llm.attention import fit_gated_attention
+from runrate.llm.attention import Tokens, fit_gated_attention
 from runrate.llm.quality_classifier import fit_quality, score_quality
-from tests.llm.corpora import ODD_TEXTS, corpus, labels, no_documents, prose, rows_of
+from tests.llm.corpora import ODD_TEXTS, VOCABULARY, corpus, labels, no_documents, prose, rows_of
+
+FEATURES, BOUNDS, OUTCOMES = np.random.default_rng(0).normal(size=(9, 5)), np.array([0, 1, 5, 9]), np.array([1, 0, 1])
+TOKENS = Tokens(np.arange(20) ** 2 % 7, np.array([0, 3, 3, 4, 9, 11, 14, 15, 20, 20]), 7)
 
 
 def document(seed, spoiled=None, passages=6):
@@ -12,16 +18,44 @@ def document(seed, spoiled=None, passages=6):
     return " ".join(part.upper().replace(" ", "!! ") if n == spoiled else part for n, part in enumerate(parts))
 
 
+def test_the_batched_network_equals_one_that_takes_a_passage_at_a_time():
+    network = fit_gated_attention(FEATURES, TOKENS, BOUNDS, OUTCOMES, width=4, steps=20)
+    weights, expected = network.weights, []
+    for first, end in zip(BOUNDS, BOUNDS[1:]):
+        pooled = total = 0
+        for passage in range(first, end):
+            ids = TOKENS.ids[TOKENS.bounds[passage] : TOKENS.bounds[passage + 1]]
+            words = sum(weights["embedding"][:, token] @ weights["reader"] / len(ids) ** 0.5 for token in ids)
+            shape = (FEATURES[passage] - network.mean) / network.scale @ weights["encoder"]
+            encoded = np.tanh(shape + words + weights["encoder_bias"])
+            gated = np.tanh(encoded @ weights["content"]) / (1 + np.exp(-encoded @ weights["gate"]))
+            odds = exp(gated @ weights["attention"])
+            pooled, total = pooled + odds * encoded, total + odds
+        expected.append(1 / (1 + exp(-pooled / total @ weights["output"] - weights["output_bias"][0])))
+    assert network.forward(FEATURES, TOKENS, BOUNDS).probability == pytest.approx(expected)
+
+
+def test_a_bad_passage_that_only_its_vocabulary_marks_is_recognised_in_held_out_documents(spark):
+    random, rows = Random(0), []
+    shuffled = random.sample(sorted(set(VOCABULARY)), len(set(VOCABULARY)))
+    for doc_id in range(1000):
+        words, start = random.choices(shuffled[300:], k=384), 64 * random.randrange(6)
+        if doc_id % 2 == 0:
+            words[start : start + 64 : 2] = random.choices(shuffled[:300], k=32)
+        rows.append((doc_id, " ".join(words)))
+    model = fit_quality(corpus(spark, rows[:800]), labels(spark, [(n, n % 2) for n in range(800)]))
+    scores = rows_of(score_quality(corpus(spark, rows[800:]), model), "doc_id", "score")
+    assert np.mean([(score >= 0.5) == doc_id % 2 for doc_id, score in scores]) >= 0.9
+
+
 def test_gradients_equal_finite_differences():
-    random = np.random.default_rng(0)
-    features, bounds, outcomes = random.normal(size=(9, 5)), np.array([0, 1, 5, 9]), np.array([1, 0, 1])
-    network = fit_gated_attention(features, bounds, outcomes, width=4, steps=20)
+    network = fit_gated_attention(FEATURES, TOKENS, BOUNDS, OUTCOMES, width=4, steps=20)
 
     def loss():
-        probability = network.forward(features, bounds).probability
-        return -np.log(np.where(outcomes, probability, 1 - probability)).mean()
+        probability = network.forward(FEATURES, TOKENS, BOUNDS).probability
+        return -np.log(np.where(OUTCOMES, probability, 1 - probability)).mean()
 
-    for name, gradient in network.gradients(features, bounds, outcomes).items():
+    for name, gradient in network.gradients(FEATURES, TOKENS, BOUNDS, OUTCOMES).items():
         for index in np.ndindex(gradient.shape):
             before = loss()
             network.weights[name][index] += 1e-7
