@@ -7,139 +7,234 @@ Equal hashes are joined, and the two windows around each hit are then compared w
 Nearly all seeds of the corpus match nothing. A Bloom filter of the benchmark's seeds drops them where they are
 computed, so only hits are shuffled. The filter has a largest size; a benchmark that overfills it lets more seeds
 through to the join, and the result stays the same.
+
+Windows are never paired within a seed. Where benchmark windows share one, it is split on the positions in which they
+differ, by finer masks that ignore at most s of those. Under a finer hash one window can stand for all: the closest
+item is also the closest under the mask that ignores just its substitutions. So each distinct window of the corpus is
+verified once, against a bounded number of rows.
 """
 
 from collections.abc import Iterable, Iterator
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runrate.llm.arrays import mix
+from runrate.llm.arrays import from_binary, mix
 from runrate.llm.corpus import text_slices, texts_of
 from runrate.llm.words import Words
-from runrate.operators.joins import as_lookup
+from runrate.operators.joins import Lookup
 from runrate.storage.workspace import materialise
 
-_SEEDS = "doc_id long, first_word long, seed long, words array<long>"
+_WINDOW = "first_word long, words array<long>, seeds array<long>"
 _FILTER_PROBES = 3
 _MAX_FILTER_POWER = 28
 _MAX_BROADCAST_SEEDS = 200_000
+# Scripts that are written without spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 
 
-def position_groups(length: int, substitutions: int) -> list[range]:
-    """The groups of positions of which each mask reads two."""
-    return [range(first, length, substitutions + 2) for first in range(substitutions + 2)]
+class _Masks(NamedTuple):
+    """The masks of a window, and those of any shorter item, which is allowed proportionally fewer substitutions."""
 
+    window: int
+    substitutions: int
 
-def matching_windows(
-    docs: DataFrame, benchmark: DataFrame, window: int = 13, max_substitutions: int = 2, min_words: int = 8
-) -> DataFrame:
-    """Every run of `window` words that equals such a run of a benchmark item in all but `max_substitutions` places.
+    def allowed(self, length: str) -> str:
+        return f"{self.substitutions} * ({length}) DIV {self.window}"
 
-    `benchmark` has an integer `item_id` and a `text`. Case and ASCII punctuation are ignored. An item shorter than
-    the window is sought whole, with proportionally fewer substitutions; one under `min_words` words would match
-    innocent text and is not sought. Returns `doc_id`, `first_word`, `end_word`, and the `substitutions` and
-    `item_id` of the closest item, the smallest id winning a tie. An item without an id is sought all the same.
-    """
-    if not (0 <= max_substitutions <= window - 2 and 2 <= min_words <= window):
-        raise ValueError("a window needs two words more than substitutions, and min_words must lie within it")
+    def seeds(self, words: Words, starts: np.ndarray, length: int) -> list[np.ndarray]:
+        groups = position_groups(length, self.substitutions * length // self.window)
+        return [a + b for a, b in combinations([words.gram_hashes(starts, group, length) for group in groups], 2)]
 
-    def seeds_of(words: Words, starts: np.ndarray, length: int) -> Iterator[np.ndarray]:
-        groups = position_groups(length, max_substitutions * length // window)
-        for first, second in combinations([words.gram_hashes(starts, group, length) for group in groups], 2):
-            yield first + second
+    def refined(self, rows: DataFrame) -> DataFrame:
+        """Each row once per way to ignore some of its seed's `differing` positions, with the finer hash as `key`."""
+        choices = f"""
+            explode(aggregate(differing, array(CAST(array() AS array<int>)), (sets, place) -> concat(sets, transform(
+                filter(sets, some -> size(some) < {self.allowed("size(words)")}), some -> array_append(some, place)))))"""
+        key = "xxhash64(seed, ignored, transform(array_except(differing, ignored), place -> get(words, place)))"
+        return rows.withColumn("ignored", F.expr(choices)).withColumn("key", F.expr(key))
 
-    def benchmark_seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words = Words.folded(batch["text"])
-            sought = np.minimum(words.counts, window)
-            for length in np.unique(sought[sought >= min_words]).tolist():
-                starts = words.window_starts(length)
-                starts = starts[sought[words.text[starts]] == length]
-                for seeds in seeds_of(words, starts, length):
-                    yield _seed_rows(batch, words, starts, length, seeds)
 
-    items = benchmark.selectExpr("CAST(item_id AS BIGINT) AS doc_id", "coalesce(string(text), '') AS text")
-    known = items.mapInArrow(benchmark_seeds, _SEEDS).groupBy("seed", F.col("words").alias("item_words"))
-    known = materialise(known.agg(F.min("doc_id").alias("item_id")))
-    count, lengths = known.agg(F.count("*"), F.collect_set(F.size("item_words"))).first()
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(known, count))
+def position_groups(length: int, substitutions: int) -> list[range]:
+    """The groups of positions of which each mask reads two."""
+    return [range(first, length, substitutions + 2) for first in range(substitutions + 2)]
+
 
-    def corpus_seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words = Words.folded(batch["text"])
-            for length in lengths:
-                starts = words.window_starts(length)
-                for seeds in seeds_of(words, starts, length):
-                    if len(hits := _may_hold(bloom.value, seeds)):
-                        yield _seed_rows(batch, words, starts[hits], length, seeds[hits])
+def matching_windows(docs: DataFrame, benchmark: DataFrame, window: int = 13, max_substitutions: int = 2) -> DataFrame:
+    """Every run of `window` words that equals such a run of a benchmark item in all but `max_substitutions` places.
 
-    return (
-        texts_of(docs)
-        .mapInArrow(corpus_seeds, _SEEDS)
-        .join(as_lookup(known, count, _MAX_BROADCAST_SEEDS), "seed")
-        .withColumn("substitutions", F.expr("size(filter(words, (word, i) -> NOT word <=> get(item_words, i)))"))
-        .where(f"substitutions <= {max_substitutions} * size(words) DIV {window}")
-        .groupBy("doc_id", "first_word", F.expr("first_word + size(words) AS end_word"))
-        .agg(F.min(F.struct("substitutions", "item_id")).alias("closest"))
-        .select("doc_id", "first_word", "end_word", "closest.*")
-    )
+    `benchmark` has an integer `item_id` and a `text`. Case and punctuation are ignored, and each character of an
+    unspaced script is a word. An item shorter than the window, down to one word, is sought whole, with proportionally
+    fewer substitutions. Returns `doc_id`, `first_word`, `end_word`, and the `substitutions` and `item_id` of the
+    closest item, the smallest id winning a tie. An item without an id is sought all the same.
+    """
+    matches = _matches(docs, benchmark, _Masks(window, max_substitutions), max_sharing=2**62)
+    return matches.select("doc_id", "first_word", "end_word", "closest.substitutions", "closest.item_id")
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 13, max_substitutions: int = 2, min_words: int = 8
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 13,
+    max_substitutions: int = 2,
+    min_words: int = 5,
+    max_sharing: int = 20,
 ) -> DataFrame:
     """For every row: `doc_id`, `contaminated`, `n_leaked_words` and the `leaks`, overlapping matches merged.
 
     A leak has `first_word`, `n_words` and the `item_id` of its closest window; `matching_windows` says what matches.
+    `item_share` is the largest length of a leak over that of its item, up to 1. Two kinds of match would condemn
+    innocent text, so they are reported apart: `n_short_hits` counts those of items under `min_words` words, and
+    `n_shared_words` the words that match only wording which over `max_sharing` different items have, such as an
+    instruction line. Any longer item that is quoted whole is a leak.
+
     Null and empty texts are clean, as is everything against an empty benchmark. Rows with the same id are all
     returned and share their findings. Rows without an id and other columns are left out.
     """
     in_order = Window.partitionBy("doc_id").orderBy("first_word", "end_word")
-    reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    leaks = (
-        matching_windows(docs, benchmark, window, max_substitutions, min_words)
+    reached = F.max("long_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    leak = F.expr("if(telling IS NULL, NULL, struct(first_word, n_words, telling.item_id AS item_id))")
+    found = (
+        _matches(docs, benchmark, _Masks(window, max_substitutions), max_sharing)
+        .withColumn("is_short", F.expr("end_word - first_word") < min(min_words, window))
+        .withColumn("long_end", F.expr("if(is_short, NULL, end_word)"))
         .withColumn("apart", F.col("first_word") >= reached)
-        .withColumn("leak", F.count_if("apart").over(in_order))
-        .groupBy("doc_id", "leak")
+        .withColumn("span", F.count_if("apart").over(in_order))
+        .groupBy("doc_id", "span", "is_short")
         .agg(
-            F.min("first_word").alias("first_word"),
-            (F.max("end_word") - F.min("first_word")).alias("n_words"),
-            F.min(F.struct("substitutions", "item_id"))["item_id"].alias("item_id"),
+            F.expr("min(first_word) AS first_word"),
+            F.expr("max(long_end) - min(first_word) AS n_words"),
+            F.expr("min(if(is_short, NULL, telling)) AS telling"),
+            F.expr("count_if(is_short) AS n_short_hits"),
         )
         .groupBy("doc_id")
         .agg(
-            F.sum("n_words").alias("n_leaked_words"),
-            F.array_sort(F.collect_list(F.struct("first_word", "n_words", "item_id"))).alias("leaks"),
+            F.sum(leak["n_words"]).alias("n_leaked_words"),
+            F.array_sort(F.collect_list(leak)).alias("leaks"),
+            F.expr("max(least(n_words, telling.item_words) / telling.item_words) AS item_share"),
+            F.expr("sum(if(telling IS NULL, n_words, 0)) AS n_shared_words"),
+            F.expr("sum(n_short_hits) AS n_short_hits"),
         )
     )
     return (
         texts_of(docs)
         .select("doc_id")
-        .join(leaks, "doc_id", "left")
-        .selectExpr(
-            "doc_id",
-            "leaks IS NOT NULL AS contaminated",
-            "coalesce(n_leaked_words, 0) AS n_leaked_words",
-            "coalesce(leaks, array()) AS leaks",
+        .join(found, "doc_id", "left")
+        .fillna(0)
+        .withColumn("leaks", F.coalesce("leaks", F.array()))
+        .selectExpr("doc_id", "n_leaked_words > 0 AS contaminated", "* EXCEPT (doc_id)")
+    )
+
+
+def _matches(docs: DataFrame, benchmark: DataFrame, masks: _Masks, max_sharing: int) -> DataFrame:
+    """Each matching window with its `closest` item and, as `telling`, the closest whose own wording it has, if any."""
+    if not 0 <= masks.substitutions <= masks.window - 2:
+        raise ValueError("a window needs two words more than substitutions")
+    known = _benchmark_windows(benchmark, masks, max_sharing).withColumn("seed", F.explode("seeds"))
+    differs = (f"if(min(get(words, {place})) < max(get(words, {place})), {place}, NULL)" for place in range(masks.window))
+    seeds = _lookup(known.groupBy("seed").agg(F.expr(f"array_compact(array({', '.join(differs)})) AS differing")))
+    stand_ins = masks.refined(seeds.attach_to(known, ["seed"])).groupBy("key", "is_telling").agg(F.min("item"))
+    lengths = known.select(F.collect_set(F.size("words"))).first()[0]
+    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(seeds.table, seeds.most_rows))
+
+    def corpus_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = _words(batch["text"])
+            for length in lengths:
+                starts = words.window_starts(length)
+                passing = [_may_hold(bloom.value, hashes) for hashes in masks.seeds(words, starts, length)]
+                if len(hits := starts[np.unique(np.concatenate(passing))]):
+                    yield _window_rows(batch, words, hits, length, masks)
+
+    hits = materialise(texts_of(docs).mapInArrow(corpus_windows, f"doc_id long, {_WINDOW}"))
+    sought = hits.select("words", "seeds").distinct().select("words", F.explode("seeds").alias("seed"))
+    sought = masks.refined(seeds.attach_to(sought, ["seed"], "inner")).select("words", "key")
+    changed = "filter(sequence(0, size(words) - 1), place -> NOT words[place] <=> get(item.words, place))"
+    own_changes = "size(filter(changed, place -> place >= item.own_from AND place < item.own_from + item.own_words))"
+    verified = (
+        _lookup(stand_ins.toDF("key", "is_telling", "item"))
+        .attach_to(sought, ["key"], "inner")
+        .withColumn("changed", F.expr(changed))
+        .where(f"size(changed) <= {masks.allowed('size(words)')}")
+        .withColumn("match", F.struct(F.size("changed").alias("substitutions"), "item.item_id", "item.item_words"))
+        .groupBy(F.xxhash64("words").alias("wording"))
+        .agg(
+            F.min("match").alias("closest"),
+            F.expr(f"min(if(is_telling AND {own_changes} <= {masks.allowed('item.own_words')}, match, NULL)) AS telling"),
         )
     )
+    places = hits.selectExpr("doc_id", "first_word", "first_word + size(words) AS end_word", "xxhash64(words) AS wording")
+    return (
+        _lookup(verified)
+        .attach_to(places, ["wording"], "inner")
+        .groupBy("doc_id", "first_word", "end_word")
+        .agg(F.min("closest").alias("closest"), F.min("telling").alias("telling"))
+    )
 
 
-def _seed_rows(
-    batch: pa.RecordBatch, words: Words, starts: np.ndarray, length: int, seeds: np.ndarray
-) -> pa.RecordBatch:
-    hashes = words.hashes[starts[:, None] + np.arange(length)].ravel().view(np.int64)
-    return pa.record_batch(
-        {
-            "doc_id": batch["doc_id"].take(words.text[starts]),
-            "first_word": words.place[starts],
-            "seed": seeds.view(np.int64),
-            "words": pa.ListArray.from_arrays(np.arange(0, len(hashes) + 1, length, np.int32), hashes),
-        }
+def _benchmark_windows(benchmark: DataFrame, masks: _Masks, max_sharing: int) -> DataFrame:
+    """The windows of all distinct items. One `is_telling` if no window of its item has less shared wording."""
+
+    def item_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = _words(batch["text"])
+            sought, counted = np.minimum(words.counts, masks.window), batch.append_column("n", pa.array(words.counts))
+            for length in np.unique(sought[sought > 0]).tolist():
+                starts = words.window_starts(length)
+                yield _window_rows(counted, words, starts[sought[words.text[starts]] == length], length, masks)
+
+    items = benchmark.groupBy(F.expr("coalesce(string(text), '') AS text")).agg(F.expr("bigint(min(item_id)) AS item_id"))
+    items = items.withColumn("text_hash", F.xxhash64("text"))
+    windows = materialise(items.mapInArrow(item_windows, f"item_id long, text_hash long, n long, {_WINDOW}"))
+    windows = windows.withColumn("wording", F.xxhash64("words"))
+    shared = windows.groupBy("wording").agg(F.count_distinct("text_hash").alias("items")).where(f"items > {max_sharing}")
+    in_item, shared_start = Window.partitionBy("text_hash"), F.expr("if(items IS NULL, NULL, first_word)")
+    # Shared windows are as long as this one, so they can cover only its beginning and its end.
+    behind = F.max(shared_start).over(in_item.orderBy("first_word")) - F.col("first_word")
+    ahead = F.min(shared_start).over(in_item.orderBy(F.desc("first_word"))) - F.col("first_word")
+    return materialise(
+        _lookup(shared)
+        .attach_to(windows, ["wording"])
+        .withColumn("own_from", F.greatest(behind + F.size("words"), F.lit(0)))
+        .withColumn("own_words", F.greatest(F.least(ahead, F.size("words")) - F.col("own_from"), F.lit(0)))
+        .select(
+            "words",
+            "seeds",
+            (F.col("own_words") == F.max("own_words").over(in_item)).alias("is_telling"),
+            F.expr("struct(item_id, n AS item_words, own_from, own_words, words) AS item"),
+        )
+    )
+
+
+def _lookup(table: DataFrame) -> Lookup:
+    table = materialise(table)
+    return Lookup(table, table.count(), _MAX_BROADCAST_SEEDS)
+
+
+def _words(texts: pa.Array) -> Words:
+    """Only texts with certain UTF-8 lead bytes can hold further punctuation or an unspaced script."""
+    data, _ = from_binary(texts, np.uint8)
+    if ((data >= 0xCD) | (data == 0xC2)).any():
+        texts = pc.replace_substring_regex(texts, r"[^\P{P}[:ascii:]]|[^\P{Z}[:ascii:]]", " ")
+        texts = pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")
+    return Words.folded(texts)
+
+
+def _window_rows(batch: pa.RecordBatch, words: Words, starts: np.ndarray, length: int, masks: _Masks) -> pa.RecordBatch:
+    def lists(rows: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(np.arange(0, rows.size + 1, rows.shape[1], np.int32), rows.ravel().view(np.int64))
+
+    return (
+        batch.drop_columns("text")
+        .take(words.text[starts])
+        .append_column("first_word", pa.array(words.place[starts]))
+        .append_column("words", lists(words.hashes[starts[:, None] + np.arange(length)]))
+        .append_column("seeds", lists(np.stack(masks.seeds(words, starts, length), axis=1)))
     )
 
 

@@ -5,6 +5,8 @@ import pytest
 
 from runrate.llm import decontamination
 from runrate.llm.decontamination import find_contamination, matching_windows
+from runrate.operators.joins import Lookup
+from runrate.storage import materialise
 from tests.llm.corpora import ODD_TEXTS, corpus, no_documents, prose, rows_of
 
 
@@ -51,12 +53,47 @@ def test_leaks_are_merged_per_document_and_odd_rows_are_clean(spark):
     leaking = [(100, f"{prose(3, 20_000)} {disguised} between {with_changes(short, [4])}"), (101, long), (101, long)]
     rows = [*enumerate([*ODD_TEXTS, prose(1, 10), with_changes(short, [2, 6])]), *leaking]
     assert rows_of(find_contamination(corpus(spark, rows), items)) == [
-        *((doc_id, False, 0, []) for doc_id, _ in rows[:-3]),
-        (100, True, 49, [(20_000, 40, 1), (20_041, 9, None)]),
-        *[(101, True, 40, [(0, 40, 1)])] * 2,
+        *((doc_id, False, 0, [], 0, 0, text == "Two WORDS") for doc_id, text in rows[:-3]),
+        (100, True, 49, [(20_000, 40, 1), (20_041, 9, None)], 1, 0, 0),
+        *[(101, True, 40, [(0, 40, 1)], 1, 0, 0)] * 2,
     ]
 
 
+def test_short_and_unspaced_items_are_found_and_the_very_shortest_are_counted_apart(spark):
+    # Questions and answers made up for the test.
+    poem, unspaced = "Who wrote the epic poem Paradise Lost?", "世界上最长的河流是哪一条，它流经哪些国家？"
+    items = benchmark(spark, [(1, poem), (2, unspaced), (3, "Yes"), (4, prose(4, 40))])
+    texts = [f"She asked: “{poem}”", unspaced, f"请问{unspaced.replace('，', ',')}谢谢", "Yes, yes!", prose(4, 20), "河流"]
+    found = find_contamination(corpus(spark, enumerate(texts)), items)
+    assert rows_of(found, "doc_id", "leaks", "item_share", "n_short_hits") == [
+        (0, [(2, 7, 1)], 1, 0),
+        (1, [(0, 19, 2)], 1, 0),
+        (2, [(2, 19, 2)], 1, 0),
+        (3, [], 0, 2),
+        (4, [(0, 20, 4)], 0.5, 0),
+        (5, [], 0, 0),
+    ]
+
+
+def test_an_instruction_that_all_items_share_is_no_leak_and_is_not_joined_pair_by_pair(spark, monkeypatch):
+    def counted(*arguments):
+        joined = materialise(attach_to(*arguments))
+        sizes.append(joined.count())
+        return joined
+
+    attach_to, sizes, instruction = Lookup.attach_to, [], prose(-1, 16)
+    monkeypatch.setattr(Lookup, "attach_to", counted)
+    monkeypatch.setattr(decontamination, "_MAX_BROADCAST_SEEDS", 0)
+    items = [(n, f"{instruction} {prose(n + 2, 3 if n % 2 else 14)}") for n in range(2000)]
+    texts = [items[0][1], items[1][1], *(f"{instruction} {prose(n, 10)}" for n in range(5000, 7000))]
+    found = find_contamination(corpus(spark, enumerate(texts)), benchmark(spark, items))
+    long, short, *innocent = rows_of(found, "doc_id", "leaks", "n_shared_words")
+    assert (long, short) == ((0, [(0, 30, 0)], 0), (1, [(0, 19, 1)], 0))
+    assert all(not leaks and shared >= 16 for _, leaks, shared in innocent)
+    assert max(sizes) < 100 * len(items)
+
+
 def test_either_table_may_be_empty(spark):
-    assert rows_of(find_contamination(corpus(spark, [(1, prose(1, 20))]), benchmark(spark, []))) == [(1, False, 0, [])]
+    alone = find_contamination(corpus(spark, [(1, prose(1, 20))]), benchmark(spark, []))
+    assert rows_of(alone) == [(1, False, 0, [], 0, 0, 0)]
     assert find_contamination(no_documents(spark), benchmark(spark, [(1, prose(1, 20))])).isEmpty()
