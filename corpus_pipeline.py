@@ -5,15 +5,26 @@ works on all that the stage before it kept. All but the last return the columns
 names. Every stage leaves out rows without a `doc_id` and turns an empty table into an empty result.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runrate.llm.corpus import checked_lookup, column, read_table
-from runrate.llm.decontamination import matching_windows
-from runrate.llm.queries import packed_pieces, quality_verdicts
+from runrate.llm.decontamination import find_contamination
+from runrate.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from runrate.llm.queries import PACKING_VOCABULARY, SEQUENCE_TOKENS, quality_verdicts
 from runrate.llm.simhash import near_duplicate_groups
 from runrate.llm.substrings import remove_repeated_passages
-from runrate.storage.workspace import output_folder
+from runrate.llm.tokenizing import tokenizer_file
+from runrate.sources.files import TableFiles
+from runrate.storage.files import Folder
+from runrate.storage.workspace import materialise, output_folder
+
+# The packing vocabulary has under 2^16 ids: little-endian unsigned 16-bit integers, as NumPy names them.
+ID_TYPE = "<u2"
+
+_INPUTS_FILE = "inputs.txt"
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,12 +35,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group: the smallest id, and under it the text that sorts first.
 
-    Null and wordless texts form one group.
+    Null and wordless texts form one group. Only rows whose id is repeated are sorted for that.
     """
-    firsts = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
+    fates = near_duplicate_groups(docs).groupBy("doc_id").agg(F.expr("any(doc_id = component_id) AS is_first"))
+    fates = materialise(fates.join(docs.groupBy("doc_id").count(), "doc_id").where("count > 1 OR NOT is_first"))
     rows = docs.select("doc_id", F.struct(*map(column, docs.columns)).alias("row"))
+    repeated = rows.join(checked_lookup(fates.where("is_first").select("doc_id")), "doc_id", "left_semi")
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    return rows.join(firsts, "doc_id", "left_semi").withColumn("copy", copy).where("copy = 1").select("row.*")
+    return _without(docs, fates).union(repeated.withColumn("copy", copy).where("copy = 1").select("row.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,12 +60,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark passage. Null texts stay; rows with the same id go together."""
-    return _without(docs, matching_windows(docs, read_table(spark, sf_dir, "benchmark")))
+    return _without(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece with its place in a sequence. A null text is the end id; a repeated row is packed again."""
-    return packed_pieces(spark, sf_dir, docs)
+    """One row per training sequence: its `ids` as raw integers of `id_type`, and where each piece in it came from.
+
+    A null text is the end id, and a repeated row is packed again.
+    """
+    pieces = cut_pieces(docs, tokenizer_file(PACKING_VOCABULARY), SEQUENCE_TOKENS, ID_TYPE)
+    return assemble_sequences(pack_pieces(pieces, SEQUENCE_TOKENS)).withColumn("id_type", F.lit(ID_TYPE))
 
 
 STAGES = [
@@ -65,12 +82,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to `documents`. Each is written as Parquet to a new `<output_dir>/<name>` and read again."""
-    folder = output_folder(spark, output_dir, "corpus_pipeline")
+    """Apply the stages to `documents`. Each is written as Parquet to `<output_dir>/<name>` and read again.
+
+    A stage's folder appears only once it is whole, so a run that is started again keeps the finished stages. A folder
+    that was begun on other input files is refused.
+    """
+    folder = Folder(spark, output_folder(spark, output_dir, "corpus_pipeline"))
+    tables = ("documents", "labels", "benchmark")
+    inputs = " ".join(TableFiles(spark, f"{sf_dir}/{table}.parquet", {}).version() for table in tables)
+    if _INPUTS_FILE not in folder.names(""):
+        folder.create_text(_INPUTS_FILE, inputs)
+    elif folder.read_text(_INPUTS_FILE) != inputs:
+        raise ValueError(f"the stages in {folder.root} were made from other input files; use a new folder")
+
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if name not in folder.names(""):
+            pending = f"{name}.{uuid.uuid4().hex}.pending"
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.root}/{pending}")
+            folder.move(pending, name)
+        docs = spark.read.parquet(f"{folder.root}/{name}")
     return docs
 
 

@@ -91,17 +91,19 @@ def plan_best_fit(counts: Mapping[int, int], capacity: int) -> list[Placement]:
     return plan
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
+def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, id_type: str = "<u4") -> DataFrame:
     """Encode every text, end it with id 0, and cut it only if it exceeds `capacity`, into full pieces and a rest.
 
-    Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length`, and `ids` as little-endian
-    unsigned 32-bit integers. A null or empty text is one piece, the end id. A repeated row is cut each time. Rows
-    without an id and other columns are left out.
+    Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length`, and `ids` as raw
+    integers of the NumPy type `id_type`, which must hold them. A null or empty text is one piece, the end id. A
+    repeated row is cut each time. Rows without an id and other columns are left out.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
     def cut(batch: pa.RecordBatch) -> Columns:
         ids, bounds = encoder().encode(batch["text"])
+        if ids.max() > np.iinfo(id_type).max:
+            raise ValueError(f"id {ids.max()} does not fit into {id_type}")
         tokens = np.diff(bounds)
         pieces = -(-tokens // capacity)
         piece = places_in_row(pieces)
@@ -111,7 +113,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> Da
             "piece": piece,
             "start": piece * capacity,
             "length": lengths,
-            "ids": to_binary(ids.astype("<u4", copy=False), bounds_of(lengths)),
+            "ids": to_binary(ids.astype(id_type, copy=False), bounds_of(lengths)),
         }
 
     return map_texts(texts_of(docs), cut, "doc_id long, piece int, start long, length long, ids binary", _SLICE_BYTES)
@@ -141,16 +143,19 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its `ids` without padding, `n_tokens`, and the `doc_ids` and `offsets` of its pieces."""
-    in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    """One row per sequence: its `ids` without padding, `n_tokens`, and its pieces' `doc_ids`, `starts` and `offsets`."""
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "ids"))).alias("pieces")
+    # Lists gain nothing from being begun before the shuffle, which would only sort all ids once more.
     return (
-        packed.groupBy("sequence_id")
+        packed.repartition("sequence_id")
+        .groupBy("sequence_id")
         .agg(in_order, F.sum("length").alias("n_tokens"))
         .select(
             "sequence_id",
             F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
             "n_tokens",
             F.col("pieces.doc_id").alias("doc_ids"),
+            F.col("pieces.start").alias("starts"),
             F.col("pieces.offset").alias("offsets"),
         )
     )

@@ -108,14 +108,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(*_prediction(0.5), F.size("passages").alias("n_passages"))
 
 
-def packed_pieces(
-    spark: SparkSession, data_dir: str, docs: DataFrame | None = None, tokenizer_dir: str | None = None
-) -> DataFrame:
-    """The place of every piece in sequences of 2,048 tokens, with a checksum of its ids.
-
-    `docs` stands in for the folder's documents.
-    """
-    docs = read_table(spark, data_dir, "documents") if docs is None else docs
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every piece in sequences of 2,048 tokens, with a checksum of its ids."""
+    docs = read_table(spark, data_dir, "documents")
     pieces = cut_pieces(docs, tokenizer_file(PACKING_VOCABULARY, tokenizer_dir), SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
@@ -123,7 +118,7 @@ def packed_pieces(
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of the `benchmark` table, and how much of it does."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    return found.select("doc_id", "contaminated", "n_leaked_words", F.size("leaks").alias("n_leaks"))
+    return found.withColumn("leaks", F.size("leaks")).withColumnRenamed("leaks", "n_leaks")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

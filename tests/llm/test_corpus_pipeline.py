@@ -1,8 +1,16 @@
+import shutil
+from collections import defaultdict
+
+import numpy as np
 import pandas as pd
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from runrate.llm.queries import PACKING_VOCABULARY
+from runrate.llm.tokenizing import tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, corpus, labels, no_documents, prose, rows_of
+from tests.stopping import Stopped
 
 BOILERPLATE, QUESTION = prose(9001, 60), prose(9002, 30)
 CLEAN = {n: prose(n, 100 + n) for n in range(60)}
@@ -29,8 +37,41 @@ def folder(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_removes_its_own_cases_and_clean_documents_pass_unchanged(spark, folder, tmp_path):
+def unpacked(sequences):
+    """The ids of each piece, by document and by where in it they start."""
+    pieces = defaultdict(list)
+    for row in sequences.collect():
+        ids = np.frombuffer(row.ids, row.id_type)
+        assert len(ids) == row.n_tokens <= 2048
+        for doc_id, start, part in zip(row.doc_ids, row.starts, np.split(ids, row.offsets[1:]), strict=True):
+            pieces[doc_id, start].append(part.tolist())
+    return pieces
+
+
+def pieces_of(rows):
+    tokenizer, pieces = Tokenizer.from_file(tokenizer_file(PACKING_VOCABULARY)), defaultdict(list)
+    for doc_id, text in rows:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        for start in range(0, len(ids), 2048):
+            pieces[doc_id, start].append(ids[start : start + 2048])
+    return pieces
+
+
+def stop(*_):
+    raise Stopped("stopped by the test")
+
+
+def test_each_stage_removes_its_own_cases_and_a_stopped_run_resumes(spark, folder, tmp_path, monkeypatch):
+    stages = corpus_pipeline.STAGES
+    stopping = [(name, stop) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopping[2:])
+    with pytest.raises(Stopped):
+        corpus_pipeline.run(spark, folder, tmp_path)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + stages[2:])
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.run(spark, shutil.copytree(folder, tmp_path / "other"), tmp_path)
     packed = corpus_pipeline.run(spark, folder, tmp_path)
+
     source, left = spark.read.parquet(f"{folder}/documents.parquet"), CLEAN | PLANTED
     for (name, _), gone in zip(corpus_pipeline.STAGES, [(100, 101, 102), (110, 111), (122,), (130,)]):
         kept = spark.read.parquet(str(tmp_path / name))
@@ -38,7 +79,12 @@ def test_each_stage_removes_its_own_cases_and_clean_documents_pass_unchanged(spa
         assert {row.doc_id for row in kept.collect()} == left.keys() and kept.dtypes == source.dtypes
     left[121] = f"{prose(121, 300)}\nthe end"
     assert rows_of(kept, "doc_id", "text", "n_chars", "row") == [(n, text, len(text), "extra") for n, text in left.items()]
-    assert [row[0] for row in rows_of(packed.where("piece = 0"), "doc_id")] == list(left)
+    assert unpacked(packed) == pieces_of(left.items())
+
+
+def test_odd_repeated_and_very_long_rows_can_all_be_read_back_from_the_sequences(spark, folder):
+    rows = [*enumerate(ODD_TEXTS), (11, ODD_TEXTS[11]), (12, prose(12, 300_000))]
+    assert unpacked(corpus_pipeline.pack(spark, corpus(spark, rows), folder)) == pieces_of(rows)
 
 
 @pytest.mark.parametrize(
