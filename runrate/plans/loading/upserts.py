@@ -20,7 +20,7 @@ from runrate.functions.numbers import money_total, total
 from runrate.operators.history import merge_states, snapshot_state
 from runrate.operators.ledger import IS_SETTLED
 from runrate.operators.selection import cut_points, distinct_days
-from runrate.sources import Sources, scan_snapshot
+from runrate.sources import Sources
 from runrate.sources.archive import SnapshotArchive
 from runrate.sources.files import TableFiles
 from runrate.sources.intake import Intake
@@ -147,7 +147,7 @@ class SubscriptionState(StandingTable):
         return sorted(day.isoformat() for day in distinct_days(rows, "run_date") or [date.min])
 
     def merge(self, table: ResultTable, rows: DataFrame, step: Any, **progress: Any) -> None:
-        states = snapshot_state(scan_snapshot(rows, date.fromisoformat(step)))
+        states = snapshot_state(rows.where(F.col("run_date") == moment(date.fromisoformat(step))))
         if table.exists:
             states = states.unionByName(table.read().drop("is_missing"))
         newest = max(step, table.notes.get("newest_run_date", step))
