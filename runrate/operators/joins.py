@@ -1,5 +1,6 @@
 """Joins that hold up at any size: a checked broadcast, and a lookup and an as-of join that no hot key unbalances."""
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -59,7 +60,7 @@ def join_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     key = F.xxhash64(*(name if kinds[name] == wanted[name] else F.col(name).try_cast(wanted[name]) for name in keys))
     salts = _salts_by_key(rows, key)
     # A row must get the same salt if its task is run again, which a floating-point sum would not promise.
-    exact = [f"`{name}`" for name, kind in kinds.items() if not any(word in kind for word in ("double", "float", "map"))]
+    exact = [f"`{name}`" for name, kind in kinds.items() if not re.search("double|float|map", kind)]
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *exact), salts).cast("int")
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.withColumn("_salt", salt).join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -149,7 +149,8 @@ class TableStream(ABC):
         if intake.source.is_one_file:
             rows = scan_table(self.spark, path, TABLES[self.source]).select(*self.columns)
             path, new_bytes = self._split(self.relevant(rows), f"parts-{self._rebuilds}")
-        self._start(path, None, min(max_batch_bytes, new_bytes // _LEAST_BATCHES or max_batch_bytes)).awaitTermination()
+        batch_bytes = min(max_batch_bytes, new_bytes // _LEAST_BATCHES or max_batch_bytes)
+        self._start(path, None, batch_bytes).awaitTermination()
         if not self.result.exists:
             self._apply_rows(intake.source.read([]))
 

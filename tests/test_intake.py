@@ -128,7 +128,8 @@ def test_many_files_are_taken_in_bounded_loads_and_no_record_lists_them(spark, t
 
 
 @pytest.mark.parametrize(
-    ("job", "cash"), [(upserts.upsert_user_billing, "summed_local_price"), (streams.stream_daily_cash, "payment_amount")]
+    ("job", "cash"),
+    [(upserts.upsert_user_billing, "summed_local_price"), (streams.stream_daily_cash, "payment_amount")],
 )
 def test_a_correction_after_an_expiry_is_refused_until_the_loss_is_accepted(spark, empty, tmp_path, job, cash):
     shutil.copy(f"{empty}/fx_rates.parquet", tmp_path)
