@@ -3,9 +3,12 @@ from collections import Counter
 from math import log
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from runrate.llm.arrays import GOLDEN
 from runrate.llm.quality_rules import apply_quality_rules, fit_log_ratios
+from runrate.llm.words import Words
 from tests.llm.corpora import ODD_TEXTS, corpus, no_documents, prose, rows_of, words_of
 
 
@@ -47,3 +50,23 @@ def test_text_unlike_the_target_is_rejected_at_any_length_and_unseen_prose_is_ke
 def test_an_empty_corpus_has_no_ratios_and_no_verdicts(spark):
     ratios = fit_log_ratios(no_documents(spark), corpus(spark, [(1, "trusted")]))
     assert not np.any(ratios) and apply_quality_rules(no_documents(spark), ratios).isEmpty()
+
+
+def test_the_ratio_of_each_text_equals_that_from_counting_its_ngrams_one_by_one(spark):
+    def hashed(*words):
+        alone = Words(pa.array([" ".join(words)]))
+        return int((alone.hashes if len(words) == 1 else alone.gram_hashes(np.array([0]), range(2)))[0])
+
+    def buckets(text):
+        words = words_of(text)
+        ends = [bytes([1]) + word.encode()[:2] for word in words] + [bytes([2]) + word.encode()[-2:] for word in words]
+        grams = [*map(hashed, words), *map(hashed, words, words[1:]), *map(int.from_bytes, ends)]
+        return [gram * int(GOLDEN) % 2**64 >> 54 for gram in grams]
+
+    texts = [prose(n, 20 + n) for n in range(6)] + [prose(n, 30).upper() for n in range(3)] + ["echo " * 40]
+    in_trusted, in_raw = (Counter(bucket for text in some for bucket in buckets(text)) for some in (texts[:4], texts))
+    scale = in_trusted.total() / in_raw.total()
+    expected = [np.mean([log((in_trusted[b] + 2) / (in_raw[b] * scale + 2)) for b in buckets(text)]) for text in texts]
+    docs = corpus(spark, enumerate(texts))
+    judged = apply_quality_rules(docs, fit_log_ratios(docs, corpus(spark, enumerate(texts[:4])), bucket_bits=10))
+    assert [ratio for _, ratio in rows_of(judged, "doc_id", "log_ratio")] == pytest.approx(expected)

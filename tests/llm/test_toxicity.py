@@ -1,4 +1,6 @@
+from collections import Counter
 from itertools import accumulate
+from math import exp, log, log1p, sqrt
 
 import numpy as np
 import pytest
@@ -75,3 +77,34 @@ def test_the_sample_keeps_its_bounds_and_counts_copies_once(spark):
     assert labelled_sample(docs, distinct, 30, 125).count() == 12
     copies = labels(spark, [(n, 1) for n in range(100, 200)] + [(100, 0), (5, 7)])
     assert rows_of(labelled_sample(docs, copies, 500, 10_000), "text", "label") == [("copy", 1)]
+
+
+def test_log_odds_passages_and_scores_equal_those_from_plain_counting_and_trying_every_span(spark):
+    rude = ["grox blarg", "blarg zork grox", "zork", "grox"]
+    examples = [f"{prose(n, 12)} {rude[n % 4] if n < 40 or n % 50 == 0 else ''}" for n in range(160)]
+    known = labels(spark, [(n, int(n < 40)) for n in range(160)])
+    model = fit_toxicity(corpus(spark, enumerate(examples)), known, cutoffs=[1.0])
+    toxic, clean = (Counter(w for text in some for w in set(text.split())) for some in (examples[:40], examples[40:]))
+
+    def smoothed(counts, word):
+        prior = counts.total() / (toxic.total() + clean.total())
+        return counts[word] + prior, counts.total() - counts[word] + prior
+
+    lexicon = {}
+    for word in toxic:
+        (a, b), (c, d) = smoothed(toxic, word), smoothed(clean, word)
+        if log(a * d / (b * c)) - 2 * sqrt(1 / a + 1 / c) >= 1:
+            lexicon[word] = log(a * d / (b * c))
+    toxic_rest, clean_rest = (1 - sum(counts[w] for w in lexicon) / (counts.total() + 1) for counts in (toxic, clean))
+    assert lexicon.keys() == {"grox", "blarg", "zork"}
+
+    texts = [f"grox {prose(1, 3)} zork {prose(2, 80)} blarg blarg", prose(3, 20), f"{prose(4, 30)} zork"]
+    chance, intercept, slope, _ = model.calibration
+    for text, row in zip(texts, sorted(score_toxicity(corpus(spark, enumerate(texts)), model).collect()), strict=True):
+        scores = [lexicon.get(word, log(toxic_rest / clean_rest)) for word in text.split()]
+        totals = [sum(scores[a:b]) for a, b in best_then_both_sides(scores, 0, len(scores))]
+        surprises = [chance.decay * (total - chance.least) - log(chance.rate * len(scores)) for total in totals]
+        significant = [total for total, surprise in zip(totals, surprises) if surprise > 0]
+        assert [passage.log_odds for passage in row.passages] == pytest.approx(significant, abs=1e-3)
+        evidence = sum(max(surprise, 0) for surprise in surprises)
+        assert row.score == pytest.approx(1 / (1 + exp(-intercept - slope * log1p(evidence))), abs=1e-3)
