@@ -53,9 +53,10 @@ class _Masks(NamedTuple):
 
     def refined(self, rows: DataFrame) -> DataFrame:
         """Each row once per way to ignore some of its seed's `differing` positions, with the finer hash as `key`."""
+        not_full = f"filter(sets, some -> size(some) < {self.allowed('size(words)')})"
         choices = f"""
-            explode(aggregate(differing, array(CAST(array() AS array<int>)), (sets, place) -> concat(sets, transform(
-                filter(sets, some -> size(some) < {self.allowed("size(words)")}), some -> array_append(some, place)))))"""
+            explode(aggregate(differing, array(CAST(array() AS array<int>)),
+                (sets, place) -> concat(sets, transform({not_full}, some -> array_append(some, place)))))"""
         key = "xxhash64(seed, ignored, transform(array_except(differing, ignored), place -> get(words, place)))"
         return rows.withColumn("ignored", F.expr(choices)).withColumn("key", F.expr(key))
 
@@ -136,7 +137,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, masks: _Masks, max_sharing:
     if not 0 <= masks.substitutions <= masks.window - 2:
         raise ValueError("a window needs two words more than substitutions")
     known = _benchmark_windows(benchmark, masks, max_sharing).withColumn("seed", F.explode("seeds"))
-    differs = (f"if(min(get(words, {place})) < max(get(words, {place})), {place}, NULL)" for place in range(masks.window))
+    differs = (f"if(min(get(words, {at})) < max(get(words, {at})), {at}, NULL)" for at in range(masks.window))
     seeds = _lookup(known.groupBy("seed").agg(F.expr(f"array_compact(array({', '.join(differs)})) AS differing")))
     stand_ins = masks.refined(seeds.attach_to(known, ["seed"])).groupBy("key", "is_telling").agg(F.min("item"))
     lengths = known.select(F.collect_set(F.size("words"))).first()[0]
@@ -162,13 +163,13 @@ def _matches(docs: DataFrame, benchmark: DataFrame, masks: _Masks, max_sharing:
         .withColumn("changed", F.expr(changed))
         .where(f"size(changed) <= {masks.allowed('size(words)')}")
         .withColumn("match", F.struct(F.size("changed").alias("substitutions"), "item.item_id", "item.item_words"))
+        .withColumn("is_telling", F.expr(f"is_telling AND {own_changes} <= {masks.allowed('item.own_words')}"))
         .groupBy(F.xxhash64("words").alias("wording"))
-        .agg(
-            F.min("match").alias("closest"),
-            F.expr(f"min(if(is_telling AND {own_changes} <= {masks.allowed('item.own_words')}, match, NULL)) AS telling"),
-        )
+        .agg(F.expr("min(match) AS closest"), F.expr("min(if(is_telling, match, NULL)) AS telling"))
+    )
+    places = hits.selectExpr(
+        "doc_id", "first_word", "first_word + size(words) AS end_word", "xxhash64(words) AS wording"
     )
-    places = hits.selectExpr("doc_id", "first_word", "first_word + size(words) AS end_word", "xxhash64(words) AS wording")
     return (
         _lookup(verified)
         .attach_to(places, ["wording"], "inner")
@@ -188,17 +189,17 @@ def _benchmark_windows(benchmark: DataFrame, masks: _Masks, max_sharing: int) ->
                 starts = words.window_starts(length)
                 yield _window_rows(counted, words, starts[sought[words.text[starts]] == length], length, masks)
 
-    items = benchmark.groupBy(F.expr("coalesce(string(text), '') AS text")).agg(F.expr("bigint(min(item_id)) AS item_id"))
-    items = items.withColumn("text_hash", F.xxhash64("text"))
+    texts = benchmark.groupBy(F.expr("coalesce(string(text), '') AS text"))
+    items = texts.agg(F.expr("min(bigint(item_id)) AS item_id")).withColumn("text_hash", F.xxhash64("text"))
     windows = materialise(items.mapInArrow(item_windows, f"item_id long, text_hash long, n long, {_WINDOW}"))
     windows = windows.withColumn("wording", F.xxhash64("words"))
-    shared = windows.groupBy("wording").agg(F.count_distinct("text_hash").alias("items")).where(f"items > {max_sharing}")
+    sharing = windows.groupBy("wording").agg(F.count_distinct("text_hash").alias("items"))
     in_item, shared_start = Window.partitionBy("text_hash"), F.expr("if(items IS NULL, NULL, first_word)")
     # Shared windows are as long as this one, so they can cover only its beginning and its end.
     behind = F.max(shared_start).over(in_item.orderBy("first_word")) - F.col("first_word")
     ahead = F.min(shared_start).over(in_item.orderBy(F.desc("first_word"))) - F.col("first_word")
     return materialise(
-        _lookup(shared)
+        _lookup(sharing.where(F.col("items") > max_sharing))
         .attach_to(windows, ["wording"])
         .withColumn("own_from", F.greatest(behind + F.size("words"), F.lit(0)))
         .withColumn("own_words", F.greatest(F.least(ahead, F.size("words")) - F.col("own_from"), F.lit(0)))
@@ -227,7 +228,8 @@ def _words(texts: pa.Array) -> Words:
 
 def _window_rows(batch: pa.RecordBatch, words: Words, starts: np.ndarray, length: int, masks: _Masks) -> pa.RecordBatch:
     def lists(rows: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(np.arange(0, rows.size + 1, rows.shape[1], np.int32), rows.ravel().view(np.int64))
+        bounds = np.arange(0, rows.size + 1, rows.shape[1], np.int32)
+        return pa.ListArray.from_arrays(bounds, rows.ravel().view(np.int64))
 
     return (
         batch.drop_columns("text")

@@ -8,7 +8,7 @@ Anchors and candidates are cut into blocks, whatever their labels, and each pair
 size that returns only its best rows.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -75,8 +75,9 @@ def mine_hard_negatives(
         return pa.table({"vec_id": block["vec_id"], **spanning_tree(vectors_of(block))._asdict()})
 
     def find_positives(anchors: pa.Table, block: pa.Table) -> Iterator[tuple]:
-        ids, labels, vectors = block["vec_id"].to_numpy(), block["label"].to_numpy(), vectors_of(block)
-        anchor_ids, anchor_labels, queries = anchors["vec_id"].to_numpy(), anchors["label"].to_numpy(), vectors_of(anchors)
+        ids, labels = block["vec_id"].to_numpy(), block["label"].to_numpy()
+        anchor_ids, anchor_labels = anchors["vec_id"].to_numpy(), anchors["label"].to_numpy()
+        vectors, queries = vectors_of(block), vectors_of(anchors)
         for label in np.intersect1d(anchor_labels, labels):
             same_ids, same = ids[labels == label], vectors[labels == label]
             for anchor in np.flatnonzero(anchor_labels == label):
@@ -87,8 +88,7 @@ def mine_hard_negatives(
     def find_negatives(anchors: pa.Table, block: pa.Table) -> Iterator[tuple]:
         ids, labels = block["vec_id"].to_numpy(), block["label"].to_numpy()
         anchor_ids, anchor_labels, found = (anchors[name].to_pylist() for name in ("vec_id", "label", "positives"))
-        low, high = window_percent
-        windows = [[(-(-low * row["score"] // 100), high * row["score"] // 100) for row in some or ()] for some in found]
+        windows = [[_window(positive["score"], *window_percent) for positive in some or ()] for some in found]
         tree = SpanningTree(anchors["parent"].to_numpy(), anchors["edge"].to_numpy())
         for anchor, rescored, scores in rescore_overlapping(vectors_of(anchors), tree, windows, vectors_of(block)):
             differs = labels[rescored] != anchor_labels[anchor]
@@ -169,7 +169,8 @@ class _Tiles(NamedTuple):
             return pa.table([*np.hstack(found)], list(names))
 
         row_block = F.pmod(F.xxhash64("vec_id"), F.lit(self.row_blocks)).cast("int").alias("row_block")
-        rows = self.rows.select("vec_id", "label", "vector", row_block, copies(self.anchor_blocks).alias("anchor_block"))
+        anchor_block = copies(self.anchor_blocks).alias("anchor_block")
+        rows = self.rows.select("vec_id", "label", "vector", row_block, anchor_block)
         # A tile is much work for its bytes, which adaptive coalescing cannot know.
         tasks = min(4 * self.anchor_blocks * self.row_blocks, shuffle_partitions(rows))
         sides = (anchors.withColumn("row_block", copies(self.row_blocks)), rows)
@@ -192,7 +193,12 @@ def _usable_rows(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFr
     )
 
 
-def _ranked(found: DataFrame, per: tuple[str, ...] | list[str], role: str, count: int) -> DataFrame:
+def _window(score: int, low_percent: int, high_percent: int) -> tuple[int, int]:
+    """The least and the most whole score between two percentages of a score."""
+    return -(-low_percent * score // 100), high_percent * score // 100
+
+
+def _ranked(found: DataFrame, per: Sequence[str], role: str, count: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*per).orderBy(F.desc(f"{role}_score"), f"{role}_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= count)
 

@@ -143,7 +143,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its `ids` without padding, `n_tokens`, and its pieces' `doc_ids`, `starts` and `offsets`."""
+    """One row per sequence: its unpadded `ids`, `n_tokens`, and its pieces' `doc_ids`, `starts` and `offsets`."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "ids"))).alias("pieces")
     # Lists gain nothing from being begun before the shuffle, which would only sort all ids once more.
     return (

@@ -182,9 +182,8 @@ def _blocks(conversations: DataFrame, block_turns: int) -> DataFrame:
 
 def _distinct_blocks(blocks: DataFrame) -> DataFrame:
     """Each distinct block with its members, and whether it `has_siblings` that continue the same prefix."""
-    groups = materialise(
-        blocks.groupBy("start", "entry", "exit", "turns").agg(*_named({"conv_id": "min(conv_id)", "n_convs": "count(*)"}))
-    )
+    members = _named({"conv_id": "min(conv_id)", "n_convs": "count(*)"})
+    groups = materialise(blocks.groupBy("start", "entry", "exit", "turns").agg(*members))
     forks = groups.groupBy("entry").count().where("count > 1")
     return join_salted(groups, forks, ["entry"]).selectExpr(*groups.columns, "count IS NOT NULL AS has_siblings")
 

@@ -44,27 +44,28 @@ def unigram_scores(
     too_many = (band.bits for band, held in zip(bands, accumulate(band[1] for band in bands)) if held > max_broadcast)
     is_frequent = F.col("count") >= 2 ** next(too_many, 0)
     frequent = counts.where(is_frequent).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast((frequent["token"].to_numpy(), frequent["count"].to_numpy()))
-    in_task = {}
+    # What each frequent token scores above an unseen one; the last entry is for the tokens that are not among them.
+    gains = np.log10(1 + np.append(frequent["count"], 0) / smoothing)
+    shared = docs.sparkSession.sparkContext.broadcast((pd.Index(frequent["token"].to_numpy()), gains))
 
     def look_up(batch: pa.RecordBatch) -> Columns:
-        if not in_task:
-            in_task.update(index=pd.Index(shared.value[0]), gains=np.log10(1 + np.append(shared.value[1], 0) / smoothing))
-        tokens, bounds = _tokens(batch["text"])
-        places = in_task["index"].get_indexer(tokens)
+        (index, gains), (tokens, bounds) = shared.value, _tokens(batch["text"])
+        places = index.get_indexer(tokens)
+        rare_bounds = bounds_of(count_between(places < 0, bounds)).astype(np.int32)
         return {
             "doc_id": batch["doc_id"],
             "text_hash": batch["text_hash"],
             "n_tokens": np.diff(bounds),
-            "gain": np.add.reduceat(in_task["gains"][places], bounds[:-1]),
-            "rare": pa.ListArray.from_arrays(np.int32(bounds_of(count_between(places < 0, bounds))), tokens[places < 0]),
+            "gain": np.add.reduceat(gains[places], bounds[:-1]),
+            "rare": pa.ListArray.from_arrays(rare_bounds, tokens[places < 0]),
         }
 
     texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
     rows = map_texts(texts, look_up, "doc_id long, text_hash long, n_tokens long, gain double, rare array<long>")
     rows = materialise(rows.withColumn("row", F.monotonically_increasing_id()))
+    occurrences = rows.select("row", F.explode("rare").alias("token"))
     rare = (
-        join_salted(rows.select("row", F.explode("rare").alias("token")), counts.where(~is_frequent), ["token"], "inner")
+        join_salted(occurrences, counts.where(~is_frequent), ["token"], "inner")
         .groupBy("row")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(1 + F.col("count") / smoothing)).alias("rare_gain"))
     )

@@ -66,12 +66,13 @@ def test_the_trie_equals_brute_force_across_blocks_stretches_ties_and_odd_rows(s
 
 def test_only_blocks_with_siblings_are_refined_into_turns(spark):
     rows = [(conv_id, n, "user", f"{conv_id if n == 5 else 0}") for conv_id in (1, 2) for n in range(12)]
-    segments = PrefixTrie(chats(spark, rows))._segments.where("start >= 0").selectExpr("start", "size(words)", "n_convs")
-    assert rows_of(segments) == [(0, 4, 2), (4, 1, 2), *[(n, 1, 1) for n in (5, 5, 6, 6, 7, 7)], *[(8, 4, 1)] * 2]
+    segments = PrefixTrie(chats(spark, rows))._segments.where("start >= 0")
+    turns = segments.selectExpr("start", "size(words)", "n_convs")
+    assert rows_of(turns) == [(0, 4, 2), (4, 1, 2), *[(n, 1, 1) for n in (5, 5, 6, 6, 7, 7)], *[(8, 4, 1)] * 2]
 
 
 def test_the_digest_of_a_large_group_of_copies_is_that_of_all_its_ids_in_order(spark):
-    ends = spark.range(-50_000, 50_000).selectExpr("id AS member", "id % 2 * 0 AS conv_id", "3L AS depth")
+    ends = spark.range(-50_000, 50_000).selectExpr("id AS member", "0L AS conv_id", "3L AS depth")
     assert rows_of(ending_digests(ends)) == [(0, 3, digest(range(-50_000, 50_000)))]
 
 
