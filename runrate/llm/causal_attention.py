@@ -8,8 +8,10 @@ it (Goodman, 2001), which is exactly normalised over the whole vocabulary at a f
 A window holds `context + stride + 1` ids, and its last `stride` are predicted, each from the ids before it.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import log
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +23,11 @@ Gradient = tuple[str, slice | np.ndarray, np.ndarray]
 
 NO_TARGET = -1
 
-# Logits are clipped, which spares the softmax its slow pass for the maximum.
-_MAX_LOGIT = 30
-_MAX_LOGITS_AT_ONCE = 1 << 20
+# Logits are in bits, since powers of 2 are the cheapest. Clipping them spares the softmax a maximum per row.
+_MAX_LOGIT = 50
+# The work is done in pieces that stay in a core's own cache.
+_LOGITS_AT_ONCE = 1 << 16
+_WINDOWS_AT_ONCE = 48
 _UNSEEN_COUNT = 0.01
 
 
@@ -73,44 +77,47 @@ class CausalAttention:
             "embedding": random.normal(0, 0.2, (len(counts), width)),
             "query": random.normal(0, 0.05, (width, heads * width)),
             # Each head starts out looking further back than the one before it.
-            "distance": -np.outer(0.5 / 16.0 ** np.arange(heads), np.arange(context + stride)),
+            "distance": -np.outer(0.7 / 16.0 ** np.arange(heads), np.arange(context + stride)),
             "output": random.normal(0, 0.1, (heads * width, width)),
             "expand": random.normal(0, 0.2, (width, hidden)),
             "contract": random.normal(0, 0.1, (hidden, width)),
             "class": np.zeros((len(class_shares), width)),
-            "class_bias": np.log(class_shares),
+            "class_bias": np.log2(class_shares),
             "token": np.zeros((len(counts), width)),
-            "token_bias": np.log(shares / class_shares[class_of]),
+            "token_bias": np.log2(shares / class_shares[class_of]),
         }
         return cls(shape, bounds, class_of, {name: np.float32(value) for name, value in weights.items()})
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of each window's last `stride` ids; 0 for `NO_TARGET`."""
-        states, targets = self._forward(windows).states, windows[:, -self.shape.stride :].ravel()
+        prior, targets = self._prior(), windows[:, -self.shape.stride :].ravel()
+        pieces = (windows[first : first + _WINDOWS_AT_ONCE] for first in range(0, len(windows), _WINDOWS_AT_ONCE))
+        states = np.concatenate([self._forward(piece, prior).states for piece in pieces])
         result = np.zeros(len(targets), states.dtype)
         for name, rows, places, chosen in self._choices(targets):
-            odds, totals = self._odds(name, rows, states.take(places, 0))
+            odds, totals = self._output(name, rows, states.take(places, 0))
             result[places] += np.log(odds[chosen, np.arange(len(places))] / totals)
         return result.reshape(len(windows), -1)
 
     def gradients(self, windows: np.ndarray) -> list[Gradient]:
-        """The gradient of the targets' mean cross-entropy, for the rows of each weight that they bear on."""
+        """The gradient of the targets' mean cross-entropy in bits, for the rows of each weight that they bear on."""
         weights, (width, heads, _, context, stride), everything = self.weights, self.shape, slice(None)
-        embedded, current, queries, attention, mixed, attended, hidden, states = self._forward(windows)
-        targets, d_states, found = windows[:, -stride:].ravel(), np.zeros_like(states), []
+        embedded, current, queries, attention, mixed, attended, hidden, states = self._forward(windows, self._prior())
+        targets, d_states, found = windows[:, -stride:].ravel(), np.zeros_like(states), defaultdict(int)
         n_targets = int((targets != NO_TARGET).sum())
         for name, rows, places, chosen in self._choices(targets):
             some = states.take(places, 0)
-            d_logits, totals = self._odds(name, rows, some)
+            d_logits, totals = self._output(name, rows, some)
             d_logits /= totals * n_targets
             d_logits[chosen, np.arange(len(places))] -= 1 / n_targets
             d_states[places] += d_logits.T @ weights[name][rows]
-            found += [(name, rows, d_logits @ some), (f"{name}_bias", rows, d_logits.sum(axis=1))]
+            found[name, rows.start, rows.stop] += d_logits @ some
+            found[f"{name}_bias", rows.start, rows.stop] += d_logits.sum(axis=1)
 
         d_hidden = d_states @ weights["contract"].T * (hidden > 0)
         d_attended = d_states + d_hidden @ weights["expand"].T
         d_mixed = (d_attended @ weights["output"].T).reshape(queries.shape)
-        d_scores = d_mixed @ embedded.mT.copy() * attention
+        d_scores = d_mixed @ embedded.mT.copy() * attention * log(2)
         d_scores -= attention * _row_sums(d_scores)
         d_queries = (d_scores @ embedded).reshape(len(current), -1)
         d_embedded = attention.mT @ d_mixed + d_scores.mT @ queries
@@ -120,7 +127,7 @@ class CausalAttention:
         seen, place = np.unique(windows[:, :-1], return_inverse=True)
         cells = place.reshape(-1, 1) * width + np.arange(width)
         return [
-            *found,
+            *((name, slice(start, stop), values) for (name, start, stop), values in found.items()),
             ("embedding", seen, np.bincount(cells.ravel(), d_embedded.ravel()).reshape(-1, width).astype(states.dtype)),
             ("query", everything, current.T @ d_queries),
             ("distance", everything, d_distance),
@@ -129,23 +136,30 @@ class CausalAttention:
             ("contract", everything, hidden.T @ d_states),
         ]
 
-    def _forward(self, windows: np.ndarray) -> _Activations:
+    def _forward(self, windows: np.ndarray, prior: np.ndarray) -> _Activations:
         """Attention is one batched product for all windows, whose rows are the predicting positions, head by head."""
-        weights, (head, distance) = self.weights, self._distances()
+        weights = self.weights
         embedded = weights["embedding"].take(windows[:, :-1], 0)
         current = embedded[:, self.shape.context :].reshape(-1, self.shape.width)
         queries = (current @ weights["query"]).reshape(len(windows), -1, self.shape.width)
-        attention = _exp(queries @ embedded.mT.copy())
-        attention *= np.exp(weights["distance"][head, distance]) * (distance >= 0)
-        attention /= _row_sums(attention)
+        attention = _odds(queries @ embedded.mT.copy())
+        attention *= prior
+        attention *= 1 / _row_sums(attention)
         mixed = (attention @ embedded).reshape(len(current), -1)
-        attended = current + mixed @ weights["output"]
-        hidden = (attended @ weights["expand"]).clip(0, np.inf)
-        states = attended + hidden @ weights["contract"]
+        attended = mixed @ weights["output"]
+        attended += current
+        hidden = attended @ weights["expand"]
+        states = hidden.clip(0, np.inf, out=hidden) @ weights["contract"]
+        states += attended
         return _Activations(embedded, current, queries, attention, mixed, attended, hidden, states)
 
+    def _prior(self) -> np.ndarray:
+        """The odds that distance alone gives each cell of attention: 0 for a later id, which is the causal mask."""
+        head, distance = self._distances()
+        return np.exp2(self.weights["distance"][head, distance]) * (distance >= 0)
+
     def _distances(self) -> tuple[np.ndarray, np.ndarray]:
-        """The head of each row of attention, and how far back each column lies; a later id is below 0 and masked."""
+        """The head of each row of attention, and how far back each column lies."""
         _, heads, _, context, stride = self.shape
         position, head = np.divmod(np.arange(stride * heads)[:, None], heads)
         return head, context + position - np.arange(context + stride)
@@ -154,21 +168,21 @@ class CausalAttention:
         """Each softmax that the targets need: its weight and rows, the targets' places, and which row each one is."""
         places = np.flatnonzero(targets != NO_TARGET)
         classes = self.class_of[targets[places]]
-        yield "class", slice(None), places, classes
+        for some in _pieces(0, len(places), len(self.class_bounds)):
+            yield "class", slice(None), places[some], classes[some]
         order = np.argsort(classes, kind="stable")
         places, classes = places[order], classes[order]
         runs = run_bounds(classes).tolist()
         for start, end in zip(runs, runs[1:]):
             first, after = self.class_bounds[classes[start] : classes[start] + 2].tolist()
-            step = max(_MAX_LOGITS_AT_ONCE // (after - first), 1)
-            for some in (places[at : min(at + step, end)] for at in range(start, end, step)):
-                yield "token", slice(first, after), some, targets[some] - first
+            for some in _pieces(start, end, after - first):
+                yield "token", slice(first, after), places[some], targets[places[some]] - first
 
-    def _odds(self, name: str, rows: slice, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The exponentials of some rows' logits, a column per state, and the sum of each column."""
+    def _output(self, name: str, rows: slice, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The odds of some rows, a column per state, and the sum of each column."""
         logits = self.weights[name][rows] @ states.T
         logits += self.weights[f"{name}_bias"][rows, None]
-        odds = _exp(logits)
+        odds = _odds(logits)
         return odds, np.ones(len(odds), odds.dtype) @ odds
 
 
@@ -192,8 +206,13 @@ class Adam:
             self.network.weights[name][rows] -= rate * momentum / (np.sqrt(energy) + 1e-5)
 
 
-def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+def _pieces(start: int, end: int, logits_each: int) -> list[slice]:
+    step = max(_LOGITS_AT_ONCE // logits_each, 16)
+    return [slice(first, min(first + step, end)) for first in range(start, end, step)]
+
+
+def _odds(logits: np.ndarray) -> np.ndarray:
+    return np.exp2(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

@@ -29,8 +29,8 @@ def encoded(spark, rows, partitions=3):
     return encode_texts(corpus(spark, rows, partitions), tokenizer_file(MODEL_VOCABULARY))
 
 
-def softmax(logits):
-    return np.exp(logits) / np.exp(logits).sum()
+def softmax(bits):
+    return 2**bits / (2**bits).sum()
 
 
 def probability(network, before, target):
@@ -62,7 +62,7 @@ def test_gradients_equal_finite_differences(network):
     for name, gradient in gradients.items():
         for index in np.ndindex(gradient.shape):
             network.weights[name][index] += 1e-7
-            slope = (before - network.log_probabilities(windows).sum()) / 7 / 1e-7
+            slope = (before - network.log_probabilities(windows).sum()) / log(2) / 7 / 1e-7
             assert slope == pytest.approx(gradient[index], rel=1e-3, abs=1e-6), name
             network.weights[name][index] -= 1e-7
 
