@@ -1,4 +1,4 @@
-"""Complete jobs, grouped by subject. Each takes a session and the folder of the input tables.
+"""Complete jobs, grouped by subject. Each takes a session and the folder of the input tables, or their `named_tables`.
 
 Jobs that write also take an output folder, by default a new one under `spark.checkpoint.dir`. The `.sql` file
 named after a job states its result independently of the Spark code; see `runrate.crosscheck`.

@@ -119,8 +119,11 @@ class FlashModel:
 
     @built_once
     def month_end(self) -> DataFrame:
-        """The headline figures of the month, given only if the bills of all history amortise to their cash."""
-        return run_together(self.sources.spark, lambda: self.summary, self._reconcile)[0]
+        """The headline figures of the month, given only if the bills of all history amortise to their cash.
+
+        The few rows are worked out while the check runs, rather than after it.
+        """
+        return run_together(self.sources.spark, lambda: materialise(self.summary), self._reconcile)[0]
 
     def amortise(self, user_billing: DataFrame, months: MonthRange | None = None) -> DataFrame:
         """The paying base and local revenue that the given billing comes to, in all months or in some."""
