@@ -94,6 +94,8 @@ class Encoder:
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
         chunks = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers).dictionary_encode()
         ids = self._ids_of(chunks.dictionary).take(chunks.indices)
+        # Growing the cache frees its earlier copy, whose pages Arrow would keep for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         id_bounds = ids.offsets.to_numpy()[np.searchsorted(edges, bounds)]
         return np.insert(ids.values.to_numpy(), id_bounds[1:], END_ID), id_bounds + np.arange(len(id_bounds))
 
