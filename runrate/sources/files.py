@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runrate.sources.schemas import Schema, conform, no_rows
-from runrate.storage.files import Folder
+from runrate.storage.files import Folder, literal_path
 
 SOURCE_FILE = "source_file"
 
@@ -25,11 +25,6 @@ def file_within(folder: str) -> Column:
     return F.substr(F.regexp_replace(file_path(), _SCHEME_AND_HOST, ""), F.lit(len(local) + 2))
 
 
-def literal_path(path: str) -> str:
-    """A path that Spark's readers will not take for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 class TableFiles:
     """A table stored as one Parquet file, or as a folder of them at any depth."""
 
@@ -59,6 +54,15 @@ class TableFiles:
 
     def read(self, names: Sequence[str]) -> DataFrame:
         """The declared columns of the named files or subfolders, and each row's `source_file`."""
+        return self._scan(names)
+
+    def row_hashes(self, names: Sequence[str]) -> DataFrame:
+        """For each of those rows, its `file` and a `row_hash` of all declared columns."""
+        # The hash passes over nulls, so it is also told where they are.
+        row_hash = F.xxhash64(*self.schema, *map(F.isnull, self.schema))
+        return self._scan(names).select(F.col(SOURCE_FILE).alias("file"), row_hash.alias("row_hash"))
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
         schema = {**self.schema, SOURCE_FILE: "string"}
         if not names:
             return no_rows(self.spark, schema)

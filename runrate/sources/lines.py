@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runrate.operators.joins import as_lookup
-from runrate.sources.files import file_within, literal_path
-from runrate.storage.files import Folder
+from runrate.sources.files import file_within
+from runrate.storage.files import Folder, literal_path
 from runrate.storage.workspace import materialise
 
 _SPLIT = ["file_id", "split_start"]

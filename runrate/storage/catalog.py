@@ -3,10 +3,13 @@
 A name is an external Parquet table that points at the folder of the current write. Replacing a result writes a new
 folder and then moves that pointer, so readers see the old rows or the new ones and no file is removed. As with any
 Spark table, another session that has already read the name sees the new rows after `REFRESH TABLE`.
+
+A standing table lies in the folders of many writes. Its name is a view of them, which is redefined after each load.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runrate.storage.files import Folder, literal_path
 from runrate.storage.tables import ResultTable
 
 _MARK = "Published by runrate"
@@ -23,8 +26,7 @@ class Namespace:
 
     def table(self, name: str) -> ResultTable:
         """The storage behind a name. A table or view that somebody else made under that name is never replaced."""
-        if self._exists(name) and self.spark.catalog.getTable(self._qualified(name)).description != _MARK:
-            raise ValueError(f"{self.name}.{name} exists and is not a published result; choose another name")
+        self._require_own(name, "EXTERNAL")
         return ResultTable(self.spark, f"{self.folder}/{name}")
 
     def register(self, name: str) -> None:
@@ -47,6 +49,18 @@ class Namespace:
         self.register(name)
         return self.read(name)
 
+    def expose(self, name: str, table: ResultTable) -> DataFrame:
+        """Name what a standing table has last published, wherever it lies, and return it as read by name.
+
+        No row is copied, and a filter on the partition column still skips the other partitions. The name moves in one
+        step, even if the columns have changed.
+        """
+        self._require_own(name, "VIEW")
+        qualified = self._qualified(name)
+        command = f"ALTER VIEW {qualified}" if self._exists(name) else f"CREATE VIEW {qualified} COMMENT '{_MARK}'"
+        self.spark.sql(f"{command} AS {_current_rows(table)}")
+        return self.read(name)
+
     def read(self, name: str) -> DataFrame:
         """A table by its name alone, as any other reader gets it."""
         return self.spark.table(self._qualified(name))
@@ -56,3 +70,29 @@ class Namespace:
 
     def _exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self._qualified(name))
+
+    def _require_own(self, name: str, kind: str) -> None:
+        if self._exists(name):
+            found = self.spark.catalog.getTable(self._qualified(name))
+            if (found.description, found.tableType) != (_MARK, kind):
+                raise ValueError(f"{self.name}.{name} exists and is not a published result of this kind")
+
+
+def _current_rows(table: ResultTable) -> str:
+    """A query with one scan for each write in use, of which it takes only the partitions that still count."""
+    stored, root = table.stored(), Folder(table.spark, table.root).qualified()
+    kinds = {_quoted(column.name): column.dataType.simpleString() for column in stored.schema}
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in kinds.items())
+    columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in kinds.items())
+    scans = []
+    for write, values in stored.by_write().items():
+        scan = f"SELECT {columns} FROM parquet.{_quoted(literal_path(f'{root}/{write}'))}"
+        if values:
+            listed = ", ".join(f"'{value or ''}'" for value in values)
+            scan += f" WHERE coalesce(string({_quoted(table.partition_by)}), '') IN ({listed})"
+        scans.append(scan)
+    return " UNION ALL ".join(scans) or f"SELECT {nulls} WHERE false"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -1,6 +1,6 @@
 """Parquet result tables whose rows and notes change together, all at once or not at all."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -30,6 +30,15 @@ class Draft:
         outside = [folder for folder in self.folders if _partition(folder) not in wanted]
         return Draft(inside, self.schema), Draft(outside, self.schema)
 
+    def by_write(self) -> dict[str, list[str | None]]:
+        """The writes that the rows lie in, each with the values of its partitions that count, if it has any."""
+        writes = defaultdict(list)
+        for folder in self.folders:
+            values, value = writes[folder.partition("/")[0]], _partition(folder)
+            if value:
+                values.append(None if value == _NULL_PARTITION else value)
+        return dict(writes)
+
 
 class ResultTable(Publication):
     """A table that can be reloaded in full, or read and changed by the values of a date column.

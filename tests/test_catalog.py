@@ -1,5 +1,6 @@
 """Jobs read their inputs by name from the session's catalog, and publish results that need only their name."""
 
+import re
 from datetime import date
 
 import pytest
@@ -12,8 +13,8 @@ from runrate.operators.quality import ReconciliationError
 from runrate.plans.loading.upserts import upsert_user_billing
 from runrate.plans.publishing.runs import FLASH_TABLES, OUTLOOK_TABLES, flash_daily_run, warehouse_month_outlook
 from runrate.sources import SchemaError, Sources, named_tables
-from runrate.storage import Namespace
-from tests.building import cells, in_catalog, new_namespace, payment, subscription, write_tables
+from runrate.storage import Namespace, ResultTable
+from tests.building import cells, frame, in_catalog, new_namespace, payment, subscription, write_tables
 from tests.comparing import assert_same, plan_of, query
 from tests.stopping import Stopped, stop_before_publishing
 
@@ -89,3 +90,25 @@ def test_the_command_line_runs_any_job_from_named_tables_into_a_named_table(spar
     result = f"{new_namespace()}.curves"
     main(["retention_curves", inputs, "--catalog", f"--source=subscription_snapshots={elsewhere}", "--table", result])
     assert_same(spark.table(result), query(tmp_path, statement("retention_curves")))
+
+
+def test_a_standing_table_is_named_without_a_copy_and_its_partitions_are_still_pruned(spark, tmp_path):
+    space, table = Namespace(spark, new_namespace()), ResultTable(spark, tmp_path / "it's `a` b", "month")
+    table.replace(frame(spark, "month date, n bigint", [("2025-01-01", 1), ("2025-02-01", 2), (None, 3)]))
+    first = space.expose("months", table)
+    table.replace_partitions(frame(spark, "month date, n bigint", [("2025-02-01", 20)]))
+    table.replace_partitions(frame(spark, "month date, n bigint", [(None, 30)]))
+    assert cells(space.read("months"), "n") == [(1,), (2,), (3,)]
+
+    stored = set(tmp_path.rglob("*.parquet"))
+    space.expose("months", table)
+    named = spark.newSession().table(f"{space.name}.months")
+    assert_same(named, table.read())
+    assert set(tmp_path.rglob("*.parquet")) == stored and cells(first, "n") == [(1,), (2,), (3,)]
+    january = named.where(F.col("month") == date(2025, 1, 1))
+    assert re.search(r"PartitionFilters: [^\n]*month#\d+ = 2025-01-01", plan_of(january))
+
+    table.clear()
+    assert space.expose("months", table).isEmpty() and space.read("months").dtypes == first.dtypes
+    with pytest.raises(ValueError, match="not a published result"):
+        space.replace("months", spark.range(1))
