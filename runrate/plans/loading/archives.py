@@ -1,12 +1,15 @@
-"""The job that archives delivered snapshot files before their folder lets them expire."""
+"""The jobs that archive delivered snapshot and ledger files before their folder lets them expire."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runrate.functions.numbers import money_total
 from runrate.operators.history import count_arrivals
-from runrate.sources.archive import SnapshotArchive
+from runrate.sources import Sources
+from runrate.sources.archive import LedgerArchive, SnapshotArchive
 from runrate.sources.files import TableFiles
 from runrate.sources.schemas import SUBSCRIPTION_SNAPSHOTS
+from runrate.storage import Namespace, output_folder
 
 
 def snapshot_file_intake(spark: SparkSession, delivery_dir: str, archive_dir: str) -> DataFrame:
@@ -26,3 +29,26 @@ def snapshot_file_intake(spark: SparkSession, delivery_dir: str, archive_dir: st
         .fillna(0, ["subscriptions", "first_seen_count"])
         .select("delivery", "run_date", "file_state", "subscriptions", "first_seen_count")
     )
+
+
+def archive_ledger(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Bring the ledger's archive up to date, and give its control totals per load month and currency.
+
+    `expired_rows` counts the rows that only the archive still has. With a `namespace` the whole history can be read as
+    `<namespace>.transaction_log`, so the flash can amortise three-year terms from a folder that keeps a few months.
+    """
+    archive = LedgerArchive(spark, output_folder(spark, archive_dir, "ledger_archive"))
+    archive.take_in(Sources(spark, data_dir).files("transaction_log"))
+    if namespace:
+        Namespace(spark, namespace).expose("transaction_log", archive.table)
+    return (
+        archive.with_expiry()
+        .groupBy("load_month", "currency")
+        .agg(
+            F.expr("count(*) AS ledger_rows"),
+            F.expr("count_if(has_expired) AS expired_rows"),
+            money_total("if(transaction_status = 'completed', local_price, 0)", "completed_amount"),
+        )
+    )

@@ -2,8 +2,10 @@
 
 A table publishes the register of its source files in the same step as its rows. So a job that is stopped or repeated
 neither loses a load nor counts one twice, a file that lands late is taken in however old its rows are, and a file
-that expires changes no row. Only a rewritten file, or the caller's `rebuild`, starts the table afresh; readers keep
-the old rows until the new ones are whole. An unasked rebuild that would lose expired files raises a `HistoryError`.
+that expires or is compacted changes no row. Only a rewritten file, or the caller's `rebuild`, starts the table afresh;
+readers keep the old rows until the new ones are whole. An unasked rebuild that would lose expired files raises a
+`HistoryError`, unless an `archive_dir` has kept their rows. With a `namespace`, other tools can read the table as
+`<namespace>.<job>`.
 """
 
 import logging
@@ -21,10 +23,10 @@ from runrate.operators.history import merge_states, snapshot_state
 from runrate.operators.ledger import IS_SETTLED
 from runrate.operators.selection import cut_points, distinct_days
 from runrate.sources import Sources
-from runrate.sources.archive import SnapshotArchive
+from runrate.sources.archive import Archive, open_archive
 from runrate.sources.files import TableFiles
 from runrate.sources.intake import Intake
-from runrate.storage import ResultTable, output_folder
+from runrate.storage import Namespace, ResultTable, output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +34,13 @@ _BILLING_KEY = ("user_id", "term_id", "currency", "tax_type", "year_month")
 
 
 def upsert_user_billing(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, rebuild: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = 3,
+    rebuild: bool = False,
+    archive_dir: str | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Bring the table of monthly billing per user up to date, in `batches` steps of rising load time, and return it.
 
@@ -40,7 +48,9 @@ def upsert_user_billing(
     are read, and a step rewrites only the months that its rows belong to.
     """
     table = ResultTable(spark, output_folder(spark, output_dir, "upsert_user_billing"), "year_month")
-    return UserBilling(table, batches).take_in(Sources(spark, data_dir).files("transaction_log"), rebuild)
+    archive = open_archive(spark, "transaction_log", archive_dir)
+    rows = UserBilling(table, batches).take_in(Sources(spark, data_dir).files("transaction_log"), rebuild, archive)
+    return Namespace(spark, namespace).expose("upsert_user_billing", table) if namespace else rows
 
 
 def upsert_subscription_state(
@@ -49,16 +59,17 @@ def upsert_subscription_state(
     output_dir: str | None = None,
     rebuild: bool = False,
     archive_dir: str | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Merge the snapshots in new files, oldest first, into a table of every subscription's latest known state.
 
     A run date is merged again whenever more of it lands. A subscription that the newest one lacks keeps its last
-    state and is marked `is_missing`. With `archive_dir` the snapshots are archived as well, so that a file can still
-    be corrected after others have expired.
+    state and is marked `is_missing`.
     """
     table = ResultTable(spark, output_folder(spark, output_dir, "upsert_subscription_state"))
-    archive = SnapshotArchive(spark, archive_dir) if archive_dir else None
-    return SubscriptionState(table).take_in(Sources(spark, data_dir).files("subscription_snapshots"), rebuild, archive)
+    archive = open_archive(spark, "subscription_snapshots", archive_dir)
+    rows = SubscriptionState(table).take_in(Sources(spark, data_dir).files("subscription_snapshots"), rebuild, archive)
+    return Namespace(spark, namespace).expose("upsert_subscription_state", table) if namespace else rows
 
 
 class StandingTable(ABC):
@@ -75,7 +86,7 @@ class StandingTable(ABC):
     def merge(self, table: ResultTable, rows: DataFrame, step: Any, **progress: Any) -> None:
         """Merge one step of the rows into a table, and publish it with these notes."""
 
-    def take_in(self, source: TableFiles, rebuild: bool = False, archive: SnapshotArchive | None = None) -> DataFrame:
+    def take_in(self, source: TableFiles, rebuild: bool = False, archive: Archive | None = None) -> DataFrame:
         """Merge what the table lacks of a source, and return the table.
 
         Files that a stopped run had begun are finished first, by the steps planned then, so that files which have
@@ -84,7 +95,7 @@ class StandingTable(ABC):
         if archive:
             archive.take_in(source)
         table, register = self.table, self.table.attachment()
-        intake = Intake(source, register)
+        intake = Intake(source, register).follow_rows(carry_over=not table.notes.get("steps_left"))
         if rebuild or intake.count("changed") or (register is None and not table.is_blank):
             logger.warning("rebuilding %s", table.root)
             restored, table = intake.start_over(archive, accept_loss=rebuild), table.successor()

@@ -1,31 +1,39 @@
-"""Keeps every snapshot that was ever delivered, while the delivered files are corrected and expire."""
+"""Keeps every row that was ever delivered, while the delivered files are corrected, compacted and expire."""
 
 from collections.abc import Iterable
 from datetime import date
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runrate.functions.calendar import month_of
+from runrate.operators.joins import Lookup
 from runrate.sources.files import SOURCE_FILE, TableFiles
-from runrate.sources.intake import Intake, days_by_file, top_entry
+from runrate.sources.intake import IS_WITHDRAWN, Intake, days_by_file, top_entry
+from runrate.sources.schemas import SUBSCRIPTION_SNAPSHOTS, TRANSACTION_LOG, Schema
 from runrate.storage.tables import Draft, ResultTable
 
 
-class SnapshotArchive:
-    """Snapshot rows by `run_date`, exactly as delivered, or `only` those that meet a condition.
+class Archive:
+    """The rows of a table exactly as delivered, or `only` those that meet a condition.
 
-    A delivery is an entry of the delivery folder: a Parquet file, or a folder of parts. A new one adds its rows, a
-    changed one replaces those that it brought before, and an expired one changes nothing. Rows and register are
-    published together, so a stopped run neither loses nor doubles a delivery.
+    A new delivery adds its rows, a changed one replaces those that it brought before, and an expired one changes
+    nothing. Rows that have moved to another file are kept under that one alone. Rows and register are published
+    together, so a stopped run neither loses nor doubles a delivery.
     """
 
+    schema: ClassVar[Schema]
+    partition_by: ClassVar[str]
+    whole_folders: ClassVar[bool] = False
+
     def __init__(self, spark: SparkSession, root: str, only: Column | None = None) -> None:
-        self.table = ResultTable(spark, root, "run_date")
+        self.table = ResultTable(spark, root, self.partition_by)
         self._only = F.lit(True) if only is None else only
 
     def take_in(self, deliveries: TableFiles) -> DataFrame:
         """Load the new and changed deliveries, and return the `file_state` in which each `delivery` was found."""
-        intake = Intake(deliveries, self.table.attachment(), whole_folders=True)
+        intake = Intake(deliveries, self.table.attachment(), self.whole_folders).follow_rows(carry_over=False)
         found = intake.states.selectExpr("entry AS delivery", "entry_state AS file_state").distinct()
         if intake.count("new", "changed"):
             for entries in intake.loads():
@@ -36,29 +44,72 @@ class SnapshotArchive:
             self.table.annotate(attachment=self.table.attach(intake.register()))
         return found
 
-    def read(self, run_dates: Iterable[date] | None = None) -> DataFrame:
-        """The archived rows, of all run dates or of some; they can stand in for the snapshot table."""
-        return self.table.read(run_dates).drop(SOURCE_FILE)
-
-    def run_dates(self) -> DataFrame:
-        """Each `delivery` with every `run_date` that it brought."""
-        days = self.table.attachment().select(top_entry("file").alias("delivery"), F.explode("days").alias("run_date"))
-        return days.distinct()
+    def read(self, partitions: Iterable[date] | None = None) -> DataFrame:
+        """The archived rows, of all partitions or of some; they can stand in for the source table."""
+        return self.table.read(partitions).select(*self.schema)
 
     def rows_of(self, files: DataFrame) -> DataFrame | None:
         """The rows of files given by `file`, `length` and `modified_at`; None unless all were archived just so."""
         if not files.join(self.table.attachment(), ["file", "length", "modified_at"], "anti").isEmpty():
             return None
-        return self.table.read().join(files.select(F.col("file").alias(SOURCE_FILE)), SOURCE_FILE, "semi")
+        return _flag(self.table.read(), files, "is_wanted").where("is_wanted").select(*self.schema, SOURCE_FILE)
+
+    def with_expiry(self) -> DataFrame:
+        """The stored rows, and whether the file of each `has_expired`, so that only the archive has it."""
+        return _flag(self.table.read(), self.table.attachment().where("has_expired"), "has_expired")
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _load(self, intake: Intake, entries: list[str]) -> None:
-        """Only the run dates that an earlier version of these deliveries had rows for are read and rewritten."""
+        """Only the partitions that an earlier version of these deliveries had rows in are read and rewritten."""
         table = self.table
-        fresh = table.draft(intake.source.read(entries).where(self._only))
+        fresh = table.draft(self._with_partition(intake.source.read(entries).where(self._only)))
         folders = fresh.folders
         if table.exists:
-            outdated, untouched = table.stored().split(intake.days_held(F.col("entry").isin(entries)))
-            others = table.read_draft(outdated).where(~top_entry(SOURCE_FILE).isin(entries))
-            folders = untouched.folders + (table.draft(others).folders if outdated.folders else []) + folders
-        register = intake.register(entries, days_by_file(table.read_draft(fresh), "run_date"))
+            is_outdated = F.col("entry").isin(entries) | F.expr(IS_WITHDRAWN)
+            touched, untouched = table.stored().split(intake.days_held(is_outdated))
+            if touched.folders:
+                rows = _flag(table.read_draft(touched), intake.states.where(is_outdated), "is_outdated")
+                folders = table.draft(rows.where("NOT is_outdated").select(*fresh.schema.names)).folders + folders
+            folders = untouched.folders + folders
+        register = intake.register(entries, days_by_file(table.read_draft(fresh), self.partition_by))
         table.publish(Draft(folders, fresh.schema), attachment=table.attach(register))
+
+
+class SnapshotArchive(Archive):
+    """Snapshot rows by `run_date`. A delivery is an entry of the folder: a Parquet file, or a folder of parts."""
+
+    schema = SUBSCRIPTION_SNAPSHOTS
+    partition_by = "run_date"
+    whole_folders = True
+
+    def run_dates(self) -> DataFrame:
+        """Each `delivery` with every `run_date` that it brought."""
+        days = self.table.attachment().select(top_entry("file").alias("delivery"), F.explode("days").alias("run_date"))
+        return days.distinct()
+
+
+class LedgerArchive(Archive):
+    """Ledger rows by `load_month`, so that correcting a load rewrites one month however late its rows were.
+
+    Every file is a delivery of its own, in whatever folder it lies.
+    """
+
+    schema = TRANSACTION_LOG
+    partition_by = "load_month"
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.partition_by, month_of("loaded_at"))
+
+
+def open_archive(spark: SparkSession, table: str, root: str | None) -> Archive | None:
+    """The archive of the ledger or of the snapshots in a folder, if one is named."""
+    kind = {"transaction_log": LedgerArchive, "subscription_snapshots": SnapshotArchive}[table]
+    return kind(spark, root) if root else None
+
+
+def _flag(rows: DataFrame, files: DataFrame, name: str) -> DataFrame:
+    """Say of each row whether it came from one of some files. A large file is no hot key."""
+    named = files.select(F.col("file").alias(SOURCE_FILE), F.lit(True).alias(name))
+    return Lookup(named, named.count()).attach_to(rows, [SOURCE_FILE]).fillna(False, [name])

@@ -4,9 +4,10 @@ A result keeps a register, a Parquet table with a row for every file that it has
 same step as its rows. Each run joins the register to a listing of the source:
 
     new        not in the register
-    changed    rewritten under its name, or replaced when Spark overwrote its folder
+    changed    rewritten under its name or into other files, or replaced when Spark overwrote its folder
     expired    gone, which corrects nothing: its rows stay in the result
-    unchanged  as it was
+    compacted  gone, and exactly its rows are in other files now, its heirs
+    unchanged  as it was, or such an heir
 
 Only counts are collected, and the names of the files that are read next, a bounded number at a time.
 """
@@ -15,11 +16,12 @@ import logging
 from collections.abc import Iterator, Sequence
 from datetime import date
 from functools import reduce
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runrate.sources.compaction import CONTENT, describe_files, exact_heirs, superseded_files
 from runrate.sources.files import SOURCE_FILE, TableFiles
 from runrate.sources.schemas import no_rows
 from runrate.storage.workspace import materialise
@@ -34,9 +36,15 @@ REGISTER = {
     "has_expired": "boolean",
     "in_last_load": "boolean",
     "days": "array<date>",
+    "content": CONTENT,
+    # 'compacted' or 'heir', for the two sides of a move of rows; 'rewritten' if the rows changed on the way.
+    "role": "string",
 }
+# A file that is gone, and whose rows must go too.
+IS_WITHDRAWN = "entry_state = 'changed' AND found IS NULL"
 
 _IS_PENDING = "entry_state IN ('new', 'changed')"
+_IS_HEIR = "role = 'heir' AND file_state = 'unchanged'"
 _IS_NEWS = f"{_IS_PENDING} OR has_expired != (found IS NULL)"
 # The names that Spark gives its output. They hold the id of the write, so an overwrite never reuses one.
 _GENERATED_NAME = r"(\A|/)part-[0-9]+-[0-9a-f]{8}-[^/]*\z"
@@ -68,13 +76,15 @@ def days_by_file(rows: DataFrame, day: Column | str) -> DataFrame:
 def compare_files(listing: DataFrame, register: DataFrame) -> DataFrame:
     """Every file of either side with its `file_state`, and its version as `found` now and as `taken` before."""
     version = F.struct("length", "modified_at")
-    found = listing.select("file", version.alias("found"))
-    taken = register.select("file", version.alias("taken"), "has_expired", "in_last_load", "days")
+    found = listing.select("file", version.alias("found"), F.col("content").alias("found_content"))
+    taken = register.select("file", version.alias("taken"), "has_expired", "in_last_load", "days", "content", "role")
     in_folder = Window.partitionBy(F.regexp_extract("file", r"\A.*/", 0))
     has_survivor = F.expr("any(found IS NOT NULL AND taken IS NOT NULL)").over(in_folder)
     is_refilled = F.expr("any(taken IS NULL)").over(in_folder) & ~has_survivor
     state = """
         CASE WHEN taken IS NULL THEN 'new'
+             WHEN role = 'compacted' AND found IS NULL THEN 'compacted'
+             WHEN role IN ('compacted', 'rewritten') THEN 'changed'
              WHEN found IS NULL THEN if(is_overwritten AND NOT has_expired, 'changed', 'expired')
              WHEN found = taken THEN 'unchanged'
              ELSE 'changed' END"""
@@ -95,9 +105,38 @@ class Intake:
 
     def __init__(self, source: TableFiles, register: DataFrame | None, whole_folders: bool = False) -> None:
         self.source = source
-        self._listing = source.listing()
+        self._listing = source.listing().withColumn("content", F.lit(None).cast(CONTENT))
         self._whole_folders = whole_folders
-        self._compare(no_rows(source.spark, REGISTER) if register is None else register)
+        blank = no_rows(source.spark, REGISTER)
+        self._compare(blank if register is None else blank.unionByName(register, allowMissingColumns=True))
+
+    def follow_rows(self, carry_over: bool = True) -> Self:
+        """Look for the rows of files that have gone in those that have arrived, which takes one pass over the latter.
+
+        For results that add up their loads. If the rows have only moved, their new files count as taken in, provided
+        that the caller has had all registered rows and can `carry_over`. Otherwise the old files count as changed.
+        """
+        if self.source.is_one_file:
+            return self
+        found = self.states.where("found IS NOT NULL")
+        self._listing = found.where("file_state = 'unchanged'").select("file", "found.*", "content")
+        if not self.count("new", "changed"):
+            return self
+        pending = found.where("file_state != 'unchanged'").select("file", "found.*", F.col("file").alias("entry"))
+        row_hashes = reduce(DataFrame.union, map(self.source.row_hashes, _in_lists(pending)))
+        gone, n_gone = self.states.where("found IS NULL AND file_state != 'compacted'"), self.count("expired", "changed")
+        arrived = materialise(describe_files(row_hashes, gone if n_gone else gone.limit(0), n_gone))
+        self._listing = self._listing.unionByName(pending.join(arrived, "file", "left").drop("entry", "holds"))
+        register = self._register
+        if n_gone and not (superseded := superseded_files(gone, arrived)).isEmpty():
+            unknown = arrived.join(register, "file", "anti")
+            register = self._handed_over(superseded, exact_heirs(superseded, unknown) if carry_over else None)
+        self._compare(register)
+        return self
+
+    def heirs(self) -> tuple[DataFrame, int]:
+        """The files whose rows were taken in under other names and must not be read, and their number."""
+        return self.states.where(_IS_HEIR).select("file"), sum(total.heirs for total in self._totals.values())
 
     def count(self, *file_states: str) -> int:
         """The number of files in any of these states."""
@@ -149,6 +188,7 @@ class Intake:
         is_loaded = F.expr(_IS_PENDING)
         if entries is not None:
             is_loaded &= F.col("entry").between(entries[0], entries[-1]) if entries else F.lit(False)
+            is_loaded |= F.expr(IS_WITHDRAWN)
         states = self.states.withColumn("new_days", F.lit(None).cast(REGISTER["days"]))
         if days is not None:
             states = self.states.join(days.withColumnRenamed("days", "new_days"), "file", "left")
@@ -162,6 +202,8 @@ class Intake:
                 "found IS NULL AS has_expired",
                 "in_last_load",
                 "if(in_last_load, new_days, days) AS days",
+                "if(in_last_load, found_content, content) AS content",
+                "if(in_last_load, NULL, role) AS role",
             )
         )
         return self._register
@@ -183,6 +225,16 @@ class Intake:
         self._compare(held.limit(0) if restored is None else held.withColumn("has_expired", F.lit(True)))
         return restored
 
+    def _handed_over(self, superseded: DataFrame, heirs: DataFrame | None) -> DataFrame:
+        """The register with both sides of a move of rows, or without `heirs` only the side that they have left."""
+        role = F.lit("rewritten" if heirs is None else "compacted")
+        moved = self._register.join(superseded, "file", "semi").withColumn("role", role)
+        if heirs is not None:
+            taken_over = self._listing.join(heirs, "file", "semi").withColumn("role", F.lit("heir"))
+            moved = moved.unionByName(taken_over, allowMissingColumns=True)
+        others = self._register.join(superseded, "file", "anti")
+        return others.unionByName(moved.withColumns({"has_expired": F.lit(False), "in_last_load": F.lit(False)}))
+
     def _compare(self, register: DataFrame) -> None:
         entry, entry_state = F.col("file"), F.col("file_state")
         if self._whole_folders:
@@ -196,6 +248,7 @@ class Intake:
             F.expr("count(*) AS files"),
             F.expr("sum(found.length) AS bytes"),
             F.expr("min(file) AS example"),
+            F.expr(f"count_if({_IS_HEIR}) AS heirs"),
             F.expr(f"any({_IS_NEWS}) AS has_news"),
         )
         self._totals = {total.file_state: total for total in totals.collect()}
@@ -206,5 +259,11 @@ def _days(files: DataFrame) -> list[date | None]:
     return [row[0] for row in files.select(F.explode("days")).distinct().collect()]
 
 
+def _in_lists(states: DataFrame) -> Iterator[list[str]]:
+    yield (names := _names(states))
+    while len(names) == MAX_ENTRIES_PER_LOAD:
+        yield (names := _names(states.where(F.col("entry") > names[-1])))
+
+
 def _names(states: DataFrame) -> list[str]:
     return [row.entry for row in states.select("entry").distinct().orderBy("entry").take(MAX_ENTRIES_PER_LOAD)]

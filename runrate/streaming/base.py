@@ -6,11 +6,14 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runrate.config import DEFAULT_CONFIG, ForecastConfig
+from runrate.operators.joins import as_lookup
 from runrate.sources import Sources, scan_table
-from runrate.sources.archive import SnapshotArchive
+from runrate.sources.archive import Archive
+from runrate.sources.files import file_within
 from runrate.sources.intake import Intake
 from runrate.sources.schemas import TABLES, ddl
 from runrate.storage import ResultTable
@@ -74,11 +77,13 @@ class TableStream(ABC):
         """Follow a folder, looking for new files `every` so often, or else only until it has caught up.
 
         The files lie in the folder itself or in partition folders such as `run_date=2025-10-17`. The checkpoint
-        says which are new, so a file is read whatever the times in it or on it.
+        says which are new, so a file is read whatever the times in it or on it. Only `refresh` recognises compaction.
         """
         self._keep_settings()
         if self._progress.notes.get("is_rebuilding"):
             raise RuntimeError(f"a rebuild of {self.output_dir} was stopped; refresh the stream first")
+        if self._progress.notes.get("is_in_step"):
+            self._progress.annotate(is_in_step=False)
         return self._start(landing_dir, every, max_batch_bytes)
 
     def catch_up(self, landing_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> None:
@@ -86,26 +91,28 @@ class TableStream(ABC):
         self.start(landing_dir, max_batch_bytes=max_batch_bytes).awaitTermination()
 
     def refresh(
-        self, max_batch_bytes: int = MAX_BATCH_BYTES, rebuild: bool = False, archive: SnapshotArchive | None = None
+        self, max_batch_bytes: int = MAX_BATCH_BYTES, rebuild: bool = False, archive: Archive | None = None
     ) -> DataFrame:
         """Take in the files that the stored source table has gained, and return the result.
 
         A folder is streamed in place, in batches of at most `max_batch_bytes` and a third of what is new. A file
-        that has expired changes nothing. If one was rewritten, or on request, the result is rebuilt, and readers keep
-        the old one until the new one is whole. An unasked rebuild that would lose the rows of expired files raises a
-        `HistoryError`; a stream of snapshots avoids that by keeping them in an `archive`.
+        that has expired or was compacted changes nothing. If one was rewritten, or on request, the result is rebuilt,
+        and readers keep the old one until the new one is whole. An unasked rebuild that would lose the rows of expired
+        files raises a `HistoryError`, unless an `archive` has kept them.
         """
         self._keep_settings()
         source, progress, published = self.sources.files(self.source), self._progress, self.result
         if archive:
             archive.take_in(source)
         register = progress.attachment()
-        intake = Intake(source, register)
+        # A stream is in step when it has had the registered files, all of them and no others.
+        intake = Intake(source, register).follow_rows(carry_over=progress.notes.get("is_in_step", False))
         is_unusable = progress.notes.get("is_rebuilding") or (register is None and published.exists)
         if not (rebuild or is_unusable or intake.count("changed")):
             if intake.has_news or register is None:
-                progress.annotate(attachment=progress.attach(intake.register()))
+                progress.annotate(attachment=progress.attach(intake.register()), is_in_step=False)
             self._stream_new_files(intake, max_batch_bytes)
+            progress.annotate(is_in_step=True)
             return published.read()
 
         logger.warning("rebuilding %s", self.output_dir)
@@ -114,12 +121,12 @@ class TableStream(ABC):
         self.result = published.successor()
         try:
             if restored is not None:
-                self._apply_rows(restored)
+                self._restore(self._prepared(restored))
             self._stream_new_files(intake, max_batch_bytes)
             published.adopt(self.result)
         finally:
             self.result = published
-        progress.annotate(attachment=progress.attach(intake.register()), is_rebuilding=False)
+        progress.annotate(attachment=progress.attach(intake.register()), is_rebuilding=False, is_in_step=True)
         return published.read()
 
     @property
@@ -129,16 +136,20 @@ class TableStream(ABC):
     def _own_folder(self, name: str) -> str:
         return f"{self.output_dir}/{name}-{self._rebuilds}" if self._rebuilds else f"{self.output_dir}/{name}"
 
-    def _start(self, landing_dir: str, every: str | None, max_batch_bytes: int) -> StreamingQuery:
+    def _start(
+        self, landing_dir: str, every: str | None, max_batch_bytes: int, skipped: DataFrame | None = None
+    ) -> StreamingQuery:
         schema = ddl({name: TABLES[self.source][name] for name in self.columns})
         reader = self._session().readStream.schema(schema)
         rows = reader.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=_ANY_AGE).parquet(str(landing_dir))
+        if skipped is not None:
+            rows = rows.withColumn("file", file_within(landing_dir)).join(skipped, "file", "anti").drop("file")
         return (
             self.prepare(self.relevant(rows))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self._own_folder("checkpoint"))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(self.apply)
+            .foreachBatch(self._take_batch)
             .start()
         )
 
@@ -150,12 +161,20 @@ class TableStream(ABC):
             rows = scan_table(self.spark, path, TABLES[self.source]).select(*self.columns)
             path, new_bytes = self._split(self.relevant(rows), f"parts-{self._rebuilds}")
         batch_bytes = min(max_batch_bytes, new_bytes // _LEAST_BATCHES or max_batch_bytes)
-        self._start(path, None, batch_bytes).awaitTermination()
+        heirs, n_heirs = intake.heirs()
+        self._start(path, None, batch_bytes, as_lookup(heirs, n_heirs) if n_heirs else None).awaitTermination()
         if not self.result.exists:
-            self._apply_rows(intake.source.read([]))
+            self._take_batch(self._prepared(intake.source.read([])), batch_id=-1)
+
+    def _prepared(self, rows: DataFrame) -> DataFrame:
+        return self.prepare(self.relevant(rows.select(*self.columns)))
+
+    def _restore(self, batch: DataFrame) -> None:
+        """Begin a rebuild with archived rows, which the stream itself will never see."""
+        self.apply(batch, batch_id=-1)
 
-    def _apply_rows(self, rows: DataFrame) -> None:
-        self.apply(self.prepare(self.relevant(rows.select(*self.columns))), batch_id=-1)
+    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.apply(batch, batch_id)
 
     def _split(self, rows: DataFrame, name: str) -> tuple[str, int]:
         """Cut the relevant rows of a lone file into a few, as Spark streams whole files; gives their folder and bytes."""
@@ -180,8 +199,9 @@ class TableStream(ABC):
 
 
 class TotalsStream(TableStream):
-    """A stream whose `prepare` is an aggregation. Every batch brings all totals and replaces the result."""
+    """A stream whose `prepare` sums some `measures`. Every batch brings all totals and replaces the result."""
 
+    measures: ClassVar[tuple[str, ...]]
     output_mode = "complete"
 
     def __init__(
@@ -191,6 +211,16 @@ class TotalsStream(TableStream):
         super().__init__(sources, output_dir, config)
         self.state_partitions = state_partitions
 
+    def _restore(self, batch: DataFrame) -> None:
+        """The state holds only what was streamed, so the totals of archived rows are kept beside it."""
+        self.table("restored").replace(batch)
+
+    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if (restored := self.table("restored")).exists:
+            sums = (F.sum(name).cast(batch.schema[name].dataType).alias(name) for name in self.measures)
+            batch = batch.unionByName(restored.read()).groupBy(*batch.drop(*self.measures).columns).agg(*sums)
+        self.apply(batch, batch_id)
+
     def _session(self) -> SparkSession:
         """A session of the stream's own, since a stream sizes its state by its session's shuffle partitions."""
         session = self.spark.newSession()

@@ -1,15 +1,17 @@
 """Jobs that bring each stream up to date with the stored source table and return its result.
 
 Run again on the same `output_dir`, a job reads only the files that the table has gained since, however old their rows.
-Files that expire leave their rows in the result. `rebuild` starts afresh from the files that are there now.
+Files that expire or are compacted leave the result as it is. `rebuild` starts afresh from the files that are there now.
+With `archive_dir` the source is archived as well, so that a file can still be corrected after others have expired.
+With a `namespace`, other tools can read the result as `<namespace>.<job>`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from runrate.config import DEFAULT_CONFIG, ForecastConfig
 from runrate.sources import Sources
-from runrate.sources.archive import SnapshotArchive
-from runrate.storage import output_folder
+from runrate.sources.archive import open_archive
+from runrate.storage import Namespace, output_folder
 from runrate.streaming.base import TableStream
 from runrate.streaming.ledger import AmortisedRevenue, CleanLedger, DailyCash, RefundMatching
 from runrate.streaming.subscriptions import RenewalTracker, StatusChanges
@@ -21,9 +23,12 @@ def stream_clean_ledger(
     output_dir: str | None = None,
     config: ForecastConfig = DEFAULT_CONFIG,
     rebuild: bool = False,
+    archive_dir: str | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
     """The clean ledger, built as loads arrive; a payment repeated in a later load is stored once."""
-    return _open(CleanLedger, spark, data_dir, output_dir, config).refresh(rebuild=rebuild)
+    stream = _open(CleanLedger, spark, data_dir, output_dir, config)
+    return _refresh(stream, "stream_clean_ledger", rebuild, archive_dir, namespace)
 
 
 def stream_daily_cash(
@@ -32,9 +37,12 @@ def stream_daily_cash(
     output_dir: str | None = None,
     config: ForecastConfig = DEFAULT_CONFIG,
     rebuild: bool = False,
+    archive_dir: str | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Daily and month-to-date cash; a late row corrects its own day and the later days of its month."""
-    return _open(DailyCash, spark, data_dir, output_dir, config).refresh(rebuild=rebuild)
+    stream = _open(DailyCash, spark, data_dir, output_dir, config)
+    return _refresh(stream, "stream_daily_cash", rebuild, archive_dir, namespace)
 
 
 def stream_amortised_revenue(
@@ -43,9 +51,12 @@ def stream_amortised_revenue(
     output_dir: str | None = None,
     config: ForecastConfig = DEFAULT_CONFIG,
     rebuild: bool = False,
+    archive_dir: str | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Monthly amortised revenue, kept current without reading past loads again."""
-    return _open(AmortisedRevenue, spark, data_dir, output_dir, config).refresh(rebuild=rebuild)
+    stream = _open(AmortisedRevenue, spark, data_dir, output_dir, config)
+    return _refresh(stream, "stream_amortised_revenue", rebuild, archive_dir, namespace)
 
 
 def stream_refund_matching(
@@ -54,9 +65,12 @@ def stream_refund_matching(
     output_dir: str | None = None,
     config: ForecastConfig = DEFAULT_CONFIG,
     rebuild: bool = False,
+    archive_dir: str | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Each refund with the payment that it most likely reverses."""
-    return _open(RefundMatching, spark, data_dir, output_dir, config).refresh(rebuild=rebuild).drop("month")
+    stream = _open(RefundMatching, spark, data_dir, output_dir, config)
+    return _refresh(stream, "stream_refund_matching", rebuild, archive_dir, namespace).drop("month")
 
 
 def stream_status_changes(
@@ -66,13 +80,11 @@ def stream_status_changes(
     config: ForecastConfig = DEFAULT_CONFIG,
     rebuild: bool = False,
     archive_dir: str | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
-    """Signups, grace periods, recoveries and cancellations, emitted as snapshots arrive.
-
-    With `archive_dir` the snapshots are archived as well, so that a file can be corrected after others have expired.
-    """
-    archive = SnapshotArchive(spark, archive_dir) if archive_dir else None
-    return _open(StatusChanges, spark, data_dir, output_dir, config).refresh(rebuild=rebuild, archive=archive)
+    """Signups, grace periods, recoveries and cancellations, emitted as snapshots arrive."""
+    stream = _open(StatusChanges, spark, data_dir, output_dir, config)
+    return _refresh(stream, "stream_status_changes", rebuild, archive_dir, namespace)
 
 
 def stream_renewal_tracker(
@@ -81,12 +93,20 @@ def stream_renewal_tracker(
     output_dir: str | None = None,
     config: ForecastConfig = DEFAULT_CONFIG,
     rebuild: bool = False,
+    archive_dir: str | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
     """How many of the renewals due in the last month have been paid, and how many on the day itself."""
-    return _open(RenewalTracker, spark, data_dir, output_dir, config).refresh(rebuild=rebuild)
+    stream = _open(RenewalTracker, spark, data_dir, output_dir, config)
+    return _refresh(stream, "stream_renewal_tracker", rebuild, archive_dir, namespace)
 
 
 def _open(
     stream: type[TableStream], spark: SparkSession, data_dir: str, output_dir: str | None, config: ForecastConfig
 ) -> TableStream:
     return stream(Sources(spark, data_dir), output_folder(spark, output_dir, "stream"), config)
+
+
+def _refresh(stream: TableStream, name: str, rebuild: bool, archive_dir: str | None, namespace: str | None) -> DataFrame:
+    rows = stream.refresh(rebuild=rebuild, archive=open_archive(stream.spark, stream.source, archive_dir))
+    return Namespace(stream.spark, namespace).expose(name, stream.result) if namespace else rows

@@ -47,6 +47,7 @@ class DailyCash(TotalsStream):
     """Payments, refunds and month-to-date cash per day, geo and currency."""
 
     columns = ("paid_at", "geo", "currency", "transaction_status", "local_price")
+    measures = ("payments", "payment_amount", "refunds", "refund_amount")
 
     @cached_property
     def rates(self) -> Lookup:
@@ -90,6 +91,7 @@ class AmortisedRevenue(TotalsStream):
         "trial_cadence",
         "subscription_trial_end_date",
     )
+    measures = ("payments", "refunds")
 
     def relevant(self, rows: DataFrame) -> DataFrame:
         return rows.where(f"{IS_SETTLED} AND year_month IS NOT NULL AND local_price IS NOT NULL")

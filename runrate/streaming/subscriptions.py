@@ -11,7 +11,7 @@ from runrate.operators.customers import paid_within, payment_days
 from runrate.operators.history import latest_states, observed_states, state_changes
 from runrate.operators.renewals import expiring_between
 from runrate.operators.selection import distinct_days
-from runrate.sources.archive import SnapshotArchive
+from runrate.sources.archive import Archive, SnapshotArchive
 from runrate.storage import ResultTable
 from runrate.streaming.base import MAX_BATCH_BYTES, TableStream
 
@@ -106,7 +106,7 @@ class RenewalTracker(TableStream):
             self._count()
 
     def refresh(
-        self, max_batch_bytes: int = MAX_BATCH_BYTES, rebuild: bool = False, archive: SnapshotArchive | None = None
+        self, max_batch_bytes: int = MAX_BATCH_BYTES, rebuild: bool = False, archive: Archive | None = None
     ) -> DataFrame:
         """Also looks at the snapshots anew, since who is due can change without any payment arriving."""
         vars(self).pop("due", None)
