@@ -3,9 +3,9 @@
 A table publishes the register of its source files in the same step as its rows. So a job that is stopped or repeated
 neither loses a load nor counts one twice, a file that lands late is taken in however old its rows are, and a file
 that expires or is compacted changes no row. Only a rewritten file, or the caller's `rebuild`, starts the table afresh;
-readers keep the old rows until the new ones are whole. An unasked rebuild that would lose expired files raises a
-`HistoryError`, unless an `archive_dir` has kept their rows. With a `namespace`, other tools can read the table as
-`<namespace>.<job>`.
+readers keep the old rows until the new ones are whole, and a stopped rebuild goes on from its last step. An unasked
+rebuild that would lose expired files raises a `HistoryError`, unless an `archive_dir` has kept their rows. With a
+`namespace`, other tools can read the table as `<namespace>.<job>`.
 """
 
 import logging
@@ -25,7 +25,7 @@ from runrate.operators.selection import cut_points, distinct_days
 from runrate.sources import Sources
 from runrate.sources.archive import Archive, open_archive
 from runrate.sources.files import TableFiles
-from runrate.sources.intake import Intake
+from runrate.sources.intake import Intake, Rebuild
 from runrate.storage import Namespace, ResultTable, output_folder
 
 logger = logging.getLogger(__name__)
@@ -97,12 +97,9 @@ class StandingTable(ABC):
         table, register = self.table, self.table.attachment()
         intake = Intake(source, register).follow_rows(carry_over=not table.notes.get("steps_left"))
         if rebuild or intake.count("changed") or (register is None and not table.is_blank):
-            logger.warning("rebuilding %s", table.root)
-            restored, table = intake.start_over(archive, accept_loss=rebuild), table.successor()
-            if restored is not None:
-                self._load(table, restored, intake.register([]))
-        elif steps := table.notes.get("steps_left"):
-            self._merge_steps(table, source.read(intake.last_load()), steps, table.notes["attachment"])
+            table = self._open_rebuild(intake, intake.start_over(archive, accept_loss=rebuild))
+        else:
+            self._finish_load(table, intake)
 
         if intake.count("new"):
             for files in intake.loads():
@@ -115,6 +112,26 @@ class StandingTable(ABC):
             self.table.adopt(table)
         return self.table.read()
 
+    def _open_rebuild(self, intake: Intake, rebuild: Rebuild) -> ResultTable:
+        """The table's successor, with the restored rows and whatever a stopped attempt had begun to load."""
+        table = self.table.successor(f"{self.table.version}-{rebuild.basis}")
+        if intake.resume(table.attachment()):
+            logger.warning("going on with the rebuild of %s", table.root)
+            self._finish_load(table, intake, rebuild.restored)
+            return table
+        logger.warning("rebuilding %s", table.root)
+        table.clear()
+        if rebuild.restored is not None:
+            self._load(table, rebuild.restored, intake.register([]))
+        return table
+
+    def _finish_load(self, table: ResultTable, intake: Intake, restored: DataFrame | None = None) -> None:
+        """Take the steps that a stopped run has left. In a rebuild, the load without files is that of `restored`."""
+        if steps := table.notes.get("steps_left"):
+            files = intake.last_load()
+            rows = intake.source.read(files) if files or restored is None else restored
+            self._merge_steps(table, rows, steps, table.notes["attachment"])
+
     def _load(self, table: ResultTable, rows: DataFrame, register: DataFrame) -> None:
         self._merge_steps(table, rows, self.plan(rows), table.attach(register))
 

@@ -16,7 +16,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from datetime import date
 from functools import reduce
-from typing import Protocol, Self
+from typing import NamedTuple, Protocol, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,6 +45,7 @@ IS_WITHDRAWN = "entry_state = 'changed' AND found IS NULL"
 
 _IS_PENDING = "entry_state IN ('new', 'changed')"
 _IS_HEIR = "role = 'heir' AND file_state = 'unchanged'"
+_HAS_JUST_GONE = "found IS NULL AND NOT has_expired"
 _IS_NEWS = f"{_IS_PENDING} OR has_expired != (found IS NULL)"
 # The names that Spark gives its output. They hold the id of the write, so an overwrite never reuses one.
 _GENERATED_NAME = r"(\A|/)part-[0-9]+-[0-9a-f]{8}-[^/]*\z"
@@ -61,6 +62,16 @@ class RowKeeper(Protocol):
         """All rows of these register entries, or None if it lacks one of them."""
 
 
+class Rebuild(NamedTuple):
+    """What a rebuild starts from: the `restored` rows that only an archive still has, if any.
+
+    Its `basis` stays the same while files only arrive. Two attempts with the same basis can share their work.
+    """
+
+    basis: str
+    restored: DataFrame | None
+
+
 def top_entry(file: Column | str) -> Column:
     """The entry of the source folder that a file is, or lies in."""
     return F.substring_index(file, "/", 1)
@@ -208,8 +219,8 @@ class Intake:
         )
         return self._register
 
-    def start_over(self, archive: RowKeeper | None = None, accept_loss: bool = False) -> DataFrame | None:
-        """Count every file as new, for a rebuild, and return the rows that only the `archive` still has, if any.
+    def start_over(self, archive: RowKeeper | None = None, accept_loss: bool = False) -> Rebuild:
+        """Count every file as new, for a rebuild, and ask the `archive` for the rows of those that have expired.
 
         Raises a `HistoryError` if the rows of an expired file cannot be had, unless the caller accepts their loss.
         """
@@ -222,8 +233,19 @@ class Intake:
                 raise HistoryError(f"a rebuild would lose the rows of {loss}; restore them, or ask for the rebuild")
             if restored is None:
                 logger.warning("rebuilding without %s", loss)
+        digest = F.bit_xor(F.xxhash64("file", "file_state", "found", F.lit(restored is None)))
+        basis = self.states.where("taken IS NOT NULL").select(F.hex(F.coalesce(digest, F.lit(0)))).first()[0]
         self._compare(held.limit(0) if restored is None else held.withColumn("has_expired", F.lit(True)))
-        return restored
+        return Rebuild(basis, restored)
+
+    def resume(self, register: DataFrame | None) -> bool:
+        """After `start_over`, go on from the register of a stopped rebuild, unless a file in it has changed or gone."""
+        if register is None:
+            return False
+        if not compare_files(self._listing, register).where(f"file_state = 'changed' OR {_HAS_JUST_GONE}").isEmpty():
+            return False
+        self._compare(register)
+        return True
 
     def _handed_over(self, superseded: DataFrame, heirs: DataFrame | None) -> DataFrame:
         """The register with both sides of a move of rows, or without `heirs` only the side that they have left."""

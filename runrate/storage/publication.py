@@ -5,6 +5,7 @@ every write goes to a folder of its own, and a small numbered record then names
 
     <root>/write=<id>/...           data, never changed once written
     <root>/_published/00000007.json the newest record is the current one
+    <root>/_unpublished/<name>/...  the records of a rebuild, which readers do not follow
 
 Nothing is ever deleted; `superseded` lists what a retention policy may remove.
 """
@@ -22,6 +23,7 @@ from runrate.storage.files import Folder
 logger = logging.getLogger(__name__)
 
 _RECORDS = "_published"
+_SUCCESSORS = "_unpublished"
 _WRITE = "write="
 
 
@@ -32,10 +34,8 @@ class Publication:
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.root
-        newest = max((name for name in self._folder.names(_RECORDS) if name.endswith(".json")), default=None)
-        self._number = int(newest.removesuffix(".json")) if newest else 0
-        self._record = json.loads(self._folder.read_text(f"{_RECORDS}/{newest}")) if newest else None
-        self._is_visible = True
+        self._predecessor: Publication | None = None
+        self._open(_RECORDS)
 
     @property
     def exists(self) -> bool:
@@ -82,23 +82,34 @@ class Publication:
         if self.notes | notes != self.notes:
             self._publish(record["folders"], record["schema"], self.notes | notes)
 
-    def successor(self) -> Self:
-        """An empty twin in the same folder. Readers see nothing that it publishes until it is adopted."""
+    def successor(self, name: str | None = None) -> Self:
+        """A twin in the same folder that starts empty. Readers see nothing that it publishes until it is adopted.
+
+        One with a `name` outlives the process: asked for again, it holds what it had last published.
+        """
         twin = copy(self)
-        twin._record, twin._is_visible = None, False
+        twin._predecessor = self
+        twin._open(f"{_SUCCESSORS}/{name}" if name else None)
         return twin
 
     def adopt(self, successor: Self) -> None:
         """Replace data and notes, in one step, with those of a `successor`."""
         self._publish(**successor._current())
 
+    def _open(self, records: str | None) -> None:
+        names = self._folder.names(records) if records else []
+        newest = max((name for name in names if name.endswith(".json")), default=None)
+        self.version = int(newest.removesuffix(".json")) if newest else 0
+        self._record = json.loads(self._folder.read_text(f"{records}/{newest}")) if newest else None
+        self._records = records
+
     def _current(self) -> dict[str, Any]:
         if self._record is None:
             raise FileNotFoundError(f"nothing has been published in {self.root}")
         return self._record
 
     def _next_write_prefix(self) -> str:
-        return f"{_WRITE}{self._number + 1:08d}-"
+        return f"{_WRITE}{(self._predecessor or self).version + 1:08d}-"
 
     def _new_write(self) -> str:
         return self._next_write_prefix() + uuid.uuid4().hex[:12]
@@ -106,8 +117,8 @@ class Publication:
     def _publish(self, folders: list[str], schema: dict[str, Any], notes: dict[str, Any]) -> None:
         """Make `folders` current. Fails if another writer has published in the meantime."""
         record = {"folders": folders, "schema": schema, "notes": notes}
-        if self._is_visible:
-            self._folder.create_text(f"{_RECORDS}/{self._number + 1:08d}.json", json.dumps(record))
-            self._number += 1
-            logger.info("published version %d of %s", self._number, self.root)
+        if self._records:
+            self._folder.create_text(f"{self._records}/{self.version + 1:08d}.json", json.dumps(record))
+            self.version += 1
+            logger.info("recorded version %d in %s/%s", self.version, self.root, self._records)
         self._record = record

@@ -14,7 +14,7 @@ from runrate.operators.joins import as_lookup
 from runrate.sources import Sources, scan_table
 from runrate.sources.archive import Archive
 from runrate.sources.files import file_within
-from runrate.sources.intake import Intake
+from runrate.sources.intake import Intake, Rebuild
 from runrate.sources.schemas import TABLES, ddl
 from runrate.storage import ResultTable
 from runrate.storage.files import Folder
@@ -97,8 +97,8 @@ class TableStream(ABC):
 
         A folder is streamed in place, in batches of at most `max_batch_bytes` and a third of what is new. A file
         that has expired or was compacted changes nothing. If one was rewritten, or on request, the result is rebuilt,
-        and readers keep the old one until the new one is whole. An unasked rebuild that would lose the rows of expired
-        files raises a `HistoryError`, unless an `archive` has kept them.
+        and readers keep the old one until the new one is whole; a stopped rebuild goes on from its last batch. An
+        unasked rebuild that would lose the rows of expired files raises a `HistoryError`, unless an `archive` has them.
         """
         self._keep_settings()
         source, progress, published = self.sources.files(self.source), self._progress, self.result
@@ -108,26 +108,35 @@ class TableStream(ABC):
         # A stream is in step when it has had the registered files, all of them and no others.
         intake = Intake(source, register).follow_rows(carry_over=progress.notes.get("is_in_step", False))
         is_unusable = progress.notes.get("is_rebuilding") or (register is None and published.exists)
-        if not (rebuild or is_unusable or intake.count("changed")):
+        if rebuild or is_unusable or intake.count("changed"):
+            self._rebuild(intake, intake.start_over(archive, accept_loss=rebuild), max_batch_bytes)
+        else:
             if intake.has_news or register is None:
                 progress.annotate(attachment=progress.attach(intake.register()), is_in_step=False)
             self._stream_new_files(intake, max_batch_bytes)
             progress.annotate(is_in_step=True)
-            return published.read()
+        return published.read()
 
-        logger.warning("rebuilding %s", self.output_dir)
-        restored = intake.start_over(archive, accept_loss=rebuild)
-        progress.annotate(rebuilds=self._rebuilds + 1, is_rebuilding=True)
-        self.result = published.successor()
+    def _rebuild(self, intake: Intake, rebuild: Rebuild, max_batch_bytes: int) -> None:
+        """Stream all files into a successor of the result. The attempt has a register of its own until it is adopted."""
+        progress, published = self._progress, self.result
+        attempt = progress.successor(f"{self._rebuilds}-{rebuild.basis}")
+        if progress.notes.get("is_rebuilding") and intake.resume(attempt.attachment()):
+            logger.warning("going on with the rebuild of %s", self.output_dir)
+        else:
+            logger.warning("rebuilding %s", self.output_dir)
+            progress.annotate(rebuilds=self._rebuilds + 1, is_rebuilding=True)
+            attempt = progress.successor(f"{self._rebuilds}-{rebuild.basis}")
+        self.result = published.successor(f"{self._rebuilds}-{rebuild.basis}")
         try:
-            if restored is not None:
-                self._restore(self._prepared(restored))
+            if rebuild.restored is not None and not attempt.exists:
+                self._restore(self._prepared(rebuild.restored))
+            attempt.annotate(attachment=attempt.attach(intake.register()))
             self._stream_new_files(intake, max_batch_bytes)
             published.adopt(self.result)
         finally:
             self.result = published
-        progress.annotate(attachment=progress.attach(intake.register()), is_rebuilding=False, is_in_step=True)
-        return published.read()
+        progress.annotate(**attempt.notes, is_rebuilding=False, is_in_step=True)
 
     @property
     def _rebuilds(self) -> int:
