@@ -4,6 +4,9 @@ By names alone that looks like an expiry and a new load, and every row would cou
 `content` of each file: its row count, the sum of its rows' hashes, and a few of those hashes as witnesses. A file that
 has gone is superseded if most of its witnesses turn up in files that have arrived, its heirs. If counts and sums agree
 as well, the heirs hold the very same rows, however those were ordered and divided.
+
+A run in the middle of a compaction finds the old files beside the new and takes in both. When the old ones go, their
+rows are therefore also sought in the known files that have a witness in common with them.
 """
 
 from pyspark.sql import DataFrame
@@ -33,6 +36,15 @@ def describe_files(row_hashes: DataFrame, gone: DataFrame, n_gone: int) -> DataF
     )
 
 
+def likely_holders(known: DataFrame, gone: DataFrame) -> DataFrame:
+    """The `known` files that share a witness with one of the `gone`. None is opened.
+
+    A witness is the least of its file's hashes, so it stays one in some part when the file is split, and the
+    witnesses of a merged file all come from its parts.
+    """
+    return known.join(_witnesses(known).join(_witnesses(gone), "row_hash", "semi").select("file"), "file", "semi")
+
+
 def superseded_files(gone: DataFrame, arrived: DataFrame) -> DataFrame:
     """Those of the `gone` files of which `arrived`, from `describe_files`, holds more than half the witnesses.
 

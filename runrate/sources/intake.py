@@ -21,7 +21,7 @@ from typing import NamedTuple, Protocol, Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runrate.sources.compaction import CONTENT, describe_files, exact_heirs, superseded_files
+from runrate.sources.compaction import CONTENT, describe_files, exact_heirs, likely_holders, superseded_files
 from runrate.sources.files import SOURCE_FILE, TableFiles
 from runrate.sources.schemas import no_rows
 from runrate.storage.workspace import materialise
@@ -125,19 +125,23 @@ class Intake:
         """Look for the rows of files that have gone in those that have arrived, which takes one pass over the latter.
 
         For results that add up their loads. If the rows have only moved, their new files count as taken in, provided
-        that the caller has had all registered rows and can `carry_over`. Otherwise the old files count as changed.
+        that the caller has had all registered rows and can `carry_over`. Otherwise the old files count as changed,
+        as they do if an earlier run has already taken in their rows a second time, from the new files.
         """
         if self.source.is_one_file:
             return self
         found = self.states.where("found IS NOT NULL")
         self._listing = found.where("file_state = 'unchanged'").select("file", "found.*", "content")
-        if not self.count("new", "changed"):
+        if not self.has_news:
             return self
-        pending = found.where("file_state != 'unchanged'").select("file", "found.*", F.col("file").alias("entry"))
-        row_hashes = reduce(DataFrame.union, map(self.source.row_hashes, _in_lists(pending)))
+        pending = found.where("file_state != 'unchanged'").select("file", "found.*")
         gone, n_gone = self.states.where("found IS NULL AND file_state != 'compacted'"), self.count("expired", "changed")
+        scanned = pending.select("file")
+        if n_gone:
+            scanned = scanned.union(likely_holders(self._listing, self.states.where(_HAS_JUST_GONE)).select("file"))
+        row_hashes = reduce(DataFrame.union, map(self.source.row_hashes, _in_lists(scanned.toDF("entry"))))
         arrived = materialise(describe_files(row_hashes, gone if n_gone else gone.limit(0), n_gone))
-        self._listing = self._listing.unionByName(pending.join(arrived, "file", "left").drop("entry", "holds"))
+        self._listing = self._listing.unionByName(pending.join(arrived, "file", "left").drop("holds"))
         register = self._register
         if n_gone and not (superseded := superseded_files(gone, arrived)).isEmpty():
             unknown = arrived.join(register, "file", "anti")
@@ -164,12 +168,15 @@ class Intake:
         return any(total.has_news for total in self._totals.values())
 
     def loads(self) -> Iterator[list[str]]:
-        """The names of the new and changed entries, in order and in bounded lists. `register` each before the next."""
+        """The names of the new and changed entries, in order and in bounded lists. `register` each before the next.
+
+        If files were only withdrawn, there is one list, which is empty.
+        """
         after = ""
         while self.count("new", "changed"):
             waiting = self.states.where(f"{_IS_PENDING} AND found IS NOT NULL").where(F.col("entry") > after)
             entries = _names(waiting)
-            if entries:
+            if entries or not after:
                 yield entries
             if len(entries) < MAX_ENTRIES_PER_LOAD:
                 return

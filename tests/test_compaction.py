@@ -10,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from runrate.crosscheck import statement
 from runrate.plans.loading.archives import archive_ledger
-from runrate.plans.loading.upserts import upsert_subscription_state
+from runrate.plans.loading.upserts import upsert_subscription_state, upsert_user_billing
 from runrate.sources import Sources
 from runrate.sources.archive import SnapshotArchive
+from runrate.sources.files import TableFiles
 from runrate.sources.intake import Intake
 from runrate.streaming.jobs import stream_daily_cash, stream_status_changes
 from tests.building import cells, frame, new_namespace, subscription
@@ -101,6 +102,44 @@ def test_moved_rows_are_told_from_corrected_and_expired_ones(spark, tmp_path, am
     assert [state for _, state in cells(look(spark, tmp_path, register).states, "file", "file_state")] == states
 
 
+@pytest.mark.parametrize(
+    ("early", "late", "state", "opened"),
+    [
+        ({"even": range(0, 60, 2), "odd": range(1, 60, 2)}, {}, "changed", ["even", "odd"]),
+        ({"even": range(0, 60, 2)}, {"odd": range(1, 60, 2)}, "changed", ["even", "odd"]),
+        ({"later": range(100, 160)}, {}, "expired", []),
+    ],
+    ids=["all new files seen beside the old", "half of them seen", "a plain expiry"],
+)
+def test_rows_taken_in_twice_are_noticed_when_the_old_files_go(spark, tmp_path, monkeypatch, early, late, state, opened):
+    for name, amounts in {"a": range(30), "b": range(30, 60), **early}.items():
+        book(tmp_path, name, *amounts)
+    register = look(spark, tmp_path).register()
+    remove(tmp_path, "a", "b")
+    for name, amounts in late.items():
+        book(tmp_path, name, *amounts)
+    row_hashes, asked = TableFiles.row_hashes, []
+    monkeypatch.setattr(TableFiles, "row_hashes", lambda files, names: asked.extend(names) or row_hashes(files, names))
+    gone = look(spark, tmp_path, register).states.where("found IS NULL")
+    assert cells(gone, "file", "file_state") == [("a", state), ("b", state)] and asked == opened
+
+
+@pytest.mark.parametrize(
+    ("job", "cash"), [(upsert_user_billing, "summed_local_price"), (stream_daily_cash, "payment_amount")]
+)
+def test_a_run_in_the_middle_of_a_compaction_is_put_right_by_the_next(spark, empty, tmp_path, job, cash):
+    def run():
+        return job(spark, tmp_path, tmp_path / "out", archive_dir=tmp_path / "archive").first()[cash]
+
+    shutil.copy(f"{empty}/fx_rates.parquet", tmp_path)
+    for name, amounts in {"old": [1], "a": [10], "b": [100], "merged": [10, 100]}.items():
+        book(tmp_path, name, *amounts)
+    assert run() == 221
+    remove(tmp_path, "old", "a", "b")
+    assert run() == 111
+    assert cells(archive_ledger(spark, tmp_path, tmp_path / "archive")) == [(date(2025, 1, 1), "GBP", 3, 1, 111)]
+
+
 def test_a_stream_that_was_stopped_before_it_had_read_a_compacted_file_is_rebuilt(spark, empty, tmp_path):
     shutil.copy(f"{empty}/fx_rates.parquet", tmp_path)
     book(tmp_path, "a.parquet", 1)
