@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from runrate.sources.schemas import Schema, conform, no_rows
 from runrate.storage.files import Folder, literal_path
@@ -21,20 +22,28 @@ def file_path() -> Column:
 
 def file_within(folder: str) -> Column:
     """That path from a qualified folder on, so that it stays the same when the folder is moved."""
-    local = re.sub(_SCHEME_AND_HOST, "", folder).rstrip("/")
-    return F.substr(F.regexp_replace(file_path(), _SCHEME_AND_HOST, ""), F.lit(len(local) + 2))
+    return F.substr(F.regexp_replace(file_path(), _SCHEME_AND_HOST, ""), F.lit(len(_prefix(folder)) + 1))
+
+
+def lies_within(folder: str) -> Column:
+    """Whether a row's file lies below a qualified folder. Spark applies such a filter to the files' names."""
+    return F.regexp_replace(file_path(), _SCHEME_AND_HOST, "").startswith(_prefix(folder))
 
 
 class TableFiles:
-    """A table stored as one Parquet file, or as a folder of them at any depth."""
+    """A table stored as one Parquet file, or as a folder of them at any depth.
+
+    The files say what their columns are, unless a catalog has already said what the table is `stored_as`.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, stored_as: StructType | None = None) -> None:
         folder = Folder(spark, path)
         self.spark = spark
         self.schema = schema
         self.path = folder.qualified()
         self.is_one_file = folder.is_file("")
         self._base = self.path.rpartition("/")[0] if self.is_one_file else self.path
+        self._stored_as = stored_as
 
     def listing(self) -> DataFrame:
         """The name (`file`), `length` and `modified_at` of every file. None of them is opened."""
@@ -67,5 +76,9 @@ class TableFiles:
         if not names:
             return no_rows(self.spark, schema)
         reader = self.spark.read.option("basePath", self._base)
-        rows = reader.parquet(*(literal_path(f"{self._base}/{name}") for name in names))
+        rows = reader.load([literal_path(f"{self._base}/{name}") for name in names], "parquet", self._stored_as)
         return conform(rows.withColumn(SOURCE_FILE, file_within(self._base)), schema, self.path)
+
+
+def _prefix(folder: str) -> str:
+    return re.sub(_SCHEME_AND_HOST, "", folder).rstrip("/") + "/"

@@ -240,7 +240,7 @@ class Intake:
                 raise HistoryError(f"a rebuild would lose the rows of {loss}; restore them, or ask for the rebuild")
             if restored is None:
                 logger.warning("rebuilding without %s", loss)
-        digest = F.bit_xor(F.xxhash64("file", "file_state", "found", F.lit(restored is None)))
+        digest = F.bit_xor(F.xxhash64("file", "file_state", "found", F.lit(self.source.path), F.lit(restored is None)))
         basis = self.states.where("taken IS NOT NULL").select(F.hex(F.coalesce(digest, F.lit(0)))).first()[0]
         self._compare(held.limit(0) if restored is None else held.withColumn("has_expired", F.lit(True)))
         return Rebuild(basis, restored)

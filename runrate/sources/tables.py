@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from runrate.parallel import run_together
 from runrate.sources.files import TableFiles
+from runrate.sources.named import files_behind
 from runrate.sources.schemas import TABLES, Schema, conform
 
 # Where the inputs are: a folder of `<table>.parquet`, or the name of each table in the session's catalog.
@@ -60,14 +61,14 @@ class Sources:
         return self._tables[name]
 
     def has_files(self, name: str) -> bool:
-        """Whether a table is read from the folder, so that its files can be followed."""
-        return self._names is None and name not in self._supplied
+        """Whether a table is just its Parquet files, in the folder or behind a name, so that they can be followed."""
+        return self._find_files(name) is not None
 
     def files(self, name: str) -> TableFiles:
-        """The files of a table in the folder."""
-        if not self.has_files(name):
-            raise ValueError(f"this job follows the files of {name}, so it needs that table in a folder")
-        return TableFiles(self.spark, self._path(name), TABLES[name])
+        """The files of such a table."""
+        if files := self._find_files(name):
+            return files
+        raise ValueError(f"this job follows the files of {name}, which must be all the Parquet files of one folder")
 
     def check(self, *names: str) -> None:
         """Open the tables now, so that a faulty one stops a job before it has written anything."""
@@ -80,7 +81,8 @@ class Sources:
         """
 
         def version_of(name: str) -> str:
-            return self.files(name).version() if self.has_files(name) else uuid.uuid4().hex
+            files = self._find_files(name)
+            return files.version() if files else uuid.uuid4().hex
 
         return " ".join(run_together(self.spark, *(partial(version_of, name) for name in names)))
 
@@ -97,9 +99,19 @@ class Sources:
     def _path(self, name: str) -> str:
         return f"{self._folder}/{name}.parquet"
 
+    def _catalog_name(self, name: str) -> str:
+        if name not in self._names:
+            raise ValueError(f"no catalog table was named for the input {name}")
+        return self._names[name]
+
+    def _find_files(self, name: str) -> TableFiles | None:
+        if name in self._supplied:
+            return None
+        if self._names is None:
+            return TableFiles(self.spark, self._path(name), TABLES[name])
+        return files_behind(self.spark, self._catalog_name(name), TABLES[name])
+
     def _open(self, name: str) -> DataFrame:
         if self._names is None:
             return scan_table(self.spark, self._path(name), TABLES[name])
-        if name not in self._names:
-            raise ValueError(f"no catalog table was named for the input {name}")
-        return scan_named(self.spark, self._names[name], TABLES[name])
+        return scan_named(self.spark, self._catalog_name(name), TABLES[name])

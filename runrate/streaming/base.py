@@ -108,11 +108,14 @@ class TableStream(ABC):
         # A stream is in step when it has had the registered files, all of them and no others.
         intake = Intake(source, register).follow_rows(carry_over=progress.notes.get("is_in_step", False))
         is_unusable = progress.notes.get("is_rebuilding") or (register is None and published.exists)
-        if rebuild or is_unusable or intake.count("changed"):
+        # The checkpoint knows files by their whole path, so it would take those of a moved folder for new ones.
+        has_moved = progress.notes.get("source_path", source.path) != source.path
+        if rebuild or is_unusable or has_moved or intake.count("changed"):
             self._rebuild(intake, intake.start_over(archive, accept_loss=rebuild), max_batch_bytes)
         else:
             if intake.has_news or register is None:
-                progress.annotate(attachment=progress.attach(intake.register()), is_in_step=False)
+                attachment = progress.attach(intake.register())
+                progress.annotate(attachment=attachment, source_path=source.path, is_in_step=False)
             self._stream_new_files(intake, max_batch_bytes)
             progress.annotate(is_in_step=True)
         return published.read()
@@ -131,7 +134,7 @@ class TableStream(ABC):
         try:
             if rebuild.restored is not None and not attempt.exists:
                 self._restore(self._prepared(rebuild.restored))
-            attempt.annotate(attachment=attempt.attach(intake.register()))
+            attempt.annotate(attachment=attempt.attach(intake.register()), source_path=intake.source.path)
             self._stream_new_files(intake, max_batch_bytes)
             published.adopt(self.result)
         finally:

@@ -57,8 +57,10 @@ def test_named_inputs_are_checked_and_filtered_like_files(spark, small):
         Sources(spark, {}).check("fx_rates")
     with pytest.raises(ValueError, match="unknown input tables: ledger"):
         named_tables("finance", ledger="payments.log")
+    view = f"{tables['transaction_log']}_in_gbp"
+    spark.sql(f"CREATE VIEW {view} AS SELECT * FROM {tables['transaction_log']} WHERE currency = 'GBP'")
     with pytest.raises(ValueError, match="follows the files"):
-        upsert_user_billing(spark, tables)
+        upsert_user_billing(spark, tables | {"transaction_log": view})
 
 
 def test_after_two_outlooks_on_different_rows_every_name_gives_only_the_second(spark, small, awkward, monkeypatch):
