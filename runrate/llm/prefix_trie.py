@@ -54,13 +54,14 @@ class PrefixTrie:
 
     Every distinct sequence of first turns is a node, and the conversations that start with it are its members.
     `turnless` may name further conversations, by `conv_id`, that have no turn and so end at the root. Texts of any
-    length are compared whole, by 128-bit digests; no text is kept. Rows without `conv_id` and other columns are left
-    out, and without any conversation there is no node, not even the root.
+    length are compared whole, by 128-bit digests, and only `turns` reads them again. Rows without `conv_id` and other
+    columns are left out, and without any conversation there is no node, not even the root.
     """
 
     def __init__(self, conversations: DataFrame, turnless: DataFrame | None = None, block_turns: int = 4) -> None:
         if block_turns < 1:
             raise ValueError("a block needs at least one turn")
+        self._conversations = conversations
         self._blocks = materialise(_blocks(conversations, block_turns))
         self._groups = materialise(_distinct_blocks(self._blocks))
         started = self._blocks.where("start = 0").select("conv_id")
@@ -99,6 +100,15 @@ class PrefixTrie:
             )
         )
 
+    def turns(self) -> DataFrame:
+        """The `role` and `text` of the last turn of every node but the root, by its `conv_id` and `depth`.
+
+        A shared turn appears once. With `nodes` and `ends`, this is all that it takes to restore every conversation.
+        """
+        depths = "explode(sequence(start + 1, start + size(words))) AS depth"
+        owned = self._segments.selectExpr("conv_id", depths)
+        return ordered_turns(self._conversations).join(owned, ["conv_id", "depth"], "semi")
+
     def ends(self) -> DataFrame:
         """Each conversation as a `member`, with the `conv_id` and `depth` of the node at which it ends."""
         last = self._blocks.groupBy(F.col("conv_id").alias("member")).agg(F.max_by("exit", "start").alias("node"))

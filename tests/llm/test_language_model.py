@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from runrate.llm.causal_attention import NO_TARGET, CausalAttention, Shape
-from runrate.llm.language_model import encode_texts, fit_language_model, score_texts
+from runrate.llm.language_model import LanguageModel, encode_texts, fit_language_model, score_texts
 from runrate.llm.queries import MODEL_VOCABULARY
 from runrate.llm.tokenizing import tokenizer_file
 from runrate.llm.unigram import unigram_scores
@@ -92,6 +92,12 @@ def test_attention_beats_the_counts_alone_on_unseen_text_and_prefers_it_to_scram
     assert fluent > 0.8 * best_by_counts > scrambled
 
 
+def test_a_stored_model_gives_the_same_scores(spark, model, tmp_path):
+    model.write(spark, tmp_path / "model")
+    texts, stored = encoded(spark, [(1, None), (2, prose(999, 200))]), LanguageModel.read(spark, tmp_path / "model")
+    assert rows_of(score_texts(texts, stored)) == rows_of(score_texts(texts, model))
+
+
 def test_averaged_replicas_give_the_same_model_whatever_the_order_and_the_partitions(spark):
     rows, settings = [(n, prose(n, 200)) for n in range(20)], {"averagings": 2, "batch_windows": 1}
     first, second = (

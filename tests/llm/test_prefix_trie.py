@@ -64,6 +64,22 @@ def test_the_trie_equals_brute_force_across_blocks_stretches_ties_and_odd_rows(s
     assert rows_of(trie_nodes(chats(spark, rows), turnless, block_turns)) == sorted(brute_force(rows, ids))
 
 
+def test_every_conversation_is_restored_from_a_trie_that_holds_each_shared_turn_once(spark):
+    opening = [("system", "be brief"), (None, None), ("user", "hello"), ("user", "hello"), ("assistant", "hi")]
+    paths = [opening[: n % 6] + [("user", text)] for n, text in enumerate(ODD_TEXTS)] + [opening, opening, opening[:2]]
+    trie = PrefixTrie(chats(spark, [(c, n, *turn) for c, path in enumerate(paths) for n, turn in enumerate(path)]))
+    parents = {(row.conv_id, row.depth): row.parent_conv_id for row in trie.nodes().collect()}
+    stored = trie.turns().collect()
+    said = {(row.conv_id, row.depth): (row.role, row.text) for row in stored}
+
+    def restored(conv_id, depth):
+        return (*restored(parents[conv_id, depth], depth - 1), said[conv_id, depth]) if depth else ()
+
+    expected = [tuple((role or "", text or "") for role, text in path) for path in paths]
+    assert [restored(*node) for _, *node in rows_of(trie.ends())] == expected
+    assert len(stored) == len({path[: depth + 1] for path in expected for depth in range(len(path))})
+
+
 def test_only_blocks_with_siblings_are_refined_into_turns(spark):
     rows = [(conv_id, n, "user", f"{conv_id if n == 5 else 0}") for conv_id in (1, 2) for n in range(12)]
     segments = PrefixTrie(chats(spark, rows))._segments.where("start >= 0")
