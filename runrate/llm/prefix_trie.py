@@ -167,44 +167,56 @@ def ending_digests(ends: DataFrame) -> DataFrame:
 
 
 def _blocks(conversations: DataFrame, block_turns: int) -> DataFrame:
-    """Per conversation and block: its `start`, the digests of the prefix at its `entry` and `exit`, and its `turns`.
+    """Per conversation and block: its `start`, the digests of the prefix at its `entry` and `exit`, and its turns.
 
-    A prefix's digest is the exclusive or of its turns' hashes, each keyed by its depth, so that it is a running total.
+    Those are given by their `words` and by the `highs` and `lows` of their hashes, each keyed by its depth. A prefix's
+    digest is the exclusive or of these hashes, so that it is a running total over the blocks.
     """
     turn = (
         F.expr("xxhash64(1, role, text) AS first_hash"),
         F.expr("xxhash64(2, role, text) AS second_hash"),
         F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("words"),
     )
-    keyed = {"high": "xxhash64(depth, first_hash, second_hash)", "low": "xxhash64(second_hash, first_hash, depth)"}
-    return (
-        _running(materialise(ordered_turns(conversations, *turn)), ["depth"], "bit_xor", keyed)
-        .selectExpr(
-            "*",
-            f"named_struct('high', high ^ {keyed['high']}, 'low', low ^ {keyed['low']}) AS parent",
-            "struct(high, low) AS node",
-        )
+    keyed = ("xxhash64(depth, first_hash, second_hash) AS high", "xxhash64(second_hash, first_hash, depth) AS low")
+    blocks = materialise(
+        ordered_turns(conversations, *turn)
         .groupBy("conv_id", F.expr(f"(depth - 1) DIV {block_turns} * {block_turns} AS start"))
-        .agg(F.sort_array(F.collect_list(F.struct("depth", "parent", "node", "words"))).alias("turns"))
-        .selectExpr("*", "turns[0].parent AS entry", "element_at(turns, -1).node AS exit")
+        .agg(F.sort_array(F.collect_list(F.struct("depth", *map(F.expr, keyed), "words"))).alias("turns"))
+        .selectExpr("conv_id", "start", "turns.high AS highs", "turns.low AS lows", "turns.words AS words")
+    )
+    return (
+        _running(blocks, ["start"], "bit_xor", {"high": _xor("0L", "highs"), "low": _xor("0L", "lows")})
+        .selectExpr(*blocks.columns, "struct(high, low) AS exit")
+        .withColumn("entry", _across_turns("exit", "size(words)"))
     )
 
 
+def _across_turns(digest: str, count: str) -> Column:
+    """A digest with the first turns of a block added to it or, which is the same, taken out of it."""
+    halves = {half: _xor(f"{digest}.{half}", f"slice({half}s, 1, {count})") for half in ("high", "low")}
+    return F.struct(*_named(halves))
+
+
+def _xor(first: str, hashes: str) -> str:
+    return f"aggregate({hashes}, {first}, (total, hash) -> total ^ hash)"
+
+
 def _distinct_blocks(blocks: DataFrame) -> DataFrame:
     """Each distinct block with its members, and whether it `has_siblings` that continue the same prefix."""
     members = _named({"conv_id": "min(conv_id)", "n_convs": "count(*)"})
-    groups = materialise(blocks.groupBy("start", "entry", "exit", "turns").agg(*members))
+    groups = materialise(blocks.groupBy("start", "entry", "exit", "highs", "lows", "words").agg(*members))
     forks = groups.groupBy("entry").count().where("count > 1")
     return join_salted(groups, forks, ["entry"]).selectExpr(*groups.columns, "count IS NOT NULL AS has_siblings")
 
 
 def _segments(groups: DataFrame, details: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
     """Distinct blocks as segments that end at a `node`: a sole block as it is, and siblings regrouped by turn."""
-    sole = groups.where("NOT has_siblings").selectExpr("*", "exit AS node", "entry AS parent", "turns.words AS words")
+    sole = groups.where("NOT has_siblings").selectExpr("*", "exit AS node", "entry AS parent")
     refined = (
         groups.where("has_siblings")
-        .select(*measures, F.inline("turns"))
-        .withColumns({"start": F.col("depth") - 1, "words": F.array("words")})
+        .select("*", F.posexplode("words").alias("step", "n_words"))
+        .withColumns({"parent": _across_turns("entry", "step"), "node": _across_turns("entry", "step + 1")})
+        .withColumns({"start": F.expr("start + step"), "words": F.array("n_words")})
         .groupBy("node", *details)
         .agg(*_named(measures))
     )
