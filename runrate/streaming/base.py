@@ -121,7 +121,7 @@ class TableStream(ABC):
         return published.read()
 
     def _rebuild(self, intake: Intake, rebuild: Rebuild, max_batch_bytes: int) -> None:
-        """Stream all files into a successor of the result. The attempt has a register of its own until it is adopted."""
+        """Stream all files into a successor of the result. The attempt has its own register until it is adopted."""
         progress, published = self._progress, self.result
         attempt = progress.successor(f"{self._rebuilds}-{rebuild.basis}")
         if progress.notes.get("is_rebuilding") and intake.resume(attempt.attachment()):
