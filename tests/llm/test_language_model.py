@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from runrate.llm.causal_attention import NO_TARGET, CausalAttention, Shape
+from runrate.llm import language_model
+from runrate.llm.causal_attention import NO_TARGET, Adam, CausalAttention, Shape
 from runrate.llm.language_model import LanguageModel, encode_texts, fit_language_model, score_texts
 from runrate.llm.queries import MODEL_VOCABULARY
 from runrate.llm.tokenizing import tokenizer_file
@@ -107,6 +108,24 @@ def test_averaged_replicas_give_the_same_model_whatever_the_order_and_the_partit
     assert first["class"].any() and all((first[name] == second[name]).all() for name in first)
 
 
+def test_every_id_of_every_text_is_the_target_of_one_gradient_step(spark, monkeypatch):
+    tokenizer, rows = Tokenizer.from_file(tokenizer_file(MODEL_VOCABULARY)), [(n, prose(n, 400)) for n in range(5)]
+    rows += [rows[0], (5, None)]
+    n_targets, rank_sum = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    class CountingAdam(Adam):
+        def step(self, windows, learning_rate):
+            targets = windows[:, -self.network.shape.stride :]
+            n_targets.add(int((targets != NO_TARGET).sum()))
+            rank_sum.add(int(targets[targets != NO_TARGET].sum()))
+            super().step(windows, learning_rate)
+
+    monkeypatch.setattr(language_model, "Adam", CountingAdam)
+    model = fit_language_model(encoded(spark, rows), min_tokens=0)
+    ids = [one for _, text in rows for one in [*tokenizer.encode(text or "", add_special_tokens=False).ids, -1]]
+    assert (n_targets.value, rank_sum.value) == (len(ids), model.ranks[ids].sum())
+
+
 def test_without_training_texts_all_ids_are_equally_likely_and_an_empty_table_has_no_scores(spark):
     texts = encoded(spark, [(1, " the end")])
     uniform = fit_language_model(texts.where("false"))
