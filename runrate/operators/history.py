@@ -10,6 +10,8 @@ _GRACE_START = "subscription_grace_period_start_date"
 _TRACKED = ("status", "geo", "term_id", "user_access_expiration_date", _GRACE_START)
 _STATE = ("user_id", "term_id", "status", "geo", "user_access_expiration_date", _GRACE_START, "is_blacklisted")
 
+OBSERVATIONS_PER_TASK = 500_000
+
 
 def compact_versions(snapshots: DataFrame) -> DataFrame:
     """One row per stretch of consecutive run dates on which a subscription was present and unchanged.
@@ -77,6 +79,15 @@ def observed_states(snapshots: DataFrame) -> DataFrame:
     return snapshots.selectExpr("subscription_id", "run_date", state)
 
 
+def deal_by_subscription(observed: DataFrame) -> DataFrame:
+    """The same rows, those of a subscription together, in as many tasks as their number calls for.
+
+    Observations compress to a few bytes each, so tasks that Spark sizes by bytes would have to sort many millions.
+    """
+    tasks = max(observed.sparkSession.sparkContext.defaultParallelism, -(-observed.count() // OBSERVATIONS_PER_TASK))
+    return observed.repartition(tasks, "subscription_id")
+
+
 def state_changes(observed: DataFrame) -> DataFrame:
     """Each subscription's first observation, and those whose state differs from the one before."""
     in_order = Window.partitionBy("subscription_id").orderBy("run_date", "state")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from runrate.functions.calendar import midnight, same_day
 from runrate.operators.customers import paid_within, payment_days
-from runrate.operators.history import latest_states, observed_states, state_changes
+from runrate.operators.history import deal_by_subscription, latest_states, observed_states, state_changes
+from runrate.operators.joins import Lookup
 from runrate.operators.renewals import expiring_between
 from runrate.operators.selection import distinct_days
 from runrate.sources.archive import Archive, SnapshotArchive
@@ -19,9 +20,10 @@ from runrate.streaming.base import MAX_BATCH_BYTES, TableStream
 class StatusChanges(TableStream):
     """Emits each subscription's first appearance and every later change of its state.
 
-    Observations are kept by run date, beside a summary of all but the newest date. A batch works out the changes of
-    its own subscriptions from the summary and the dates after it, and the summary is rewritten only when a new run
-    date begins. Rows may come in any order; one that belongs into the summary costs a pass over all observations.
+    Observations are kept by run date, beside a summary of all but the newest date. A batch works out the changes from
+    the summary and the dates after it: those of its own subscriptions if it is small enough to broadcast, and else
+    those of all. The summary is rewritten only when a new run date begins. Rows may come in any order; one that
+    belongs into the summary costs a pass over all observations.
     """
 
     source = "subscription_snapshots"
@@ -46,20 +48,23 @@ class StatusChanges(TableStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         earliest = min(distinct_days(batch, "run_date"), default=date.max)
-        self.observed.append(batch)
+        self.observed.append(batch.distinct())
         run_dates = self.observed.partitions()
         through = date.fromisoformat(self.summary.notes.get("through", date.min.isoformat()))
         if self.summary.is_blank or earliest <= through:
             history = self.observed.read()
         else:
             history = self.summary.read().unionByName(self.observed.read(day for day in run_dates if day > through))
+        history = deal_by_subscription(history)
 
-        touched = batch.select("subscription_id").distinct()
+        touched = Lookup(batch.select("subscription_id").distinct(), batch.count())
         affected = [day for day in run_dates if day >= earliest]
-        changes = state_changes(history.join(touched, "subscription_id", "semi")).where(F.col("run_date") >= earliest)
-        if self.result.exists:
-            changes = changes.unionByName(self.result.read(affected).join(touched, "subscription_id", "anti"))
-        self.result.replace_partitions(changes, emptied=affected)
+        if self.result.exists and touched.is_broadcast:
+            kept = touched.attach_to(self.result.read(affected), ["subscription_id"], "anti")
+            changes = state_changes(touched.attach_to(history, ["subscription_id"], "semi")).unionByName(kept)
+        else:
+            changes = state_changes(history)
+        self.result.replace_partitions(changes.where(F.col("run_date") >= earliest), emptied=affected)
 
         if len(run_dates) > 1 and (earliest <= through or run_dates[-2] > through):
             settled = history.where(F.col("run_date") <= run_dates[-2])

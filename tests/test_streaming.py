@@ -8,6 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from runrate import DEFAULT_CONFIG
 from runrate.crosscheck import statement
+from runrate.operators import history
+from runrate.operators.joins import BROADCAST_SETTING
 from runrate.plans.loading import upserts
 from runrate.sources import Sources
 from runrate.sources.schemas import SUBSCRIPTION_SNAPSHOTS, TRANSACTION_LOG
@@ -109,6 +111,23 @@ def test_belated_snapshots_correct_later_changes_and_further_rows_leave_the_summ
     ]
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
+def test_the_history_is_dealt_to_more_tasks_as_it_grows(spark, empty, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(history, "OBSERVATIONS_PER_TASK", 40, raising=False)
+    session, landing = spark.newSession(), tmp_path / "subscription_snapshots.parquet"
+    session.conf.set(BROADCAST_SETTING, broadcast_rows)
+    stream, statuses = StatusChanges(Sources(session, empty), tmp_path / "out"), ("active", "expired", None)
+    for day, numbers in ((1, range(600)), (3, range(300)), (3, [*range(200, 500), *[7] * 50]), (2, range(0, 600, 7))):
+        rows = [subscription(n, run_date=f"2025-10-0{day}", status=statuses[n // day % 3]) for n in numbers]
+        is_new_day = date(2025, 10, day) not in stream.result.partitions()
+        stream.catch_up(land(landing, arrow_table(SUBSCRIPTION_SNAPSHOTS, rows)))
+        # A new day has no stored changes to copy, so each of its files holds what one task worked out.
+        if is_new_day:
+            files = stream.result.read([date(2025, 10, day)]).inputFiles()
+            assert max(pq.read_metadata(file).num_rows for file in files) <= 60
+    assert_same(stream.result.read(), query(tmp_path, statement("stream_status_changes")))
+
+
 def test_a_rewritten_source_file_rebuilds_the_result(spark, tmp_path):
     first, late = payment("2025-01-05", 10), payment("2025-01-05", 5, loaded_at="2025-01-05 00:00:00.000001")
     for ledger, cash in (([], []), ([first], [10]), ([first, late], [15]), ([first, late], [15])):
