@@ -12,6 +12,7 @@ from tests.comparing import assert_same, plan_of
 FILES = 20
 LEDGER_JOBS = [
     "clean_transactions",
+    "archive_ledger",
 ]
 
 
