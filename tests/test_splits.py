@@ -13,6 +13,7 @@ FILES = 20
 LEDGER_JOBS = [
     "clean_transactions",
     "archive_ledger",
+    "month_end_backtest",
 ]
 
 
