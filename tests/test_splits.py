@@ -14,6 +14,7 @@ LEDGER_JOBS = [
     "clean_transactions",
     "archive_ledger",
     "month_end_backtest",
+    "net_user_billing",
 ]
 
 
