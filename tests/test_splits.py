@@ -15,6 +15,7 @@ LEDGER_JOBS = [
     "archive_ledger",
     "month_end_backtest",
     "net_user_billing",
+    "top_refund_amounts",
 ]
 
 
