@@ -18,6 +18,7 @@ LEDGER_JOBS = [
     "top_refund_amounts",
     "deferred_revenue",
     "monthly_reconciliation",
+    "ledger_duplicates",
 ]
 
 
