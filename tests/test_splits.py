@@ -19,6 +19,7 @@ LEDGER_JOBS = [
     "deferred_revenue",
     "monthly_reconciliation",
     "ledger_duplicates",
+    "billed_users",
 ]
 
 
