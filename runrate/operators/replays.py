@@ -16,10 +16,11 @@ from runrate.functions.calendar import date_array, days_before, month_of, months
 from runrate.functions.numbers import AMOUNT, total
 from runrate.keys import BILLING, MONTH_END
 from runrate.operators import billing
-from runrate.operators.grouping import group_wide
+from runrate.operators.grouping import KEY_HASH, group_wide, in_small_tasks
 from runrate.operators.quality import combine_totals, reconcile_bills
 from runrate.operators.series import explode_range
 
+_BILL = ("user_id", *MONTH_END, "year_month")
 _VERSION = ("known_from", "known_until")
 
 
@@ -31,7 +32,7 @@ def bill_versions(
     `days` are in order, and `month_index` is the age on the first. With `lookback_months`, a day does not see the
     rows paid before its lookback either; the last period always has every row.
     """
-    bill, whole = ("user_id", *MONTH_END, "year_month"), len(days)
+    whole = len(days)
     loaded = billing.completed_transactions(ledger, days[0]).withColumn("loaded", days_before("date(loaded_at)", days))
     moves = loaded.selectExpr("*", "loaded AS known_from", "1 AS sign")
     if lookback_months is not None:
@@ -39,18 +40,7 @@ def bill_versions(
         moves = loaded.withColumn("dropped", F.greatest("loaded", days_before("date(paid_at)", eves))).selectExpr(
             "*", f"stack(3, loaded, 1, dropped, -1, {whole}, 1) AS (known_from, sign)"
         )
-    changes = group_wide(
-        moves, (*bill, "known_from"), total("sign * local_price", "cash"), total("sign"), F.expr("max(paid_at) AS paid")
-    )
-    # Leading with a hash lets the sort tell bills apart without comparing their long labels.
-    in_order = Window.partitionBy(F.xxhash64(*bill), *bill).orderBy("known_from")
-    versions = changes.withColumns(
-        {
-            "summed_local_price": F.sum("cash").over(in_order).cast(AMOUNT),
-            "ledger_rows": F.sum("sign").over(in_order),
-            "known_until": F.lead("known_from", 1, whole + 1).over(in_order),
-        }
-    ).where("ledger_rows > 0")
+    versions = in_small_tasks(moves, _BILL, lambda some: _net_versions(some, whole))
     measures = F.expr("count(user_id) AS user_count"), F.expr("date(max(paid)) AS last_paid")
     counted = group_wide(versions, (*MONTH_END, "summed_local_price", "year_month", *_VERSION), *measures)
     return billing.with_relevant_cadence(counted, cadences)
@@ -93,3 +83,18 @@ def reconcile_replays(versions: DataFrame, days: Sequence[date]) -> DataFrame:
     totals = reconcile_bills(billing.billable(versions, BILLING), _VERSION)
     periods = totals.withColumn("period", explode_range("known_from", "known_until - 1"))
     return combine_totals(periods.withColumn("run_date", F.get(date_array(days), "period")), ["run_date"])
+
+
+def _net_versions(moves: DataFrame, last_period: int) -> DataFrame:
+    """Each user's bill as it stood after every period in which rows moved into or out of it."""
+    measures = total("sign * local_price", "cash"), total("sign"), F.expr("max(paid_at) AS paid")
+    changes = group_wide(moves, (KEY_HASH, *_BILL, "known_from"), *measures)
+    # Leading with a hash lets the sort tell bills apart without comparing their long labels.
+    in_order = Window.partitionBy(KEY_HASH, *_BILL).orderBy("known_from")
+    return changes.withColumns(
+        {
+            "summed_local_price": F.sum("cash").over(in_order).cast(AMOUNT),
+            "ledger_rows": F.sum("sign").over(in_order),
+            "known_until": F.lead("known_from", 1, last_period + 1).over(in_order),
+        }
+    ).where("ledger_rows > 0")
