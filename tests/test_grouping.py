@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runrate.cli import all_jobs
-from runrate.operators.grouping import KEY_HASH, in_small_tasks
+from runrate.operators.grouping import KEY_HASH, group_fine, in_small_tasks
 from tests.building import payment, subscription, write_tables
 from tests.comparing import assert_same
 
@@ -14,6 +14,7 @@ ROWS_PER_TASK = 8
 SPREAD_ROWS, HOT_ROWS = 160, 40
 LEDGER_JOBS = [
     "month_end_backtest",
+    "net_user_billing",
 ]
 
 
@@ -67,3 +68,17 @@ def test_the_rows_of_a_hot_key_stay_where_they_are_and_those_of_any_other_meet_i
     found = placed.groupBy("key").agg(F.count("*"), F.count_distinct("task")).collect()
     assert KEY_HASH not in placed.columns
     assert set(map(tuple, found)) == {(None, 900, 4), *((key, 2, 1) for key in range(0, 500, 10))}
+
+
+@pytest.mark.parametrize("rows_per_task", [200, 1000])
+def test_fine_groups_equal_plain_ones_for_nulls_nans_signed_zeros_and_hot_keys(session, rows_per_task):
+    session.conf.set("spark.runrate.rowsPerTask", rows_per_task)
+    rows = session.range(0, 3000, 1, 3).selectExpr(
+        "if(id < 1500, NULL, string(id % 101)) AS label",
+        "array(0D, -0D, double('NaN'), NULL)[id % 4] AS rate",
+        "id",
+    )
+    keys, measure = ["label", "rate"], F.sum("id").alias("total")
+    assert sorted(map(repr, group_fine(rows, keys, measure).collect())) == sorted(
+        map(repr, rows.groupBy(*keys).agg(measure).collect())
+    )
