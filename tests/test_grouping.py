@@ -16,6 +16,7 @@ LEDGER_JOBS = [
     "month_end_backtest",
     "net_user_billing",
     "top_refund_amounts",
+    "deferred_revenue",
 ]
 
 
