@@ -17,6 +17,7 @@ LEDGER_JOBS = [
     "net_user_billing",
     "top_refund_amounts",
     "deferred_revenue",
+    "billed_users",
 ]
 
 
