@@ -143,4 +143,5 @@ def deferred_revenue(spark: SparkSession, data_dir: str, config: ForecastConfig
 def revenue_movements(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each actual month's change in revenue by new, returning, lapsed, upgraded and downgraded users."""
     flash = FlashModel(Sources(spark, data_dir), config)
-    return billing.explain_movements(flash.user_billing, config.flash_cadences, config.last_actual)
+    most_bills = flash.sources["transaction_log"].count()
+    return billing.explain_movements(flash.user_billing, config.flash_cadences, config.last_actual, most_bills)

@@ -18,6 +18,7 @@ LEDGER_JOBS = [
     "top_refund_amounts",
     "deferred_revenue",
     "billed_users",
+    "revenue_movements",
 ]
 
 
@@ -85,3 +86,8 @@ def test_fine_groups_equal_plain_ones_for_nulls_nans_signed_zeros_and_hot_keys(s
     assert sorted(map(repr, group_fine(rows, keys, measure).collect())) == sorted(
         map(repr, rows.groupBy(*keys).agg(measure).collect())
     )
+
+
+def test_the_users_behind_revenue_movements_are_dealt_to_tasks_by_the_size_of_the_ledger(session, data_dir):
+    _, task_counts = run_with_task_counts(session, "revenue_movements", data_dir)
+    assert tasks_needed(session, SPREAD_ROWS + HOT_ROWS) in task_counts
