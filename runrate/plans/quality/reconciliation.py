@@ -78,14 +78,12 @@ class ReconciledMonths:
             self.table.adopt(self._checked)
 
     def _totals(self, months: list[date] | None, user_billing: DataFrame | None) -> DataFrame:
-        config = self.config
+        config, is_due = self.config, F.lit(True) if months is None else is_one_of("year_month", months)
         if user_billing is None:
             ledger = self.sources[_LEDGER]
             if months:
                 ledger = ledger.where(F.col("year_month") >= months[0])
             transactions = billing.completed_transactions(ledger, config.as_of, config.lookback_months)
-            user_billing = billing.net_by_user(transactions)
-        if months is not None:
-            user_billing = user_billing.where(is_one_of("year_month", months))
-        bills = user_billing.selectExpr("*", "1L AS user_count", "year_month AS booking_month")
+            user_billing = billing.net_by_user(transactions.where(is_due))
+        bills = user_billing.where(is_due).selectExpr("*", "1L AS user_count", "year_month AS booking_month")
         return reconcile_bills(billing.with_relevant_cadence(bills, config.flash_cadences), ["booking_month"])
