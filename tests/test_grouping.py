@@ -20,6 +20,7 @@ LEDGER_JOBS = [
     "monthly_reconciliation",
     "ledger_duplicates",
     "billed_users",
+    "flash_actuals",
     "revenue_movements",
 ]
 
