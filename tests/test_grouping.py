@@ -95,3 +95,17 @@ def test_fine_groups_equal_plain_ones_for_nulls_nans_signed_zeros_and_hot_keys(s
 def test_the_users_behind_revenue_movements_are_dealt_to_tasks_by_the_size_of_the_ledger(session, data_dir):
     _, task_counts = run_with_task_counts(session, "revenue_movements", data_dir)
     assert tasks_needed(session, SPREAD_ROWS + HOT_ROWS) in task_counts
+
+
+@pytest.mark.parametrize("name", ["top_refund_amounts"])
+def test_a_ledger_with_long_labels_is_netted_in_as_many_tasks_as_their_bytes_call_for(spark, session, tmp_path, name):
+    label, n_rows = "x" * 4000, 60
+    ledger = [payment("2025-01-05", n - 10, user_id=f"U{n}", term_name=label) for n in range(n_rows)]
+    data_dir = write_tables(tmp_path, transaction_log=ledger)
+    session.conf.set("spark.runrate.maxSplitBytes", "1k")
+    session.conf.set("spark.runrate.rowsPerTask", n_rows)
+    session.conf.set("spark.runrate.keyBytesPerTask", 3 * len(label))
+    rows, task_counts = run_with_task_counts(session, name, data_dir)
+    assert max(task_counts) >= n_rows / 3
+    assert rows.num_rows
+    assert_same(rows, all_jobs()[name](spark, data_dir))
