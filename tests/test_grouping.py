@@ -97,7 +97,7 @@ def test_the_users_behind_revenue_movements_are_dealt_to_tasks_by_the_size_of_th
     assert tasks_needed(session, SPREAD_ROWS + HOT_ROWS) in task_counts
 
 
-@pytest.mark.parametrize("name", ["top_refund_amounts", "deferred_revenue"])
+@pytest.mark.parametrize("name", ["top_refund_amounts", "deferred_revenue", "billed_users"])
 def test_a_ledger_with_long_labels_is_netted_in_as_many_tasks_as_their_bytes_call_for(spark, session, tmp_path, name):
     label, n_rows = "x" * 4000, 60
     ledger = [payment("2025-01-05", n - 10, user_id=f"U{n}", term_name=label) for n in range(n_rows)]
