@@ -111,7 +111,7 @@ def test_a_ledger_with_long_labels_is_netted_in_as_many_tasks_as_their_bytes_cal
     assert_same(rows, all_jobs()[name](spark, data_dir))
 
 
-@pytest.mark.parametrize("name", ["flash_actuals"])
+@pytest.mark.parametrize("name", ["flash_actuals", "revenue_reconciliation"])
 def test_the_series_of_a_paying_base_are_dealt_to_tasks_by_the_size_of_the_ledger(session, data_dir, name):
     _, task_counts = run_with_task_counts(session, name, data_dir)
     # Each bill joins the base and leaves it.
