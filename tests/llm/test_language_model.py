@@ -68,6 +68,29 @@ def test_gradients_equal_finite_differences(network):
             network.weights[name][index] -= 1e-7
 
 
+def test_adjacent_classes_share_one_gradient_and_a_class_without_targets_has_none():
+    network = CausalAttention.untrained(np.full(100, 5), Shape(3, 2, 4, 2, 3))
+    bounds = network.class_bounds.tolist()
+    gradients = network.gradients(np.array([[3, 1, 4, bounds[4], bounds[1], bounds[2]]]))
+    for weight in ("token", "token_bias"):
+        runs = [rows for name, rows, _ in gradients if name == weight]
+        assert runs == [slice(bounds[1], bounds[3]), slice(bounds[4], bounds[5])]
+
+
+def test_steps_in_place_equal_the_formula_of_adam_and_leave_rows_without_a_gradient_alone(network):
+    optimiser, expected = Adam(network), {name: value.copy() for name, value in network.weights.items()}
+    momentum, energy = ({name: np.zeros_like(value) for name, value in expected.items()} for _ in range(2))
+    batches = np.array([[[3, 1, 4, 1, 5, 9]], [[0, 0, 2, 11, 7, 7]], [[6, 6, 6, 0, NO_TARGET, NO_TARGET]]])
+    for step, windows in enumerate(batches, 1):
+        rate = 0.1 * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        for name, rows, gradient in network.gradients(windows):
+            momentum[name][rows] = 0.9 * momentum[name][rows] + 0.1 * gradient
+            energy[name][rows] = 0.99 * energy[name][rows] + 0.01 * gradient**2
+            expected[name][rows] -= rate * momentum[name][rows] / (np.sqrt(energy[name][rows]) + 1e-5)
+        optimiser.step(windows, 0.1)
+        assert all((network.weights[name] == expected[name]).all() for name in expected)
+
+
 def test_overlapping_windows_score_every_id_and_the_end_exactly_once(spark, model):
     texts = [*ODD_TEXTS[:-1], *(" the" * count for count in (14, 15, 16, 31, 32)), prose(-1, 2500)]
     rows, tokenizer = [*enumerate(texts), (3, texts[3])], Tokenizer.from_file(tokenizer_file(MODEL_VOCABULARY))
