@@ -1,9 +1,11 @@
 from collections import Counter
 from dataclasses import replace
 from math import log, log10
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkFiles
 from tokenizers import Tokenizer
 
 from runrate.llm import language_model
@@ -149,6 +151,28 @@ def test_every_id_of_every_text_is_the_target_of_one_gradient_step(spark, monkey
     assert (n_targets.value, rank_sum.value) == (len(ids), model.ranks[ids].sum())
 
 
+def test_no_shuffled_windows_and_no_sent_weights_stay_on_disk_after_their_averaging(spark, monkeypatch):
+    draw, average, before, after = language_model._draw_windows, language_model._average_into, [], []
+    blocks = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def scratch_files():
+        shuffles = {file for folder in blocks for file in Path(folder).glob("*/shuffle_*.data")}
+        return shuffles.union(Path(SparkFiles.getRootDirectory()).parent.glob("pyspark-*/*"))
+
+    def look_and_draw(*arguments):
+        before.append(scratch_files())
+        return draw(*arguments)
+
+    def average_and_look(*arguments):
+        average(*arguments)
+        after.append(scratch_files())
+
+    monkeypatch.setattr(language_model, "_draw_windows", look_and_draw)
+    monkeypatch.setattr(language_model, "_average_into", average_and_look)
+    fit_language_model(encoded(spark, [(n, prose(n, 200)) for n in range(20)]), Shape(4, 1, 4, 2, 4), averagings=3)
+    assert [late - early for early, late in zip(before, after)] == [set()] * 3
+
+
 def test_without_training_texts_all_ids_are_equally_likely_and_an_empty_table_has_no_scores(spark):
     texts = encoded(spark, [(1, " the end")])
     uniform = fit_language_model(texts.where("false"))
