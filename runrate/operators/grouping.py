Keep each segment's bills together in month_end_backtest

Symptom: month_end_backtest shuffled 449 MB for 0.09 GB of input.
Evidence: Bills were scattered by a hash of user and segment. They compressed badly (200 MB), 1.33 million partial counts were shuffled again (127 MB), and so were their copies for each replayed day (70 MB).
Fix: Put rows that are summed together in the same task: net a large ledger in ranges of segment, month and user, which still cut a crowded segment, and gather each series before it is copied to its days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 836 -> 884 s, shuffle 3.77 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.31 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 252 -> 347 MB; at 6 GB of input CPU 2833 -> 2776 s, shuffle 21.04 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 7.83 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 319 -> 650 MB; with hot keys, at 1 GB of input CPU 946 -> 938 s, shuffle 3.64 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.28 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 250 -> 249 MB.

@@ -22,14 +22,15 @@ _MAX_HOT_KEYS = 10_000
 _BYTES_PER_FIELD = 16
 
 
-def group_wide(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+def group_wide(rows: DataFrame, keys: Sequence[str], *measures: Column, dealt_by: Sequence[str] = ()) -> DataFrame:
     """The result of `rows.groupBy(*keys).agg(*measures)`, or the distinct keys if there are no measures.
 
     The text keys travel as one array, which Spark hashes, compares and copies in one piece. With a dozen
-    labels that saves about a third of the work. Filters on a key still reach the scan.
+    labels that saves about a third of the work. Filters on a key still reach the scan. Keys that the rows are
+    already `dealt_by` stay out of the array, so that Spark does not shuffle them again.
     """
     kinds = dict(rows.dtypes)
-    labels = [key for key in keys if kinds[key] == "string"]
+    labels = [key for key in keys if kinds[key] == "string" and key not in dealt_by]
     packed_keys = ["_labels", *(key for key in keys if key not in labels)]
     packed = rows.selectExpr("*", f"array({', '.join(f'`{label}`' for label in labels)}) AS _labels")
     groups = packed.groupBy(*packed_keys).agg(*measures) if measures else packed.select(*packed_keys).distinct()
@@ -43,12 +44,20 @@ def group_fine(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataF
     return in_small_tasks(rows, keys, lambda some: group_wide(some, (KEY_HASH, *keys), *measures))
 
 
-def in_small_tasks(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def in_small_tasks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[DataFrame], DataFrame],
+    deal: Callable[[DataFrame, int], DataFrame] = lambda rows, tasks: rows.repartition(tasks, KEY_HASH),
+    extra_fields: int = 0,
+) -> DataFrame:
     """The result of `work` that treats each value of the keys by itself, in tasks that do not grow with the table.
 
     Spark sizes the tasks after a shuffle by compressed bytes, and makes no more than the session's shuffle partitions.
     So a large table is dealt out by its number of rows and the length of their keys instead. `work` finds the hash of
     the keys in `KEY_HASH`, and needs no other shuffle if its groupings and windows include that column.
+    A caller may `deal` the rows to the tasks by other columns, which then take its place, and have room left for the
+    `extra_fields` that its work holds per row besides the keys.
 
     Keys with very many rows are not dealt out, so that they still meet a partial aggregation before their shuffle.
     A sample finds them and the size of the rest; it decides where a row is worked on, and never the result.
@@ -56,10 +65,10 @@ def in_small_tasks(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFra
     spark, hashed = rows.sparkSession, rows.withColumn(KEY_HASH, F.xxhash64(*(f"`{key}`" for key in keys)))
     if rows.isStreaming or fits_one_split(rows):
         return work(hashed).drop(KEY_HASH)
-    hot, other_rows, other_bytes = _hot_keys(hashed, keys)
+    hot, other_rows, other_bytes = _hot_keys(hashed, keys, _BYTES_PER_FIELD * extra_fields)
     tasks = max(tasks_for(spark, other_rows), ceil(other_bytes / _key_bytes_per_task(spark)))
     is_hot = F.col(KEY_HASH).isin(hot) if hot else F.lit(False)
-    dealt = hashed.where(~is_hot).repartition(tasks, KEY_HASH)
+    dealt = deal(hashed.where(~is_hot), tasks)
     return work(dealt).unionByName(work(hashed.where(is_hot))).drop(KEY_HASH)
 
 
@@ -68,11 +77,13 @@ def tasks_for(spark: SparkSession, n_rows: float) -> int:
     return max(spark.sparkContext.defaultParallelism, ceil(n_rows / _rows_per_task(spark)))
 
 
-def _hot_keys(hashed: DataFrame, keys: Sequence[str]) -> tuple[list[int], float, float]:
-    """The hashes that would fill over a quarter of a task each, and about how many rows and key bytes the rest have."""
+def _hot_keys(hashed: DataFrame, keys: Sequence[str], extra_bytes: int) -> tuple[list[int], float, float]:
+    """The hashes that would fill over a quarter of a task each, and about how many rows and bytes the rest have."""
     per_task = _rows_per_task(hashed.sparkSession)
+    if extra_bytes:
+        per_task = min(per_task, ceil(_key_bytes_per_task(hashed.sparkSession) / extra_bytes))
     share = min(1.0, _SAMPLED_PER_TASK / per_task)
-    measures = F.count("*").alias("count"), F.sum(_key_bytes(hashed, keys))
+    measures = F.count("*").alias("count"), F.sum(_key_bytes(hashed, keys) + extra_bytes)
     sampled = hashed.sample(share, seed=0).rollup(KEY_HASH).agg(*measures)
     frequent = sampled.where(F.col("count") > share * per_task / 4)
     found = frequent.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1).collect()

@@ -16,12 +16,17 @@ from runrate.functions.calendar import date_array, days_before, month_of, months
 from runrate.functions.numbers import AMOUNT, total
 from runrate.keys import BILLING, MONTH_END
 from runrate.operators import billing
-from runrate.operators.grouping import KEY_HASH, group_wide, in_small_tasks
+from runrate.operators.grouping import group_wide, in_small_tasks
 from runrate.operators.quality import combine_totals, reconcile_bills
 from runrate.operators.series import explode_range
 
 _BILL = ("user_id", *MONTH_END, "year_month")
 _VERSION = ("known_from", "known_until")
+_LABELS = tuple(key for key in MONTH_END if key != "month_index")
+# Bills that are counted together are neighbours in this order, and a crowded segment can be cut between its users.
+_BILL_ORDER = ("labels_hash", "month_index", "year_month", "user_id")
+# Besides a bill's keys, netting holds two hashes, the period and three measures.
+_NETTING_FIELDS = 6
 
 
 def bill_versions(
@@ -40,8 +45,16 @@ def bill_versions(
         moves = loaded.withColumn("dropped", F.greatest("loaded", days_before("date(paid_at)", eves))).selectExpr(
             "*", f"stack(3, loaded, 1, dropped, -1, {whole}, 1) AS (known_from, sign)"
         )
-    versions = in_small_tasks(moves, _BILL, lambda some: _net_versions(some, whole))
-    measures = F.expr("count(user_id) AS user_count"), F.expr("date(max(paid)) AS last_paid")
+    # A task that nets a few whole segments hands on their counts rather than nearly every bill, and the rows that are
+    # sent to it repeat the same labels, so they compress well.
+    versions = in_small_tasks(
+        moves.withColumns({"labels_hash": F.xxhash64(*_LABELS), "paid": F.expr("date(paid_at)")}),
+        _BILL,
+        lambda some: _net_versions(some, whole),
+        deal=lambda some, tasks: some.repartitionByRange(tasks, *_BILL_ORDER),
+        extra_fields=_NETTING_FIELDS,
+    )
+    measures = F.expr("count(user_id) AS user_count"), F.expr("max(paid) AS last_paid")
     counted = group_wide(versions, (*MONTH_END, "summed_local_price", "year_month", *_VERSION), *measures)
     return billing.with_relevant_cadence(counted, cadences)
 
@@ -69,13 +82,19 @@ def replay_base(versions: DataFrame, days: Sequence[date]) -> DataFrame:
     )
     # A bill's last version is seen again once per day, as that day's outcome.
     views = explode_range("known_from", f"if(known_until > {whole}, {2 * whole}, known_until) - 1")
+    # A series is brought together before it is copied to its days, so that the copies are summed without a shuffle.
+    # Each task then holds the partial and the final sums, which calls for twice the usual number of tasks.
+    tasks = 2 * int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     replayed = (
-        merged.withColumn("view", views)
+        merged.withColumnRenamed("month_index", "first_index")
+        .repartition(tasks, *_LABELS, "first_index", "summed_local_price")
+        .withColumn("view", views)
         .selectExpr("*", f"view % {whole} AS period", f"view >= {whole} AS is_outcome")
         .withColumn("run_date", date_array(days)[F.col("period")])
-        .withColumn("month_index", F.col("month_index") + months_apart(days[0], "run_date"))
+        .withColumn("month_index", F.col("first_index") + months_apart(days[0], "run_date"))
     )
-    return billing.paying_base_in(replayed, month_of("run_date"), ("period", "run_date", "is_outcome", *MONTH_END))
+    keys = ("period", "run_date", "is_outcome", "first_index", *MONTH_END)
+    return billing.paying_base_in(replayed, month_of("run_date"), keys).drop("first_index")
 
 
 def reconcile_replays(versions: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -87,10 +106,11 @@ def reconcile_replays(versions: DataFrame, days: Sequence[date]) -> DataFrame:
 
 def _net_versions(moves: DataFrame, last_period: int) -> DataFrame:
     """Each user's bill as it stood after every period in which rows moved into or out of it."""
-    measures = total("sign * local_price", "cash"), total("sign"), F.expr("max(paid_at) AS paid")
-    changes = group_wide(moves, (KEY_HASH, *_BILL, "known_from"), *measures)
+    measures = total("sign * local_price", "cash"), total("sign"), F.expr("max(paid) AS paid")
+    bill = ("labels_hash", *_BILL)
+    changes = group_wide(moves, (*bill, "known_from"), *measures, dealt_by=_BILL_ORDER)
     # Leading with a hash lets the sort tell bills apart without comparing their long labels.
-    in_order = Window.partitionBy(KEY_HASH, *_BILL).orderBy("known_from")
+    in_order = Window.partitionBy(F.xxhash64(*_BILL_ORDER), *bill).orderBy("known_from")
     return changes.withColumns(
         {
             "summed_local_price": F.sum("cash").over(in_order).cast(AMOUNT),

@@ -1,5 +1,6 @@
 """Compares a Spark result with a DuckDB statement: the same columns, types and rows, in any order."""
 
+import re
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -34,6 +35,12 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle of the plan carries."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan_of(rows), flags=re.MULTILINE)
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, absolute: float = 1e-7) -> None:
     """Doubles may differ by floating-point error; everything else must be equal."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))

@@ -7,17 +7,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from runrate import DEFAULT_CONFIG
+from runrate.crosscheck import statement
 from runrate.keys import MONTH_END
 from runrate.operators import billing, replays
+from runrate.operators.grouping import TASK_SETTING, in_small_tasks
 from runrate.operators.quality import ReconciliationError
 from runrate.plans.flash import reviews
 from runrate.plans.flash.model import FlashModel
 from runrate.plans.flash.reviews import curve_delivery_review, month_end_backtest, renewal_backtest
 from runrate.plans.retention.jobs import seeded_loss_draw
+from runrate.session import session_with
 from runrate.sources import Sources
+from runrate.sources.splits import SPLIT_SETTING
 from runrate.storage import ResultTable, materialise
 from tests.building import ANNUAL_TERM, cells, payment, subscription, write_tables
-from tests.comparing import assert_same
+from tests.comparing import assert_same, query, shuffled_columns
 
 SEPTEMBER = date(2025, 9, 17)
 POINTS = [(8, "UK", "year", "Current Annual", 0.8), (9, "UK", "year", "Current Annual", 0.6)]
@@ -105,6 +109,47 @@ def test_a_year_of_daily_replays_reads_every_ledger_row_once(spark, tmp_path, mo
     assert [booked[day] for day in days[-30:]] == pytest.approx(list(range(30, 0, -1)))
 
 
+def test_the_bills_of_a_segment_are_netted_together_unless_they_would_crowd_a_task(spark, tmp_path, monkeypatch):
+    rows = [payment("2025-09-05", user_id=f"U{n}", term_id=f"T{n % 30}" if n < 300 else "popular") for n in range(600)]
+    session = session_with(spark, {SPLIT_SETTING: "1k", TASK_SETTING: 50})
+    ledger, netted = Sources(session, write_tables(tmp_path, transaction_log=rows))["transaction_log"], []
+
+    def keep_netted(*arguments, **options):
+        netted.append(in_small_tasks(*arguments, **options))
+        return netted[0]
+
+    monkeypatch.setattr(replays, "in_small_tasks", keep_netted)
+    versions = replays.bill_versions(ledger, [SEPTEMBER], DEFAULT_CONFIG.flash_cadences)
+    assert cells(versions, "user_count") == [(10,)] * 30 + [(300,)]
+    placed = netted[0].withColumn("task", F.spark_partition_id())
+    tasks = dict(placed.groupBy("term_id").agg(F.count_distinct("task")).collect())
+    assert tasks.pop("popular") >= 6
+    assert sum(tasks.values()) < 30 + placed.rdd.getNumPartitions()
+
+
+def test_the_copies_of_a_bill_for_each_day_are_never_shuffled(spark, small):
+    versions = replays.bill_versions(Sources(spark, small)["transaction_log"], [SEPTEMBER], {"month": 1})
+    shuffles = shuffled_columns(replays.replay_base(versions, [SEPTEMBER]))
+    assert shuffles and not any("run_date" in columns for columns in shuffles)
+
+
+@pytest.mark.parametrize("lookback_months", [None, 3])
+def test_a_large_ledger_with_nulls_and_repeats_is_replayed_like_a_small_one(spark, awkward, lookback_months):
+    session = session_with(spark, {SPLIT_SETTING: "16k", TASK_SETTING: 400})
+    config = replace(DEFAULT_CONFIG, lookback_months=lookback_months)
+    if lookback_months is None:
+        expected = query(awkward, statement("month_end_backtest"))
+    else:
+        expected = month_end_backtest(spark, awkward, config)
+    assert_same(month_end_backtest(session, awkward, config), expected)
+
+
+def test_a_large_ledger_without_a_completed_row_has_nothing_to_replay(spark, tmp_path):
+    ledger = [payment("2025-09-05", transaction_status="failed")]
+    data = write_tables(tmp_path, subscription_snapshots=[subscription(1, run_date=SEPTEMBER)], transaction_log=ledger)
+    assert month_end_backtest(session_with(spark, {SPLIT_SETTING: "1k"}), data).isEmpty()
+
+
 def test_a_fault_in_a_bill_that_only_a_replay_sees_stops_the_backtest(spark, tmp_path, monkeypatch):
     # The refund is taken back by a row that is loaded after the snapshot day, so the whole ledger has none.
     ledger = [payment("2019-03-05", -50), payment("2019-03-06", 50, tax_type="refund", loaded_at="2025-09-18")]
