Shuffle the ledger once in net_daily_payments

Symptom: net_daily_payments shuffled 437 MB for 0.08 GB of input.
Evidence: About 2.3 million rows were shuffled three times, with hardly any merged on the way: to remove repeats (214 MB), to net each day (104 MB) and to join the snapshot (102 MB).
Fix: Deal a large ledger out once by subscription, which all three steps group or join by, to as many tasks as its rows call for. A subscription with very many rows is still spread over tasks step by step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 818 -> 641 s, shuffle 4.84 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.75 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 470 -> 220 MB; at 6 GB of input CPU 2709 -> 2663 s, shuffle 29.37 -> 11.32 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 7.45 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 708 -> 713 s, shuffle 4.74 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.20 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 470 -> 220 MB.

@@ -1,6 +1,6 @@
 """Validating, cleaning and netting the payment ledger."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from runrate.functions.calendar import midnight, month_of
 from runrate.functions.numbers import AMOUNT
-from runrate.operators.grouping import group_wide
+from runrate.operators.grouping import group_wide, in_small_tasks
 from runrate.operators.series import explode_range
 
 IS_COMPLETED = "transaction_status = 'completed'"
@@ -44,6 +44,7 @@ APP_TERM_PATTERN = "app | google | apple"
 _SUBSCRIPTION = ("user_id", "term_id", "subscription_id")
 _SUBSCRIPTION_DATES = ("start_date", "subscription_trial_end_date", "user_access_expiration_date")
 _PAYMENT_LABELS = ("trial_price_value", "term_price_value", "term_cadence", "geo", "package_type", "customer_type")
+_PAYMENT = ("transaction_date", *_SUBSCRIPTION, *_PAYMENT_LABELS, "transaction_month")
 
 
 def with_verdict(ledger: DataFrame, run_date: date, currencies: Collection[str]) -> DataFrame:
@@ -68,14 +69,32 @@ def dated_transactions(ledger: DataFrame, run_date: date) -> DataFrame:
 def dedupe_transactions(ledger: DataFrame, run_date: date) -> DataFrame:
     """Each transaction once, however often and at whatever time of its day it was posted."""
     dated = dated_transactions(ledger, run_date)
-    return group_wide(dated, dated.columns)
+    return group_wide(dated, dated.columns, dealt_by=_SUBSCRIPTION)
 
 
 def net_payments(transactions: DataFrame) -> DataFrame:
     """Payments less refunds per subscription and day, as `monthly_amount_paid`."""
     dated = transactions.withColumn("transaction_month", month_of("transaction_date"))
-    keys = ("transaction_date", *_SUBSCRIPTION, *_PAYMENT_LABELS, "transaction_month")
-    return group_wide(dated, keys, F.sum("local_price").cast(AMOUNT).alias("monthly_amount_paid"))
+    paid = F.sum("local_price").cast(AMOUNT).alias("monthly_amount_paid")
+    return group_wide(dated, _PAYMENT, paid, dealt_by=_SUBSCRIPTION)
+
+
+def per_subscription(ledger: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The result of `work` that treats each subscription by itself, for which a large ledger is shuffled only once.
+
+    Removing repeats, netting and the join to the subscriptions' dates all find their rows in the same task, so that
+    is sized to hold each row as a transaction, as a payment and in the join's sort. The rows of a subscription that
+    has very many are grouped step by step instead.
+    """
+    # Spark shuffles the side of a join that has fewer partitions, which must not be the ledger.
+    least_tasks = int(ledger.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return in_small_tasks(
+        ledger,
+        _SUBSCRIPTION,
+        work,
+        deal=lambda rows, tasks: rows.repartition(max(tasks, least_tasks), *_SUBSCRIPTION),
+        extra_fields=len(TRANSACTION) + 2 * len(_PAYMENT),
+    )
 
 
 def exclude_app_terms(subscriptions: DataFrame, pattern: str = APP_TERM_PATTERN) -> DataFrame:

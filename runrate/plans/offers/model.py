@@ -44,7 +44,12 @@ class OfferModel:
     @built_once
     def payments(self) -> DataFrame:
         """Net payments per subscription and day, with the subscription's dates."""
-        return ledger.enrich_payments(ledger.net_payments(self.transactions), self.subscriptions)
+
+        def payments_in(rows: DataFrame) -> DataFrame:
+            part = OfferModel(self.sources.replacing(transaction_log=rows), self.config)
+            return ledger.enrich_payments(ledger.net_payments(part.transactions), self.subscriptions)
+
+        return ledger.per_subscription(self.sources["transaction_log"], payments_in)
 
     @built_once
     def offer_counts(self) -> DataFrame:

@@ -6,9 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from runrate import DEFAULT_CONFIG
+from runrate.crosscheck import statement
+from runrate.operators.grouping import KEY_BYTES_SETTING, TASK_SETTING
 from runrate.operators.ledger import repeat_copies
 from runrate.plans.offers import jobs
+from runrate.session import session_with
+from runrate.sources.splits import SPLIT_SETTING
 from tests.building import cells, frame, payment, subscription, values, write_tables
+from tests.comparing import assert_same, query, shuffled_columns
+
+# Settings to which every table is large.
+AT_SCALE = {SPLIT_SETTING: "4k", "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def test_a_prompt_refund_turns_a_full_payment_into_an_offer(spark, tmp_path):
@@ -35,6 +43,30 @@ def test_the_snapshot_lookup_repeats_payments_but_removes_none(spark, tmp_path):
     assert starts == [date(2025, 1, 15), date(2025, 1, 15), None, None]
 
 
+@pytest.mark.parametrize("shuffle_partitions", [1, 200])
+def test_a_large_ledger_is_shuffled_once_to_be_cleaned_netted_and_matched(spark, small, shuffle_partitions):
+    session = session_with(spark, AT_SCALE | {"spark.sql.shuffle.partitions": shuffle_partitions})
+    shuffles = shuffled_columns(jobs.net_daily_payments(session, small))
+    assert sum("term_price_value" in columns for columns in shuffles) == 1
+
+
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+def test_a_large_ledger_with_nulls_repeats_or_no_rows_is_netted_like_a_small_one(spark, request, tables):
+    session, data_dir = session_with(spark, AT_SCALE | {TASK_SETTING: 400}), request.getfixturevalue(tables)
+    assert_same(jobs.net_daily_payments(session, data_dir), query(data_dir, statement("net_daily_payments")))
+
+
+@pytest.mark.parametrize("crowded", [{"subscription_id": 1}, {"subscription_id": None, "user_id": None}])
+def test_no_task_nets_much_of_a_large_ledger_even_if_one_subscription_holds_half(spark, tmp_path, crowded):
+    ledger = [payment("2025-03-02", subscription_id=n) for n in range(2, 202)]
+    ledger += [payment("2025-03-02", term_price_value=float(n), **crowded) for n in range(200)]
+    data_dir = write_tables(tmp_path, transaction_log=ledger * 2, subscription_snapshots=[subscription(1)])
+    settings = {KEY_BYTES_SETTING: "16k", "spark.sql.adaptive.enabled": "false", SPLIT_SETTING: "4k"}
+    payments = jobs.net_daily_payments(session_with(spark, settings), data_dir)
+    assert max(payments.rdd.glom().map(len).collect()) < 50
+    assert_same(payments, query(data_dir, statement("net_daily_payments")))
+
+
 def test_a_row_with_very_many_copies_is_written_by_many_tasks(spark):
     repeated = repeat_copies(frame(spark, "id int, copies bigint", [(1, 1), (2, 805)]), most_copies=805, block=10)
     assert sorted(repeated.groupBy("id").count().collect()) == [(1, 1), (2, 805)]
